@@ -35,8 +35,12 @@ class Selector(NamedTuple):
     take: str = PRESENCE
     in_body: bool = False
 
-    def accepts(self, attributes: dict[str, str]) -> bool:
-        return self.where is None or attributes.get(self.where[0]) == self.where[1]
+    def accepts(self, attributes: str) -> bool:
+        """Whether a tag with this attribute text fits; most do not, which shows without parsing it."""
+        if self.where is None:
+            return True
+        name, value = self.where
+        return (value in attributes or "&" in attributes) and _attribute(attributes, name) == value
 
 
 class Scanner:
@@ -63,7 +67,7 @@ class Scanner:
         open_texts: dict[str, list[tuple[int, int]]] = {}
         body_depth, body_seen = 0, False
         for tag in self.next_tag.finditer(page):
-            closing, name, attribute_text, self_closing = tag.groups()
+            closing, name, attributes, self_closing = tag.groups()
             if name is None:
                 break
             name = name.lower()
@@ -74,11 +78,11 @@ class Scanner:
                     body_depth -= 1
                 continue
 
-            attributes = _attributes(attribute_text)
             for index, selector in self.by_element[name]:
                 if (body_depth or not selector.in_body) and selector.accepts(attributes):
-                    found[index].append("" if selector.take in (TEXT, PRESENCE) else attributes.get(selector.take))
-                    if selector.take == TEXT and not self_closing:
+                    take = selector.take
+                    found[index].append("" if take in (TEXT, PRESENCE) else _attribute(attributes, take))
+                    if take == TEXT and not self_closing:
                         open_texts.setdefault(name, []).append((index, tag.end()))
             if name == self.body.element and (body_depth or not body_seen and self.body.accepts(attributes)):
                 body_seen = True
@@ -90,12 +94,13 @@ class Scanner:
         return found
 
 
-def _attributes(text: str) -> dict[str, str]:
-    """Decoded values by lower-cased name; of a repeated attribute the first counts."""
-    values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(text)[::-1]}
-    if "&" in text:
-        return {name: _ENTITY.sub(_decode_in_attribute, value) for name, value in values.items()}
-    return values
+def _attribute(attributes: str, wanted: str) -> str | None:
+    """The decoded value of the first attribute with this name."""
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            value = double_quoted or single_quoted or bare
+            return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
+    return None
 
 
 def _decode_in_attribute(entity: re.Match) -> str:

@@ -15,7 +15,7 @@ from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.urls import host
 from shutterlake.ingest import archive
 from shutterlake.ingest.crawl import Crawl, missing_archives, unreadable_posts, unusable_images
-from shutterlake.operators.joins import attach, unseen
+from shutterlake.operators.joins import attach, matching
 from shutterlake.operators.ranking import latest
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import FETCH_ORDER, IMAGE_KEY
@@ -66,8 +66,7 @@ def unstored_images(
     shown = shown_images(fetches, profile).groupBy("post_url", F.col("image_url").alias("url"))
     shown = shown.agg(F.min("fetched_at").alias("first_wanted"))
     keyed = materialize(shown.join(posts.selectExpr("url AS post_url", "id AS post_id"), "post_url", "left"))
-    of_stored_posts = unseen(keyed.filter(F.isnotnull("post_id")), images, IMAGE_KEY)
-    return keyed.filter(F.isnull("post_id")).unionByName(of_stored_posts).drop("post_id")
+    return attach(keyed, matching(images, keyed, ["post_id"]), IMAGE_KEY, "left_anti").drop("post_id")
 
 
 def pending_downloads(needs: DataFrame, files: DataFrame) -> DataFrame:
@@ -83,13 +82,13 @@ def archive_rejects(
 ) -> DataFrame:
     """What an archive ingest into these tables would have to skip, found without ingesting."""
     fetches = crawl.parse(Part.IMAGES | Part.LISTING)
-    archives = archive.archive_fetches(sites, fetches, end_year)
+    archives = materialize(archive.archive_fetches(sites, fetches, end_year))
     wanted = archive.listed_posts(archives)
     needs = unstored_images(attach(fetches, wanted, ["url"], "left_semi"), posts, images, crawl.profile)
     return (
         missing_archives(sites, archives, end_year)
         .union(unreadable_posts(fetches, wanted))
-        .union(unusable_images(crawl.measure(needs)))
+        .union(unusable_images(crawl.measure(materialize(needs))))
     )
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterlake.operators.joins import attach
+from shutterlake.operators.joins import attach, unseen
 from shutterlake.sources.schemas import IMAGE_KEY
 from shutterlake.sources.table import Draft
 
@@ -20,17 +20,17 @@ class IntegrityError(RuntimeError):
 def verify(posts: Draft, images: Draft) -> None:
     """Raise :class:`IntegrityError` unless the drafts keep every constraint.
 
-    Only the written rows and the stored rows that they could collide with are examined.
+    Only the added rows and the stored rows that they could collide with are examined.
     """
     post_ids = posts.rows.select(F.col("id").alias("post_id"))
     offenders = {
-        "post without id or url": posts.written.filter("id IS NULL OR url IS NULL"),
+        "post without id or url": posts.added.filter("id IS NULL OR url IS NULL"),
         "repeated post id": _repeated_keys(posts.affected(["id"]), ["id"]),
         "repeated post url": _repeated_keys(posts.affected(["url"]), ["url"]),
-        "image without id, post_id or url": images.written.filter("id IS NULL OR post_id IS NULL OR url IS NULL"),
+        "image without id, post_id or url": images.added.filter("id IS NULL OR post_id IS NULL OR url IS NULL"),
         "repeated image id": _repeated_keys(images.affected(["id"]), ["id"]),
         "repeated image of a post": _repeated_keys(images.affected(IMAGE_KEY), IMAGE_KEY),
-        "unknown post of an image": images.written.select("post_id").distinct().join(post_ids, "post_id", "left_anti"),
+        "unknown post of an image": unseen(images.added.select("post_id").distinct(), post_ids, ["post_id"]),
     }
     rules = reduce(DataFrame.union, (rows.select(F.lit(rule).alias("rule")) for rule, rows in offenders.items()))
     broken = rules.groupBy("rule").count().collect()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.extract.images import clean_exif
-from shutterlake.operators.joins import matching, unseen
+from shutterlake.operators.joins import matching
 from shutterlake.operators.keys import fresh_id
 from shutterlake.operators.ranking import earliest, latest
 from shutterlake.sources.schemas import IMAGE_KEY, IMAGE_VALUES, POST_VALUES
@@ -57,7 +57,7 @@ def unusable_post_records(records: DataFrame) -> DataFrame:
 def screen_image_records(records: DataFrame, posts: DataFrame) -> DataFrame:
     """Add the ``reason`` why a record cannot be stored, null if it can."""
     keyless = F.isnull("post_id") | F.isnull("url")
-    known = posts.select(F.col("id").alias("post_id"), F.lit(True).alias("known"))
+    known = _known_posts(posts, records).withColumn("known", F.lit(True))
     reason = F.when(keyless, NULL_KEY).when(F.isnull("known"), UNKNOWN_POST)
     return records.join(known, "post_id", "left").select(*records.columns, reason.alias("reason"))
 
@@ -69,9 +69,16 @@ def unusable_image_records(records: DataFrame, posts: DataFrame) -> DataFrame:
 
 def new_image_records(records: DataFrame, posts: DataFrame, images: DataFrame) -> DataFrame:
     """The first record of every image of a known post that ``images`` lacks, cleaned for storage."""
-    first = earliest(records.dropna(subset=IMAGE_KEY), IMAGE_KEY, ["record_id"])
-    first = first.join(matching(posts.select(F.col("id").alias("post_id")), records, ["post_id"]), "post_id")
-    return clean_exif(unseen(first, images, IMAGE_KEY)).select(*IMAGE_KEY, "record_id", *IMAGE_VALUES.names)
+    new = (
+        earliest(records.dropna(subset=IMAGE_KEY).drop("scraped_at"), IMAGE_KEY, ["record_id"])
+        .join(_known_posts(posts, records), "post_id", "left_semi")
+        .join(matching(images, records, IMAGE_KEY), IMAGE_KEY, "left_anti")
+    )
+    return clean_exif(new).select(*IMAGE_KEY, "record_id", *IMAGE_VALUES.names)
+
+
+def _known_posts(posts: DataFrame, records: DataFrame) -> DataFrame:
+    return matching(posts.select(F.col("id").alias("post_id")), records, ["post_id"])
 
 
 def with_image_ids(new_images: DataFrame, images: DataFrame) -> DataFrame:

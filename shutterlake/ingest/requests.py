@@ -50,7 +50,7 @@ def ingest_posts(store: Store, crawl: Crawl, wanted: DataFrame) -> DataFrame:
     update.publish()
 
     posts = matching(update.posts.rows, wanted, ["url"])
-    posts = with_image_totals(posts, update.new_images, images_added=F.count("*"), bytes_added=total_bytes())
+    posts = with_image_totals(posts, update.images.added, images_added=F.count("*"), bytes_added=total_bytes())
     posts = with_image_totals(posts, update.images.rows, images=F.count("*"))
     totals = ["images_added", "bytes_added", "images"]
     outcomes = page_outcomes(fetches, wanted).join(known, "url", "left").join(posts, "url", "left")

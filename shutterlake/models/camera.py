@@ -16,16 +16,16 @@ from shutterlake.operators.ranking import commonest
 from shutterlake.reports.facts import MODEL, blog, publication_year, with_post
 from shutterlake.sources.table import publish
 
-CUES = (
-    ("focal_length", "aspect"),
-    ("blog", "focal_length"),
-    ("blog", "year", "aspect"),
-    ("blog", "capture_day"),
-)
+CUES = {
+    "optics": ("focal_length", "aspect"),
+    "blog_lens": ("blog", "focal_length"),
+    "blog_period": ("blog", "year", "aspect"),
+    "outing": ("blog", "capture_day"),
+}
 
 
 def examples(posts: DataFrame, images: DataFrame) -> DataFrame:
-    """One row per image and ``cue``."""
+    """Each image with one hashed column per cue."""
     aspect = F.try_divide(F.greatest("width", "height"), F.least("width", "height"))
     described = images.select(
         F.col("id").alias("image_id"),
@@ -36,9 +36,9 @@ def examples(posts: DataFrame, images: DataFrame) -> DataFrame:
         F.rint(aspect * 10).alias("aspect"),
         utc_date("exif_date_time").alias("capture_day"),
     )
-    cues = F.array(*(F.xxhash64(F.lit(number), *names) for number, names in enumerate(CUES)))
+    cues = [F.xxhash64(F.lit(cue), *parts).alias(cue) for cue, parts in CUES.items()]
     return with_post(described, posts, blog(), publication_year()).select(
-        "image_id", "post_id", "held_out", "actual_model", F.explode(cues).alias("cue")
+        "image_id", "post_id", "held_out", "actual_model", *cues
     )
 
 
@@ -47,7 +47,8 @@ def fit(training: DataFrame) -> DataFrame:
 
     A post votes once per cue and camera, so that one large gallery does not pass for much evidence.
     """
-    votes = training.groupBy("cue", "actual_model").agg(F.count_distinct("post_id").alias("votes"))
+    sightings = training.withColumn("cue", F.explode(F.array(*CUES)))
+    votes = sightings.groupBy("cue", "actual_model").agg(F.count_distinct("post_id").alias("votes"))
     winner = commonest("actual_model", "votes").alias("camera")
     rules = votes.groupBy("cue").agg(winner, (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"))
     overall = training.groupBy("actual_model").agg(F.count("*").alias("votes")).agg(winner)
@@ -56,10 +57,12 @@ def fit(training: DataFrame) -> DataFrame:
 
 def predict(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Each image's ``predicted_model``, and the ``baseline`` answer that ignores the image."""
-    matched = rows.join(rules, "cue", "left").groupBy("image_id", "held_out", "actual_model")
-    best = matched.agg(F.max(F.struct("confidence", "camera"))["camera"].alias("predicted_model"))
-    best = best.withColumn("baseline", rules.filter(F.isnull("cue")).select("camera").scalar())
-    return best.withColumn("predicted_model", F.coalesce("predicted_model", "baseline"))
+    answers = rules.select("cue", F.struct("confidence", "camera"))
+    for cue in CUES:
+        rows = rows.join(answers.toDF(cue, f"{cue}_answer"), cue, "left")
+    rows = rows.withColumn("baseline", rules.filter(F.isnull("cue")).select("camera").scalar())
+    best = F.coalesce(F.greatest(*(f"{cue}_answer" for cue in CUES))["camera"], "baseline")
+    return rows.select("image_id", "held_out", "actual_model", best.alias("predicted_model"), "baseline")
 
 
 def predict_camera_model(posts: DataFrame, images: DataFrame, folder: str) -> DataFrame:

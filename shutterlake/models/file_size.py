@@ -1,4 +1,8 @@
-"""How many bytes an image should take: a ridge regression of the logarithm of its bytes per pixel."""
+"""How many bytes an image should take: a ridge regression of the logarithm of its bytes per pixel.
+
+Images of one *kind* (size class, file ending, ISO and camera) have the same features. So the model is fitted
+on the kinds, weighted by their images, and applied once per kind.
+"""
 
 from __future__ import annotations
 
@@ -13,62 +17,82 @@ from pyspark.sql import functions as F
 from shutterlake.functions.text import log_ratio
 from shutterlake.functions.urls import file_ending
 from shutterlake.models.evaluation import held_out, report
+from shutterlake.operators.joins import attach
 from shutterlake.reports.facts import MODEL
+from shutterlake.sources.folders import materialize
 from shutterlake.sources.table import publish
 
 OVERSIZED_FACTOR = 4
 
+KIND = ["size_class", "ending", "exif_iso", MODEL]
+SIZE_CLASSES_PER_DOUBLING = 2
+
 # Hashing keeps the model this small however many cameras there are, so that one pass solves it exactly.
 HASHED_FEATURES = 512
-FEATURES = ["log_pixels", "size_class", "ending", "log_iso", MODEL]
 
 # Assumed when there is nothing to learn from; about that of a JPEG made for the web.
 DEFAULT_BYTES_PER_PIXEL = 0.25
 
 
 def examples(images: DataFrame) -> DataFrame:
-    """The features and the ``label`` of every image with a positive size."""
+    """The kind and the ``label`` of every image with a positive size."""
     pixels = F.col("width").cast("double") * F.col("height")
-    log_iso = log_ratio(F.col("exif_iso"))
     return images.filter("file_size > 0 AND width > 0 AND height > 0").select(
         F.col("id").alias("image_id"),
         held_out("post_id"),
         "file_size",
         pixels.alias("pixels"),
         F.ln(F.col("file_size") / pixels).alias("label"),
-        F.ln(pixels).alias("log_pixels"),
-        F.floor(F.log2(pixels)).cast("string").alias("size_class"),
+        F.rint(F.log2(pixels) * SIZE_CLASSES_PER_DOUBLING).alias("size_class"),
         file_ending("url").alias("ending"),
-        F.when(log_iso.between(0, 32), log_iso).alias("log_iso"),
-        F.coalesce(MODEL, F.lit("")).alias(MODEL),
+        "exif_iso",
+        MODEL,
+    )
+
+
+def kinds_of(rows: DataFrame) -> DataFrame:
+    """Each kind with its features, its number of training ``images`` and their mean ``label``."""
+    training_label = F.when(~F.col("held_out"), F.col("label"))
+    kinds = rows.groupBy(KIND).agg(F.count(training_label).alias("images"), F.avg(training_label).alias("label"))
+    log_iso = log_ratio(F.col("exif_iso"))
+    return kinds.withColumns(
+        {
+            "log_iso": F.when(log_iso.between(0, 32), log_iso),
+            "sized_ending": F.concat_ws("@", "ending", F.col("size_class").cast("string")),
+        }
     )
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=0.001)]).fit(training)
+    features = [*KIND, "log_iso", "sized_ending"]
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LinearRegression(weightCol="images", solver="normal", regParam=0.001)
+    return Pipeline(stages=[hasher, regression]).fit(training)
 
 
 def expected_file_size(images: DataFrame, folder: str, factor: float = OVERSIZED_FACTOR) -> DataFrame:
     """Fit and save the model, and flag the files that are over ``factor`` times the size it expects."""
     rows = examples(images)
-    training = rows.filter("NOT held_out")
-    mean_label = training.agg(F.avg("label")).first()[0]
+    kinds = materialize(kinds_of(rows))
+    training = kinds.filter("images > 0")
+    mean_label = training.selectExpr("sum(label * images) / sum(images)").first()[0]
     if mean_label is None:
-        predicted = rows.withColumn("prediction", F.ln(F.lit(DEFAULT_BYTES_PER_PIXEL)))
+        rates = kinds.withColumn("prediction", F.ln(F.lit(DEFAULT_BYTES_PER_PIXEL)))
     else:
         path = f"{folder}/model/{uuid.uuid4().hex}"
         fit(training).save(path)
-        predicted = PipelineModel.load(path).transform(rows)
+        rates = PipelineModel.load(path).transform(kinds)
 
     expected = (F.exp("prediction") * F.col("pixels")).alias("expected_size")
+    predicted = attach(rows, rates.select(*KIND, "prediction"), KIND)
     predictions = publish(
-        predicted.select("image_id", "held_out", "file_size", expected, "label"), f"{folder}/predictions"
+        predicted.select("image_id", "held_out", "file_size", expected, "pixels"), f"{folder}/predictions"
     )
-    error = F.ln(F.col("file_size") / F.col("expected_size"))
-    report(predictions, "rms_log_error", _rms(error), _rms(F.col("label") - F.lit(mean_label)), folder)
-    return predictions.drop("label").withColumn("oversized", F.col("file_size") > factor * F.col("expected_size"))
+    size = F.col("file_size")
+    errors = F.ln(size / F.col("expected_size")), F.ln(size / F.col("pixels")) - F.lit(mean_label)
+    report(predictions, "rms_log_error", *map(_root_mean_square, errors), folder)
+    return predictions.drop("pixels").withColumn("oversized", size > factor * F.col("expected_size"))
 
 
-def _rms(error: Column) -> Column:
+def _root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))

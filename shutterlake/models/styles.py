@@ -5,15 +5,15 @@ Cameras offer few settings, so the clustering runs over the distinct combination
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.functions.text import log_ratio
+from shutterlake.operators.concurrency import side_by_side
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.table import publish
 
@@ -21,48 +21,55 @@ SETTINGS = ["exif_focal_length", "exif_exposure_time", "exif_aperture_value", "e
 STOPS = [name.replace("exif_", "log_") for name in SETTINGS]
 STYLES = 6
 
-# k-means can settle in a poor optimum, so the best of several starts is kept.
-STARTS = 3
+# k-means can settle in a poor optimum, so the best of these starts is kept. A random start is k different
+# points, so it fills every cluster even where a few far points would mislead the others.
+STARTS = ("k-means||", "k-means||", "random")
 
 
 def shooting_style_clusters(images: DataFrame, folder: str, k: int = STYLES) -> DataFrame:
     """The ``cluster`` of every image with four usable settings. Writes each cluster's size and settings."""
     combinations = images.dropna(subset=SETTINGS).groupBy(SETTINGS).agg(F.count("*").alias("images"))
     combinations = combinations.withColumns({stop: log_ratio(F.col(name)) for stop, name in zip(STOPS, SETTINGS)})
-    finite = " AND ".join(f"abs({stop}) < double('inf')" for stop in STOPS)
-    clustered = materialize(_cluster(materialize(combinations.filter(finite)), k))
+    # Filtered only once written, or Spark would move the parsing ahead of the aggregation.
+    usable = materialize(combinations).filter(" AND ".join(f"abs({stop}) < double('inf')" for stop in STOPS))
+    clustered = materialize(_cluster(usable, k))
 
-    typical = [
-        F.expr(f"pow(2, sum({stop} * images) / sum(images)) AS {stop.removeprefix('log_')}") for stop in STOPS
-    ]
+    typical = [F.pow(2, _mean(F.col(stop))).alias(stop.removeprefix("log_")) for stop in STOPS]
     publish(clustered.groupBy("cluster").agg(F.sum("images").alias("images"), *typical), f"{folder}/styles")
     return images.join(clustered, SETTINGS).select(F.col("id").alias("image_id"), "cluster")
 
 
-def _cluster(combinations: DataFrame, k: int) -> DataFrame:
-    moments = combinations.selectExpr(*(f"sum({stop} * images) / sum(images)" for stop in STOPS)).first()
-    if moments[0] is None:
-        return combinations.withColumn("cluster", F.lit(0))
-    centred = [F.col(stop) - mean for stop, mean in zip(STOPS, moments)]
-    spreads = combinations.select(*(F.sqrt(F.sum(x * x * F.col("images")) / F.sum("images")) for x in centred)).first()
-    point = F.array(*(x / spread if spread > 1e-9 else F.lit(0.0) for x, spread in zip(centred, spreads)))
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col("images")) / F.sum("images")
+
 
+def _cluster(combinations: DataFrame, k: int) -> DataFrame:
     # Different texts, such as 28/10 and 14/5, can be one point.
-    points = combinations.groupBy(point.alias("point")).agg(F.sum("images").alias("images"))
-    model = _best_of_starts(materialize(points).withColumn("features", array_to_vector(F.col("point"))), k)
-    return model.transform(combinations.withColumn("features", array_to_vector(point))).drop("features")
+    points = materialize(combinations.groupBy(STOPS).agg(F.sum("images").alias("images")))
+    first_points = [list(point) for point in points.select(STOPS).take(k + 1)]
+    if len(first_points) <= k:
+        known = F.lit(first_points).cast("array<array<double>>")
+        return combinations.withColumn("cluster", F.array_position(known, F.array(*STOPS)).cast("int") - 1)
 
+    features = _standardised(points)
+    model = _best_of_starts(points.withColumn("features", features), k)
+    return model.transform(combinations.withColumn("features", features)).drop("features")
 
-def _best_of_starts(points: DataFrame, k: int) -> KMeansModel:
-    """The run that uses the most clusters and, among those, fits best.
 
-    One start picks ``k`` different points at random, so it has them all even if there are only ``k``.
-    """
+def _standardised(points: DataFrame) -> Column:
+    """The stops as a vector, each scaled to mean 0 and variance 1 over all images, or 0 if constant."""
+    means = points.agg(*(_mean(F.col(stop)) for stop in STOPS)).first()
+    centred = [F.col(stop) - mean for stop, mean in zip(STOPS, means)]
+    spreads = points.agg(*(F.sqrt(_mean(offset * offset)) for offset in centred)).first()
+    scaled = [offset / spread if spread > 1e-9 else F.lit(0.0) for offset, spread in zip(centred, spreads)]
+    return array_to_vector(F.array(*scaled))
+
+
+def _best_of_starts(points: DataFrame, k: int) -> KMeansModel:
+    """The run that uses the most clusters and, among those, fits best."""
 
-    def run(seed: int) -> KMeansModel:
-        start = "random" if seed == 0 else "k-means||"
+    def run(seed: int, start: str) -> KMeansModel:
         return KMeans(k=k, seed=seed, initMode=start, weightCol="images", predictionCol="cluster", tol=0.01).fit(points)
 
-    with ThreadPoolExecutor(STARTS) as pool:
-        models = list(pool.map(inheritable_thread_target(points.sparkSession)(run), range(STARTS)))
+    models = side_by_side(points.sparkSession, *(partial(run, seed, start) for seed, start in enumerate(STARTS)))
     return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))

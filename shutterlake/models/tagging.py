@@ -20,8 +20,8 @@ SUGGESTIONS = 3
 
 # Imagined extra posts without tags per word, which keep a word seen once from being trusted.
 SMOOTHING = 2
-# Smaller weights are noise. As a word's weights add up to less than 1, it has fewer than 50 above this.
-MIN_WEIGHT = 0.02
+# Smaller weights are noise. As a word's weights add up to less than 1, it has fewer than 20 above this.
+MIN_WEIGHT = 0.05
 
 
 def examples(posts: DataFrame) -> DataFrame:

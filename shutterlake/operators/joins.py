@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At eight bytes a key, the largest set of wanted keys that is broadcast takes 32 MB.
-MAX_BROADCAST_KEYS = 4_000_000
+# The most 64-bit keys that are broadcast; as a hash table they take about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,15 +25,18 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``batch``."""
+    """The rows of ``table`` whose key occurs in ``batch``.
+
+    Give a batch that is read straight from files: Spark then knows its size, and if it is small streams the
+    table past it instead of shuffling the table.
+    """
     return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def unseen(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not in ``table``.
 
-    A plain anti-join would shuffle the whole table. Narrowing it first lets Spark stream it past a batch
-    that turns out small enough to broadcast.
+    A plain anti-join would shuffle the whole table even for a small batch, so the table is narrowed first.
     """
     return batch.join(matching(table.select(*keys), batch, keys), list(keys), "left_anti")
 

@@ -21,7 +21,8 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def _winner(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     winner = pick(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+    # This aggregate sorts. A leading hash settles most comparisons, which addresses that begin alike do not.
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
 
 def commonest(value: str, count: str, among: Column | None = None) -> Column:

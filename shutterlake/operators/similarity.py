@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.operators.joins import attach
+from shutterlake.operators.keys import unique_number
 from shutterlake.operators.ranking import first_rows
 from shutterlake.sources.folders import materialize
 
@@ -27,39 +28,44 @@ def nearest_sets(rows: DataFrame, k: int, head_size: int = HEAD_SIZE) -> DataFra
     ``rows`` has a unique ``id``, a ``group`` and ``items``, a sorted array of distinct texts. The result has
     ``id``, ``position``, ``neighbour``, ``shared`` and ``similarity``.
     """
-    rows = rows.filter(F.size("items") > 0)
+    # Arrays are slow to sort by, so here and below they are led by their hash.
+    rows = materialize(rows.withColumn("hash", F.xxhash64("group", "items"))).filter(F.size("items") > 0)
     # One more than k, since a row finds itself among the neighbours of its own set.
     wanted = k + 1
-    sets = materialize(_distinct_sets(rows, wanted))
+    distinct = materialize(_distinct_sets(rows, wanted))
+    sets = materialize(_in_frequency_order(distinct))
     from_heads = materialize(_best(_head_candidates(sets, head_size, wanted), wanted))
     from_tails = _tail_candidates(sets, from_heads.filter(F.col("position") == wanted), head_size)
     best = _best(from_heads.select(from_tails.columns).union(from_tails), wanted)
 
     entry = F.struct("position", "neighbour", "shared", "similarity")
-    lists = best.groupBy("set").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    per_set = lists.join(sets.select("set", "group", F.sort_array("items").alias("items")), "set")
+    per_set = best.groupBy("set").agg(F.sort_array(F.collect_list(entry)).alias("entries")).join(distinct, "set")
     others = F.slice(F.filter("entries", lambda found: found["neighbour"] != F.col("id")), 1, k)
     return (
-        attach(rows, per_set, ["group", "items"])
+        rows.join(per_set, ["hash", "group", "items"])
         .select("id", F.posexplode(others).alias("index", "found"))
         .selectExpr("id", "index + 1 AS position", "found.neighbour", "found.shared", "found.similarity")
     )
 
 
 def _distinct_sets(rows: DataFrame, wanted: int) -> DataFrame:
-    """Each group's distinct sets, commonest item first, with the smallest ``ids`` that have the set.
+    """Each group's distinct sets with the smallest ``ids`` that have them; the first id names the ``set``.
 
     Later ids can be nobody's neighbour, because these tie with them and win.
     """
-    sets = first_rows(rows, ["group", "items"], ["id"], wanted).groupBy("group", "items")
-    members = sets.agg(F.min("id").alias("set"), F.sort_array(F.collect_list("id")).alias("ids")).select(
-        "group", "set", "ids", F.explode("items").alias("item")
-    )
-    uses = rows.select("group", F.explode("items").alias("item")).groupBy("group", "item").count()
-    by_frequency = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)["item"]
+    content = ["hash", "group", "items"]
+    sets = first_rows(rows, content, ["id"], wanted).groupBy(content)
+    return sets.agg(F.min("id").alias("set"), F.sort_array(F.collect_list("id")).alias("ids"))
+
+
+def _in_frequency_order(sets: DataFrame) -> DataFrame:
+    """The sets with their ``size`` and commonest item first. Items become numbers that no two groups share."""
+    members = sets.select("group", "set", "ids", F.explode("items").alias("item"))
+    vocabulary = members.groupBy("group", "item").count().withColumn("number", unique_number(["group", "item"]))
+    by_frequency = F.sort_array(F.collect_list(F.struct("count", "number")), asc=False)["number"]
     return (
-        attach(members, uses, ["group", "item"])
-        .groupBy("set", "group", "ids")
+        attach(members, vocabulary, ["group", "item"])
+        .groupBy("set", "ids")
         .agg(by_frequency.alias("items"), F.count("*").cast("int").alias("size"))
     )
 
@@ -71,33 +77,33 @@ def _head_candidates(sets: DataFrame, head_size: int, wanted: int) -> DataFrame:
     subset that is exactly its overlap.
     """
     masks = F.expr(f"sequence(1, shiftleft(1, least(size, {head_size:d})) - 1)")
-    subset = F.expr(f"filter(slice(items, 1, {head_size:d}), (item, index) -> getbit(mask, index) = 1)")
-    subsets = sets.withColumn("mask", F.explode(masks)).select("group", "set", "ids", "size", subset.alias("subset"))
-
-    holders = subsets.select("group", "subset", F.col("size").alias("other_size"), F.explode("ids").alias("neighbour"))
-    leaders = (
-        first_rows(holders, ["subset", "group"], ["other_size", "neighbour"], wanted)
-        .groupBy("subset", "group")
-        .agg(F.collect_list(F.struct("neighbour", "other_size")).alias("leaders"))
-    )
-    return attach(subsets, leaders, ["subset", "group"]).select(
-        "set", "size", F.inline("leaders"), F.size("subset").alias("shared")
+    subset = F.concat(*(F.expr(f"slice(items, {bit + 1}, getbit(mask, {bit}))") for bit in range(head_size)))
+    subsets = sets.withColumn("mask", F.explode(masks)).select("set", "ids", "size", subset.alias("subset"))
+    subsets = subsets.withColumn("hash", F.xxhash64("subset"))
+
+    key = ["hash", "subset"]
+    holders = subsets.select(*key, F.col("size").alias("other_size"), F.explode("ids").alias("neighbour"))
+    leaders = first_rows(holders, key, ["other_size", "neighbour"], wanted)
+    return attach(subsets, leaders, key).select(
+        "set", "size", "neighbour", "other_size", F.size("subset").alias("shared")
     )
 
 
 def _tail_candidates(sets: DataFrame, weakest: DataFrame, head_size: int) -> DataFrame:
     """Sets that share an item outside a head and might be as similar as the ``weakest`` neighbour so far.
 
-    If an item is the rarest that two sets share, their overlap is at most its place in either of them.
+    If an item is the rarest that two sets share, their overlap is at most its place in either of them. So
+    all holders of an item with the same *shape*, size and place, are ruled in or out together.
     """
-    postings = sets.select("group", "set", "size", F.posexplode("items").alias("index", "item"))
-    others = postings.selectExpr("group", "item", "set AS other", "size AS other_size", "index AS other_index")
-    shape = ["group", "item", "other_size", "other_index"]
+    postings = sets.select("set", "size", F.posexplode("items").alias("index", "item"))
+    postings = attach(postings, postings.filter(F.col("index") >= head_size).select("item").distinct(), ["item"])
+    others = postings.selectExpr("item", "set AS other", "size AS other_size", "index AS other_index")
+    shape = ["item", "other_size", "other_index"]
 
     probes = postings.join(weakest.select("set", "similarity"), "set", "left")
     outside_head = F.greatest("index", "other_index") >= head_size
     could_compete = _jaccard(F.least("index", "other_index") + 1) >= F.coalesce("similarity", F.lit(0.0))
-    promising = attach(probes, others.select(shape).distinct(), ["group", "item"]).filter(outside_head & could_compete)
+    promising = probes.join(others.select(shape).distinct(), "item").filter(outside_head & could_compete)
     pairs = promising.join(others, shape).select("set", "other").distinct()
 
     other_sets = sets.selectExpr("set AS other", "size AS other_size", "items AS other_items", "ids")

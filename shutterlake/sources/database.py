@@ -173,9 +173,12 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     if not is_local(spark):
         raise ValueError("On a cluster, give the JDBC URL of a database that every executor can reach.")
     folder = urlsplit(Folder(spark, shared_folder(spark)).make_temporary()).path
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+    system_properties = spark._jvm.java.lang.System.getProperties()
+    system_properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+    system_properties.putIfAbsent("derby.storage.pageCacheSize", "4000")
     try:
-        yield Database(spark, f"jdbc:derby:{folder}/database;create=true")
+        # Derby appends to one page at a time, so further connections would only queue for it.
+        yield Database(spark, f"jdbc:derby:{folder}/database;create=true", connections=2)
     finally:
         _shut_down_derby(spark, f"jdbc:derby:{folder}/database")
 

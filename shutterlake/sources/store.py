@@ -25,6 +25,7 @@ class Store:
         post_schema: StructType = schemas.POSTS,
         image_schema: StructType = schemas.IMAGES,
     ):
+        self.spark = spark
         self.folder = folder
         self.posts = Table(spark, f"{folder}/blog_posts", post_schema, key=["url"], initial=posts)
         self.images = Table(spark, f"{folder}/blog_images", image_schema, initial=images)

@@ -6,11 +6,12 @@ Every write goes to a new numbered folder, which readers ignore until it holds a
     blog_posts/000002-delta-batch7/     rows added or replaced since, with an optional label
 
 So a reader never sees half a write, a failed job leaves the table as it was, and written rows can be
-checked before they are published. A table has one writer at a time.
+checked before they are published. A table has one writer at a time, who publishes drafts in the order written.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -48,16 +49,16 @@ class Version:
 
 @dataclass(frozen=True)
 class Draft:
-    """A finished write that readers cannot see yet. ``rows`` is the whole table as it would be."""
+    """A finished write that readers cannot see yet: the ``added`` rows, and all ``rows`` the table would have."""
 
     folder: Folder
     version: Version
-    written: DataFrame
+    added: DataFrame
     rows: DataFrame
 
     def affected(self, key: Sequence[str]) -> DataFrame:
-        """The rows of the resulting table that share ``key`` with a written row."""
-        return self.rows if self.version.kind == SNAPSHOT else matching(self.rows, self.written, key)
+        """The rows of the resulting table that share ``key`` with an added row."""
+        return self.rows if self.added is self.rows else matching(self.rows, self.added, key)
 
     def publish(self) -> DataFrame:
         """Make the write visible, and return the table."""
@@ -115,7 +116,7 @@ class Table:
         current = self._current()
         if not current or self._needs_compaction(current):
             merged = self._merge(self._assemble(current), rows.select(self.schema.names))
-            return self.draft_replacement(merged, label)
+            return dataclasses.replace(self.draft_replacement(merged, label), added=rows)
         version = self._write(rows, DELTA, label)
         return Draft(self._folder, version, self._scan([version], self.schema), self._assemble([*current, version]))
 

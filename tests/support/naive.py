@@ -92,6 +92,10 @@ def host(url: str) -> str:
     return url.partition("://")[2].partition("/")[0].lower()
 
 
+def tag_set(post: dict) -> set[str]:
+    return set(post["tags"] or []) - {None, "p-news"}
+
+
 def pick(row: dict, names) -> dict:
     return {name: row[name] for name in names}
 
