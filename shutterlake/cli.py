@@ -30,13 +30,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shutterlake", description=shutterlake.__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        summary = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=int if isinstance(parameter.default, int) else str,
+                type=int if parameter.annotation.startswith("int") else str,
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
             )

@@ -53,4 +53,4 @@ def look_up(wanted: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def measure(wanted: DataFrame, files: DataFrame) -> DataFrame:
     """Read the files that the ``wanted`` rows name, each once, and add their metadata to those rows."""
-    return look_up(wanted, file_metadata(skip_unwanted(files, wanted, "url")))
+    return look_up(wanted, file_metadata(skip_unwanted(files, wanted, ["url"])))

@@ -39,7 +39,9 @@ def fetch_history(pages: DataFrame, current: DataFrame) -> DataFrame:
     return counts.join(kept, "url", "left")
 
 
-def crawl_coverage(sites: DataFrame, fetches: DataFrame, posts: DataFrame, end_year: int = archive.END_YEAR) -> DataFrame:
+def crawl_coverage(
+    sites: DataFrame, fetches: DataFrame, posts: DataFrame, end_year: int = archive.END_YEAR
+) -> DataFrame:
     """Each site's funnel from wanted months through listed and fetched posts to readable and new ones."""
     walk = ["base_url", "start"]
     archives = materialize(archive.archive_fetches(sites, fetches, end_year))

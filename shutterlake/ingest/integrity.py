@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterlake.operators.joins import attach, unseen
+from shutterlake.operators.joins import attach, skip_unwanted
 from shutterlake.sources.schemas import IMAGE_KEY
 from shutterlake.sources.table import Draft
 
@@ -20,26 +20,22 @@ class IntegrityError(RuntimeError):
 def verify(posts: Draft, images: Draft) -> None:
     """Raise :class:`IntegrityError` unless the drafts keep every constraint.
 
-    Only the added rows and the stored rows that they could collide with are examined.
+    The constraints come down to one: every key that an added row has or points to must be held by exactly
+    one row of the resulting tables, and no row holds a key with a null in it.
     """
-    post_ids = posts.rows.select(F.col("id").alias("post_id"))
-    offenders = {
-        "post without id or url": posts.added.filter("id IS NULL OR url IS NULL"),
-        "repeated post id": _repeated_keys(posts.affected(["id"]), ["id"]),
-        "repeated post url": _repeated_keys(posts.affected(["url"]), ["url"]),
-        "image without id, post_id or url": images.added.filter("id IS NULL OR post_id IS NULL OR url IS NULL"),
-        "repeated image id": _repeated_keys(images.affected(["id"]), ["id"]),
-        "repeated image of a post": _repeated_keys(images.affected(IMAGE_KEY), IMAGE_KEY),
-        "unknown post of an image": unseen(images.added.select("post_id").distinct(), post_ids, ["post_id"]),
-    }
-    rules = reduce(DataFrame.union, (rows.select(F.lit(rule).alias("rule")) for rule, rows in offenders.items()))
-    broken = rules.groupBy("rule").count().collect()
+    claimed = _keys(posts.added, images.added).union(images.added.selectExpr("'post id'", "post_id", "''"))
+    held = skip_unwanted(_keys(posts.rows, images.rows).dropna(), claimed, claimed.columns)
+    both = held.withColumn("holders", F.lit(1)).union(claimed.withColumn("holders", F.lit(0)))
+    offenders = both.groupBy(claimed.columns).agg(F.sum("holders").alias("holders")).filter("holders != 1")
+    broken = offenders.groupBy(F.expr("if(holders = 0, 'missing ', 'repeated ') || key")).count().collect()
     if broken:
         raise IntegrityError("; ".join(f"{rule} ({count})" for rule, count in sorted(broken)))
 
 
-def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("group_size")).filter("group_size > 1")
+def _keys(posts: DataFrame, images: DataFrame) -> DataFrame:
+    """Both unique keys of every post and image, in one shape."""
+    post_keys = posts.selectExpr("stack(2, 'post id', id, '', 'post url', 0L, url) AS (key, number, text)")
+    return post_keys.union(images.selectExpr("stack(2, 'image id', id, '', 'image url', post_id, url)"))
 
 
 def violations(posts: DataFrame, images: DataFrame, post_records: DataFrame, image_records: DataFrame) -> DataFrame:
@@ -73,4 +69,5 @@ def _finding(rows: DataFrame, rule: str) -> DataFrame:
 
 def _duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     keyed = rows.dropna(subset=key)
-    return _finding(attach(keyed, _repeated_keys(keyed, key), key), "duplicate_key")
+    repeated = keyed.groupBy(*key).agg(F.count("*").alias("group_size")).filter("group_size > 1")
+    return _finding(attach(keyed, repeated, key), "duplicate_key")

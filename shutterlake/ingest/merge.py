@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.extract.images import clean_exif
-from shutterlake.operators.joins import matching
+from shutterlake.operators.joins import attach, matching
 from shutterlake.operators.keys import fresh_id
 from shutterlake.operators.ranking import earliest, latest
 from shutterlake.sources.schemas import IMAGE_KEY, IMAGE_VALUES, POST_VALUES
@@ -59,7 +59,7 @@ def screen_image_records(records: DataFrame, posts: DataFrame) -> DataFrame:
     keyless = F.isnull("post_id") | F.isnull("url")
     known = _known_posts(posts, records).withColumn("known", F.lit(True))
     reason = F.when(keyless, NULL_KEY).when(F.isnull("known"), UNKNOWN_POST)
-    return records.join(known, "post_id", "left").select(*records.columns, reason.alias("reason"))
+    return attach(records, known, ["post_id"], "left").select(*records.columns, reason.alias("reason"))
 
 
 def unusable_image_records(records: DataFrame, posts: DataFrame) -> DataFrame:
@@ -69,11 +69,9 @@ def unusable_image_records(records: DataFrame, posts: DataFrame) -> DataFrame:
 
 def new_image_records(records: DataFrame, posts: DataFrame, images: DataFrame) -> DataFrame:
     """The first record of every image of a known post that ``images`` lacks, cleaned for storage."""
-    new = (
-        earliest(records.dropna(subset=IMAGE_KEY).drop("scraped_at"), IMAGE_KEY, ["record_id"])
-        .join(_known_posts(posts, records), "post_id", "left_semi")
-        .join(matching(images, records, IMAGE_KEY), IMAGE_KEY, "left_anti")
-    )
+    first = earliest(records.dropna(subset=IMAGE_KEY).drop("scraped_at"), IMAGE_KEY, ["record_id"])
+    storable = attach(first, _known_posts(posts, records), ["post_id"], "left_semi")
+    new = storable.join(matching(images, records, IMAGE_KEY), IMAGE_KEY, "left_anti")
     return clean_exif(new).select(*IMAGE_KEY, "record_id", *IMAGE_VALUES.names)
 
 

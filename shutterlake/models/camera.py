@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shutterlake.functions.dates import utc_date
 from shutterlake.models.evaluation import held_out, report
+from shutterlake.operators.joins import attach
 from shutterlake.operators.ranking import commonest
-from shutterlake.reports.facts import MODEL, blog, publication_year, with_post
+from shutterlake.reports.facts import MODEL, blog, publication_year
 from shutterlake.sources.table import publish
 
 CUES = {
@@ -37,9 +38,8 @@ def examples(posts: DataFrame, images: DataFrame) -> DataFrame:
         utc_date("exif_date_time").alias("capture_day"),
     )
     cues = [F.xxhash64(F.lit(cue), *parts).alias(cue) for cue, parts in CUES.items()]
-    return with_post(described, posts, blog(), publication_year()).select(
-        "image_id", "post_id", "held_out", "actual_model", *cues
-    )
+    contexts = posts.select(F.col("id").alias("post_id"), blog(), publication_year())
+    return attach(described, contexts, ["post_id"]).select("image_id", "post_id", "held_out", "actual_model", *cues)
 
 
 def fit(training: DataFrame) -> DataFrame:

@@ -27,7 +27,10 @@ MIN_WEIGHT = 0.05
 def examples(posts: DataFrame) -> DataFrame:
     """Each post's title ``words``, null without a title, and its ``tags``."""
     return posts.select(
-        F.col("id").alias("post_id"), held_out("id"), words(F.col("title")).alias("words"), tag_set("tags").alias("tags")
+        F.col("id").alias("post_id"),
+        held_out("id"),
+        words(F.col("title")).alias("words"),
+        tag_set("tags").alias("tags"),
     )
 
 

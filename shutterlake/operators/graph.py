@@ -1,6 +1,6 @@
 """Graph algorithms over an edge table with columns ``src`` and ``dst``.
 
-Each runs until it is done, with no limit on depth, and keeps its progress in reliable checkpoints.
+Each runs until it is done, with no limit on depth, and keeps its progress in written tables.
 """
 
 from __future__ import annotations
@@ -11,25 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.operators.joins import attach
-from shutterlake.sources.folders import checkpoint, materialize
+from shutterlake.sources.folders import materialize
 
 # How many steps are planned as one query before the lineage is cut.
 STEPS_PER_CHECKPOINT = 8
 
+# How far a node looks for the leader it merges into. From two hops on, a hub and all its leaves merge at once.
+MERGE_HOPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge to another, the smallest node of its ``component`` and the component's ``size``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour that
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the nearby node that
     comes first in a fresh pseudo-random order. The graph shrinks by a constant factor per step, so even
     a long chain takes only logarithmically many steps.
     """
-    edges = checkpoint(_undirected(edges))
-    merges = [checkpoint(_leaders(edges, seed=0))]
+    edges = materialize(_undirected(edges))
+    merges = [materialize(_leaders(edges, seed=0))]
     while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(checkpoint(_leaders(edges, seed=len(merges))))
+        merges.append(materialize(_leaders(edges, seed=len(merges))))
 
-    roots = checkpoint(reduce(_follow_merge, reversed(merges)))
+    roots = materialize(reduce(_follow_merge, reversed(merges)))
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return attach(roots, components, ["leader"]).drop("leader")
 
@@ -40,13 +43,15 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-
-    offers = edges.select(
-        F.least(priority("src"), priority("dst")).alias("offer"), F.explode(F.array("src", "dst")).alias("node")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    def priority(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
+
+    neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+    first = F.min(F.least(priority("node"), priority("leader")))["node"].alias("leader")
+    leaders = neighbours.toDF("node", "leader").groupBy("node").agg(first)
+    for _ in range(MERGE_HOPS - 1):
+        leaders = attach(neighbours, leaders.toDF("other", "leader"), ["other"]).groupBy("node").agg(first)
+    return leaders
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

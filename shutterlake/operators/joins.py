@@ -30,7 +30,7 @@ def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     Give a batch that is read straight from files: Spark then knows its size, and if it is small streams the
     table past it instead of shuffling the table.
     """
-    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return attach(table, batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def unseen(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,13 +41,15 @@ def unseen(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return batch.join(matching(table.select(*keys), batch, keys), list(keys), "left_anti")
 
 
-def skip_unwanted(payloads: DataFrame, wanted: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop pages or files that nobody asked for, if that can be done without shuffling their bytes.
+def skip_unwanted(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop rows, such as pages or files, that nobody asked for, if that can be done without shuffling them.
 
-    Up to ``limit`` wanted keys are broadcast as hashes; beyond that all payloads are returned. Either way
-    the result is a superset, and the caller joins on the key after reducing each payload to a small record.
+    Up to ``limit`` wanted keys are broadcast as hashes; beyond that all rows are returned. Either way no
+    wanted row is lost, and the caller matches keys exactly once it has made the rows small.
     """
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
     if hashes.count() > limit:
-        return payloads
-    return payloads.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -6,7 +6,8 @@ levels AS (
     UNION ALL SELECT 'all', NULL, NULL, url, file_size FROM shown
 ),
 marked AS (
-    SELECT *, row_number() OVER (PARTITION BY level, blog, year, url ORDER BY coalesce(file_size, 0) DESC) = 1 AS largest
+    SELECT *,
+           row_number() OVER (PARTITION BY level, blog, year, url ORDER BY coalesce(file_size, 0) DESC) = 1 AS largest
     FROM levels
 )
 SELECT level, blog, year, count(*) AS images, CAST(coalesce(sum(file_size), 0) AS BIGINT) AS shown_bytes,

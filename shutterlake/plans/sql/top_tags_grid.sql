@@ -1,4 +1,4 @@
-WITH top AS {{parts/top_tags}},
+WITH top AS {{top_tags_ranked}},
 grid AS (
     SELECT tag, unnest((SELECT list(year) FROM (SELECT DISTINCT year FROM top))) AS year
     FROM (SELECT DISTINCT tag FROM top)

@@ -1,4 +1,3 @@
--- The five most used tags of each year, ties included.
 SELECT year, tag, count(*) AS uses, rank() OVER (PARTITION BY year ORDER BY uses DESC) AS rank
 FROM {{parts/posts}}, unnest(tags) AS element(tag)
 WHERE tag <> 'p-news'

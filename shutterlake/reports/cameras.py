@@ -10,7 +10,7 @@ from shutterlake.functions.labels import tag_set
 from shutterlake.operators.joins import attach
 from shutterlake.operators.ranking import commonest, top_ranks
 from shutterlake.operators.runs import collapse_runs
-from shutterlake.reports.facts import MODEL, blog, images_per_post, images_per_year, publication_year, with_post
+from shutterlake.reports.facts import MODEL, blog, images_per_post, images_per_year, with_post
 
 
 def camera_lifespans(posts: DataFrame, images: DataFrame, max_wait_days: int = 1825) -> DataFrame:
@@ -24,7 +24,6 @@ def camera_lifespans(posts: DataFrame, images: DataFrame, max_wait_days: int = 1
     credible = F.when(wait.between(0, max_wait), F.col("exif_date_time"))
     per_camera = shots.groupBy(MODEL).agg(
         F.count("*").alias("images"),
-        F.count_distinct("post_id").alias("posts"),
         F.min("exif_date_time").alias("first_capture"),
         F.min(credible).alias("first_credible"),
         F.max(credible).alias("last_credible"),
@@ -32,8 +31,10 @@ def camera_lifespans(posts: DataFrame, images: DataFrame, max_wait_days: int = 1
         F.count_if(wait > max_wait).alias("too_early"),
     )
     # Counted apart, so that the addresses do not travel through the join.
-    files = images.groupBy(MODEL).agg(F.count_distinct("url").alias("files"))
-    return per_camera.join(files, MODEL).select(
+    reach = images.groupBy(MODEL).agg(
+        F.count_distinct("post_id").alias("posts"), F.count_distinct("url").alias("files")
+    )
+    return per_camera.join(reach, MODEL).select(
         MODEL, "images", "posts", "files", "first_capture", "first_credible", "last_credible", "too_late", "too_early"
     )
 

@@ -64,4 +64,7 @@ def with_image_totals(posts: DataFrame, images: DataFrame, /, **totals: Column)
 def posts_with_images(posts: DataFrame, images: DataFrame) -> DataFrame:
     """One row per post and image of it; a post without images has one row with null image columns."""
     posts = posts.withColumnsRenamed({"id": "post_id", "url": "post_url"})
-    return posts.join(images.withColumnsRenamed({"id": "image_id", "url": "image_url"}), "post_id", "left")
+    images = images.withColumnsRenamed({"id": "image_id", "url": "image_url"})
+    # Spark cannot split a huge gallery on the optional side of an outer join, so the gaps are filled first.
+    without_images = posts.select("post_id").join(images.select("post_id").distinct(), "post_id", "left_anti")
+    return posts.join(images.unionByName(without_images, allowMissingColumns=True), "post_id")

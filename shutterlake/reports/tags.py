@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from shutterlake.functions.labels import tag_set
 from shutterlake.functions.text import fold_spelling
+from shutterlake.operators.communities import communities
 from shutterlake.operators.cooccurrence import frequent_pairs
-from shutterlake.operators.graph import connected_components
 from shutterlake.operators.joins import attach
 from shutterlake.operators.ranking import commonest, top_ranks
 from shutterlake.operators.similarity import nearest_sets
 from shutterlake.reports.facts import MODEL, blog, publication_year, tag_uses
-from shutterlake.sources.folders import checkpoint, materialize
+from shutterlake.sources.folders import checkpoint
 
 
 def tag_pairs(posts: DataFrame, min_posts: int = 5) -> DataFrame:
@@ -65,14 +65,9 @@ def related_posts(posts: DataFrame, k: int = 3) -> DataFrame:
 
 
 def tag_communities(posts: DataFrame, min_posts: int = 2) -> DataFrame:
-    """Themes of tags, named after their smallest tag: each tag joins the tag it shares the most posts with."""
-    pairs = materialize(frequent_pairs(posts.select(tag_set("tags").alias("items")), min_posts))
-    ties = pairs.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "support")
-    tags = ties.groupBy("src").agg(commonest("dst", "support").alias("dst"), F.sum("support").alias("strength"))
-    themes = connected_components(tags)
-    return tags.join(themes, F.col("src") == F.col("node")).selectExpr(
-        "src AS tag", "strength", "component AS community"
-    )
+    """Themes of tags that share at least ``min_posts`` posts, each named after its smallest tag."""
+    pairs = frequent_pairs(posts.select(tag_set("tags").alias("items")), min_posts)
+    return communities(pairs.withColumnRenamed("support", "weight")).withColumnRenamed("node", "tag")
 
 
 def spelling_variants(posts: DataFrame, images: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The layout loses nothing in any database. Instants are microseconds since the epoch, which no time zone can
 shift; tags are a JSON array; and keys are declared on a SHA-256 digest of the address, because databases
-differ in how long a key may be and in whether its case and trailing spaces matter.
+differ in how long a key may be and in whether its case and trailing spaces matter. Existing tables of
+the same names with native timestamps and arrays can be read as well.
 """
 
 from __future__ import annotations
@@ -113,10 +114,13 @@ class Database:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         lowest, highest = self._id_range(table) or (0, 0)
         stride = (highest - lowest) // self.connections + 1
-        slices = [f"id BETWEEN {low} AND {min(low + stride - 1, highest)}" for low in range(lowest, highest + 1, stride)]
+        starts = range(lowest, highest + 1, stride)
+        slices = [f"id BETWEEN {start} AND {min(start + stride - 1, highest)}" for start in starts]
         options = {**self.properties, "fetchsize": "5000"}
         rows = self.spark.read.jdbc(self.url, table, predicates=slices, properties=options)
-        return rows.selectExpr(*_converted(schema, _DECODERS))
+        native_types = {field.dataType for field in rows.schema}
+        decoders = {kind: decoder for kind, decoder in _DECODERS.items() if kind not in native_types}
+        return rows.selectExpr(*_converted(schema, decoders)).to(schema)
 
     def _create(self, table: str, schema: StructType, *constraints: str) -> None:
         if self._exists(table):

@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shutterlake.sources import schemas
-from shutterlake.sources.folders import Folder, output_folder
+from shutterlake.sources.database import Database
+from shutterlake.sources.folders import output_folder
 from shutterlake.sources.store import Store
 
+JDBC_PREFIX = "jdbc:"
+
 
 @dataclass
 class Dataset:
     """A folder with one Parquet file or directory per table, named ``<table>.parquet``.
 
-    The folder of a :class:`Store` will do as well for jobs that read only posts and images.
+    If the folder holds a :class:`Store`, posts and images are read from that. A JDBC URL in place of the
+    folder supplies just these two tables, which is all that the reports need.
     """
 
     spark: SparkSession
@@ -46,16 +50,18 @@ class Dataset:
     @cached_property
     def posts(self) -> DataFrame:
         """Stored posts."""
-        if self._is_store:
-            return Store(self.spark, self.folder).posts.read()
-        return self._read("blog_posts", schemas.POSTS)
+        if self.folder.startswith(JDBC_PREFIX):
+            return Database(self.spark, self.folder).read_posts()
+        stored = Store(self.spark, self.folder).posts
+        return stored.read() if stored.exists() else self._read("blog_posts", schemas.POSTS)
 
     @cached_property
     def images(self) -> DataFrame:
         """Stored images, one row per post and file."""
-        if self._is_store:
-            return Store(self.spark, self.folder).images.read()
-        return self._read("blog_images", schemas.IMAGES)
+        if self.folder.startswith(JDBC_PREFIX):
+            return Database(self.spark, self.folder).read_images()
+        stored = Store(self.spark, self.folder).images
+        return stored.read() if stored.exists() else self._read("blog_images", schemas.IMAGES)
 
     @cached_property
     def post_records(self) -> DataFrame:
@@ -71,10 +77,5 @@ class Dataset:
         """The store in ``folder``; a new one starts with this dataset's posts and images."""
         return Store(self.spark, output_folder(self.spark, folder), self.posts, self.images)
 
-    @cached_property
-    def _is_store(self) -> bool:
-        folder = Folder(self.spark, self.folder)
-        return folder.holds("blog_posts") and not folder.holds("blog_posts.parquet")
-
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import fnmatch
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 class Folder:
     """The few file-system calls that Spark's readers and writers do not offer."""
@@ -23,12 +29,12 @@ class Folder:
         """The folder's absolute address, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that fit a shell pattern; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
         entries = self._files.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return fnmatch.filter((entry.getPath().getName() for entry in entries), pattern)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._path, name))
@@ -40,6 +46,10 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._path_class(self._path, name), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._path_class(self._path, name), self._path_class(self._path, new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.uri()}")
+
     def make_temporary(self) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
         made = self._path_class(self._path, f"scratch-{uuid.uuid4().hex}")
@@ -47,6 +57,16 @@ class Folder:
         self._files.deleteOnExit(made)
         return made.toString()
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make a uniquely named subfolder that is removed when the block ends."""
+        made = self._path_class(self.make_temporary())
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+            self._files.cancelDeleteOnExit(made)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
@@ -72,13 +92,26 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return folder
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made within the block when it ends, as an endless stream must."""
+    with Folder(spark, shared_folder(spark)).temporary() as folder:
+        token = _working_folder.set(folder)
+        try:
+            yield
+        finally:
+            _working_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a working table that outlives any executor.
 
-    Unlike a checkpoint, the table is read column by column and its true size is known to the planner.
+    Unlike a checkpoint, the table is read column by column and its true size is known to the planner. It
+    lasts as long as the surrounding :func:`working_space`, or else as long as the application.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).make_temporary()}/rows"
+    folder = _working_folder.get() or Folder(spark, shared_folder(spark)).make_temporary()
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

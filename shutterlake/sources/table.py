@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shutterlake.operators.joins import matching
 from shutterlake.operators.ranking import latest
 from shutterlake.sources.folders import Folder
 from shutterlake.sources.schemas import INT, columns
@@ -56,10 +55,6 @@ class Draft:
     added: DataFrame
     rows: DataFrame
 
-    def affected(self, key: Sequence[str]) -> DataFrame:
-        """The rows of the resulting table that share ``key`` with an added row."""
-        return self.rows if self.added is self.rows else matching(self.rows, self.added, key)
-
     def publish(self) -> DataFrame:
         """Make the write visible, and return the table."""
         self.folder.touch(f"{self.version.name}/{MARKER}")
@@ -114,6 +109,8 @@ class Table:
 
     def draft_addition(self, rows: DataFrame, label: str = "") -> Draft:
         current = self._current()
+        if not current and self._initial is None:
+            return self.draft_replacement(rows, label)
         if not current or self._needs_compaction(current):
             merged = self._merge(self._assemble(current), rows.select(self.schema.names))
             return dataclasses.replace(self.draft_replacement(merged, label), added=rows)

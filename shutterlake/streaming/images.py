@@ -70,9 +70,7 @@ class IsoReport(StreamJob):
         super().__init__(folder)
         spark = posts.sparkSession
         self.posts, self.images, self.years, self.min_images = posts, images, years, min_images
-        self.counted = Table(
-            spark, f"{folder}/counted_images", columns(post_id=LONG, url=TEXT, exif_iso=TEXT, batch=TEXT)
-        )
+        self.counted = Table(spark, f"{folder}/counted_images", columns(post_id=LONG, url=TEXT, exif_iso=TEXT))
         self.counts = Table(
             spark,
             f"{folder}/iso_counts",
@@ -82,11 +80,10 @@ class IsoReport(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         known = self.images.select(IMAGE_KEY).union(self.counted.read().select(IMAGE_KEY))
-        new_images = merge.new_image_records(batch, self.posts, known).withColumn("batch", F.lit(label))
-        counted = self.counted.draft_addition(new_images, label)
+        counted = self.counted.draft_addition(merge.new_image_records(batch, self.posts, known), label)
         # Counts go first: until the images are published too, a replay finds the same ones and skips this.
         if not self.counts.has(label):
-            added = images_per_year(self.posts, counted.written.filter(F.col("batch") == label), "exif_iso")
+            added = images_per_year(self.posts, counted.added, "exif_iso")
             counts = self.counts.read().union(added).groupBy("exif_iso", "year")
             self.counts.replace(counts.agg(F.sum("images").alias("images")), label)
         counted.publish()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shutterlake.sources.folders import working_space
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear under ``folder``, oldest first."""
@@ -60,4 +62,5 @@ class StreamJob(ABC):
     def _apply_numbered(self, batch: DataFrame, number: int) -> None:
         # Batch numbers start again with a new checkpoint; the query id tells such streams apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply(batch, f"{query_id[:8]}-batch{number}")
+        with working_space(batch.sparkSession):
+            self.apply(batch, f"{query_id[:8]}-batch{number}")

@@ -70,7 +70,7 @@ _SOURCES = [
     *["//blog1.example/1.jpg", "http:/blog1.example/2.jpg", "http:///blog1.example/3.jpg", "../4.jpg"],
     *["", "http://h/a.gif", "http://h/a.GIF", "http://h/a.jpg?w=1&amp;v=2", " http://blog1.example/5.jpg"],
 ]
-_TAGS = ["a", "a", "a", "b", "b", "c", "d", "e", "f", "A", " a", "", "й", "й", "Ａ", "😀", "p-news", None]
+_TAGS = [*"aaabbcdefA", " a", "", "й", "и\N{COMBINING BREVE}", "Ａ", "😀", "p-news", None]
 _ODD_TAGS = ['{"x", y}', "back\\slash", "NULL"]
 _DATES = [
     *[None, utc(2006), utc(2008), utc(2008, 12, 31, 23, 59, 59, 999999), utc(2009), utc(2009, 6, 15, 12)],
@@ -78,10 +78,11 @@ _DATES = [
 ]
 _CAPTURES = [*_DATES, utc(1), utc(1969, 12, 31, 23, 59, 59, 500000), utc(2004, 1, 3), utc(2004, 1, 2, 23, 59, 59)]
 _CAPTURE_TEXTS = [
-    *[None, "", "2015:03:05 14:30:09", "2015-3-5t4:3z", "2015:03:05 \t1:2:3", "0001:01:01 00:00:00"],
+    *[None, "", "2015:03:05 14:30:09", "2015-3-5t4:3z", "2015:03:05\N{NO-BREAK SPACE}\t1:2:3", "0001:01:01 00:00:00"],
     *["2015:03-05 14:30:09", "0000:01:01 00:00:00", "2015:02:30 10:00:00", "2015:03:05 14:30:60"],
 ]
 _DATE_TEXTS = [None, "2009-06-15T12:00:00Z", "1 января 2019, 0:05", "<a>31 мая 2010</a> года,9:5:7 ", "вчера, 10:00"]
+_MONTHS = ["2006/02", "2019/10", "2019/11", "2020/01", "2020/01", "2020/12", "2021/01", "2020/1", "2020/02/"]
 _ARRIVALS = [utc(2021, 1, day) + timedelta(minutes=minutes) for day in (5, 25) for minutes in (0, 30, 59, 90, 150)]
 
 
@@ -137,7 +138,7 @@ def _image_values(rng: random.Random, captures: list) -> dict:
         "file_size": rng.choice([None, 0, 10, 10, 5000, 2**33]),
         "width": rng.choice([None, 0, 600, 900, 1000]),
         "height": rng.choice([None, 600, 700, 900]),
-        "exif_camera_model": rng.choice([None, "", " ", "cam-a", "Cam-A ", *["Cam-A", "Cam-B"] * 6]),
+        "exif_camera_model": rng.choice([None, "", "\N{NO-BREAK SPACE}", "cam-a", "Cam-A ", *["Cam-A", "Cam-B"] * 6]),
         "exif_focal_length": rng.choice([None, "50", "61/10", "200", "0/0", " 50"]),
         "exif_exposure_time": rng.choice([None, "1/250", "1/4", "2", "0", "\t"]),
         "exif_date_time": rng.choice(captures),
@@ -192,7 +193,7 @@ def _pages(rng: random.Random) -> list[dict]:
         broken = [None, "", html.replace("og:title", "title"), html.replace("entrytext", "other"), html[:-60]]
         pages.append((url, rng.choice([html] * 10 + broken)))
     for base in ("http://blog1.example", "http://blog2.example", "http://blog3.example/", "http://blog4.example"):
-        for month in ("2006/02", "2019/10", "2019/11", "2020/01", "2020/01", "2020/12", "2021/01", "2020/1", "2020/02/"):
+        for month in _MONTHS:
             listing = archive_page(*rng.choices([None, *_POST_URLS[::2]], k=8), None)
             pages.append((f"{base}/{month}", rng.choice([listing] * 5 + [None, ""])))
     rng.shuffle(pages)

@@ -245,10 +245,10 @@ class Naive:
 
     def image_refs(self):
         return [
-            {"fetch_id": fetch["fetch_id"], "position": position, "post_url": fetch["url"], "src": src, "image_url": url}
+            {"fetch_id": fetch["fetch_id"], "position": place, "post_url": fetch["url"], "src": src, "image_url": url}
             for fetch in self.fetches
             if fetch["is_post"]
-            for position, src, url in fetch["images"]
+            for place, src, url in fetch["images"]
         ]
 
     def image_dimensions(self):

@@ -97,3 +97,12 @@ def test_communities_are_connected_and_as_modular_as_heaviest_neighbours(spark,
     assert [row[:2] for row in found] == sorted((tag, sum(near.values())) for tag, near in neighbours.items())
     assert labels == connected_sets(labels, [(a, b) for a, b in weights if labels[a] == labels[b]])
     assert modularity(weights, labels) >= modularity(weights, connected_sets(labels, heaviest)) - 1e-9
+
+
+def test_a_tag_on_every_post_does_not_swallow_the_themes(spark):
+    themes = [[f"{theme}{n}" for n in range(4)] for theme in "abcde"]
+    posts = [(["~everywhere", *pair],) for theme in themes for pair in combinations(theme, 2)] * 2
+
+    found = tuples_of(tags.tag_communities(spark.createDataFrame(posts, ["tags"])), "tag", "community")
+
+    assert found[:-1] == [(tag, theme[0]) for theme in themes for tag in theme]

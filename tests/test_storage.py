@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from shutterlake.operators.concurrency import side_by_side
 from shutterlake.plans import extraction
 from shutterlake.sources import table as tables
-from shutterlake.sources.folders import materialize, shared_folder
+from shutterlake.sources.folders import materialize, shared_folder, working_space
 from shutterlake.sources.schemas import CACHE_MANIFEST, INT, TEXT, columns
 from shutterlake.sources.table import Table, publish, read_published
 from tests.support import datasets
@@ -96,6 +98,15 @@ def test_working_tables_are_written_to_the_shared_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_working_space_removes_only_the_tables_made_within_it(spark, rows):
+    outside = materialize(rows(a=1))
+    with working_space(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(rows(b=2)))
+
+    assert tuples_of(outside) == [("a", 1)]
+    assert not any(Path(urlsplit(file).path).exists() for file in inside.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

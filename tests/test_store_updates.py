@@ -89,13 +89,13 @@ def test_a_rebuild_replaces_an_earlier_store_and_can_be_reported_on(spark, odd_d
 @pytest.mark.parametrize(
     ("posts", "images", "rule"),
     [
-        ([{"id": 2}], [], "post without id or url"),
+        ([{"id": 2}], [], "missing post url"),
         ([{"id": 1, "url": "other"}], [], "repeated post id"),
         ([{"id": 2, "url": "new"}, {"id": 3, "url": "new"}], [], "repeated post url"),
-        ([], [{"id": 2, "post_id": 1}], "image without id, post_id or url"),
+        ([], [{"id": 2, "post_id": 1}], "missing image url"),
         ([], [{"id": 1, "post_id": 1, "url": "other"}], "repeated image id"),
-        ([], [{"id": 2, "post_id": 1, "url": "i"}], "repeated image of a post"),
-        ([], [{"id": 2, "post_id": 9, "url": "i"}], "unknown post of an image"),
+        ([], [{"id": 2, "post_id": 1, "url": "i"}], "repeated image url"),
+        ([], [{"id": 2, "post_id": 9, "url": "i"}], "missing post id"),
     ],
 )
 def test_a_draft_that_breaks_a_constraint_is_refused(spark, tmp_path, posts, images, rule):
