@@ -13,12 +13,21 @@ TEXT = "#text"
 PRESENCE = "#presence"
 
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)|/(?!>))*+"""
-_RAW_TEXT = "|".join(rf"{name}{_NAME_END}{_ATTRIBUTES}>.*?(?=</{name}{_NAME_END}|\Z)" for name in ("script", "style"))
-_MARKUP = rf"<(?:{_RAW_TEXT}|/?[a-z]{_ATTRIBUTES}/?>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?)"
+_VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+_ATTRIBUTES = rf"[^>=/]*+(?:(?:=\s*+{_VALUE}|/(?!>))[^>=/]*+)*+"
+
+# What can follow a "<", in order of precedence. Each form also ends where the page does, so none backtracks.
+_MARKUP = "|".join(
+    [
+        *(rf"{name}{_NAME_END}{_ATTRIBUTES}>(?:[^<]++|<(?!/{name}{_NAME_END}))*+" for name in ("script", "style")),
+        rf"/?[a-z]{_ATTRIBUTES}/?>?",
+        r"!--(?:-?>|.*?(?:--!?>|\Z))",
+        r"[!?][^>]*+>?",
+    ]
+)
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 
-_ANY_MARKUP = re.compile(_MARKUP, _FLAGS)
+_ANY_MARKUP = re.compile(f"<(?:{_MARKUP})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\d{1,32};?|#x[\da-f]{1,32};?|[a-z][a-z\d]*[;=]?)", _FLAGS)
 
@@ -59,7 +68,7 @@ class Scanner:
             if selector.in_body:
                 self.by_element.setdefault(body.element, [])
         names = "|".join(map(re.escape, self.by_element))
-        skipped = rf"(?:[^<]++|(?!</?(?:{names}){_NAME_END})(?:{_MARKUP}|<))*+"
+        skipped = rf"[^<]*+(?:<(?!/?(?:{names}){_NAME_END})(?:{_MARKUP}|)[^<]*+)*+"
         self.next_tag = re.compile(rf"{skipped}(?:<(/?)({names}){_NAME_END}({_ATTRIBUTES})(/?)>|.*)", _FLAGS)
 
     def __call__(self, page: str) -> tuple[list[str | None], ...]:

@@ -20,9 +20,9 @@ def file_ending(url: Column | str) -> Column:
     return lower(F.regexp_extract(url, r"\A[^?#]*\.(\w{1,5})(?:[?#]|\z)", 1))
 
 
-def archive_url(base_url: Column | str, year: Column | str, month: Column | str) -> Column:
+def archive_url(base_url: Column | str, year: Column, month: Column) -> Column:
     """The address of a blog's archive page for one month."""
-    return F.format_string("%s/%d/%02d", base_url, year, month)
+    return F.concat_ws("/", base_url, year.cast("string"), F.lpad(month.cast("string"), 2, "0"))
 
 
 def is_photo_source(src: Column, skipped_endings: Sequence[str]) -> Column:

@@ -49,9 +49,8 @@ def ingest_posts(store: Store, crawl: Crawl, wanted: DataFrame) -> DataFrame:
     update = prepare_wanted(store, crawl, fetches, wanted)
     update.publish()
 
-    posts = matching(update.posts.rows, wanted, ["url"])
+    posts = _counted_posts(update, wanted)
     posts = with_image_totals(posts, update.images.added, images_added=F.count("*"), bytes_added=total_bytes())
-    posts = with_image_totals(posts, update.images.rows, images=F.count("*"))
     totals = ["images_added", "bytes_added", "images"]
     outcomes = page_outcomes(fetches, wanted).join(known, "url", "left").join(posts, "url", "left")
     outcome = F.coalesce("problem", "known", F.lit(INSERTED))
@@ -100,10 +99,16 @@ def dispatch(
     )
 
 
+def _counted_posts(update: Update, wanted: DataFrame) -> DataFrame:
+    """The posts at the ``wanted`` urls after the update, with the number of their ``images``."""
+    posts = materialize(matching(update.posts.rows, wanted, ["url"]))
+    images = matching(update.images.rows, posts.select(F.col("id").alias("post_id")), ["post_id"])
+    return with_image_totals(posts, images, images=F.count("*"))
+
+
 def _target_counts(wanted: DataFrame, fetches: DataFrame, update: Update) -> DataFrame:
     """Each wanted url as one target, whether it succeeded, and if so the images its post now has."""
-    ingested = matching(update.posts.rows, post_versions(fetches), ["url"])
-    galleries = with_image_totals(ingested, update.images.rows, images=F.count("*"))
-    return wanted.join(galleries, "url", "left").selectExpr(
+    ingested = matching(_counted_posts(update, wanted), post_versions(fetches), ["url"])
+    return wanted.join(ingested, "url", "left").selectExpr(
         "url", "1L AS targets", "if(id IS NULL, 0L, 1L) AS succeeded", "coalesce(images, 0) AS images"
     )

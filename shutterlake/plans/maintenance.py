@@ -20,17 +20,13 @@ from shutterlake.sources.table import publish
 def upsert_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the post records into the store's post table, and tell what happened to every post."""
     data = Dataset(spark, data_dir)
-    store = data.open_store(output)
-    records.set_aside_post_records(data.post_records, store.folder)
-    return records.upsert_posts(store.posts, data.post_records)
+    return records.upsert_posts(data.open_store(output), data.post_records)
 
 
 def append_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the image records that the store's image table lacks, and return the added rows."""
     data = Dataset(spark, data_dir)
-    store = data.open_store(output)
-    records.set_aside_image_records(data.image_records, data.posts, store.folder)
-    return records.append_images(store.images, data.posts, data.image_records)
+    return records.append_images(data.open_store(output), data.posts, data.image_records)
 
 
 def integrity_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

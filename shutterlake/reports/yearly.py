@@ -71,7 +71,9 @@ def posts_by_year(posts: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
 
 def popular_dimensions(posts: DataFrame, images: DataFrame) -> DataFrame:
     """The commonest image size of every year, portrait and landscape alike."""
-    sizes = images_per_year(posts, images.withColumn("image_size", size_label("width", "height")), "image_size")
+    sides = F.struct(F.greatest("width", "height").alias("longer"), F.least("width", "height").alias("shorter"))
+    counts = images_per_year(posts, images.withColumn("sides", sides), "sides")
+    sizes = counts.withColumn("image_size", size_label("sides.longer", "sides.shorter"))
     winners = sizes.groupBy(year_start("year").alias("date_published")).agg(
         commonest("image_size", "images").alias("image_size"), F.max("images").alias("count")
     )

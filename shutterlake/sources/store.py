@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,3 +32,9 @@ class Store:
         self.posts = Table(spark, f"{folder}/blog_posts", post_schema, key=["url"], initial=posts)
         self.images = Table(spark, f"{folder}/blog_images", image_schema, initial=images)
         self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS)
+
+    def afresh(self) -> Store:
+        """This store as if it were empty, so that the next update replaces its posts and images."""
+        blank = copy.copy(self)
+        blank.posts, blank.images = self.posts.afresh(), self.images.afresh()
+        return blank

@@ -81,6 +81,13 @@ class Table:
         self.key = list(key)
         self._initial = initial
         self._folder = Folder(spark, path)
+        self._disregarded = 0
+
+    def afresh(self) -> Table:
+        """This table as if it were empty, so that the first rows added to it replace all it holds now."""
+        blank = Table(self.spark, self.path, self.schema, self.key)
+        blank._disregarded = self._last_number()
+        return blank
 
     def read(self) -> DataFrame:
         """The published rows. Later writes do not change the returned DataFrame."""
@@ -129,7 +136,11 @@ class Table:
 
     def _versions(self) -> list[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return sorted(Version(int(match[1]), match[2], match[3] or "") for match in matches)
+        versions = (Version(int(match[1]), match[2], match[3] or "") for match in matches)
+        return sorted(version for version in versions if version.number > self._disregarded)
+
+    def _last_number(self) -> int:
+        return max((version.number for version in self._versions()), default=self._disregarded)
 
     def _is_published(self, version: Version) -> bool:
         return self._folder.holds(f"{version.name}/{MARKER}")
@@ -151,7 +162,7 @@ class Table:
         return changed >= COMPACT_SHARE * self._folder.bytes_in(snapshot.name)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> Version:
-        version = Version(max((known.number for known in self._versions()), default=0) + 1, kind, label)
+        version = Version(self._last_number() + 1, kind, label)
         rows = rows.to(self.schema)
         if kind == DELTA and self.key:
             rows = rows.withColumn("_version", F.lit(version.number))

@@ -1,14 +1,17 @@
 """Watching a running crawl through its stream of fetches.
 
 Both jobs deduplicate and aggregate in Spark's state store and write only the groups that a batch changed.
-They set no watermark, since a repeat may come days late; the state grows by one id per fetch, so use the
-RocksDB state store on a large crawl.
+They set no watermark, since a repeat may come days late; the state grows by one id per fetch, which is why
+:func:`shutterlake.session.build_session` keeps it in RocksDB on a cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,14 @@ SLOTS = columns(host=TEXT, slot=INSTANT, started=INSTANT, ended=INSTANT, fetches
 def _distinct_fetches(pages: DataFrame) -> DataFrame:
     """Each fetch once, its page reduced to a length before the shuffle."""
     measures = host("url").alias("host"), F.octet_length("html").alias("html_bytes")
-    return once_per_fetch(pages.select(*FETCH_ORDER, "url", "http_status", *measures))
+    fetches = pages.select(*FETCH_ORDER, "url", "http_status", *measures)
+
+    # A stream's deduplication has no partial step, so a flood of copies is thinned out before it meets in one task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["fetch_id"], return_index=True)[1])
+
+    return once_per_fetch(fetches.mapInArrow(thin_out, fetches.schema))
 
 
 class FetchHealth(StreamJob):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.ingest import merge
+from shutterlake.operators.concurrency import side_by_side
 from shutterlake.operators.ranking import top_ranks
 from shutterlake.reports.facts import tag_counts, tag_uses
 from shutterlake.reports.yearly import TOP_TAGS
@@ -47,8 +48,11 @@ class PostUpserts(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         stored = self.posts.read()
         newer = merge.posts_to_write(merge.match_posts(stored, batch, RECORD_ORDER), RECORD_ORDER)
-        self.posts.add(merge.with_post_ids(newer, stored), label)
-        self.rejected.add(merge.unusable_post_records(batch), label)
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.posts.add(merge.with_post_ids(newer, stored), label),
+            lambda: self.rejected.add(merge.unusable_post_records(batch), label),
+        )
 
     def result(self) -> DataFrame:
         """Every post, with its ``stored_id`` in the starting table and the ``record_id`` that set it."""
