@@ -6,6 +6,8 @@ the store.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from shutterlake.ingest import archive
 from shutterlake.ingest.crawl import Crawl, missing_archives, unreadable_posts, unusable_images
 from shutterlake.operators.joins import attach, matching
 from shutterlake.operators.ranking import latest
+from shutterlake.reports.facts import with_post
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import FETCH_ORDER, IMAGE_KEY
 
@@ -94,6 +97,21 @@ def archive_rejects(
     )
 
 
+def images_by_run(posts: DataFrame, start: DataFrame, after_each_run: Sequence[DataFrame]) -> DataFrame:
+    """The images gained since ``start``, with the number of the run that each was ``added_in``.
+
+    ``after_each_run`` holds the image table as each run left it, and ``posts`` is the final post table.
+    """
+    *earlier, final = after_each_run
+    added = final.join(start, "id", "left_anti").withColumn("added_in", F.lit(len(after_each_run)))
+    for number, images in enumerate(earlier, start=1):
+        added = added.join(images.select("id", F.lit(number).alias("present_in")), "id", "left")
+        added = added.withColumn("added_in", F.least("added_in", "present_in")).drop("present_in")
+    return with_post(added, posts, F.col("url").alias("post_url"), "title").selectExpr(
+        "post_url", "url AS image_url", "title", "file_size", "added_in"
+    )
+
+
 def stale_images(
     fetches: DataFrame, posts: DataFrame, images: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from shutterlake.ingest import audit, changes, integrity, records
 from shutterlake.ingest.archive import END_YEAR
 from shutterlake.ingest.crawl import Crawl
 from shutterlake.reports.facts import posts_with_images, total_bytes, with_image_totals
-from shutterlake.sources.database import open_database
 from shutterlake.sources.dataset import Dataset
+from shutterlake.sources.embedded_database import open_database
 from shutterlake.sources.folders import materialize, output_folder
 from shutterlake.sources.schemas import POST_VALUES
 from shutterlake.sources.table import publish

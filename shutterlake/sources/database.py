@@ -12,20 +12,25 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shutterlake.sources import schemas
-from shutterlake.sources.folders import Folder, is_local, materialize, shared_folder
+from shutterlake.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
 POST_TABLE, IMAGE_TABLE = "post", "image"
 WRITE_ATTEMPTS = 3
 
+_CONSTRAINTS = (
+    f"ALTER TABLE {POST_TABLE} ADD UNIQUE (url_key)",
+    f"ALTER TABLE {IMAGE_TABLE} ADD UNIQUE (post_id, url_key)",
+    f"ALTER TABLE {IMAGE_TABLE} ADD FOREIGN KEY (post_id) REFERENCES {POST_TABLE} (id)",
+)
 _REQUIRED = ("id", "post_id", "url")
 _SQL_TYPES = {schemas.LONG: "BIGINT", schemas.INT: "INTEGER", schemas.INSTANT: "BIGINT"}
 _ENCODERS = {schemas.INSTANT: "unix_micros({})", schemas.TEXTS: "to_json({})"}
@@ -51,15 +56,13 @@ class Database:
 
     def load(self, posts: DataFrame, images: DataFrame) -> None:
         """Create the tables if need be and insert the rows they lack, posts first. Safe to repeat."""
-        self._create(POST_TABLE, schemas.POSTS, "UNIQUE (url_key)")
-        self._create(
-            IMAGE_TABLE,
-            schemas.IMAGES,
-            "UNIQUE (post_id, url_key)",
-            f"FOREIGN KEY (post_id) REFERENCES {POST_TABLE} (id)",
-        )
+        self._create(POST_TABLE, schemas.POSTS)
+        self._create(IMAGE_TABLE, schemas.IMAGES)
         self.insert_posts(posts)
         self.insert_images(images)
+        # Indexes are built far faster from a full table than row by row, so the first load adds them last.
+        if not self._has_foreign_key(IMAGE_TABLE):
+            self._execute(*_CONSTRAINTS)
 
     def read_posts(self) -> DataFrame:
         return self._read(POST_TABLE, schemas.POSTS)
@@ -122,7 +125,7 @@ class Database:
         decoders = {kind: decoder for kind, decoder in _DECODERS.items() if kind not in native_types}
         return rows.selectExpr(*_converted(schema, decoders)).to(schema)
 
-    def _create(self, table: str, schema: StructType, *constraints: str) -> None:
+    def _create(self, table: str, schema: StructType) -> None:
         if self._exists(table):
             return
         text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
@@ -130,67 +133,55 @@ class Database:
             f"{field.name} {_SQL_TYPES.get(field.dataType, text)}" + (" NOT NULL" if field.name in _REQUIRED else "")
             for field in schema
         ]
-        definitions += ["url_key CHAR(64) NOT NULL", "PRIMARY KEY (id)", *constraints]
+        definitions += ["url_key CHAR(64) NOT NULL", "PRIMARY KEY (id)"]
         self._execute(f"CREATE TABLE {table} ({', '.join(definitions)})")
 
     def _exists(self, table: str) -> bool:
-        with self._connect() as connection:
+        with self._catalog(table) as (catalog, place):
+            return catalog.getTables(*place, None).next()
+
+    def _has_foreign_key(self, table: str) -> bool:
+        with self._catalog(table) as (catalog, place):
+            return catalog.getImportedKeys(*place).next()
+
+    @contextmanager
+    def _catalog(self, table: str) -> Iterator[tuple]:
+        """The database's metadata, and the catalog, schema and name under which it lists the table."""
+        with self._transaction() as connection:
             catalog = connection.getMetaData()
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            return catalog.getTables(None, connection.getSchema(), name, None).next()
+            yield catalog, (None, connection.getSchema(), name)
 
     def _id_range(self, table: str) -> tuple[int, int] | None:
         """The lowest and highest id, or None for an empty table. Asked one by one, each is an index probe."""
         bounds = []
-        with self._connect() as connection:
+        with self._transaction() as connection:
             for end in ("MIN", "MAX"):
                 result = connection.createStatement().executeQuery(f"SELECT {end}(id) FROM {table}")
                 result.next()
                 bounds.append(result.getObject(1))
         return None if bounds[0] is None else (bounds[0], bounds[1])
 
-    def _execute(self, statement: str) -> None:
-        with self._connect() as connection:
-            connection.createStatement().executeUpdate(statement)
+    def _execute(self, *statements: str) -> None:
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
 
-    def _connect(self) -> closing:
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
 
 def _converted(schema: StructType, converters: Mapping) -> list[str]:
     return [f"{converters.get(field.dataType, '{}').format(field.name)} AS {field.name}" for field in schema]
-
-
-@contextmanager
-def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
-    """The database at ``url``, or else a throw-away Derby database inside this process.
-
-    Executors on other machines cannot reach the latter, so it is offered to local sessions only.
-    """
-    if url:
-        yield Database(spark, url)
-        return
-    if not is_local(spark):
-        raise ValueError("On a cluster, give the JDBC URL of a database that every executor can reach.")
-    folder = urlsplit(Folder(spark, shared_folder(spark)).make_temporary()).path
-    system_properties = spark._jvm.java.lang.System.getProperties()
-    system_properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    system_properties.putIfAbsent("derby.storage.pageCacheSize", "4000")
-    try:
-        # Derby appends to one page at a time, so further connections would only queue for it.
-        yield Database(spark, f"jdbc:derby:{folder}/database;create=true", connections=2)
-    finally:
-        _shut_down_derby(spark, f"jdbc:derby:{folder}/database")
-
-
-def _shut_down_derby(spark: SparkSession, url: str) -> None:
-    try:
-        spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
-    except Py4JJavaError as error:
-        # Derby reports a clean shutdown, and a database that was never opened, as errors with these states.
-        if error.java_exception.getSQLState() not in ("08006", "XJ004"):
-            raise

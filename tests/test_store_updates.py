@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from shutterlake.ingest.audit import images_by_run
 from shutterlake.ingest.crawl import Crawl, prepare_archive
 from shutterlake.ingest.integrity import IntegrityError, verify
 from shutterlake.plans import extraction, ingestion, maintenance, reporting
@@ -58,9 +59,9 @@ def test_an_archive_ingest_writes_its_rejects_and_logs_the_links_it_saw(spark, o
 
 def test_an_ingest_stopped_between_posts_and_images_is_completed_by_the_next(spark, odd_dir, tmp_path):
     data = Dataset(spark, odd_dir)
-    early = Crawl(*(table.filter(table.fetched_at < utc(2021, 1, 20)) for table in (data.pages, data.files)))
-    prepare_archive(data.open_store(str(tmp_path)), early, data.sites).publish()
     store, whole = Store(spark, str(tmp_path)), Crawl(data.pages, data.files)
+    prepare_archive(data.open_store(store.folder), whole.before(utc(2021, 1, 20)), data.sites).publish()
+    after_first_run = store.images.read()
 
     prepare_archive(store, whole, data.sites).posts.publish()
     posts_at_stop, images_at_stop = contents(spark, tmp_path)
@@ -71,6 +72,9 @@ def test_an_ingest_stopped_between_posts_and_images_is_completed_by_the_next(spa
     assert posts == posts_at_stop and set(images) > set(images_at_stop)
     listing = posts_with_images(store.posts.read(), store.images.read()).drop("post_id", "image_id")
     assert_same(listing, naive(odd_dir).ingest_archive())
+    added = images_by_run(store.posts.read(), data.images, [after_first_run, store.images.read()])
+    gains = [(1, len(images_at_stop) - data.images.count()), (2, len(images) - len(images_at_stop))]
+    assert tuples_of(added.groupBy("added_in").count()) == gains
 
 
 def test_a_rebuild_replaces_an_earlier_store_and_can_be_reported_on(spark, odd_dir, tmp_path):
