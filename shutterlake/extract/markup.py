@@ -23,6 +23,7 @@ _MARKUP = "|".join(
         rf"/?[a-z]{_ATTRIBUTES}/?>?",
         r"!--(?:-?>|.*?(?:--!?>|\Z))",
         r"[!?][^>]*+>?",
+        r"/?\Z",
     ]
 )
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE

@@ -99,12 +99,18 @@ def post_versions(fetches: DataFrame) -> DataFrame:
 
 def page_outcomes(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each distinct ``wanted`` url with the ``problem`` of its most complete fetch, null if that is a post."""
-    progress = F.when(F.isnull("problem"), 4).otherwise(
-        F.array_position(F.lit([MISSING_PAGE, NO_BODY, MISSING_TITLE]), F.col("problem"))
+    seen = fetches.groupBy("url").agg(
+        F.bool_or(F.isnull("problem")).alias("some_post"),
+        F.bool_or(F.col("problem") == MISSING_TITLE).alias("some_body"),
+        F.bool_or(F.col("problem") == NO_BODY).alias("some_page"),
     )
-    best = fetches.groupBy("url").agg(F.max(progress).alias("progress"))
-    problem = F.get(F.lit([MISSING_PAGE, NO_BODY, MISSING_TITLE]), (F.coalesce("progress", F.lit(1)) - 1).cast("int"))
-    return wanted.join(best, "url", "left").select("url", problem.alias("problem"))
+    problem = (
+        F.when(F.col("some_post"), None)
+        .when(F.col("some_body"), MISSING_TITLE)
+        .when(F.col("some_page"), NO_BODY)
+        .otherwise(MISSING_PAGE)
+    )
+    return wanted.join(seen, "url", "left").select("url", problem.alias("problem"))
 
 
 def shown_images(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

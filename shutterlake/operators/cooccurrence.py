@@ -15,15 +15,16 @@ SMALL_SET = 256
 def frequent_pairs(sets: DataFrame, min_support: int, small_set: int = SMALL_SET) -> DataFrame:
     """Items ``a < b`` that share at least ``min_support`` sets, with their ``support``.
 
-    ``sets`` has a column ``items``, a sorted array of distinct texts. Small sets yield a bounded number of
-    pairs each, which are summed before the shuffle. A huge set never lists all its pairs.
+    ``sets`` has a column ``items``, a sorted array of distinct texts. Equal sets are handled once. Small ones
+    yield a bounded number of pairs, which are summed before the shuffle; a huge set never lists all its pairs.
     """
-    small = sets.filter(F.size("items").between(2, small_set))
+    sets = materialize(sets.groupBy("items").agg(F.count("*").alias("support")))
     pairs = (
-        small.select("items", F.posexplode("items").alias("index", "a"))
-        .select("a", F.explode(F.slice("items", F.col("index") + 2, small_set)).alias("b"))
+        sets.filter(F.size("items").between(2, small_set))
+        .select("items", "support", F.posexplode("items").alias("index", "a"))
+        .select("a", "support", F.explode(F.slice("items", F.col("index") + 2, small_set)).alias("b"))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("support"))
+        .agg(F.sum("support").alias("support"))
     )
     large = sets.filter(F.size("items") > small_set)
     if not large.isEmpty():
@@ -39,8 +40,7 @@ def _large_set_support(large: DataFrame, known: DataFrame, min_support: int) ->
     A pair qualifies on large sets alone only if both items are common among them. Any other pair needs a
     small set too, so it is already ``known`` and is merely looked up in the few large sets of its rare item.
     """
-    distinct = large.groupBy("items").agg(F.count("*").alias("support"))
-    members = distinct.withColumn("set", F.sha2(F.to_json("items"), 256))
+    members = large.withColumn("set", F.sha2(F.to_json("items"), 256))
     members = members.select("set", "support", F.explode("items").alias("item"))
     is_common = members.groupBy("item").agg((F.sum("support") >= min_support).alias("common"))
     members = materialize(attach(members, is_common, ["item"]))
@@ -63,7 +63,7 @@ def _common_pairs(members: DataFrame, stripes: int = 32) -> DataFrame:
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         tiles.repartition(tasks, "set", "stripe", "partner")
-        .join(mirrored, ["set", "stripe", "partner"])
+        .join(mirrored.hint("merge"), ["set", "stripe", "partner"])
         .select("support", "others", F.explode("items").alias("a"))
         .select("support", "a", F.explode("others").alias("b"))
         .filter("a < b")

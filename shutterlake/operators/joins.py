@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # The most 64-bit keys that are broadcast; as a hash table they take about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+# The most keys that are written into a scan's filter.
+MAX_LISTED_KEYS = 100
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,10 +48,14 @@ def skip_unwanted(
 ) -> DataFrame:
     """Drop rows, such as pages or files, that nobody asked for, if that can be done without shuffling them.
 
-    Up to ``limit`` wanted keys are broadcast as hashes; beyond that all rows are returned. Either way no
-    wanted row is lost, and the caller matches keys exactly once it has made the rows small.
+    A handful of wanted keys become a filter, by which Parquet skips whole row groups. Up to ``limit`` are
+    broadcast as hashes, and beyond that all rows are returned. No row with a wanted non-null key is ever
+    lost, and the caller matches keys exactly after it has made the rows small.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    if hashes.count() > limit:
+    count = wanted.count()
+    if count > limit:
         return rows
+    if count <= MAX_LISTED_KEYS and len(keys) == 1:
+        return rows.filter(F.col(*keys).isin([key for (key,) in wanted.select(*keys).collect()]))
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

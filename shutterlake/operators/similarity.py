@@ -1,12 +1,13 @@
 """Exact top-k Jaccard neighbours within groups, without pairing up the holders of a common item.
 
-Equal sets are searched once. Each set is ordered from its commonest item to its rarest, and the first few
-items are its *head*. A neighbour's overlap with a set either lies in both heads or it does not:
-
-* Among the holders of any given overlap, the smallest sets are the most similar. So it is enough to keep
-  the few smallest holders of every subset of a head; whoever is left out is beaten by all of them.
-* Any other overlap has its rarest item outside a head, which takes a long set. Only those rare items are
-  looked up, and only among sets whose size still allows them to beat the neighbours found so far.
+Equal sets are searched once, and items that always occur together, such as an author's stock tags, count as
+one *bundle*. Each set is ordered from its commonest bundle to its rarest; the first few are its *head*.
+Among the holders of any given overlap, the smallest sets are the most similar, so only those few *leaders*
+can be neighbours. An overlap either lies in the heads of both sets or it does not:
+
+* If it does, it is one of the boundedly many subsets of a head, and that subset's leaders are candidates.
+* If not, its rarest item is outside a head, which takes a long set. Such an item is looked up among the
+  leaders of the beginnings that end in it, and only where they could beat the neighbours found so far.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from shutterlake.sources.folders import materialize
 
 HEAD_SIZE = 6
 
+# Beginnings longer than this are not compared, so each has its one set as leader. It only costs pruning.
+LONGEST_SHARED_BEGINNING = 64
+
 
 def nearest_sets(rows: DataFrame, k: int, head_size: int = HEAD_SIZE) -> DataFrame:
     """For each row, the ``k`` other rows of its group that overlap it most; ties go to the smallest id.
@@ -33,9 +37,9 @@ def nearest_sets(rows: DataFrame, k: int, head_size: int = HEAD_SIZE) -> DataFra
     # One more than k, since a row finds itself among the neighbours of its own set.
     wanted = k + 1
     distinct = materialize(_distinct_sets(rows, wanted))
-    sets = materialize(_in_frequency_order(distinct))
+    sets = materialize(_in_frequency_order(distinct, head_size))
     from_heads = materialize(_best(_head_candidates(sets, head_size, wanted), wanted))
-    from_tails = _tail_candidates(sets, from_heads.filter(F.col("position") == wanted), head_size)
+    from_tails = _tail_candidates(sets, from_heads.filter(F.col("position") == wanted), wanted)
     best = _best(from_heads.select(from_tails.columns).union(from_tails), wanted)
 
     entry = F.struct("position", "neighbour", "shared", "similarity")
@@ -58,53 +62,70 @@ def _distinct_sets(rows: DataFrame, wanted: int) -> DataFrame:
     return sets.agg(F.min("id").alias("set"), F.sort_array(F.collect_list("id")).alias("ids"))
 
 
-def _in_frequency_order(sets: DataFrame) -> DataFrame:
-    """The sets with their ``size`` and commonest item first. Items become numbers that no two groups share."""
+def _in_frequency_order(sets: DataFrame, head_size: int) -> DataFrame:
+    """The sets with their ``size``, ``head`` and commonest item first. Items become numbers unique to a group."""
     members = sets.select("group", "set", "ids", F.explode("items").alias("item"))
-    vocabulary = members.groupBy("group", "item").count().withColumn("number", unique_number(["group", "item"]))
-    by_frequency = F.sort_array(F.collect_list(F.struct("count", "number")), asc=False)["number"]
-    return (
-        attach(members, vocabulary, ["group", "item"])
+    # Items of one bundle have the same holders, which are compared by their number and a 64-bit digest.
+    vocabulary = members.groupBy("group", "item").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("set")).alias("holders")
+    )
+    bundles = (
+        attach(members, vocabulary.withColumn("number", unique_number(["group", "item"])), ["group", "item"])
+        .repartition("set")
+        .groupBy("set", "ids", "count", "holders")
+        .agg(F.sort_array(F.collect_list("number")).alias("bundle"))
         .groupBy("set", "ids")
-        .agg(by_frequency.alias("items"), F.count("*").cast("int").alias("size"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "bundle")), asc=False)["bundle"].alias("bundles"))
     )
+    ordered = bundles.selectExpr("set", "ids", "flatten(bundles) AS items", f"slice(bundles, 1, {head_size:d}) AS head")
+    return ordered.withColumn("size", F.size("items"))
 
 
 def _head_candidates(sets: DataFrame, head_size: int, wanted: int) -> DataFrame:
-    """The leading holders of every subset of each set's head.
+    """The leaders of every subset of each set's head.
 
     ``shared`` is the size of the subset. It can understate an overlap, but a true neighbour also leads the
     subset that is exactly its overlap.
     """
-    masks = F.expr(f"sequence(1, shiftleft(1, least(size, {head_size:d})) - 1)")
-    subset = F.concat(*(F.expr(f"slice(items, {bit + 1}, getbit(mask, {bit}))") for bit in range(head_size)))
+    masks = F.expr("sequence(1, shiftleft(1, size(head)) - 1)")
+    subset = F.flatten(F.concat(*(F.expr(f"slice(head, {bit + 1}, getbit(mask, {bit}))") for bit in range(head_size))))
     subsets = sets.withColumn("mask", F.explode(masks)).select("set", "ids", "size", subset.alias("subset"))
     subsets = subsets.withColumn("hash", F.xxhash64("subset"))
 
     key = ["hash", "subset"]
     holders = subsets.select(*key, F.col("size").alias("other_size"), F.explode("ids").alias("neighbour"))
     leaders = first_rows(holders, key, ["other_size", "neighbour"], wanted)
-    return attach(subsets, leaders, key).select(
+    # Spark sizes an exploded table by its input, and would broadcast far more rows than it expects.
+    return attach(subsets, leaders.hint("merge"), key).select(
         "set", "size", "neighbour", "other_size", F.size("subset").alias("shared")
     )
 
 
-def _tail_candidates(sets: DataFrame, weakest: DataFrame, head_size: int) -> DataFrame:
+def _tail_candidates(sets: DataFrame, weakest: DataFrame, wanted: int) -> DataFrame:
     """Sets that share an item outside a head and might be as similar as the ``weakest`` neighbour so far.
 
     If an item is the rarest that two sets share, their overlap is at most its place in either of them. So
-    all holders of an item with the same *shape*, size and place, are ruled in or out together.
+    all leaders of an item with the same *shape*, size and place, are ruled in or out together.
     """
-    postings = sets.select("set", "size", F.posexplode("items").alias("index", "item"))
-    postings = attach(postings, postings.filter(F.col("index") >= head_size).select("item").distinct(), ["item"])
-    others = postings.selectExpr("item", "set AS other", "size AS other_size", "index AS other_index")
-    shape = ["item", "other_size", "other_index"]
+    placed = sets.selectExpr("*", "size(flatten(head)) AS head_length").selectExpr("*", "posexplode(items)")
+    postings = placed.selectExpr(
+        "set",
+        "size",
+        "col AS item",
+        "pos + 1 AS place",
+        "pos >= head_length AS outside",
+        f"if(pos < {LONGEST_SHARED_BEGINNING}, slice(items, 1, pos), array(set)) AS beginning",
+    )
+    postings = attach(postings, postings.filter("outside").select("item").distinct(), ["item"], "left_semi")
+    others = first_rows(postings, ["item", "place", "beginning"], ["size", "set"], wanted).selectExpr(
+        "item", "set AS other", "size AS other_size", "place AS other_place", "outside AS other_outside"
+    )
+    shape = ["item", "other_size", "other_place", "other_outside"]
 
     probes = postings.join(weakest.select("set", "similarity"), "set", "left")
-    outside_head = F.greatest("index", "other_index") >= head_size
-    could_compete = _jaccard(F.least("index", "other_index") + 1) >= F.coalesce("similarity", F.lit(0.0))
-    promising = probes.join(others.select(shape).distinct(), "item").filter(outside_head & could_compete)
-    pairs = promising.join(others, shape).select("set", "other").distinct()
+    could_compete = _jaccard(F.least("place", "other_place")) >= F.coalesce("similarity", F.lit(0.0))
+    promising = attach(probes, others.select(shape).distinct(), ["item"]).filter("outside OR other_outside")
+    pairs = attach(promising.filter(could_compete), others, shape).select("set", "other").distinct()
 
     other_sets = sets.selectExpr("set AS other", "size AS other_size", "items AS other_items", "ids")
     scored = pairs.join(sets.select("set", "size", "items"), "set").join(other_sets, "other")

@@ -15,6 +15,7 @@ import dataclasses
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,6 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self._initial = initial
-        self._folder = Folder(spark, path)
         self._disregarded = 0
 
     def afresh(self) -> Table:
@@ -134,6 +134,10 @@ class Table:
         current = self._current()
         return [f"{self.path}/{version.name}" for version in self._versions() if current and version < current[0]]
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
     def _versions(self) -> list[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
         versions = (Version(int(match[1]), match[2], match[3] or "") for match in matches)

@@ -64,6 +64,14 @@ def test_the_camera_report_reads_only_its_columns_and_rows(spark, odd_dir):
     assert "PushedFilters: [IsNotNull(exif_camera_model)" in plan
 
 
+def test_a_single_address_is_pushed_down_to_the_file_scan(spark, settings, odd_dir):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+
+    plan = plan_text(jobs()["inspect_images"](spark, odd_dir, url="http:///h/a.GIF"))
+
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(url,http://h/a.GIF\)", plan)
+
+
 def test_top_tags_are_trimmed_before_they_are_shuffled_by_year(spark, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_text(jobs()["top_tags_matrix"](spark, odd_dir)))
 
