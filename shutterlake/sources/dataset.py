@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shutterlake.sources import schemas
 from shutterlake.sources.database import Database
-from shutterlake.sources.folders import output_folder
+from shutterlake.sources.folders import Folder, output_folder
 from shutterlake.sources.store import Store
 
 JDBC_PREFIX = "jdbc:"
@@ -74,8 +74,11 @@ class Dataset:
         return self._read("image_records", schemas.IMAGE_RECORDS)
 
     def open_store(self, folder: str | None) -> Store:
-        """The store in ``folder``; a new one starts with this dataset's posts and images."""
-        return Store(self.spark, output_folder(self.spark, folder), self.posts, self.images)
+        """The store in ``folder``; a new one starts with this dataset's posts and images, if it has any."""
+        tables = {name.removesuffix(".parquet") for name in Folder(self.spark, self.folder).names()}
+        posts = self.posts if "blog_posts" in tables else None
+        images = self.images if "blog_images" in tables else None
+        return Store(self.spark, output_folder(self.spark, folder), posts, images)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Some tests lose shuffle output far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Far from UTC, off by a fraction of an hour and with summer time: no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

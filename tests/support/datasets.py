@@ -39,9 +39,14 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFram
 
 def write(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder; tables that are not given are empty."""
+    return write_only(folder, **{name: tables.get(name, []) for name in TABLES})
+
+
+def write_only(folder: Path, **tables: list[dict]) -> str:
+    """Write a data folder with just the given tables."""
     folder.mkdir(exist_ok=True)
-    for name, schema in TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{name}.parquet")
     return str(folder)
 
 

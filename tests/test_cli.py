@@ -25,7 +25,7 @@ def crawl_dir(tmp_path):
     }
     # A made-up camera whose name is not valid XML.
     content = pictures.jpeg(900, 600, pictures.exif(model=b"<Cam>\x01& Co\0"))
-    return datasets.write(
+    return datasets.write_only(
         tmp_path / "crawl",
         blog_sites=[{"site_id": 1, "base_url": "http://blog"}],
         crawl_pages=[
