@@ -46,7 +46,7 @@ def crawl_coverage(
     sites: DataFrame, fetches: DataFrame, posts: DataFrame, end_year: int = archive.END_YEAR
 ) -> DataFrame:
     """Each site's funnel from wanted months through listed and fetched posts to readable and new ones."""
-    walk = ["base_url", "start"]
+    walk = archive.WALK
     archives = materialize(archive.archive_fetches(sites, fetches, end_year))
     months = archive.fetches_per_walk(sites, archives).groupBy(walk)
     months = months.agg(F.count_distinct("number").alias("months_found"), F.sum(F.size("listed")).alias("links_seen"))
@@ -86,14 +86,14 @@ def archive_rejects(
     crawl: Crawl, sites: DataFrame, posts: DataFrame, images: DataFrame, end_year: int = archive.END_YEAR
 ) -> DataFrame:
     """What an archive ingest into these tables would have to skip, found without ingesting."""
-    fetches = crawl.parse(Part.IMAGES | Part.LISTING)
-    archives = materialize(archive.archive_fetches(sites, fetches, end_year))
-    wanted = archive.listed_posts(archives)
-    needs = unstored_images(attach(fetches, wanted, ["url"], "left_semi"), posts, images, crawl.profile)
+    archives = crawl.archives(sites, end_year)
+    wanted = materialize(archive.listed_posts(archives))
+    fetches = crawl.parse(Part.IMAGES, wanted)
+    needs = materialize(unstored_images(fetches, posts, images, crawl.profile))
     return (
         missing_archives(sites, archives, end_year)
         .union(unreadable_posts(fetches, wanted))
-        .union(unusable_images(crawl.measure(materialize(needs))))
+        .union(unusable_images(crawl.measure(needs)))
     )
 
 
@@ -122,7 +122,7 @@ def stale_images(
     )
     showings = shown_images(fetches, profile).select("post_url", F.col("image_url").alias("url"), *FETCH_ORDER)
     last_showings = latest(showings, ["url", "post_url"], FETCH_ORDER)
-    stored = images.join(judged, "post_id").join(last_showings, ["url", "post_url"], "left")
+    stored = images.join(materialize(judged), "post_id").join(last_showings, ["url", "post_url"], "left")
     return stored.filter("NOT fetch_id <=> checked_fetch").selectExpr(
         "id AS image_id", "post_id", "url AS image_url", "file_size", "checked_at", "fetched_at AS last_shown_at"
     )

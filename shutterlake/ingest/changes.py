@@ -9,6 +9,7 @@ from shutterlake.ingest.merge import new_image_records
 from shutterlake.operators.ranking import latest
 from shutterlake.operators.runs import collapse_runs
 from shutterlake.reports.facts import MODEL, images_per_year, publication_year, with_post
+from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import INT, LONG, POST_VALUES, RECORD_ORDER, TEXT, columns
 from shutterlake.sources.table import Table
 
@@ -55,7 +56,7 @@ def refresh_camera_counts(
 def _movements(posts: DataFrame, images: DataFrame, post_records: DataFrame, image_records: DataFrame) -> DataFrame:
     """One row of camera, year, movement and count for each image that the batch moves or adds."""
     edits = post_records.filter(F.isnotnull("url")).select("url", publication_year().alias("new_year"), *RECORD_ORDER)
-    redated = (
+    redated = materialize(
         posts.select(F.col("id").alias("post_id"), "url", publication_year().alias("old_year"))
         .join(latest(edits, ["url"], RECORD_ORDER), "url")
         .filter("NOT old_year <=> new_year")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterlake.extract.images import OK, measure
-from shutterlake.extract.pages import Part, page_outcomes, post_versions
 from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.urls import repair_url
 from shutterlake.ingest import archive
-from shutterlake.ingest.crawl import POST_PARTS, Crawl, Update, missing_archives, prepare_wanted
+from shutterlake.ingest.crawl import POST_STAGE, Crawl, Update, missing_archives, prepare_wanted
 from shutterlake.ingest.merge import INSERTED, UPDATED
 from shutterlake.operators.joins import attach, matching
 from shutterlake.reports.facts import total_bytes, with_image_totals
@@ -19,6 +20,7 @@ from shutterlake.sources.schemas import POST_VALUES, REQUESTS
 from shutterlake.sources.store import Store
 
 POST_MODE, IMAGE_MODE, ARCHIVE_MODE = "post", "image", "archive"
+COUNTS = ["targets", "succeeded", "images"]
 
 
 def request_mode() -> Column:
@@ -44,19 +46,16 @@ def inspect_images(requests: DataFrame, files: DataFrame, profile: SiteProfile =
 
 def ingest_posts(store: Store, crawl: Crawl, wanted: DataFrame) -> DataFrame:
     """Ingest or refresh the posts at the distinct ``wanted`` urls, and tell what happened to each."""
+    wanted = materialize(wanted)
     known = matching(store.posts.read(), wanted, ["url"]).select("url", F.lit(UPDATED).alias("known"))
-    fetches = crawl.parse(wanted=wanted)
-    update = prepare_wanted(store, crawl, fetches, wanted)
+    update = prepare_wanted(store, crawl, wanted)
     update.publish()
 
-    posts = _counted_posts(update, wanted)
-    posts = with_image_totals(posts, update.images.added, images_added=F.count("*"), bytes_added=total_bytes())
-    totals = ["images_added", "bytes_added", "images"]
-    outcomes = page_outcomes(fetches, wanted).join(known, "url", "left").join(posts, "url", "left")
-    outcome = F.coalesce("problem", "known", F.lit(INSERTED))
-    return outcomes.fillna(0, totals).select(
-        F.col("url").alias("post_url"), outcome.alias("outcome"), *POST_VALUES.names, *totals
-    )
+    gains = {"images_added": F.count("*"), "bytes_added": total_bytes()}
+    posts = with_image_totals(_wanted_posts(update, wanted), update.images.added, **gains)
+    results = _with_reasons(update, wanted).join(known, "url", "left").join(posts, "url", "left")
+    outcome = F.coalesce("reason", "known", F.lit(INSERTED)).alias("outcome")
+    return results.select(F.col("url").alias("post_url"), outcome, *POST_VALUES.names, *gains, "images").fillna(0)
 
 
 def dispatch(
@@ -67,48 +66,54 @@ def dispatch(
     A post or a blog that many requests name is processed and counted once.
     """
     requests = requests.withColumn("mode", request_mode())
-    by_post, by_site = (requests.filter(F.col("mode") == mode) for mode in (POST_MODE, ARCHIVE_MODE))
-    sites = matching(sites, by_site, ["site_id"])
+    for_posts, for_sites = (requests.filter(F.col("mode") == mode) for mode in (POST_MODE, ARCHIVE_MODE))
+    sites = matching(sites, for_sites, ["site_id"])
 
-    fetches = crawl.parse(POST_PARTS | Part.LISTING)
-    archives = materialize(archive.archive_fetches(sites, fetches, end_year))
+    archives = crawl.archives(sites, end_year)
     wanted = materialize(archive.listed_posts(archives).union(requested_posts(requests)).distinct())
-    update = prepare_wanted(store, crawl, fetches, wanted, missing_archives(sites, archives, end_year))
+    update = prepare_wanted(store, crawl, wanted, missing_archives(sites, archives, end_year))
     update.publish()
 
-    counts = ["targets", "succeeded", "images"]
-    per_post = materialize(_target_counts(wanted, fetches, update))
-    per_walk = archive.posts_per_walk(sites, archives).join(per_post, "url").groupBy("base_url", "start")
-    per_walk = per_walk.agg(*(F.sum(name).alias(name) for name in counts))
-    per_site = archive.walks(sites).join(per_walk, ["base_url", "start"])
-    inspected = inspect_images(requests, crawl.files, crawl.profile).withColumns(
-        {
-            "mode": F.lit(IMAGE_MODE),
-            "targets": F.lit(1),
-            "succeeded": (F.col("status") == OK).cast("int"),
-            "images": F.lit(0),
-        }
-    )
-    answer = ["request_id", "mode", *counts]
-    return (
-        attach(by_site, per_site, ["site_id"], "left")
-        .fillna(0, counts)
-        .select(answer)
-        .union(by_post.join(per_post, F.col("post_url") == F.col("url")).select(answer))
-        .union(inspected.select(answer))
-    )
+    per_post = materialize(_counts_per_post(update, wanted))
+    answers = [
+        for_posts.join(per_post, F.col("post_url") == F.col("url")),
+        attach(for_sites, _counts_per_site(sites, archives, per_post), ["site_id"], "left").fillna(0, COUNTS),
+        _image_answers(requests, crawl),
+    ]
+    return reduce(DataFrame.union, (answer.select("request_id", "mode", *COUNTS) for answer in answers))
+
+
+def _with_reasons(update: Update, wanted: DataFrame) -> DataFrame:
+    """Each wanted url with the ``reason`` why it was not ingested, null if it was."""
+    rejected = update.rejects.added.filter(F.col("stage") == POST_STAGE)
+    return wanted.join(rejected.select("url", "reason"), "url", "left")
 
 
-def _counted_posts(update: Update, wanted: DataFrame) -> DataFrame:
-    """The posts at the ``wanted`` urls after the update, with the number of their ``images``."""
+def _wanted_posts(update: Update, wanted: DataFrame) -> DataFrame:
+    """The posts at the wanted urls after the update, with the number of their ``images``."""
     posts = materialize(matching(update.posts.rows, wanted, ["url"]))
     images = matching(update.images.rows, posts.select(F.col("id").alias("post_id")), ["post_id"])
     return with_image_totals(posts, images, images=F.count("*"))
 
 
-def _target_counts(wanted: DataFrame, fetches: DataFrame, update: Update) -> DataFrame:
-    """Each wanted url as one target, whether it succeeded, and if so the images its post now has."""
-    ingested = matching(_counted_posts(update, wanted), post_versions(fetches), ["url"])
-    return wanted.join(ingested, "url", "left").selectExpr(
-        "url", "1L AS targets", "if(id IS NULL, 0L, 1L) AS succeeded", "coalesce(images, 0) AS images"
+def _counts_per_post(update: Update, wanted: DataFrame) -> DataFrame:
+    results = _with_reasons(update, wanted).join(_wanted_posts(update, wanted), "url", "left")
+    return results.selectExpr(
+        "url", "1L AS targets", "if(reason IS NULL, 1L, 0L) AS succeeded", "if(reason IS NULL, images, 0L) AS images"
+    )
+
+
+def _counts_per_site(sites: DataFrame, archives: DataFrame, per_post: DataFrame) -> DataFrame:
+    listed = archive.posts_per_walk(sites, archives).join(per_post, "url")
+    per_walk = listed.groupBy(archive.WALK).agg(*(F.sum(name).alias(name) for name in COUNTS))
+    return attach(archive.walks(sites), per_walk, archive.WALK)
+
+
+def _image_answers(requests: DataFrame, crawl: Crawl) -> DataFrame:
+    return inspect_images(requests, crawl.files, crawl.profile).select(
+        "request_id",
+        F.lit(IMAGE_MODE).alias("mode"),
+        F.lit(1).alias("targets"),
+        (F.col("status") == OK).cast("int").alias("succeeded"),
+        F.lit(0).alias("images"),
     )

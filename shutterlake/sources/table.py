@@ -32,6 +32,8 @@ SNAPSHOT, DELTA = "snapshot", "delta"
 # total amount of rewriting proportional to the amount of change.
 COMPACT_DELTAS = 16
 COMPACT_SHARE = 0.25
+# So many deltas slow down every read, and are folded in however small they are.
+MAX_DELTAS = 512
 
 _VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{DELTA})(?:-(.+))?")
 
@@ -160,8 +162,8 @@ class Table:
 
     def _needs_compaction(self, current: list[Version]) -> bool:
         snapshot, *deltas = current
-        if len(deltas) < COMPACT_DELTAS:
-            return False
+        if not COMPACT_DELTAS <= len(deltas) < MAX_DELTAS:
+            return len(deltas) >= MAX_DELTAS
         changed = sum(self._folder.bytes_in(delta.name) for delta in deltas)
         return changed >= COMPACT_SHARE * self._folder.bytes_in(snapshot.name)
 

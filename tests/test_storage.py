@@ -71,8 +71,9 @@ def test_a_label_counts_once_it_is_published(spark, tmp_path, rows):
     assert table.has("batch-1") and not table.has("batch")
 
 
-def test_many_deltas_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_DELTAS", 2)
+@pytest.mark.parametrize("limit", ["COMPACT_DELTAS", "MAX_DELTAS"])
+def test_many_deltas_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_path, rows, monkeypatch, limit):
+    monkeypatch.setattr(tables, limit, 2)
     table = Table(spark, str(tmp_path), SCHEMA, key=["key"])
     for number, key in enumerate("abac"):
         table.add(rows(**{key: number}))
