@@ -5,12 +5,15 @@ Each runs until it is done, with no limit on depth, and keeps its progress in wr
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.operators.joins import attach
+from shutterlake.operators.ranking import earliest
 from shutterlake.sources.folders import materialize
 
 # How many steps are planned as one query before the lineage is cut.
@@ -19,6 +22,11 @@ STEPS_PER_CHECKPOINT = 8
 # How far a node looks for the leader it merges into. From two hops on, a hub and all its leaves merge at once.
 MERGE_HOPS = 3
 
+# Steps after which a search builds shortcuts, the most ways onward from a link of a chain, and the longest leap.
+PATIENCE = 24
+CHAIN_WIDTH = 4
+LONGEST_SHORTCUT = 1 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge to another, the smallest node of its ``component`` and the component's ``size``.
@@ -65,27 +73,53 @@ def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return attach(earlier, onward, ["leader"], "left").select("node", F.coalesce("root", "leader").alias("leader"))
 
 
-def breadth_first(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` reachable from the seed nodes, its fewest ``hops`` and its smallest ``parent`` one hop nearer."""
+def breadth_first(seeds: DataFrame, edges: DataFrame, patience: int = PATIENCE) -> DataFrame:
+    """Each ``node`` reachable from the seed nodes, its fewest ``hops`` and its smallest ``parent`` one hop nearer.
+
+    A search that is still going after ``patience`` steps is following chains. It then gets shortcuts along
+    them, and from there on a node is visited again whenever a better way to it turns up.
+    """
     node_type = seeds.schema["node"].dataType
     start = materialize(
         seeds.select("node").distinct().withColumns({"hops": F.lit(0), "parent": F.lit(None).cast(node_type)})
     )
-    onward = edges.select(F.col("src").alias("parent"), F.col("dst").alias("node"))
-    onward = materialize(onward.join(start, "node", "left_anti"))
-
-    frontier, levels = start, []
-    while True:
-        steps = onward.join(frontier.select(F.col("node").alias("parent"), "hops"), "parent")
-        reached = steps.groupBy("node").agg((F.min("hops") + 1).alias("hops"), F.min("parent").alias("parent"))
-        if levels:
-            reached = reached.join(reduce(DataFrame.union, levels), "node", "left_anti")
-        frontier = materialize(reached)
+    paths = edges.selectExpr("dst AS node", "src", "1 AS length", "src AS parent").filter("src != node")
+    paths = materialize(paths.join(start, "node", "left_anti"))
+
+    frontier, visits = start, []
+    for step in count():
+        if step == patience:
+            paths = reduce(DataFrame.unionByName, _shortcuts(paths), paths)
+        offers = paths.join(frontier.selectExpr("node AS src", "hops"), "src")
+        offers = _best_visits(offers.selectExpr("node", "hops + length AS hops", "parent"))
+        if visits:
+            earlier = reduce(DataFrame.union, visits).selectExpr("node AS seen", "(hops, parent) AS way")
+            offers = offers.join(earlier, F.expr("node = seen AND way <= (hops, parent)"), "left_anti")
+        frontier = materialize(offers)
+        visits.append(frontier)
         if frontier.isEmpty():
-            return reduce(DataFrame.union, levels, start)
-        levels.append(frontier)
-        if len(levels) > STEPS_PER_CHECKPOINT:
-            levels = [materialize(reduce(DataFrame.union, levels))]
+            break
+        if len(visits) > STEPS_PER_CHECKPOINT:
+            visits = [materialize(reduce(DataFrame.union, visits))]
+    return start.union(_best_visits(reduce(DataFrame.union, visits)))
+
+
+def _best_visits(visits: DataFrame) -> DataFrame:
+    return earliest(visits, ["node"], ["hops", "parent"])
+
+
+def _shortcuts(paths: DataFrame) -> Iterator[DataFrame]:
+    """Paths of 2, 4, 8 and more edges. Only nodes with few ways onward are passed through, so they stay few."""
+    for _ in range(min(paths.count(), LONGEST_SHORTCUT).bit_length() - 1):
+        onward = attach(paths, paths.selectExpr("src AS node").distinct(), ["node"], "left_semi")
+        narrow = onward.groupBy("src").count().filter(F.col("count") <= CHAIN_WIDTH)
+        links = materialize(attach(onward, narrow, ["src"], "left_semi"))
+        if links.isEmpty():
+            return
+        doubled = links.selectExpr("src AS origin", "node AS src").join(links, "src")
+        doubled = doubled.selectExpr("node", "origin AS src", "2 * length AS length", "parent").filter("src != node")
+        paths = materialize(earliest(doubled, ["node", "src"], ["parent"]))
+        yield paths
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

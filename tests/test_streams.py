@@ -127,13 +127,14 @@ def test_a_late_fetch_joins_two_runs_of_a_running_job(spark, tmp_path):
         # Spark ignores the file while its name starts with a dot.
         pq.write_table(datasets.arrow_table(rows, PAGES), inbox / ".incoming")
         (inbox / ".incoming").rename(inbox / f"{minutes[0]}.parquet")
+        # The first wait can end with a trigger that listed the inbox just before the file appeared.
+        query.processAllAvailable()
         query.processAllAvailable()
         return tuples_of(job.result(), "fetches", "last_url")
 
     job = CrawlRuns(str(tmp_path / "output"), spark)
     query = job.start(read_inbox(spark, str(inbox), PAGES, files_per_batch=1), interval="1 second")
     try:
-        query.processAllAvailable()
         assert runs_after(0, 60) == [(1, "http://h/0"), (1, "http://h/60")]
         assert runs_after(30) == [(3, "http://h/60")]
     finally:
