@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.operators.joins import attach, skip_unwanted
+from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import IMAGE_KEY
 from shutterlake.sources.table import Draft
 
@@ -70,4 +71,4 @@ def _finding(rows: DataFrame, rule: str) -> DataFrame:
 def _duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     keyed = rows.dropna(subset=key)
     repeated = keyed.groupBy(*key).agg(F.count("*").alias("group_size")).filter("group_size > 1")
-    return _finding(attach(keyed, repeated, key), "duplicate_key")
+    return _finding(attach(keyed, materialize(repeated), key), "duplicate_key")

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from shutterlake.functions.dates import floor_instant
 
 
-def slot_of(time: str, gap: timedelta) -> Column:
-    """The ``slot`` of an event. The gap must be at least a second."""
-    return floor_instant(time, int(gap.total_seconds())).alias("slot")
+def summarise_slots(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *measures: Column) -> DataFrame:
+    """One row per key and ``slot`` with ``started``, ``ended`` and the measures. Works on streams too.
 
+    The gap must be at least a second.
+    """
+    slot = floor_instant(time, int(gap.total_seconds())).alias("slot")
+    return events.groupBy(*keys, slot).agg(F.min(time).alias("started"), F.max(time).alias("ended"), *measures)
 
-def summarise_slots(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *measures: Column) -> DataFrame:
-    """One row per key and ``slot`` with ``started``, ``ended`` and the measures. Works on streams too."""
-    bounds = F.min(time).alias("started"), F.max(time).alias("ended")
-    return events.groupBy(*keys, slot_of(time, gap)).agg(*bounds, *measures)
+
+def time_span() -> tuple[Column, Column]:
+    """Aggregates giving ``started`` and ``ended`` of several summarised slots together."""
+    return F.min("started").alias("started"), F.max("ended").alias("ended")
 
 
 def number_sessions(slots: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:

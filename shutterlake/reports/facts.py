@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shutterlake.functions.dates import utc_year
 from shutterlake.functions.labels import SERVICE_TAGS, is_subject_tag
 from shutterlake.functions.urls import host
+from shutterlake.sources.folders import materialize
 
 MODEL = "exif_camera_model"
 
@@ -39,6 +40,18 @@ def images_per_year(posts: DataFrame, images: DataFrame, key: str) -> DataFrame:
     return with_post(per_post, posts, publication_year()).groupBy(key, "year").agg(F.sum("images").alias("images"))
 
 
+def with_repeated_url(images: DataFrame) -> DataFrame:
+    """Add ``repeated_url``: the address of every file that several posts show, and null for nearly all others.
+
+    Most files are shown once and can simply be counted. Hashes set them aside at the cost of shuffling eight
+    bytes each, and a collision merely sends a file through the exact, dearer steps as well.
+    """
+    hashed = images.withColumn("url_hash", F.xxhash64("url"))
+    repeats = materialize(hashed.groupBy("url_hash").agg(F.count("*").alias("showings")).filter("showings > 1"))
+    repeated_url = F.when(F.isnotnull("showings"), F.col("url")).alias("repeated_url")
+    return hashed.join(repeats, "url_hash", "left").select(*images.columns, repeated_url)
+
+
 def tag_uses(posts: DataFrame, excluded: Sequence[str] = SERVICE_TAGS) -> DataFrame:
     """One row of ``year`` and ``tag`` for every element of every tag list, repeats included."""
     uses = posts.select(publication_year(), "tags").select("year", F.explode("tags").alias("tag"))

@@ -11,8 +11,9 @@ from shutterlake.functions.dates import SECONDS_PER_DAY, seconds_between
 from shutterlake.functions.text import log_ratio
 from shutterlake.operators.joins import attach
 from shutterlake.operators.quantiles import exact_percentiles
-from shutterlake.operators.sessions import number_sessions, slot_of, summarise_slots
-from shutterlake.reports.facts import MODEL, blog, publication_year, total_bytes, with_post
+from shutterlake.operators.sessions import number_sessions, summarise_slots, time_span
+from shutterlake.reports.facts import MODEL, blog, publication_year, total_bytes, with_post, with_repeated_url
+from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import IMAGE_VALUES
 
 LAG_PERCENTILES = {"median_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
@@ -55,16 +56,18 @@ def shooting_sessions(posts: DataFrame, images: DataFrame, gap: timedelta = time
     """Each blog's outings: shots of one camera with no pause longer than ``gap``, and the posts they fed."""
     keys = ["blog", MODEL]
     timed = images.filter(F.isnotnull(MODEL) & F.isnotnull("exif_date_time"))
-    shots = with_post(timed, posts, blog(), "date_published")
-    sessions = number_sessions(summarise_slots(shots, keys, "exif_date_time", gap), keys, gap)
-    slotted = shots.select("*", slot_of("exif_date_time", gap))
+    burst = ["post_id", MODEL, "repeated_url"]
+    bursts = summarise_slots(with_repeated_url(timed), burst, "exif_date_time", gap, F.count("*").alias("images"))
+    bursts = materialize(with_post(bursts, posts, blog(), "date_published"))
+
+    sessions = number_sessions(bursts.groupBy(*keys, "slot").agg(*time_span()), keys, gap)
+    files_shown_once = F.sum(F.expr("if(repeated_url IS NULL, images, 0)"))
     return (
-        attach(slotted, sessions.select(*keys, "slot", "session"), [*keys, "slot"])
+        attach(bursts, sessions.select(*keys, "slot", "session"), [*keys, "slot"])
         .groupBy(*keys, "session")
         .agg(
-            F.min("exif_date_time").alias("started"),
-            F.max("exif_date_time").alias("ended"),
-            F.count_distinct("url").alias("files"),
+            *time_span(),
+            (files_shown_once + F.count_distinct("repeated_url")).alias("files"),
             F.count_distinct("post_id").alias("posts"),
             F.min("date_published").alias("first_published"),
         )

@@ -7,27 +7,15 @@ from pyspark.sql import functions as F
 
 from shutterlake.operators.graph import connected_components
 from shutterlake.operators.joins import attach
-from shutterlake.reports.facts import MODEL, blog, publication_year, total_bytes, with_post
-from shutterlake.sources.folders import materialize
+from shutterlake.reports.facts import MODEL, blog, publication_year, total_bytes, with_post, with_repeated_url
 
 # A HyperLogLog sketch with 2 ** 14 buckets takes 8 KB and has a standard error below one percent.
 SKETCH_BITS = 14
 
 
-def with_repeat_flag(images: DataFrame) -> DataFrame:
-    """Add ``maybe_repeated``: true for every file that several posts show, and null for nearly all others.
-
-    Most files are shown once. Counting hashes sets them aside at the cost of shuffling eight bytes each,
-    and a collision merely sends a file through the exact, dearer steps as well.
-    """
-    hashed = images.withColumn("url_hash", F.xxhash64("url"))
-    repeated = materialize(hashed.groupBy("url_hash").count().filter("count > 1").select("url_hash"))
-    return hashed.join(repeated.withColumn("maybe_repeated", F.lit(True)), "url_hash", "left").drop("url_hash")
-
-
 def reused_images(posts: DataFrame, images: DataFrame) -> DataFrame:
     """Files shown in several posts, the post that showed each first, and the bytes of the repeats."""
-    repeated = with_repeat_flag(images).filter("maybe_repeated").fillna({"file_size": 0})
+    repeated = with_repeated_url(images).filter(F.isnotnull("repeated_url")).fillna({"file_size": 0})
     shown = with_post(repeated, posts, blog(), "date_published")
     showing = F.struct(F.isnull("date_published"), "date_published", "post_id", "file_size")
     files = shown.groupBy("url").agg(
@@ -52,11 +40,11 @@ def storage_totals(posts: DataFrame, images: DataFrame) -> DataFrame:
     """Images and bytes per blog and year with subtotals, both as shown and as distinct files to keep."""
     levels = {"blog_year": ["blog", "year"], "blog": ["blog"], "year": ["year"], "all": []}
     level = F.get(F.lit(list(levels)), F.grouping("blog") * 2 + F.grouping("year"))
+    shown = with_post(with_repeated_url(images), posts, blog(), publication_year())
     # Distinct files do not add up across levels, so each level first reduces its rows to one per repeated
-    # file. All files that are shown once share a single row, whose ``file`` is null.
-    named = with_repeat_flag(images).withColumn("file", F.when(F.col("maybe_repeated"), F.col("url")))
-    shown = with_post(named, posts, blog(), publication_year())
-    files = shown.groupingSets([[*keys, "file"] for keys in levels.values()], "blog", "year", "file").agg(
+    # file, and one more for all files that are shown once.
+    per_file = [[*keys, "repeated_url"] for keys in levels.values()]
+    files = shown.groupingSets(per_file, "blog", "year", "repeated_url").agg(
         level.alias("level"),
         F.count("*").alias("images"),
         F.sum("file_size").alias("shown_bytes"),
@@ -65,14 +53,14 @@ def storage_totals(posts: DataFrame, images: DataFrame) -> DataFrame:
     return files.groupBy("level", "blog", "year").agg(
         F.sum("images").alias("images"),
         total_bytes("shown_bytes").alias("shown_bytes"),
-        F.sum(F.expr("if(file IS NULL, images, 1)")).alias("files"),
-        total_bytes(F.expr("if(file IS NULL, shown_bytes, largest)")).alias("file_bytes"),
+        F.sum(F.expr("if(repeated_url IS NULL, images, 1)")).alias("files"),
+        total_bytes(F.expr("if(repeated_url IS NULL, shown_bytes, largest)")).alias("file_bytes"),
     )
 
 
 def shared_photo_groups(images: DataFrame, max_posts: int = 10) -> DataFrame:
     """Groups of posts connected through shared photos. A file in over ``max_posts`` posts is decoration."""
-    shown = with_repeat_flag(images).filter("maybe_repeated").select("url", "post_id")
+    shown = with_repeated_url(images).filter(F.isnotnull("repeated_url")).select("url", "post_id")
     files = shown.groupBy("url").agg(F.count("*").alias("posts"), F.min("post_id").alias("src"))
     # Linking every post to the file's first post connects them as well as linking all pairs would.
     links = attach(shown, files.filter(F.col("posts").between(2, max_posts)), ["url"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shutterlake.extract.pages import once_per_fetch
 from shutterlake.functions.dates import SECONDS_PER_HOUR, floor_instant
 from shutterlake.functions.urls import host
-from shutterlake.operators.sessions import number_sessions, summarise_slots
+from shutterlake.operators.sessions import number_sessions, summarise_slots, time_span
 from shutterlake.reports.facts import total_bytes
 from shutterlake.sources.schemas import FETCH_ORDER, INSTANT, LONG, TEXT, columns
 from shutterlake.sources.table import Table
@@ -104,8 +104,7 @@ class CrawlRuns(StreamJob):
     def result(self) -> DataFrame:
         runs = number_sessions(self.slots.read(), ["host"], self.gap).groupBy("host", "session")
         return runs.agg(
-            F.min("started").alias("started"),
-            F.max("ended").alias("ended"),
+            *time_span(),
             F.sum("fetches").alias("fetches"),
             F.sum("failures").alias("failures"),
             F.max_by("last_url", "slot").alias("last_url"),
