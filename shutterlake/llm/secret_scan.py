@@ -60,12 +60,12 @@ CLASSES = (
 # Candidates that look random and are not secrets.
 ALLOW_LIST = (
     # Words, numbers and paths: no letter touches a digit.
-    r"\A(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))",
+    r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))",
     # Placeholders and spelled-out alphabets.
     r"(?i)example|placeholder|changeme|abcdefgh|01234567",
     # UUIDs, and the integrity digests of web resources.
-    r"(?i)\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z",
-    r"\Asha(?:256|384|512)-",
+    r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
+    r"^sha(?:256|384|512)-",
 )
 
 
@@ -134,9 +134,9 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         def step(before: Column, place: Column) -> Column:
             entering, leaving, counts = codes[place], F.get(codes, place - window), before["counts"]
             gain = gains[counts[entering] - entering.eqNullSafe(leaving).cast("int")]
-            mass = before["mass"] + gain - F.coalesce(gains[counts[leaving] - 1], F.lit(0))
+            mass = before["mass"] + gain - F.when(place >= window, gains[counts[leaving] - 1]).otherwise(0)
             updated = F.transform(
-                counts, lambda count, code: count + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
+                counts, lambda n, code: n + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
             )
             return state(updated, mass, F.when(place >= window - 1, F.least(before["least"], mass)))
 
