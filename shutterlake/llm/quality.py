@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shutterlake.llm.arrays import mix, slide
+from shutterlake.llm.arrays import changes, mix, slide
 from shutterlake.llm.batches import Columns, Words, map_slices
 from shutterlake.llm.corpus import KEY, identified, without, working_table
 from shutterlake.llm.outliers import SUPPORT, chi_square_quantile, fit_mcd, squared_distance
@@ -25,7 +25,7 @@ REPEAT_WINDOW = 5
 # A group needs this many different documents for an estimate of its own.
 MIN_GROUP = 30
 # The share of a normal distribution that lies beyond the distance at which documents are rejected.
-TAIL = 1e-6
+TAIL = 1e-9
 
 # The characters that are counted, by the name of their count.
 CHARACTER_CLASSES = {
@@ -34,7 +34,7 @@ CHARACTER_CLASSES = {
     "n_capitals": r"\p{Lu}",
     "n_punctuation": r"\p{P}",
 }
-COUNTS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *CHARACTER_CLASSES]
+COUNTS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters", *CHARACTER_CLASSES]
 
 # The transformed statistics, each with the difference in it that is negligible. Square roots even out the variance
 # of shares, and the added constants keep a few characters from deciding over a short text.
@@ -46,6 +46,7 @@ FEATURES = {
     "sqrt(n_punctuation / (word_chars + 100))": 0.06,
     "sqrt(n_dup_lines / (n_lines + 5))": 0.12,
     "sqrt(n_repeat_words / (n_words + 10))": 0.12,
+    "sqrt(n_stutters / (n_words + 10))": 0.05,
 }
 
 
@@ -99,6 +100,7 @@ def _count(part: pa.RecordBatch) -> Columns:
         "n_lines": lines,
         "n_dup_lines": lines - different_lines,
         "n_repeat_words": _count_repeated_words(words),
+        "n_stutters": np.bincount(words.rows[~changes(words.rows, words.codes)], minlength=len(part)),
         **{name: words.count_matches(pattern) for name, pattern in CHARACTER_CLASSES.items()},
     }
 

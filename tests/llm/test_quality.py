@@ -23,6 +23,7 @@ JUNK = [
     Doc(103, " ".join(str(7919 * number) for number in range(80))),
     Doc(104, " ".join("".join(words(9, number)) for number in range(80))),
     Doc(105, " | ".join(words(80, "small source")), source="small"),
+    Doc(106, " ".join(f"{word} {word} {word}" for word in words(20, "stutter"))),
     *(Doc(1_000 + number, " | ".join(words(80, "flood"))) for number in range(200)),
 ]
 TABLES = [Doc(200 + number, " | ".join(words(80, number)), "de", "tables") for number in range(40)]
