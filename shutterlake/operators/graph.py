@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shutterlake.operators.joins import attach
 from shutterlake.operators.ranking import earliest
-from shutterlake.sources.folders import materialize
+from shutterlake.sources.folders import materialize, tidy
 
 # How many steps are planned as one query before the lineage is cut.
 STEPS_PER_CHECKPOINT = 8
@@ -28,6 +28,7 @@ CHAIN_WIDTH = 4
 LONGEST_SHORTCUT = 1 << 20
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge to another, the smallest node of its ``component`` and the component's ``size``.
 
@@ -73,6 +74,7 @@ def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return attach(earlier, onward, ["leader"], "left").select("node", F.coalesce("root", "leader").alias("leader"))
 
 
+@tidy
 def breadth_first(seeds: DataFrame, edges: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Each ``node`` reachable from the seed nodes, its fewest ``hops`` and its smallest ``parent`` one hop nearer.
 
@@ -99,8 +101,11 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, patience: int = PATIENCE)
         visits.append(frontier)
         if frontier.isEmpty():
             break
-        if len(visits) > STEPS_PER_CHECKPOINT:
-            visits = [materialize(reduce(DataFrame.union, visits))]
+        # Tables are merged as a counter carries its digits, so a visit is rewritten only logarithmically often.
+        made = step + 1
+        while made % STEPS_PER_CHECKPOINT == 0:
+            visits[-STEPS_PER_CHECKPOINT:] = [materialize(reduce(DataFrame.union, visits[-STEPS_PER_CHECKPOINT:]))]
+            made //= STEPS_PER_CHECKPOINT
     return start.union(_best_visits(reduce(DataFrame.union, visits)))
 
 
@@ -122,6 +127,7 @@ def _shortcuts(paths: DataFrame) -> Iterator[DataFrame]:
         yield paths
 
 
+@tidy
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with ``links_in``, ``links_out`` and its PageRank ``score``; the scores add up to 1.
 

@@ -6,9 +6,10 @@ import fnmatch
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,14 +75,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one.
+
+    It then gets a temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shutterlake-"))
+    context.setCheckpointDir(Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary())
     return context.getCheckpointDir()
 
 
@@ -109,11 +113,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table is read column by column and its true size is known to the planner. It
     lasts as long as the surrounding :func:`working_space`, or else as long as the application.
     """
-    spark = rows.sparkSession
+    return _write(rows, _new_table_path(rows.sparkSession))
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator of many steps leave just one working table, its result. Its first argument is a DataFrame."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = _new_table_path(rows.sparkSession)
+        with working_space(rows.sparkSession):
+            return _write(operator(rows, *arguments, **options), path)
+
+    return run
+
+
+def _new_table_path(spark: SparkSession) -> str:
     folder = _working_folder.get() or Folder(spark, shared_folder(spark)).make_temporary()
-    path = f"{folder}/{uuid.uuid4().hex}"
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
