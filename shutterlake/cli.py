@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,22 +15,24 @@ from shutterlake.plans import analysis, extraction, ingestion, learning, mainten
 from shutterlake.session import build_session
 from shutterlake.sources.table import publish
 
+JOB_MODULES = (ingestion, extraction, maintenance, reporting, analysis, learning, streams)
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every runnable job by name."""
     return {
         name: job
-        for module in (ingestion, extraction, maintenance, reporting, analysis, learning, streams)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="shutterlake", description=shutterlake.__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
@@ -45,8 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(shutterlake.__name__).setLevel(logging.INFO)
