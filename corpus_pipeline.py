@@ -7,16 +7,19 @@ second. A null id, language or source is carried through, and an empty table giv
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterlake.llm.corpus import read_table, working_table
+from shutterlake.llm.corpus import read_table
 from shutterlake.llm.decontamination import drop_contaminated
 from shutterlake.llm.jobs import default_tokenizer
 from shutterlake.llm.packing import pack_documents
 from shutterlake.llm.quality import drop_low_quality
 from shutterlake.llm.secret_scan import mask_secrets
 from shutterlake.llm.simhash import drop_near_duplicates
+from shutterlake.sources.folders import tidy
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is written to the shared folder and read again."""
+    """Apply the stages to a data folder's documents, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = working_table(stage(spark, docs, sf_dir))
+        docs = _apply(docs, stage, sf_dir)
     return docs
+
+
+@tidy
+def _apply(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
+    """Write the stage's result as Parquet to the shared folder, read it again, and drop its working tables."""
+    return stage(docs.sparkSession, docs, sf_dir)

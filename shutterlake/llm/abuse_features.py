@@ -73,7 +73,8 @@ class Reading:
             total, greatest = self._sum_and_max(places, weights[words.codes[places]])
             columns += [greatest, total, total / sizes]
         columns += self._sum_and_max(*self._closeness(insults, pronouns))
-        columns += [words.total(flags) / sizes for flags in (pronouns, self.disguised, pc.utf8_is_upper(words.vocabulary))]
+        shouted = pc.utf8_is_upper(words.vocabulary)
+        columns += [words.total(flags) / sizes for flags in (pronouns, self.disguised, shouted)]
         columns += [words.count_matches(pattern) / characters for pattern in (r"\p{Lu}", r"\p{P}", r"[!?]")]
         return np.column_stack([*columns, np.log(sizes)])
 

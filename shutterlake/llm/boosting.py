@@ -22,7 +22,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row of each array. The root is node 1, and node ``n`` leads to ``2n`` and ``2n + 1``."""
+    """Complete binary trees, one per row of each array. Node 1 is the root; ``n`` leads to ``2n`` and ``2n + 1``."""
 
     prior: float
     features: np.ndarray

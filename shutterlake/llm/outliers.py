@@ -49,7 +49,8 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float = SUPPORT, min_ro
     while not steps or not moving.isEmpty():
         steps.append(working_table(_concentrate(points, moving, dimensions, support)))
         moving = steps[-1].filter(F.col("gain") >= TOLERANCE)
-    best = F.min_by(F.struct("rows", "center", "precision", "log_det"), F.struct(F.round("log_det", 9), "start", "gain"))
+    tightness = F.struct(F.round("log_det", 9), "start", "gain")
+    best = F.min_by(F.struct("rows", "center", "precision", "log_det"), tightness)
     return reduce(DataFrame.union, steps).groupBy("pool").agg(best.alias("best")).select("pool", "best.*")
 
 

@@ -119,7 +119,7 @@ def mask_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), mask: str
 
 
 def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
-    """The greatest entropy, in bits per character, among the windows of a string over ``alphabet``; null if it has none.
+    """The greatest entropy, in bits per character, of any window of a string over ``alphabet``; null without one.
 
     The entropy of a window is ``log2(window) - mass / window``, where the mass is the sum of ``n * log2(n)`` over the
     counts ``n`` of its characters.

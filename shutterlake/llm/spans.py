@@ -18,7 +18,7 @@ CUT_FIELDS = "size long, removed long, spans array<struct<start long, end long>>
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, locate: Callable[[bytes, Spans], tuple[int, Spans]]) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, its ``size``, how much was ``removed``, in which ``spans``, and the bytes ``kept``.
+    """Per row: ``doc_id``, its ``size``, how much was ``removed``, in which ``spans``, and the bytes ``kept``.
 
     ``spans`` has a document's key, ``start`` and an exclusive ``end``; those that overlap or touch are merged. They
     may count any unit: ``locate`` gives a text's size in that unit, and the spans in bytes.

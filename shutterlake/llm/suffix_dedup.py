@@ -73,9 +73,8 @@ def _repeated_spans(texts: DataFrame, length: int, choices: int, layout: Layout)
     places = working_table(map_slices(texts, partial(_cut_excerpts, length, choices), PLACE_FIELDS))
     shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).filter("copies > 1").select("anchor")
     places = working_table(attach(places, shared, ["anchor"], "left_semi"))
-    excerpts = working_table(
-        places.groupBy(*EXCERPT, "size").agg(F.sum("copies").alias("copies"), F.min(F.struct(*KEY, "start")).alias("at"))
-    )
+    first_place = F.min(F.struct(*KEY, "start")).alias("at")
+    excerpts = working_table(places.groupBy(*EXCERPT, "size").agg(F.sum("copies").alias("copies"), first_place))
 
     # With one choice the anchor is the whole window, and the excerpts of an anchor can differ only in size.
     crowded = (F.sum("size") > layout.max_anchor_bytes) & F.lit(choices > 1)

@@ -90,7 +90,7 @@ class UrlModel:
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
-    """Per row: ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, the ``verdict`` and the model's ``score``.
+    """Per row: ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, the ``verdict`` and a ``score``.
 
     Without a rule, a page is blocked if its score is above ``threshold``. Of equally long rules the first listed
     wins. An address that is null or lacks ``://`` has an empty host and path and is scored as it is. Each row is
@@ -103,7 +103,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
         return pa.array(logistic(trees.margins(_matrix(features))))
 
     scored = _with_features(_parse(pages.select("page_id", "url")), model.suffixes)
-    scored = scored.select("page_id", "host", "path", _first_rule(rules).alias("rule"), score("features").alias("score"))
+    scored = scored.withColumns({"rule": _first_rule(rules), "score": score("features")})
     verdict = F.coalesce("rule.verdict", F.when(F.col("score") > threshold, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"), "score")
 

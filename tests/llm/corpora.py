@@ -60,7 +60,7 @@ def odd_docs() -> list[Doc]:
         *[Doc(9008, prose(90, "repeated row"))] * 3,
         Doc(9009, prose(90, "first of one id")),
         Doc(9009, prose(90, "second of one id")),
-        Doc(-7, "\ufeffÉcole ÉCOLE İ 😀 a\xa0 b\u2003\nc\x00d\x1c e\u0085 f 漢字。 <|endoftext|>  <|endoftext|> it's \n\n"),
+        Doc(-7, "\ufeffÉcole ÉCOLE İ 😀 a\xa0 b\u2003\nc\x00d\x1c e\u0085 f 漢字。" + "  <|endoftext|> it's \n\n"),
         Doc(9010, prose(70_000, "very long")),
         Doc(9011, "z" * 5_000),
         Doc(2**62, "la " * 3_000),

@@ -60,7 +60,8 @@ def plain_removal(docs: list[Doc], length: int) -> Counter:
         for i in range(len(text) - length + 1):
             if counts[text[i : i + length]] > 1:
                 stays[i : i + length] = bytes(length)
-        results[doc.doc_id, len(text), stays.count(0), len(re.findall(b"\0+", stays)), bytes(compress(text, stays))] += 1
+        spans = len(re.findall(b"\0+", stays))
+        results[doc.doc_id, len(text), stays.count(0), spans, bytes(compress(text, stays))] += 1
     return results
 
 
