@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from html import unescape
 from html.entities import html5
@@ -30,7 +31,10 @@ _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 
 _ANY_MARKUP = re.compile(f"<(?:{_MARKUP})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(?:#\d{1,32};?|#x[\da-f]{1,32};?|[a-z][a-z\d]*[;=]?)", _FLAGS)
+_ENTITY = re.compile(r"&(?:#\d+;?|#x[\da-f]+;?|[a-z][a-z\d]*[;=]?)", _FLAGS)
+_TAG_NAME = re.compile(r"<(/?)([a-z][^\s/>]*+)", _FLAGS)
+# Eight digits after any leading zeros are beyond Unicode already, whatever follows them.
+_SURPLUS_DIGITS = re.compile(r"(?<=&#)0*(\d{1,8})\d*")
 
 
 class Selector(NamedTuple):
@@ -57,7 +61,7 @@ class Scanner:
     """A function from a page to the values of each selector, in document order.
 
     Comments, scripts and styles hold neither elements nor text. An unclosed body runs to the end of the
-    page; the text of any other unclosed element runs to the next element of its kind.
+    page; the text of any other unclosed element runs to the end of its parent or to the next element of its kind.
     """
 
     def __init__(self, selectors: Sequence[Selector], body: Selector):
@@ -82,7 +86,8 @@ class Scanner:
                 break
             name = name.lower()
             for index, start in open_texts.pop(name, ()):
-                found[index][-1] = _text(page[start : tag.start(1) - 1])
+                content = page[start : tag.start(1) - 1]
+                found[index][-1] = _text(content if closing else _within_parent(content))
             if closing:
                 if body_depth and name == self.body.element:
                     body_depth -= 1
@@ -100,7 +105,7 @@ class Scanner:
 
         for unclosed in open_texts.values():
             for index, start in unclosed:
-                found[index][-1] = _text(page[start:])
+                found[index][-1] = _text(_within_parent(page[start:]))
         return found
 
 
@@ -116,11 +121,27 @@ def _attribute(attributes: str, wanted: str) -> str | None:
 def _decode_in_attribute(entity: re.Match) -> str:
     """As in browsers, the ``&copy`` of an address like ``?a=1&copy=2`` is not an entity."""
     text = entity[0]
-    return unescape(text) if text[1] == "#" or text[1:] in html5 else text
+    return _decode(entity) if text[1] == "#" or text[1:] in html5 else text
+
+
+def _decode(entity: re.Match) -> str:
+    return unescape(_SURPLUS_DIGITS.sub(r"\1", entity[0]))
+
+
+def _within_parent(fragment: str) -> str:
+    """The fragment up to the first closing tag of an element that was not opened in it."""
+    opened: Counter[str] = Counter()
+    for markup in _ANY_MARKUP.finditer(fragment):
+        if tag := _TAG_NAME.match(markup[0]):
+            name = tag[2].lower()
+            opened[name] += -1 if tag[1] else 1
+            if opened[name] < 0:
+                return fragment[: markup.start()]
+    return fragment
 
 
 def _text(fragment: str) -> str:
     pieces = _ANY_MARKUP.split(fragment)
     if "&" in fragment:
-        pieces = [_ENTITY.sub(lambda entity: unescape(entity[0]), piece) for piece in pieces]
+        pieces = [_ENTITY.sub(_decode, piece) for piece in pieces]
     return "".join(pieces)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache, cached_property
 from html.parser import HTMLParser
@@ -28,6 +28,9 @@ class Element:
     attributes: dict
     in_body: bool
     text: str = ""
+    closed: bool = False
+    opened_inside: Counter = field(default_factory=Counter)
+    text_within_parent: str | None = None
 
 
 class Page(HTMLParser):
@@ -35,17 +38,27 @@ class Page(HTMLParser):
         super().__init__()
         self.elements, self.open, self.depth, self.has_body = [], {}, 0, False
         self.feed(html or "")
+        for element in self.elements:
+            if not element.closed and element.text_within_parent is not None:
+                element.text = element.text_within_parent
 
     def handle_starttag(self, tag, attrs):
         element = Element(tag, {name: value or "" for name, value in reversed(attrs)}, self.depth > 0)
         self.elements.append(element)
+        for outer in self.open.values():
+            outer.opened_inside[tag] += 1
         if tag in ("a", "time", "script", "style"):
             self.open[tag] = element
         if tag == "div" and (self.depth or (element.attributes.get("id") == "entrytext" and not self.has_body)):
             self.depth, self.has_body = self.depth + 1, True
 
     def handle_endtag(self, tag):
-        self.open.pop(tag, None)
+        if tag in self.open:
+            self.open.pop(tag).closed = True
+        for outer in self.open.values():
+            outer.opened_inside[tag] -= 1
+            if outer.opened_inside[tag] < 0 and outer.text_within_parent is None:
+                outer.text_within_parent = outer.text
         if tag == "div" and self.depth:
             self.depth -= 1
 
@@ -274,6 +287,15 @@ class Naive:
             for image_url, image in (images or {None: NO_IMAGE}).items()
         ]
 
+    def ingest_to_database(self):
+        return [
+            {"post_url": url, "stored_post_id": self.posts.get(url, {}).get("id"), **values}
+            | {"image_url": image_url, "stored_image_id": image.get("id"), **pick(image, NO_IMAGE)}
+            for url, (values, images) in self.store_after(self.listed).items()
+            if url in self.listed and url in self.versions
+            for image_url, image in (images or {None: NO_IMAGE}).items()
+        ]
+
     def ingest_posts(self):
         wanted = {request["post_url"] for request in self.tables["crawl_requests"]} - {None}
         store, rows = self.store_after(wanted), []
@@ -421,6 +443,14 @@ class Naive:
             if url in self.versions
         ]
 
+    def stream_retry_images(self):
+        return [
+            {"post_url": post_url, "image_url": url, "outcome": "stored", **pick(self.files[url], NO_IMAGE)}
+            if self.status(url) == "ok"
+            else {"post_url": post_url, "image_url": url, "outcome": self.status(url), **NO_IMAGE}
+            for post_url, url in self.needs()
+        ]
+
     def stream_late_files(self):
         rows = []
         for (post_url, image_url), (wanted_at, *_) in self.shown.items():
