@@ -24,6 +24,9 @@ STYLES = 6
 # k-means can settle in a poor optimum, so the best of these starts is kept. A random start is k different
 # points, so it fills every cluster even where a few far points would mislead the others.
 STARTS = ("k-means||", "k-means||", "random")
+# A run goes on until no centre moves by more than this many standard deviations.
+TOLERANCE = 0.01
+UNTIL_CONVERGED = 2**31 - 1
 
 
 def shooting_style_clusters(images: DataFrame, folder: str, k: int = STYLES) -> DataFrame:
@@ -69,7 +72,8 @@ def _best_of_starts(points: DataFrame, k: int) -> KMeansModel:
     """The run that uses the most clusters and, among those, fits best."""
 
     def run(seed: int, start: str) -> KMeansModel:
-        return KMeans(k=k, seed=seed, initMode=start, weightCol="images", predictionCol="cluster", tol=0.01).fit(points)
+        search = KMeans(k=k, seed=seed, initMode=start, weightCol="images", predictionCol="cluster")
+        return search.setTol(TOLERANCE).setMaxIter(UNTIL_CONVERGED).fit(points)
 
     models = side_by_side(points.sparkSession, *(partial(run, seed, start) for seed, start in enumerate(STARTS)))
     return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))

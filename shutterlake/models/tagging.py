@@ -2,10 +2,15 @@
 
 Every title word spreads one vote over the tags of the training posts that use it, and a post is offered the
 tags with the most votes from its words. The commonest tags fill up where the words say too little.
+
+All weights are kept. The best tags are found by the threshold algorithm (Fagin, Lotem and Naor, 2001): only the
+weightiest few tags of each word are scored, and a title looks deeper only while some other tag could still win.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +18,7 @@ from shutterlake.functions.labels import tag_set
 from shutterlake.functions.text import words
 from shutterlake.models.evaluation import held_out, report
 from shutterlake.operators.joins import attach
+from shutterlake.operators.ranking import first_rows
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.table import publish
 
@@ -20,8 +26,10 @@ SUGGESTIONS = 3
 
 # Imagined extra posts without tags per word, which keep a word seen once from being trusted.
 SMOOTHING = 2
-# Smaller weights are noise. As a word's weights add up to less than 1, it has fewer than 20 above this.
-MIN_WEIGHT = 0.05
+# Weights are added up in whole parts of a vote, so that no sum depends on its order.
+PARTS_PER_VOTE = 10**12
+# How many tags of each word are scored at first, and the factor by which that grows.
+DEPTH_STEP = 8
 
 
 def examples(posts: DataFrame) -> DataFrame:
@@ -29,7 +37,7 @@ def examples(posts: DataFrame) -> DataFrame:
     return posts.select(
         F.col("id").alias("post_id"),
         held_out("id"),
-        words(F.col("title")).alias("words"),
+        F.sort_array(words(F.col("title"))).alias("words"),
         tag_set("tags").alias("tags"),
     )
 
@@ -44,23 +52,46 @@ def fit(training: DataFrame, k: int) -> DataFrame:
 
     tags = training.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("weight"))
     overall = tags.orderBy(F.desc("weight"), "tag").limit(k)
-    return weights.filter(F.col("weight") >= MIN_WEIGHT).unionByName(overall, allowMissingColumns=True)
+    return weights.unionByName(overall, allowMissingColumns=True)
 
 
 def _best_first() -> Column:
     return F.sort_array(F.collect_list(F.struct(-F.col("weight"), "tag")))["tag"]
 
 
+def _most_voted(model: DataFrame, titles: DataFrame, k: int) -> DataFrame:
+    """For each distinct array of ``words``, the ``k`` tags with the most votes as ``voted``, if it has any."""
+    parts = F.round(F.col("weight") * PARTS_PER_VOTE).cast("long").alias("weight")
+    weights = model.dropna(subset="word").select("word", "tag", parts)
+    titles = materialize(titles.distinct().withColumn("title", F.monotonically_increasing_id()))
+    undecided, decided, depth = titles, [], max(DEPTH_STEP, k)
+    while not decided or not undecided.isEmpty():
+        uses = undecided.select("title", F.explode("words").alias("word"))
+        leading = attach(uses, first_rows(weights, ["word"], [F.desc("weight"), "tag"], depth + 1), ["word"])
+        offers = leading.groupBy("title").agg(
+            F.collect_set(F.when(F.col("position") <= depth, F.col("tag"))).alias("tags"),
+            # No other tag can have more votes than the next one of every word together.
+            F.sum(F.when(F.col("position") > depth, F.col("weight")).otherwise(0)).alias("bound"),
+        )
+        ballots = offers.join(undecided, "title").select("title", "bound", "words", F.explode("tags").alias("tag"))
+        votes = ballots.withColumn("word", F.explode("words")).join(weights, ["word", "tag"]).repartition("title")
+        scores = votes.groupBy("title", "bound", "tag").agg(F.sum("weight").alias("weight"))
+        certain = (F.count_if(F.col("weight") >= F.col("bound")) >= k) | (F.col("bound") == 0)
+        voted = F.slice(_best_first(), 1, k).alias("voted")
+        ranked = materialize(scores.groupBy("title", "bound").agg(voted, certain.alias("sure")))
+        decided.append(ranked.filter("sure"))
+        undecided, depth = titles.join(ranked.filter("NOT sure"), "title", "left_semi"), depth * DEPTH_STEP
+    return reduce(DataFrame.union, decided).join(titles, "title").select("words", "voted")
+
+
 def predict(model: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """Each titled post's ``suggested`` tags, best first, and the ``baseline`` tags that ignore its title."""
     titled = rows.dropna(subset="words")
-    votes = titled.select("post_id", F.explode("words").alias("word")).join(model, "word").repartition("post_id")
-    scores = votes.groupBy("post_id", "tag").agg(F.sum("weight").cast("float").alias("weight"))
-    voted = scores.groupBy("post_id").agg(F.slice(_best_first(), 1, k).alias("voted"))
+    voted = _most_voted(model, titled.select("words"), k)
 
     baseline = model.filter(F.isnull("word")).agg(_best_first()).scalar()
     suggested = F.slice(F.array_union(F.coalesce("voted", F.array()), "baseline"), 1, k)
-    answers = titled.join(voted, "post_id", "left").withColumn("baseline", baseline)
+    answers = attach(titled, voted, ["words"], "left").withColumn("baseline", baseline)
     return answers.select("post_id", "held_out", "tags", suggested.alias("suggested"), "baseline")
 
 
