@@ -39,11 +39,11 @@ def clean_exif(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: clean(F.col(name)) for name, clean in cleaners.items()})
 
 
-def file_metadata(files: DataFrame) -> DataFrame:
-    """Each file's ``url`` and ``status`` and, if that is ok, the values that the store keeps of an image."""
-    headers = clean_exif(read_headers(files.select("url", "content")))
+def file_metadata(files: DataFrame, *kept: str) -> DataFrame:
+    """Each file's ``url``, ``kept`` columns and ``status`` and, if that is ok, what the store keeps of an image."""
+    headers = clean_exif(read_headers(files.select("url", *kept, "content")))
     values = headers.withColumn("file_size", F.when(F.col("status") == OK, F.col("file_size")))
-    return values.select("url", "status", *IMAGE_VALUES.names)
+    return values.select("url", *kept, "status", *IMAGE_VALUES.names)
 
 
 def look_up(wanted: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from shutterlake.extract.pages import MISSING_PAGE, Part, page_outcomes, post_ve
 from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.urls import host
 from shutterlake.ingest import archive
-from shutterlake.ingest.crawl import Crawl, missing_archives, unreadable_posts, unusable_images
-from shutterlake.operators.joins import attach, matching
+from shutterlake.ingest.crawl import Crawl, archive_verdicts, image_verdicts, post_verdicts
+from shutterlake.operators.joins import attach, matching, skip_unwanted
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import with_post
 from shutterlake.sources.folders import materialize
@@ -77,8 +77,10 @@ def unstored_images(
 def pending_downloads(needs: DataFrame, files: DataFrame) -> DataFrame:
     """The addresses among :func:`unstored_images` that were never downloaded, or whose download failed."""
     wanted = needs.groupBy("url").agg(F.count("*").alias("posts"), F.min("first_wanted").alias("first_wanted"))
-    attempts = files.select("url", F.col("fetched_at").alias("failed_at"), F.isnotnull("content").alias("downloaded"))
-    pending = wanted.join(attempts, "url", "left").filter("downloaded IS NOT TRUE")
+    # Asked this way, Parquet tells the failed downloads from its null counts and skips pages full of photos.
+    failures = files.filter(F.isnull("content")).select("url", F.lit(True).alias("failed"))
+    attempts = files.select("url", F.col("fetched_at").alias("failed_at"), F.lit(True).alias("tried"))
+    pending = wanted.join(attempts, "url", "left").join(failures, "url", "left").filter("failed OR tried IS NULL")
     return pending.select(F.col("url").alias("image_url"), "posts", "first_wanted", "failed_at")
 
 
@@ -91,9 +93,10 @@ def archive_rejects(
     fetches = crawl.parse(Part.IMAGES, wanted)
     needs = materialize(unstored_images(fetches, posts, images, crawl.profile))
     return (
-        missing_archives(sites, archives, end_year)
-        .union(unreadable_posts(fetches, wanted))
-        .union(unusable_images(crawl.measure(needs)))
+        archive_verdicts(sites, archives, end_year)
+        .union(post_verdicts(fetches, wanted))
+        .union(image_verdicts(crawl.measure(needs)))
+        .dropna(subset="reason")
     )
 
 
@@ -131,8 +134,8 @@ def stale_images(
 def image_host_health(fetches: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per image host: how many of its addresses are readable, broken or absent, and the posts that suffer."""
     shown = materialize(shown_images(fetches, profile).select("post_url", F.col("image_url").alias("url")).distinct())
-    statuses = read_headers(files.select("url", "content"), with_exif=False).select("url", "status")
-    addresses = shown.select("url").distinct().join(statuses, "url", "left")
+    statuses = read_headers(skip_unwanted(files.select("url", "content"), shown, ["url"]), with_exif=False)
+    addresses = shown.select("url").distinct().join(statuses.select("url", "status"), "url", "left")
     addresses = materialize(addresses.withColumn("host", host("url")))
 
     status = F.col("status")

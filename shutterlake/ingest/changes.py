@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.ingest.merge import new_image_records
+from shutterlake.operators.concurrency import side_by_side
+from shutterlake.operators.joins import matching, unseen
 from shutterlake.operators.ranking import latest
 from shutterlake.operators.runs import collapse_runs
-from shutterlake.reports.facts import MODEL, images_per_year, publication_year, with_post
+from shutterlake.reports.facts import MODEL, images_per_year, publication_year
 from shutterlake.sources.folders import materialize
-from shutterlake.sources.schemas import INT, LONG, POST_VALUES, RECORD_ORDER, TEXT, columns
+from shutterlake.sources.schemas import IMAGE_KEY, INSTANT, INT, LONG, POST_VALUES, RECORD_ORDER, TEXT, columns
 from shutterlake.sources.table import Table
 
 MOVEMENTS = ["images_before", "moved_out", "moved_in", "added"]
 CAMERA_COUNTS = columns(exif_camera_model=TEXT, year=INT, **dict.fromkeys(MOVEMENTS, LONG), images_after=LONG)
+COUNTED_YEARS = columns(url=TEXT, year=INT, scraped_at=INSTANT, record_id=LONG)
+COUNTED_CAMERAS = columns(post_id=LONG, url=TEXT, exif_camera_model=TEXT)
 
 
 def post_history(records: DataFrame) -> DataFrame:
@@ -26,48 +32,63 @@ def post_history(records: DataFrame) -> DataFrame:
     )
 
 
-def batch_label(post_records: DataFrame, image_records: DataFrame) -> str:
-    """A name for a batch that depends only on which records are in it."""
-    members = post_records.select(F.xxhash64(F.lit("post"), "record_id").alias("member"))
-    members = members.union(image_records.select(F.xxhash64(F.lit("image"), "record_id"))).distinct()
-    count, digest = members.agg(F.count("*"), F.hex(F.bit_xor("member"))).first()
-    return f"records{count}-{digest or 0}"
-
-
 def refresh_camera_counts(
-    path: str, posts: DataFrame, images: DataFrame, post_records: DataFrame, image_records: DataFrame
+    folder: str, posts: DataFrame, images: DataFrame, post_records: DataFrame, image_records: DataFrame
 ) -> DataFrame:
-    """Update the table of images per camera and year at ``path`` from a batch, and return it.
+    """Update the table of images per camera and year in ``folder`` from a batch, and return it.
 
-    ``posts`` and ``images`` are the store before the batch; they are counted in full only if the table does
-    not exist yet. A batch that the table has already seen is not applied again.
+    ``posts`` and ``images`` are counted in full only the first time. From then on the folder knows each counted
+    image and the year and record that each post is counted under. So a record takes effect once, in whichever and
+    however many batches it comes. A batch that moves nothing leaves the table as it is.
     """
-    table = Table(posts.sparkSession, path, CAMERA_COUNTS)
-    if not table.exists():
+    spark = posts.sparkSession
+    counts = Table(spark, f"{folder}/camera_counts", CAMERA_COUNTS)
+    years = Table(spark, f"{folder}/counted_years", COUNTED_YEARS, key=["url"])
+    cameras = Table(spark, f"{folder}/counted_cameras", COUNTED_CAMERAS, order=IMAGE_KEY)
+    if not counts.exists():
+        dated = posts.select("url", publication_year())
+        side_by_side(spark, lambda: years.replace(dated), lambda: cameras.replace(images))
         counted = images_per_year(posts, images, MODEL).select(MODEL, "year", F.lit("images_before"), "images")
-        table.replace(_balance(counted))
-    label = batch_label(post_records, image_records)
-    if not table.has(label):
-        standing = table.read().filter("images_after > 0").select(MODEL, "year", F.lit("images_before"), "images_after")
-        table.replace(_balance(standing.union(_movements(posts, images, post_records, image_records))), label)
-    return table.read()
-
-
-def _movements(posts: DataFrame, images: DataFrame, post_records: DataFrame, image_records: DataFrame) -> DataFrame:
-    """One row of camera, year, movement and count for each image that the batch moves or adds."""
-    edits = post_records.filter(F.isnotnull("url")).select("url", publication_year().alias("new_year"), *RECORD_ORDER)
-    redated = materialize(
-        posts.select(F.col("id").alias("post_id"), "url", publication_year().alias("old_year"))
-        .join(latest(edits, ["url"], RECORD_ORDER), "url")
-        .filter("NOT old_year <=> new_year")
-        .select("post_id", "old_year", "new_year", F.lit(True).alias("redated"))
-    )
-    moved = images.join(redated, "post_id").selectExpr(
-        MODEL, "stack(2, old_year, 'moved_out', new_year, 'moved_in')", "1"
+        counts.replace(_balance(counted))
+    years.catch_up(counts)
+    cameras.catch_up(counts)
+
+    edits = materialize(_newer_edits(years.read(), post_records))
+    new_images = materialize(new_image_records(image_records, posts, cameras.read()))
+    owners = posts.select(F.col("id").alias("post_id"), "url", publication_year())
+    owners = materialize(matching(owners, new_images, ["post_id"]))
+    # A post that reached the store by another way is entered along with its first counted image.
+    newcomers = unseen(owners, years.read(), ["url"]).join(edits, "url", "left_anti")
+    dated, label = edits.unionByName(newcomers, allowMissingColumns=True), uuid.uuid4().hex
+    drafts = side_by_side(
+        spark, lambda: years.draft_addition(dated, label), lambda: cameras.draft_addition(new_images, label)
     )
-    new_images = with_post(new_image_records(image_records, posts, images), posts, publication_year())
-    added = new_images.join(redated, "post_id", "left").selectExpr(MODEL, "if(redated, new_year, year)", "'added'", "1")
-    return moved.union(added).filter(F.isnotnull(MODEL))
+    final_years = owners.drop("year").join(drafts[0].rows, "url").select("post_id", "year")
+    added = new_images.join(final_years, "post_id").selectExpr(MODEL, "year", "'added'", "1")
+    movements = _moved(posts, edits, cameras.read()).union(added)
+    movements = materialize(movements.filter(F.isnotnull(MODEL)))
+    if not movements.isEmpty():
+        filled = counts.read().filter("images_after > 0")
+        standing = filled.select(MODEL, "year", F.lit("images_before"), "images_after")
+        counts.replace(_balance(standing.union(movements)), label)
+    for draft in drafts:
+        draft.publish()
+    return counts.read()
+
+
+def _newer_edits(years: DataFrame, records: DataFrame) -> DataFrame:
+    """Per url, a record newer than the counted one, with its ``year`` and the ``old_year``."""
+    edits = records.filter(F.isnotnull("url")).select("url", publication_year(), *RECORD_ORDER)
+    counted = years.selectExpr("url", "year AS old_year", "(scraped_at, record_id) AS counted")
+    newest = latest(edits, ["url"], RECORD_ORDER).join(matching(counted, edits, ["url"]), "url", "left")
+    return newest.filter("counted IS NULL OR (scraped_at, record_id) > counted")
+
+
+def _moved(posts: DataFrame, edits: DataFrame, counted: DataFrame) -> DataFrame:
+    """Two rows of camera, year, movement and count for each counted image whose post changes its year."""
+    redated = edits.filter("NOT old_year <=> year").join(posts.selectExpr("url", "id AS post_id"), "url")
+    moved = counted.join(materialize(redated.select("post_id", "old_year", "year")), "post_id")
+    return moved.selectExpr(MODEL, "stack(2, old_year, 'moved_out', year, 'moved_in')", "1")
 
 
 def _balance(movements: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shutterlake.operators.joins import attach, skip_unwanted
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import IMAGE_KEY
+from shutterlake.sources.store import Store
 from shutterlake.sources.table import Draft
 
 
@@ -18,25 +19,56 @@ class IntegrityError(RuntimeError):
     """A write would break a constraint, and was not published."""
 
 
-def verify(posts: Draft, images: Draft) -> None:
-    """Raise :class:`IntegrityError` unless the drafts keep every constraint.
+def verify(posts: Draft | DataFrame, images: Draft | None = None) -> None:
+    """Raise :class:`IntegrityError` unless the drafts keep every constraint. Unchanged posts are given as they are.
 
     The constraints come down to one: every key that an added row has or points to must be held by exactly
-    one row of the resulting tables, and no row holds a key with a null in it.
+    one row of the resulting tables, and no row holds a key with a null in it. Rows that cannot hold such a
+    key are dropped where they are scanned, so only about as many rows are shuffled as were added.
     """
-    claimed = _keys(posts.added, images.added).union(images.added.selectExpr("'post id'", "post_id", "''"))
-    held = skip_unwanted(_keys(posts.rows, images.rows).dropna(), claimed, claimed.columns)
-    both = held.withColumn("holders", F.lit(1)).union(claimed.withColumn("holders", F.lit(0)))
-    offenders = both.groupBy(claimed.columns).agg(F.sum("holders").alias("holders")).filter("holders != 1")
+    claims, holders = [], []
+
+    def check(name: str, key: str, claimants: DataFrame, candidates: DataFrame) -> None:
+        for found, rows in ((claims, claimants), (holders, candidates)):
+            found.append(rows.selectExpr(f"stack(1, '{name}', {key}) AS (key, number, text)"))
+
+    post_ids = []
+    if isinstance(posts, Draft):
+        check("post url", "0L, url", posts.added, skip_unwanted(posts.rows, posts.added, ["url"]))
+        post_ids, posts = [posts.added.select("id")], posts.rows
+    if images:
+        # New ids lie beyond the stored ones, so their range rules out the older files by their footers.
+        lowest, highest = images.added.agg(F.min("id"), F.max("id")).first()
+        check("image id", "id, ''", images.added, images.rows.filter(F.col("id").between(lowest, highest)))
+        check("image url", "post_id, url", images.added, skip_unwanted(images.rows, images.added, IMAGE_KEY))
+        post_ids.append(images.added.selectExpr("post_id AS id"))
+    named = reduce(DataFrame.union, post_ids)
+    check("post id", "id, ''", named, skip_unwanted(posts, named, ["id"]))
+
+    held = reduce(DataFrame.union, holders).dropna().withColumn("holders", F.lit(1))
+    both = held.union(reduce(DataFrame.union, claims).withColumn("holders", F.lit(0)))
+    offenders = both.groupBy("key", "number", "text").agg(F.sum("holders").alias("holders")).filter("holders != 1")
     broken = offenders.groupBy(F.expr("if(holders = 0, 'missing ', 'repeated ') || key")).count().collect()
     if broken:
         raise IntegrityError("; ".join(f"{rule} ({count})" for rule, count in sorted(broken)))
 
 
-def _keys(posts: DataFrame, images: DataFrame) -> DataFrame:
-    """Both unique keys of every post and image, in one shape."""
-    post_keys = posts.selectExpr("stack(2, 'post id', id, '', 'post url', 0L, url) AS (key, number, text)")
-    return post_keys.union(images.selectExpr("stack(2, 'image id', id, '', 'image url', post_id, url)"))
+def add_posts(store: Store, rows: DataFrame, label: str = "") -> DataFrame:
+    """Publish new and changed posts if they keep the constraints, and return the post table."""
+    draft = store.posts.draft_addition(rows, label)
+    verify(draft)
+    return draft.publish()
+
+
+def add_images(store: Store, rows: DataFrame, label: str = "") -> DataFrame:
+    """Publish new images if they keep the constraints, and return the image table.
+
+    A store that has not written the posts it starts with does so first, or its images would lack them.
+    """
+    posts = store.posts.read() if store.posts.exists() else store.posts.replace(store.posts.read())
+    draft = store.images.draft_addition(rows, label)
+    verify(posts, draft)
+    return draft.publish()
 
 
 def violations(posts: DataFrame, images: DataFrame, post_records: DataFrame, image_records: DataFrame) -> DataFrame:

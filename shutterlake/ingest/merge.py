@@ -1,52 +1,63 @@
 """The rules by which new data enters the store.
 
 A post is identified by its address: its newest version overwrites all its values, nulls included, and it
-keeps its id. An image is identified by its post and address, and its first write is final.
+keeps its id. Fetches and records are weighed against each other by their time.
+An image is identified by its post and address, and its first write is final.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.extract.images import clean_exif
-from shutterlake.operators.joins import attach, matching
-from shutterlake.operators.keys import fresh_id
+from shutterlake.operators.joins import attach, matching, skip_unwanted
+from shutterlake.operators.keys import IdRange, fresh_id
 from shutterlake.operators.ranking import earliest, latest
-from shutterlake.sources.schemas import IMAGE_KEY, IMAGE_VALUES, POST_VALUES
+from shutterlake.sources.schemas import IMAGE_KEY, IMAGE_VALUES, POST_ORIGINS, POST_VALUES, STORED_POSTS
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 NULL_KEY, UNKNOWN_POST = "null_key", "unknown_post"
 
 
 def match_posts(stored: DataFrame, versions: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The newest of the ``versions`` of each non-null url, with its ``action`` and ``stored`` row.
+    """Each non-null url of ``versions`` as it is to be stored, with its ``action`` and the ``stored`` row so far.
 
-    ``stored`` is a struct, null for a new post. Stored posts without a version are not touched or returned.
+    ``stored`` is a struct, null for a new post. ``order`` names the versions' time and id. A version that is older
+    than what a stored post came from leaves its values alone, however late it arrives.
     """
     versions = versions.filter(F.isnotnull("url")).select("url", *POST_VALUES.names, *order)
-    known = matching(stored, versions, ["url"]).select("url", F.struct(*stored.columns).alias("stored"))
-    same_values = F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in POST_VALUES.names))
-    action = F.when(F.isnull("stored"), INSERTED).when(same_values, UNCHANGED).otherwise(UPDATED)
-    return latest(versions, ["url"], order).join(known, "url", "left").withColumn("action", action)
-
-
-def with_post_ids(matched: DataFrame, stored: DataFrame) -> DataFrame:
+    known = skip_unwanted(stored, versions, ["url"]).to(STORED_POSTS).select("url", F.struct("*").alias("stored"))
+    matched = latest(versions, ["url"], order).join(known, "url", "left")
+
+    time, number = order
+    advances = f"({time}, {number}) >= (stored.{time}, stored.{number})"
+    wins = f"{advances} AND ({time} < greatest(stored.fetched_at, stored.scraped_at)) IS NOT TRUE"
+    merged = matched.selectExpr(
+        "url",
+        "stored",
+        *(f"if({wins}, {name}, stored.{name}) AS {name}" for name in POST_VALUES.names),
+        *(f"if({advances}, {name}, stored.{name}) AS {name}" for name in order),
+        *(f"stored.{name}" for name in POST_ORIGINS.names if name not in order),
+    )
+    action = F.when(F.isnull("stored"), INSERTED).when(_as_stored(POST_VALUES.names), UNCHANGED).otherwise(UPDATED)
+    return merged.withColumn("action", action)
+
+
+def with_post_ids(matched: DataFrame, taken: IdRange) -> DataFrame:
     """Give each matched post its stored ``id``, or else one that no stored post has."""
-    return matched.withColumn("id", F.coalesce("stored.id", fresh_id(["url"], stored)))
+    return matched.withColumn("id", F.coalesce("stored.id", fresh_id(["url"], taken)))
 
 
-def posts_to_write(matched: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The matched posts that change the table.
+def posts_to_write(matched: DataFrame) -> DataFrame:
+    """The matched posts that change the table, if only in what they came from."""
+    return matched.filter((F.col("action") != UNCHANGED) | ~_as_stored(POST_ORIGINS.names))
 
-    A table that keeps the ``order`` columns beside each post takes only newer versions, so that a late
-    arrival cannot overwrite a newer one. Any other table takes whatever differs.
-    """
-    if not set(order) <= set(matched.schema["stored"].dataType.names):
-        return matched.filter(F.col("action") != UNCHANGED)
-    return matched.filter(F.struct(*order) > F.struct(*(f"stored.{name}" for name in order)))
+
+def _as_stored(names: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in names))
 
 
 def unusable_post_records(records: DataFrame) -> DataFrame:
@@ -79,6 +90,6 @@ def _known_posts(posts: DataFrame, records: DataFrame) -> DataFrame:
     return matching(posts.select(F.col("id").alias("post_id")), records, ["post_id"])
 
 
-def with_image_ids(new_images: DataFrame, images: DataFrame) -> DataFrame:
+def with_image_ids(new_images: DataFrame, taken: IdRange) -> DataFrame:
     """Give each new image an ``id`` that no stored image has."""
-    return new_images.withColumn("id", fresh_id(IMAGE_KEY, images))
+    return new_images.withColumn("id", fresh_id(IMAGE_KEY, taken))

@@ -11,9 +11,9 @@ from shutterlake.extract.images import OK, measure
 from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.urls import repair_url
 from shutterlake.ingest import archive
-from shutterlake.ingest.crawl import POST_STAGE, Crawl, Update, missing_archives, prepare_wanted
+from shutterlake.ingest.crawl import POST_STAGE, Crawl, Update, archive_verdicts, prepare_wanted
 from shutterlake.ingest.merge import INSERTED, UPDATED
-from shutterlake.operators.joins import attach, matching
+from shutterlake.operators.joins import attach, matching, skip_unwanted
 from shutterlake.reports.facts import total_bytes, with_image_totals
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import POST_VALUES, REQUESTS
@@ -47,7 +47,7 @@ def inspect_images(requests: DataFrame, files: DataFrame, profile: SiteProfile =
 def ingest_posts(store: Store, crawl: Crawl, wanted: DataFrame) -> DataFrame:
     """Ingest or refresh the posts at the distinct ``wanted`` urls, and tell what happened to each."""
     wanted = materialize(wanted)
-    known = matching(store.posts.read(), wanted, ["url"]).select("url", F.lit(UPDATED).alias("known"))
+    known = skip_unwanted(store.posts.read(), wanted, ["url"]).select("url", F.lit(UPDATED).alias("known"))
     update = prepare_wanted(store, crawl, wanted)
     update.publish()
 
@@ -71,7 +71,7 @@ def dispatch(
 
     archives = crawl.archives(sites, end_year)
     wanted = materialize(archive.listed_posts(archives).union(requested_posts(requests)).distinct())
-    update = prepare_wanted(store, crawl, wanted, missing_archives(sites, archives, end_year))
+    update = prepare_wanted(store, crawl, wanted, archive_verdicts(sites, archives, end_year))
     update.publish()
 
     per_post = materialize(_counts_per_post(update, wanted))
@@ -91,8 +91,8 @@ def _with_reasons(update: Update, wanted: DataFrame) -> DataFrame:
 
 def _wanted_posts(update: Update, wanted: DataFrame) -> DataFrame:
     """The posts at the wanted urls after the update, with the number of their ``images``."""
-    posts = materialize(matching(update.posts.rows, wanted, ["url"]))
-    images = matching(update.images.rows, posts.select(F.col("id").alias("post_id")), ["post_id"])
+    posts = materialize(skip_unwanted(update.posts.rows, wanted, ["url"]).join(wanted, "url", "left_semi"))
+    images = skip_unwanted(update.images.rows, posts.select(F.col("id").alias("post_id")), ["post_id"])
     return with_image_totals(posts, images, images=F.count("*"))
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+# The lowest and the highest id in use; both are None if there is none.
+IdRange = tuple[int | None, int | None]
+
 LANES = 1 << 16
 
 # Ids that one batch may use up. New ids go below the taken ones when less room than this is left above.
@@ -25,9 +28,9 @@ def unique_number(natural_key: Sequence[str]) -> Column:
     return (place.cast("long") - 1) * LANES + lane
 
 
-def fresh_id(natural_key: Sequence[str], taken: DataFrame) -> Column:
-    """A unique id for each row that also differs from every ``id`` in ``taken``."""
-    lowest, highest = taken.agg(F.min("id"), F.max("id")).first()
+def fresh_id(natural_key: Sequence[str], taken: IdRange) -> Column:
+    """A unique id for each row that lies outside the ``taken`` range."""
+    lowest, highest = taken
     if highest is None:
         start = 1
     elif highest <= LARGEST_ID - HEADROOM:

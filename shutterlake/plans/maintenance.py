@@ -10,6 +10,7 @@ from shutterlake.ingest import audit, changes, integrity, records
 from shutterlake.ingest.archive import END_YEAR
 from shutterlake.ingest.crawl import Crawl
 from shutterlake.reports.facts import posts_with_images, total_bytes, with_image_totals
+from shutterlake.sources.database import CONNECTIONS
 from shutterlake.sources.dataset import Dataset
 from shutterlake.sources.embedded_database import open_database
 from shutterlake.sources.folders import materialize, output_folder
@@ -26,7 +27,7 @@ def upsert_posts(spark: SparkSession, data_dir: str, output: str | None = None)
 def append_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the image records that the store's image table lacks, and return the added rows."""
     data = Dataset(spark, data_dir)
-    return records.append_images(data.open_store(output), data.posts, data.image_records)
+    return records.append_images(data.open_store(output), data.image_records)
 
 
 def integrity_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,23 +37,29 @@ def integrity_violations(spark: SparkSession, data_dir: str, output: str | None
     return publish(found, f"{output_folder(spark, output)}/violations")
 
 
-def database_round_trip(spark: SparkSession, data_dir: str, jdbc_url: str | None = None) -> DataFrame:
+def database_round_trip(
+    spark: SparkSession, data_dir: str, jdbc_url: str | None = None, connections: int = CONNECTIONS
+) -> DataFrame:
     """Export posts and images to a relational database, and read them back from it."""
     data = Dataset(spark, data_dir)
-    with open_database(spark, jdbc_url) as database:
+    with open_database(spark, jdbc_url, connections) as database:
         database.export(data.posts, data.images)
         return materialize(posts_with_images(database.read_posts(), database.read_images()))
 
 
 def database_upsert(
-    spark: SparkSession, data_dir: str, jdbc_url: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    jdbc_url: str | None = None,
+    output: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Save the waiting records into a database that holds the stored posts and images, and summarise it."""
     data = Dataset(spark, data_dir)
     output = output_folder(spark, output)
     records.set_aside_post_records(data.post_records, output)
     records.set_aside_image_records(data.image_records, data.posts, output)
-    with open_database(spark, jdbc_url) as database:
+    with open_database(spark, jdbc_url, connections) as database:
         database.load(data.posts, data.images)
         records.save_to_database(database, data.posts, data.post_records, data.image_records)
         totals = {"images": F.count("*"), "image_bytes": total_bytes()}
@@ -70,8 +77,8 @@ def post_history(spark: SparkSession, data_dir: str, output: str | None = None)
 def refresh_camera_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the stored counts of images per camera and year from the waiting records."""
     data = Dataset(spark, data_dir)
-    path = f"{output_folder(spark, output)}/camera_counts"
-    return changes.refresh_camera_counts(path, data.posts, data.images, data.post_records, data.image_records)
+    folder = output_folder(spark, output)
+    return changes.refresh_camera_counts(folder, data.posts, data.images, data.post_records, data.image_records)
 
 
 def pending_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from shutterlake.sources.schemas import FILES, IMAGE_RECORDS, PAGES, POST_RECORD
 from shutterlake.streaming.fetches import CrawlRuns, FetchHealth
 from shutterlake.streaming.images import ImageAppends, IsoReport
 from shutterlake.streaming.job import read_inbox
-from shutterlake.streaming.pages import LateFiles, PageIngest, pages_and_files
+from shutterlake.streaming.pages import ImageRetries, LateFiles, PageIngest, pages_and_files
 from shutterlake.streaming.posts import PostUpserts, TopTags
 
 
@@ -22,29 +22,40 @@ def stream_ingest(
 ) -> DataFrame:
     """Keep the store current as fetched pages arrive."""
     data = Dataset(spark, data_dir)
-    return PageIngest(output, data.posts, data.images, data.files).run(read_inbox(spark, inbox, PAGES), interval)
+    return PageIngest(data.open_store(output), data.files).run(read_inbox(spark, inbox, PAGES), interval)
+
+
+def stream_retry_images(
+    spark: SparkSession, data_dir: str, inbox: str, output: str, interval: str | None = None
+) -> DataFrame:
+    """Store the images that earlier ingests had to skip as their files arrive, and clear their rejects."""
+    data = Dataset(spark, data_dir)
+    return ImageRetries(data.open_store(output), data.starting_images()).run(read_inbox(spark, inbox, FILES), interval)
 
 
 def stream_upsert_posts(
     spark: SparkSession, data_dir: str, inbox: str, output: str, interval: str | None = None
 ) -> DataFrame:
     """Apply arriving post records to the post table; the newest scrape always wins."""
-    return PostUpserts(output, Dataset(spark, data_dir).posts).run(read_inbox(spark, inbox, POST_RECORDS), interval)
+    data = Dataset(spark, data_dir)
+    job = PostUpserts(data.open_store(output), data.starting_posts())
+    return job.run(read_inbox(spark, inbox, POST_RECORDS), interval)
 
 
 def stream_top_tags(
     spark: SparkSession, data_dir: str, inbox: str, output: str, interval: str | None = None
 ) -> DataFrame:
     """Keep each year's top tags current as arriving post records add, retag and redate posts."""
-    return TopTags(output, Dataset(spark, data_dir).posts).run(read_inbox(spark, inbox, POST_RECORDS), interval)
+    job = TopTags(output, Dataset(spark, data_dir).starting_posts())
+    return job.run(read_inbox(spark, inbox, POST_RECORDS), interval)
 
 
 def stream_append_images(
     spark: SparkSession, data_dir: str, inbox: str, output: str, interval: str | None = None
 ) -> DataFrame:
     """Append arriving image records to the image table, exactly once per post and address."""
-    data = Dataset(spark, data_dir)
-    return ImageAppends(output, data.posts, data.images).run(read_inbox(spark, inbox, IMAGE_RECORDS), interval)
+    store = Dataset(spark, data_dir).open_store(output)
+    return ImageAppends(store).run(read_inbox(spark, inbox, IMAGE_RECORDS), interval)
 
 
 def stream_iso_report(
@@ -52,7 +63,8 @@ def stream_iso_report(
 ) -> DataFrame:
     """Keep the ISO-by-year report current as image records arrive."""
     data = Dataset(spark, data_dir)
-    return IsoReport(output, data.posts, data.images).run(read_inbox(spark, inbox, IMAGE_RECORDS), interval)
+    job = IsoReport(output, data.starting_posts(), data.starting_images())
+    return job.run(read_inbox(spark, inbox, IMAGE_RECORDS), interval)
 
 
 def stream_late_files(

@@ -34,6 +34,9 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark decodes 4,096 rows at a time by default, and that many photos overflow its buffer of 2 GB.
+PAYLOADS_PER_BATCH = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -58,3 +61,16 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+def reading_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings. A scan keeps the settings of the session that declared it."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def payload_reader(spark: SparkSession) -> SparkSession:
+    """The session in which to declare scans of pages and photos."""
+    return reading_with(spark, {"spark.sql.parquet.columnarReaderBatchSize": str(PAYLOADS_PER_BATCH)})

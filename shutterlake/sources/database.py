@@ -3,7 +3,8 @@
 The layout loses nothing in any database. Instants are microseconds since the epoch, which no time zone can
 shift; tags are a JSON array; and keys are declared on a SHA-256 digest of the address, because databases
 differ in how long a key may be and in whether its case and trailing spaces matter. Existing tables of
-the same names with native timestamps and arrays can be read as well.
+the same names with native timestamps and arrays are read and written as they are. JDBC fills a timestamp column
+that has no zone with the JVM's local time, so run Spark's JVMs in UTC for those.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shutterlake.operators.keys import IdRange
 from shutterlake.sources import schemas
 from shutterlake.sources.folders import materialize
 
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 
 POST_TABLE, IMAGE_TABLE = "post", "image"
 WRITE_ATTEMPTS = 3
+CONNECTIONS = 8
 
 _CONSTRAINTS = (
     f"ALTER TABLE {POST_TABLE} ADD UNIQUE (url_key)",
@@ -41,7 +44,7 @@ class Database:
     """The database at a JDBC ``url``, used through at most ``connections`` connections at a time."""
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = CONNECTIONS
     ):
         self.spark = spark
         self.url = url
@@ -62,7 +65,7 @@ class Database:
         self.insert_images(images)
         # Indexes are built far faster from a full table than row by row, so the first load adds them last.
         if not self._has_foreign_key(IMAGE_TABLE):
-            self._execute(*_CONSTRAINTS)
+            self.execute(*_CONSTRAINTS)
 
     def read_posts(self) -> DataFrame:
         return self._read(POST_TABLE, schemas.POSTS)
@@ -80,33 +83,62 @@ class Database:
 
     def update_posts(self, posts: DataFrame) -> None:
         """Overwrite the values of the posts with these ids: load them in parallel, then merge in one statement."""
-        staging = f"post_changes_{uuid.uuid4().hex}"
         assignments = ", ".join(f"{name} = changed.{name}" for name in schemas.POST_VALUES.names)
-        self._create(staging, schemas.POSTS)
-        try:
-            self._insert(staging, schemas.POSTS, posts)
-            self._execute(
+        with self._staged(POST_TABLE, self._encode(POST_TABLE, schemas.POSTS, posts)) as staging:
+            self.execute(
                 f"MERGE INTO {POST_TABLE} kept USING {staging} changed ON kept.id = changed.id "
                 f"WHEN MATCHED THEN UPDATE SET {assignments}"
             )
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+
+    def id_range(self, table: str) -> IdRange:
+        """Asked one by one, the lowest and the highest id are each an index probe."""
+        return self._value(f"SELECT MIN(id) FROM {table}"), self._value(f"SELECT MAX(id) FROM {table}")
+
+    def execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
 
     def _insert(self, table: str, schema: StructType, rows: DataFrame) -> None:
-        """Append the missing rows, one transaction per task.
+        """Fill an empty table directly. Otherwise the database skips the ids it has, so the table is never read."""
+        rows = self._encode(table, schema, rows)
+        if self._is_empty(table):
+            self._fill(table, rows)
+            return
+        names = ", ".join(rows.columns)
+        with self._staged(table, rows) as staging:
+            self.execute(
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} added "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} kept WHERE kept.id = added.id)"
+            )
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """A table with the rows and the column types of ``table``, for the length of the block."""
+        staging = f"{table}_staging_{uuid.uuid4().hex}"
+        self.execute(
+            f"CREATE TABLE {staging} AS SELECT {', '.join(rows.columns)} FROM {table} WITH NO DATA",
+            f"ALTER TABLE {staging} ADD PRIMARY KEY (id)",
+        )
+        try:
+            self._fill(staging, rows)
+            yield staging
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        """Write the rows to an empty table, one transaction per connection.
 
         A task that is lost after its commit runs into the primary key when Spark retries it, and fails the
         write. The next attempt then sends only what is still missing.
         """
         options = {**self.properties, "batchsize": "5000"}
         for attempt in range(1, WRITE_ATTEMPTS + 1):
-            missing = rows
-            if self._id_range(table):
-                missing = materialize(rows.join(self._read(table, schema), "id", "left_anti"))
-            encoded = missing.selectExpr(*_converted(schema, _ENCODERS), "sha2(url, 256) AS url_key")
+            missing = rows if attempt == 1 else materialize(rows.join(self._scan(table), "id", "left_anti"))
             try:
                 # Each task fills its own stretch of the key index, so that tasks seldom wait for each other.
-                spread = encoded.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
+                spread = missing.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
                 spread.write.jdbc(self.url, table, mode="append", properties=options)
                 return
             except Py4JJavaError:
@@ -114,16 +146,32 @@ class Database:
                     raise
                 log.warning("Attempt %d to write table %s failed; sending the missing rows again", attempt, table)
 
+    def _encode(self, table: str, schema: StructType, rows: DataFrame) -> DataFrame:
+        """The rows as the table's own columns want them."""
+        own = self.spark.read.jdbc(self.url, table, properties=self.properties).schema
+        digest = ["sha2(url, 256) AS url_key"] if "url_key" in map(str.lower, own.names) else []
+        return rows.selectExpr(*_converted(schema, own, _ENCODERS), *digest)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        lowest, highest = self._id_range(table) or (0, 0)
-        stride = (highest - lowest) // self.connections + 1
-        starts = range(lowest, highest + 1, stride)
-        slices = [f"id BETWEEN {start} AND {min(start + stride - 1, highest)}" for start in starts]
-        options = {**self.properties, "fetchsize": "5000"}
-        rows = self.spark.read.jdbc(self.url, table, predicates=slices, properties=options)
-        native_types = {field.dataType for field in rows.schema}
-        decoders = {kind: decoder for kind, decoder in _DECODERS.items() if kind not in native_types}
-        return rows.selectExpr(*_converted(schema, decoders)).to(schema)
+        rows = self._scan(table)
+        return rows.selectExpr(*_converted(schema, rows.schema, _DECODERS)).to(schema)
+
+    def _scan(self, table: str) -> DataFrame:
+        """Spark applies all filters itself, as a database may compare text loosely or, if it is long, not at all."""
+        options = {**self.properties, "fetchsize": "5000", "pushDownPredicate": "false"}
+        return self.spark.read.jdbc(self.url, table, predicates=self._slices(table), properties=options)
+
+    def _slices(self, table: str) -> list[str]:
+        """One id range per connection, with equally many rows however the ids are spread; one walk of the index."""
+        share = self._value(f"SELECT COUNT(*) FROM {table}") // self.connections + 1
+        slices, rest = [], "id IS NOT NULL"
+        while True:
+            onward = f"SELECT id FROM {table} WHERE {rest} ORDER BY id"
+            end = self._value(f"{onward} OFFSET {share} ROWS FETCH NEXT ROW ONLY")
+            if end is None:
+                return [*slices, rest]
+            slices.append(f"{rest} AND id < {end}")
+            rest = f"id >= {end}"
 
     def _create(self, table: str, schema: StructType) -> None:
         if self._exists(table):
@@ -134,7 +182,7 @@ class Database:
             for field in schema
         ]
         definitions += ["url_key CHAR(64) NOT NULL", "PRIMARY KEY (id)"]
-        self._execute(f"CREATE TABLE {table} ({', '.join(definitions)})")
+        self.execute(f"CREATE TABLE {table} ({', '.join(definitions)})")
 
     def _exists(self, table: str) -> bool:
         with self._catalog(table) as (catalog, place):
@@ -152,20 +200,13 @@ class Database:
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             yield catalog, (None, connection.getSchema(), name)
 
-    def _id_range(self, table: str) -> tuple[int, int] | None:
-        """The lowest and highest id, or None for an empty table. Asked one by one, each is an index probe."""
-        bounds = []
-        with self._transaction() as connection:
-            for end in ("MIN", "MAX"):
-                result = connection.createStatement().executeQuery(f"SELECT {end}(id) FROM {table}")
-                result.next()
-                bounds.append(result.getObject(1))
-        return None if bounds[0] is None else (bounds[0], bounds[1])
+    def _is_empty(self, table: str) -> bool:
+        return self._value(f"SELECT MIN(id) FROM {table}") is None
 
-    def _execute(self, *statements: str) -> None:
+    def _value(self, query: str) -> int | None:
         with self._transaction() as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+            result = connection.createStatement().executeQuery(query)
+            return result.getObject(1) if result.next() else None
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -183,5 +224,12 @@ class Database:
             connection.commit()
 
 
-def _converted(schema: StructType, converters: Mapping) -> list[str]:
-    return [f"{converters.get(field.dataType, '{}').format(field.name)} AS {field.name}" for field in schema]
+def _converted(schema: StructType, own: StructType, converters: Mapping) -> list[str]:
+    """The columns of ``schema``, converted where the table's ``own`` type for them is another."""
+    own_types = {field.name.lower(): field.dataType for field in own}
+    return [
+        field.name
+        if own_types[field.name] == field.dataType
+        else f"{converters.get(field.dataType, '{}').format(field.name)} AS {field.name}"
+        for field in schema
+    ]

@@ -8,10 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shutterlake.session import payload_reader
 from shutterlake.sources import schemas
 from shutterlake.sources.database import Database
 from shutterlake.sources.folders import Folder, output_folder
 from shutterlake.sources.store import Store
+from shutterlake.sources.table import no_rows
 
 JDBC_PREFIX = "jdbc:"
 
@@ -40,28 +42,28 @@ class Dataset:
     @cached_property
     def pages(self) -> DataFrame:
         """The log of page fetches."""
-        return self._read("crawl_pages", schemas.PAGES)
+        return self._read_payloads("crawl_pages", schemas.PAGES)
 
     @cached_property
     def files(self) -> DataFrame:
         """Downloaded images, one row per address."""
-        return self._read("image_files", schemas.FILES)
+        return self._read_payloads("image_files", schemas.FILES)
 
     @cached_property
     def posts(self) -> DataFrame:
         """Stored posts."""
         if self.folder.startswith(JDBC_PREFIX):
             return Database(self.spark, self.folder).read_posts()
-        stored = Store(self.spark, self.folder).posts
-        return stored.read() if stored.exists() else self._read("blog_posts", schemas.POSTS)
+        store = Store(self.spark, self.folder)
+        return store.read_posts() if store.posts.exists() else self._read("blog_posts", schemas.POSTS)
 
     @cached_property
     def images(self) -> DataFrame:
         """Stored images, one row per post and file."""
         if self.folder.startswith(JDBC_PREFIX):
             return Database(self.spark, self.folder).read_images()
-        stored = Store(self.spark, self.folder).images
-        return stored.read() if stored.exists() else self._read("blog_images", schemas.IMAGES)
+        store = Store(self.spark, self.folder)
+        return store.read_images() if store.images.exists() else self._read("blog_images", schemas.IMAGES)
 
     @cached_property
     def post_records(self) -> DataFrame:
@@ -75,10 +77,27 @@ class Dataset:
 
     def open_store(self, folder: str | None) -> Store:
         """The store in ``folder``; a new one starts with this dataset's posts and images, if it has any."""
-        tables = {name.removesuffix(".parquet") for name in Folder(self.spark, self.folder).names()}
-        posts = self.posts if "blog_posts" in tables else None
-        images = self.images if "blog_images" in tables else None
+        posts = self.posts if self._has("blog_posts") else None
+        images = self.images if self._has("blog_images") else None
         return Store(self.spark, output_folder(self.spark, folder), posts, images)
 
+    def starting_posts(self) -> DataFrame:
+        """The stored posts, or none if the folder has no such table."""
+        return self.posts if self._has("blog_posts") else no_rows(self.spark, schemas.POSTS)
+
+    def starting_images(self) -> DataFrame:
+        """The stored images, or none if the folder has no such table."""
+        return self.images if self._has("blog_images") else no_rows(self.spark, schemas.IMAGES)
+
+    def _has(self, table: str) -> bool:
+        if self.folder.startswith(JDBC_PREFIX):
+            return True
+        return any(map(Folder(self.spark, self.folder).holds, (table, f"{table}.parquet")))
+
+    def _read_payloads(self, table: str, schema: StructType) -> DataFrame:
+        """A scan in small batches. The union, which Spark plans away, brings it back to this session."""
+        rows = payload_reader(self.spark).read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return no_rows(self.spark, schema).union(rows)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

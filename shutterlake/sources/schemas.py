@@ -54,3 +54,9 @@ CACHE_MANIFEST = columns(url=TEXT, file_name=TEXT)
 # What makes one version of a post newer than another.
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 RECORD_ORDER = ["scraped_at", "record_id"]
+
+# What every writer of the store keeps: of a post the newest fetch and record seen, of an image its record.
+POST_ORIGINS = columns(fetched_at=INSTANT, fetch_id=LONG, scraped_at=INSTANT, record_id=LONG)
+STORED_POSTS = columns(POSTS, POST_ORIGINS)
+STORED_IMAGES = columns(IMAGES, record_id=LONG)
+AWAITED_IMAGES = columns(post_id=LONG, url=TEXT, reason=TEXT)

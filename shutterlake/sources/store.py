@@ -5,36 +5,41 @@ from __future__ import annotations
 import copy
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from shutterlake.sources import schemas
 from shutterlake.sources.table import Table
 
 
 class Store:
-    """Posts by address, write-once images and the rejects of the ingest, in one folder.
+    """Posts by address, write-once images, and what the ingest could not get, in one folder.
 
     ``posts`` and ``images`` are what a store that was never written to starts with; they are only read.
-    Wider schemas let a writer keep columns of its own beside each row, unseen by other readers.
+    ``rejects`` has one row per stage and address, and ``awaited`` one per image of a post that has no usable
+    file yet. Both lose a row once its cause is gone.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        posts: DataFrame | None = None,
-        images: DataFrame | None = None,
-        post_schema: StructType = schemas.POSTS,
-        image_schema: StructType = schemas.IMAGES,
+        self, spark: SparkSession, folder: str, posts: DataFrame | None = None, images: DataFrame | None = None
     ):
         self.spark = spark
         self.folder = folder
-        self.posts = Table(spark, f"{folder}/blog_posts", post_schema, key=["url"], initial=posts)
-        self.images = Table(spark, f"{folder}/blog_images", image_schema, initial=images)
-        self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS)
+        image_key = schemas.IMAGE_KEY
+        self.posts = Table(spark, f"{folder}/blog_posts", schemas.STORED_POSTS, key=["url"], initial=posts)
+        self.images = Table(spark, f"{folder}/blog_images", schemas.STORED_IMAGES, initial=images, order=image_key)
+        self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS, key=["stage", "url"], required="reason")
+        self.awaited = Table(spark, f"{folder}/awaited_images", schemas.AWAITED_IMAGES, image_key, required="reason")
+
+    def read_posts(self) -> DataFrame:
+        """The posts, without the columns that tell where they came from."""
+        return self.posts.read().select(schemas.POSTS.names)
+
+    def read_images(self) -> DataFrame:
+        """The images, without the column that tells where they came from."""
+        return self.images.read().select(schemas.IMAGES.names)
 
     def afresh(self) -> Store:
-        """This store as if it were empty, so that the next update replaces its posts and images."""
+        """This store as if it were empty, so that the next update replaces all its tables."""
         blank = copy.copy(self)
         blank.posts, blank.images = self.posts.afresh(), self.images.afresh()
+        blank.rejects, blank.awaited = self.rejects.afresh(), self.awaited.afresh()
         return blank

@@ -7,6 +7,7 @@ Every write goes to a new numbered folder, which readers ignore until it holds a
 
 So a reader never sees half a write, a failed job leaves the table as it was, and written rows can be
 checked before they are published. A table has one writer at a time, who publishes drafts in the order written.
+Files are sorted by key, so that Parquet can skip most of a table when a few keys are looked up.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shutterlake.operators.ranking import latest
+from shutterlake.session import reading_with
 from shutterlake.sources.folders import Folder
 from shutterlake.sources.schemas import INT, columns
 
@@ -35,6 +37,7 @@ COMPACT_SHARE = 0.25
 # So many deltas slow down every read, and are folded in however small they are.
 MAX_DELTAS = 512
 
+_FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 _VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{DELTA})(?:-(.+))?")
 
 
@@ -68,6 +71,7 @@ class Table:
     """A table at ``path`` that holds the ``initial`` rows, or none, until something is published there.
 
     With a ``key``, an added row replaces the row with the same non-null key; otherwise rows accumulate.
+    A row whose ``required`` column is null then deletes its key. Files are in the given ``order``, or that of the key.
     """
 
     def __init__(
@@ -77,17 +81,21 @@ class Table:
         schema: StructType,
         key: Sequence[str] = (),
         initial: DataFrame | None = None,
+        order: Sequence[str] = (),
+        required: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.order = list(order or key)
+        self._required = required
         self._initial = initial
         self._disregarded = 0
 
     def afresh(self) -> Table:
         """This table as if it were empty, so that the first rows added to it replace all it holds now."""
-        blank = Table(self.spark, self.path, self.schema, self.key)
+        blank = Table(self.spark, self.path, self.schema, self.key, None, self.order, self._required)
         blank._disregarded = self._last_number()
         return blank
 
@@ -97,8 +105,7 @@ class Table:
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return no_rows(self.spark, self.schema)
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -108,6 +115,15 @@ class Table:
         """Whether a write with this label was published, so that a replayed batch can skip it."""
         return any(version.label == label and self._is_published(version) for version in self._versions())
 
+    def bounds(self, column: str) -> tuple:
+        """The least and the greatest value that a column has had since the last snapshot, from file footers alone."""
+        current = self._current()
+        ends = F.min(column), F.max(column)
+        if not current:
+            return tuple(self._assemble(current).agg(*ends).first())
+        footers = reading_with(self.spark, _FOOTER_SETTINGS).read.schema(self.schema)
+        return tuple(footers.parquet(*(f"{self.path}/{version.name}" for version in current)).agg(*ends).first())
+
     def add(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Publish added rows, and return the table."""
         return self.draft_addition(rows, label).publish()
@@ -121,16 +137,31 @@ class Table:
         if not current and self._initial is None:
             return self.draft_replacement(rows, label)
         if not current or self._needs_compaction(current):
-            merged = self._merge(self._assemble(current), rows.select(self.schema.names))
-            return dataclasses.replace(self.draft_replacement(merged, label), added=rows)
+            merged = self._merge(self._assemble(current), rows.to(self.schema))
+            draft = self.draft_replacement(self._clustered(merged) if current else merged, label)
+            return dataclasses.replace(draft, added=rows)
         version = self._write(rows, DELTA, label)
         return Draft(self._folder, version, self._scan([version], self.schema), self._assemble([*current, version]))
 
     def draft_replacement(self, rows: DataFrame, label: str = "") -> Draft:
-        version = self._write(rows, SNAPSHOT, label)
+        version = self._write(self._without_deleted(rows), SNAPSHOT, label)
         written = self._scan([version], self.schema)
         return Draft(self._folder, version, written, written)
 
+    def compact(self) -> DataFrame:
+        """Fold the deltas into a new snapshot now, and return the table."""
+        return self.replace(self._clustered(self.read()))
+
+    def catch_up(self, leader: Table) -> None:
+        """Publish the last draft if ``leader`` has published a write with its label.
+
+        Tables change as one if all are drafted under one label, the leader is published first, and the others catch
+        up before they are next read.
+        """
+        for last in self._versions()[-1:]:
+            if last.label and not self._is_published(last) and leader.has(last.label):
+                self._folder.touch(f"{last.name}/{MARKER}")
+
     def superseded(self) -> list[str]:
         """Folders older than the current snapshot, for the owner to remove once no reader needs them."""
         current = self._current()
@@ -172,9 +203,15 @@ class Table:
         rows = rows.to(self.schema)
         if kind == DELTA and self.key:
             rows = rows.withColumn("_version", F.lit(version.number))
-        rows.write.parquet(f"{self.path}/{version.name}")
+        (rows.sortWithinPartitions(self.order) if self.order else rows).write.parquet(f"{self.path}/{version.name}")
         return version
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.order) if self.order else rows
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.filter(F.isnotnull(self._required)) if self._required else rows
+
     def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{version.name}" for version in versions))
 
@@ -190,7 +227,7 @@ class Table:
         if not self.key:
             return self._merge(rows, self._scan(deltas, self.schema))
         changes = self._scan(deltas, columns(self.schema, _version=INT))
-        return self._merge(rows, latest(changes, self.key, ["_version"]).drop("_version"))
+        return self._without_deleted(self._merge(rows, latest(changes, self.key, ["_version"]).drop("_version")))
 
     def _merge(self, rows: DataFrame, added: DataFrame) -> DataFrame:
         if self.key:
@@ -198,6 +235,11 @@ class Table:
         return rows.unionByName(added)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's result as the new content of the table at ``path``, and read it back from there."""
     return Table(rows.sparkSession, path, rows.schema).replace(rows)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.ingest import merge
+from shutterlake.ingest.integrity import add_images
 from shutterlake.operators.joins import attach, matching, unseen
 from shutterlake.reports.facts import images_per_year
 from shutterlake.reports.yearly import MIN_SETTING_IMAGES, YEARS, image_matrix
-from shutterlake.sources.schemas import IMAGE_KEY, IMAGES, INT, LONG, TEXT, columns
+from shutterlake.sources.folders import materialize
+from shutterlake.sources.schemas import IMAGE_KEY, INT, LONG, TEXT, columns
 from shutterlake.sources.store import Store
 from shutterlake.sources.table import Table, publish
 from shutterlake.streaming.job import StreamJob
@@ -22,22 +24,21 @@ OUTCOMES = columns(record_id=LONG, post_id=LONG, url=TEXT, outcome=TEXT, stored_
 
 
 class ImageAppends(StreamJob):
-    """Appends image records to an image table that starts as ``images``, once per post and address.
+    """Appends image records to the image table of a store, once per post and address.
 
     An appended image keeps the id of its record. Every record's outcome can then be read off the table, so
     a replay reaches the same verdicts.
     """
 
-    def __init__(self, folder: str, posts: DataFrame, images: DataFrame):
-        super().__init__(folder)
-        spark = posts.sparkSession
-        self.posts = posts
-        self.images = Store(spark, folder, images=images, image_schema=columns(IMAGES, record_id=LONG)).images
-        self.outcomes = Table(spark, f"{folder}/image_record_outcomes", OUTCOMES)
+    def __init__(self, store: Store):
+        super().__init__(store.folder)
+        self.store = store
+        self.outcomes = Table(store.spark, f"{store.folder}/image_record_outcomes", OUTCOMES)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        before = self.images.read()
-        after = self.images.add(merge.with_image_ids(merge.new_image_records(batch, self.posts, before), before), label)
+        posts, images = self.store.posts.read(), self.store.images
+        new = merge.with_image_ids(merge.new_image_records(batch, posts, images.read()), images.bounds("id"))
+        after = add_images(self.store, materialize(new), label)
 
         records = unseen(batch.select("record_id", *IMAGE_KEY).distinct(), self.outcomes.read(), ["record_id"])
         stored = matching(after, batch, IMAGE_KEY)
@@ -48,7 +49,7 @@ class ImageAppends(StreamJob):
             .when(F.col("stored_by") == F.col("record_id"), merge.INSERTED)
             .otherwise(DUPLICATE),
         )
-        judged = attach(merge.screen_image_records(records, self.posts), stored, IMAGE_KEY, "left")
+        judged = attach(merge.screen_image_records(records, posts), stored, IMAGE_KEY, "left")
         self.outcomes.add(judged.withColumn("outcome", outcome), label)
 
     def result(self) -> DataFrame:

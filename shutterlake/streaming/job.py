@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shutterlake.session import payload_reader
 from shutterlake.sources.folders import working_space
+from shutterlake.sources.schemas import FILES, PAGES
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear under ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    session = payload_reader(spark) if schema in (PAGES, FILES) else spark
+    reader = session.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -4,51 +4,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from shutterlake.extract.images import file_metadata, read_headers
+from shutterlake.extract.images import OK, file_metadata, look_up, read_headers
 from shutterlake.extract.pages import Part, read_fetches, shown_images
 from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.dates import seconds_between
-from shutterlake.ingest.crawl import Crawl, prepare_everything
-from shutterlake.operators.joins import attach, matching, unseen
-from shutterlake.reports.facts import MODEL, total_bytes, with_image_totals
-from shutterlake.sources.folders import materialize
-from shutterlake.sources.schemas import IMAGE_VALUES, INSTANT, INT, LONG, POSTS, TEXT, columns
+from shutterlake.ingest.crawl import IMAGE_STAGE, Crawl, prepare_everything, retry_images
+from shutterlake.operators.joins import attach, matching, skip_unwanted, unseen
+from shutterlake.operators.ranking import latest
+from shutterlake.reports.facts import MODEL, total_bytes, with_image_totals, with_post
+from shutterlake.sources.folders import materialize, working_space
+from shutterlake.sources.schemas import IMAGE_VALUES, INSTANT, INT, PAGES, POSTS, TEXT, columns
 from shutterlake.sources.store import Store
-from shutterlake.sources.table import Table
+from shutterlake.sources.table import Table, no_rows
 from shutterlake.streaming.job import StreamJob
 
-WAITING = "waiting"
+WAITING, STORED = "waiting", "stored"
 
-FETCHED_POSTS = columns(POSTS, fetched_at=INSTANT, fetch_id=LONG)
-FILE_METADATA = columns(columns(url=TEXT, status=TEXT), IMAGE_VALUES)
+FILE_METADATA = columns(columns(url=TEXT, fetched_at=INSTANT, status=TEXT), IMAGE_VALUES)
 ARRIVED_FILES = columns(image_url=TEXT, status=TEXT, file_at=INSTANT, width=INT, height=INT)
 MATCHES = columns(columns(post_url=TEXT, wanted_at=INSTANT), ARRIVED_FILES)
 MATCH_KEY = ["post_url", "image_url"]
 
 
+def _measured_files(store: Store) -> Table:
+    """What the streams of a store know about downloaded files, so that each file's bytes are read once."""
+    return Table(store.spark, f"{store.folder}/file_metadata", FILE_METADATA, key=["url"])
+
+
 class PageIngest(StreamJob):
-    """Ingests every arriving page that is a post into a store that starts as ``posts`` and ``images``.
+    """Ingests every arriving page that is a post into the store.
 
-    Each post is kept with the time and id of its fetch, so a late older fetch adds its images but leaves
-    the post alone. The ``files`` are taken not to change: their bytes are read once, before the first batch.
+    A late older fetch adds its images but leaves the post alone. At every start the job measures the ``files``
+    that are new, downloaded anew or were unusable, and stores the images that were waiting for them.
     """
 
-    def __init__(
-        self, folder: str, posts: DataFrame, images: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
-    ):
-        super().__init__(folder)
-        spark = posts.sparkSession
-        self.files, self.profile = files, profile
-        self.store = Store(spark, folder, posts, images, post_schema=FETCHED_POSTS)
-        self.metadata = Table(spark, f"{folder}/file_metadata", FILE_METADATA)
+    def __init__(self, store: Store, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE):
+        super().__init__(store.folder)
+        self.store, self.files, self.profile = store, files, profile
+        self.metadata = _measured_files(store)
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with working_space(self.store.spark):
+            metadata = self._measure_new_files()
+            changed = look_up(self.store.awaited.read(), metadata).filter("status != reason")
+            retry_images(self.store, self._crawl(no_rows(self.store.spark, PAGES)), changed)
+        return super().start(stream, interval)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # The rejects are published last, so they mark a finished batch.
-        if self.store.rejects.has(label):
-            return
-        metadata = self.metadata.read() if self.metadata.exists() else self.metadata.replace(file_metadata(self.files))
-        prepare_everything(self.store, Crawl(batch, self.files, self.profile, metadata), label).publish()
+        # The awaited images are published last, so they mark a finished batch.
+        if not self.store.awaited.has(label):
+            prepare_everything(self.store, self._crawl(batch), label).publish()
+
+    def _crawl(self, pages: DataFrame) -> Crawl:
+        return Crawl(pages, self.files, self.profile, self.metadata.read())
+
+    def _measure_new_files(self) -> DataFrame:
+        if not self.metadata.exists():
+            return self.metadata.replace(file_metadata(self.files, "fetched_at"))
+        known, download = self.metadata.read(), ["url", "fetched_at"]
+        unsettled = materialize(self.files.select(download).join(known.filter(F.col("status") == OK), download, "anti"))
+        measured = file_metadata(skip_unwanted(self.files, unsettled, ["url"]), "fetched_at")
+        return self.metadata.add(measured.join(skip_unwanted(known, unsettled, ["url"]), [*download, "status"], "anti"))
 
     def result(self) -> DataFrame:
         """The posts that the stream has touched, with totals over all their images."""
@@ -57,6 +75,34 @@ class PageIngest(StreamJob):
         return with_image_totals(posts, self.store.images.read(), **totals).drop("id")
 
 
+class ImageRetries(StreamJob):
+    """Completes the store's images as their downloads arrive, without reading any page again.
+
+    Arrived files are remembered, so that :class:`PageIngest` finds them when their pages come later.
+    """
+
+    def __init__(self, store: Store, starting_images: DataFrame):
+        super().__init__(store.folder)
+        self.store, self.starting_images = store, starting_images
+        self.metadata = _measured_files(store)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        arrived = materialize(file_metadata(batch, "fetched_at"))
+        # A usable download beats a failed one, whichever came first.
+        both = arrived.unionByName(skip_unwanted(self.metadata.read(), arrived, ["url"]))
+        best = materialize(latest(both.withColumn("usable", F.col("status") == OK), ["url"], ["usable", "fetched_at"]))
+        self.metadata.add(best, label)
+        retry_images(self.store, Crawl(no_rows(self.store.spark, PAGES), batch, metadata=best), arrived, label)
+
+    def result(self) -> DataFrame:
+        """Each shown image that the store did not start with: its ``outcome`` and, if it is stored, its values."""
+        added = self.store.images.read().join(self.starting_images, "id", "anti").withColumn("outcome", F.lit(STORED))
+        reasons = self.store.rejects.read().filter(F.col("stage") == IMAGE_STAGE).selectExpr("url", "reason AS outcome")
+        shown = added.unionByName(attach(self.store.awaited.read(), reasons, ["url"]), allowMissingColumns=True)
+        named = with_post(shown, self.store.posts.read(), F.col("url").alias("post_url"))
+        return named.selectExpr("post_url", "url AS image_url", "outcome", *IMAGE_VALUES.names)
+
+
 def pages_and_files(pages: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Two streams as one, each payload already reduced: rows with a ``post_url`` want a file, others are one."""
     shown = shown_images(read_fetches(pages, Part.IMAGES, profile), profile)

@@ -10,54 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.ingest import merge
+from shutterlake.ingest.integrity import add_posts
 from shutterlake.operators.concurrency import side_by_side
 from shutterlake.operators.ranking import top_ranks
 from shutterlake.reports.facts import tag_counts, tag_uses
 from shutterlake.reports.yearly import TOP_TAGS
 from shutterlake.sources.folders import materialize
-from shutterlake.sources.schemas import (
-    INSTANT,
-    INT,
-    LONG,
-    POST_RECORDS,
-    POST_VALUES,
-    POSTS,
-    RECORD_ORDER,
-    TEXT,
-    columns,
-)
+from shutterlake.sources.schemas import INT, LONG, POST_RECORDS, POST_VALUES, RECORD_ORDER, STORED_POSTS, TEXT, columns
 from shutterlake.sources.store import Store
 from shutterlake.sources.table import Table, publish
 from shutterlake.streaming.job import StreamJob
 
-SCRAPED_POSTS = columns(POSTS, scraped_at=INSTANT, record_id=LONG)
-
 
 class PostUpserts(StreamJob):
-    """Applies post records to a post table that starts as ``posts``."""
+    """Applies post records to the post table of a store that began with ``starting_posts``."""
 
-    def __init__(self, folder: str, posts: DataFrame):
-        super().__init__(folder)
-        spark = posts.sparkSession
-        self.initial = posts
-        self.posts = Store(spark, folder, posts, post_schema=SCRAPED_POSTS).posts
+    def __init__(self, store: Store, starting_posts: DataFrame):
+        super().__init__(store.folder)
+        self.store, self.initial = store, starting_posts
         self.rejected = Table(
-            spark, f"{folder}/rejected_post_records", columns(POST_RECORDS, reason=TEXT), key=["record_id"]
+            store.spark, f"{store.folder}/rejected_post_records", columns(POST_RECORDS, reason=TEXT), key=["record_id"]
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        stored = self.posts.read()
-        newer = merge.posts_to_write(merge.match_posts(stored, batch, RECORD_ORDER), RECORD_ORDER)
+        newer = merge.posts_to_write(merge.match_posts(self.store.posts.read(), batch, RECORD_ORDER))
+        numbered = merge.with_post_ids(newer, self.store.posts.bounds("id"))
         side_by_side(
             batch.sparkSession,
-            lambda: self.posts.add(merge.with_post_ids(newer, stored), label),
+            lambda: add_posts(self.store, materialize(numbered), label),
             lambda: self.rejected.add(merge.unusable_post_records(batch), label),
         )
 
     def result(self) -> DataFrame:
         """Every post, with its ``stored_id`` in the starting table and the ``record_id`` that set it."""
         stored_ids = self.initial.select("url", F.col("id").alias("stored_id"))
-        posts = self.posts.read().join(stored_ids, "url", "left")
+        posts = self.store.posts.read().join(stored_ids, "url", "left")
         return posts.select("url", "id", "stored_id", *POST_VALUES.names, "record_id")
 
 
@@ -72,14 +59,14 @@ class TopTags(StreamJob):
         super().__init__(folder)
         spark = posts.sparkSession
         self.k = k
-        self.posts = Table(spark, f"{folder}/counted_posts", SCRAPED_POSTS, key=["url"], initial=posts)
+        self.posts = Table(spark, f"{folder}/counted_posts", STORED_POSTS, key=["url"], initial=posts)
         self.counts = Table(
             spark, f"{folder}/tag_counts", columns(year=INT, tag=TEXT, uses=LONG), initial=tag_counts(posts)
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         matched = merge.match_posts(self.posts.read(), batch, RECORD_ORDER)
-        newer = materialize(merge.posts_to_write(matched, RECORD_ORDER))
+        newer = materialize(merge.posts_to_write(matched))
         # Counts go first: until the posts are written too, a replay finds the same changes and skips this.
         if not self.counts.has(label):
             added = tag_uses(newer).withColumn("uses", F.lit(1))

@@ -59,6 +59,13 @@ def assert_same(frame: DataFrame, expected: list[dict]) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def with_stated_columns(name: str, result: DataFrame) -> DataFrame:
+    """A job's result, once it is seen to have the names and types that ``result_columns.txt`` gives it."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    assert ", ".join(map(" ".join, result.dtypes)) == dict(line.split(": ") for line in lines)[name]
+    return result
+
+
 def utc(*fields: int) -> datetime:
     """An instant from its year and, optionally, month, day and time."""
     return datetime(*fields, *(1,) * (3 - len(fields)), tzinfo=UTC)

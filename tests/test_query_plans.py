@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shutterlake.cli import jobs
-from shutterlake.ingest.merge import new_image_records
+from shutterlake.extract.images import file_metadata
+from shutterlake.ingest import audit, integrity
+from shutterlake.ingest.merge import match_posts, new_image_records
+from shutterlake.operators.joins import skip_unwanted
 from shutterlake.sources.dataset import Dataset
+from shutterlake.sources.schemas import RECORD_ORDER
+from tests.support import pictures
+from tests.support.compare import tuples_of
 
 REPORTS = [
     "cameras_by_year",
@@ -83,3 +93,61 @@ def test_a_small_batch_is_broadcast_to_the_image_table(spark, settings, sample_d
     plan = plan_text(new_image_records(data.image_records, data.posts, data.images))
 
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*Filter.*\n)?.*FileScan.*blog_images", plan)
+
+
+def test_unwanted_files_are_dropped_before_python_beyond_the_key_limit(spark, settings, sample_dir):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    files = Dataset(spark, sample_dir).files
+    wanted = files.select("url").filter(F.xxhash64("url") % 10 == 0)
+
+    measured = file_metadata(skip_unwanted(files, wanted, ["url"], limit=50))
+
+    assert re.search("(?s)MapInArrow.*BroadcastHashJoin.*LeftSemi", plan_text(measured))
+    assert not any("content" in columns for columns in shuffled_columns(measured))
+    assert wanted.count() <= measured.count() < 0.2 * files.count()
+
+
+def test_the_integrity_check_passes_on_few_stored_rows_beyond_the_key_limit(spark, sample_dir, tmp_path, monkeypatch):
+    store = Dataset(spark, sample_dir).open_store(str(tmp_path))
+    stored, passed = store.images.replace(store.images.read()), []
+    added = stored.filter("id % 50 = 0").withColumns({"id": F.expr("id + 10000000000"), "url": F.expr("url || '?new'")})
+    limited = partial(skip_unwanted, limit=100)
+    monkeypatch.setattr(integrity, "skip_unwanted", lambda *given: passed.append(limited(*given)) or passed[-1])
+
+    integrity.verify(store.posts.read(), store.images.draft_addition(added))
+
+    assert 100 < added.count() <= passed[0].count() < 0.1 * stored.count()
+
+
+def test_one_post_is_looked_up_by_a_pushed_down_key(spark, settings, odd_dir, tmp_path):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    data = Dataset(spark, odd_dir)
+    store = data.open_store(str(tmp_path))
+    record = data.post_records.limit(1).withColumn("url", F.lit("http://h/1"))
+
+    plan = plan_text(match_posts(store.posts.compact(), record, RECORD_ORDER))
+
+    assert re.search(r"blog_posts.*PushedFilters: \[[^]]*EqualTo\(url,http://h/1\)", plan)
+    assert store.posts.bounds("id") == tuple(data.posts.agg(F.min("id"), F.max("id")).first())
+
+
+def test_failed_downloads_are_found_by_a_pushed_down_filter(spark, settings, odd_dir):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    needs = spark.range(9).selectExpr("string(id) AS url", "timestamp_seconds(id) AS first_wanted")
+
+    plan = plan_text(audit.pending_downloads(needs, Dataset(spark, odd_dir).files))
+
+    assert ["IsNull(content)" in scan for scan in re.findall("FileScan.*content:binary", plan)] == [True]
+
+
+def test_a_row_group_of_photos_beyond_two_gigabytes_is_read(spark, tmp_path):
+    photo = pictures.jpeg(900, 600).ljust(600_000, b"\0")
+    contents = pa.DictionaryArray.from_arrays(pa.array([0] * 4_200, pa.int32()), [photo])
+    files = pa.table({"url": list(map(str, range(4_200))), "content": contents})
+    pq.write_table(files, tmp_path / "image_files.parquet", store_schema=False)
+    plain_session = spark.newSession()
+
+    sizes = jobs()["image_dimensions"](plain_session, str(tmp_path)).groupBy("file_size", "width").count()
+
+    assert tuples_of(sizes) == [(600_000, 900, 4_200)]
+    assert plain_session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"

@@ -6,9 +6,19 @@ import pytest
 
 from shutterlake.cli import jobs
 from shutterlake.plans.statements import stated_jobs, statement
-from tests.support.compare import assert_same, run_sql
+from tests.support.compare import assert_same, run_sql, with_stated_columns
 
 
 @pytest.mark.parametrize("name", stated_jobs())
 def test_job_matches_its_statement(spark, data_dir, name):
-    assert_same(jobs()[name](spark, data_dir), run_sql(data_dir, statement(name)))
+    assert_same(with_stated_columns(name, jobs()[name](spark, data_dir)), run_sql(data_dir, statement(name)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    """approx_distinct_files approx_file_size_quantiles approx_frequent_tags tag_communities predict_camera_model
+    predict_post_year suggest_tags expected_file_size shooting_style_clusters upsert_posts append_images
+    rebuild_store crawl_to_heatmaps""".split(),
+)
+def test_jobs_that_are_judged_otherwise_have_their_stated_columns(spark, empty_dir, name):
+    with_stated_columns(name, jobs()[name](spark, empty_dir))

@@ -25,7 +25,7 @@ from tests.support.naive import naive
 
 def contents(spark, folder) -> tuple[list, list]:
     store = Store(spark, str(folder))
-    return tuples_of(store.posts.read()), tuples_of(store.images.read())
+    return tuples_of(store.read_posts()), tuples_of(store.read_images())
 
 
 def assert_sound(posts: list, images: list) -> None:
@@ -61,7 +61,7 @@ def test_an_ingest_stopped_between_posts_and_images_is_completed_by_the_next(spa
     data = Dataset(spark, odd_dir)
     store, whole = Store(spark, str(tmp_path)), Crawl(data.pages, data.files)
     prepare_archive(data.open_store(store.folder), whole.before(utc(2021, 1, 20)), data.sites).publish()
-    after_first_run = store.images.read()
+    after_first_run = store.read_images()
 
     prepare_archive(store, whole, data.sites).posts.publish()
     posts_at_stop, images_at_stop = contents(spark, tmp_path)
@@ -70,9 +70,9 @@ def test_an_ingest_stopped_between_posts_and_images_is_completed_by_the_next(spa
     posts, images = contents(spark, tmp_path)
     assert_sound(posts_at_stop, images_at_stop)
     assert posts == posts_at_stop and set(images) > set(images_at_stop)
-    listing = posts_with_images(store.posts.read(), store.images.read()).drop("post_id", "image_id")
+    listing = posts_with_images(store.read_posts(), store.read_images()).drop("post_id", "image_id")
     assert_same(listing, naive(odd_dir).ingest_archive())
-    added = images_by_run(store.posts.read(), data.images, [after_first_run, store.images.read()])
+    added = images_by_run(store.read_posts(), data.images, [after_first_run, store.read_images()])
     gains = [(1, len(images_at_stop) - data.images.count()), (2, len(images) - len(images_at_stop))]
     assert tuples_of(added.groupBy("added_in").count()) == gains
 
@@ -86,7 +86,7 @@ def test_a_rebuild_replaces_an_earlier_store_and_can_be_reported_on(spark, odd_d
 
     assert_same(rebuilt.drop("id"), naive(odd_dir).rebuild_store())
     assert_sound(*contents(spark, tmp_path))
-    assert [read_published(spark, table.path).schema for table in (store.posts, store.images)] == [POSTS, IMAGES]
+    assert all(read_published(spark, table.path).schema == table.schema for table in (store.posts, store.images))
     assert_same(reporting.posts_by_year(spark, store.folder), rows_of(yearly.posts_by_year(rebuilt)))
 
 

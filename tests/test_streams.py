@@ -17,7 +17,7 @@ from shutterlake.sources.table import Draft, read_published
 from shutterlake.streaming.fetches import CrawlRuns
 from shutterlake.streaming.job import read_inbox
 from tests.support import datasets
-from tests.support.compare import assert_same, rows_of, tuples_of, utc
+from tests.support.compare import assert_same, rows_of, tuples_of, utc, with_stated_columns
 from tests.support.naive import naive
 
 STREAMED_TABLES = {
@@ -65,7 +65,7 @@ def test_stream_resumed_after_every_batch_matches_brute_force(spark, odd_dir, tm
         feed.deliver(part)
         result = feed.run()
 
-    assert_same(result.drop("id"), getattr(naive(odd_dir), name)())
+    assert_same(with_stated_columns(name, result).drop("id"), getattr(naive(odd_dir), name)())
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
