@@ -15,10 +15,11 @@ SMALL_SET = 256
 def frequent_pairs(sets: DataFrame, min_support: int, small_set: int = SMALL_SET) -> DataFrame:
     """Items ``a < b`` that share at least ``min_support`` sets, with their ``support``.
 
-    ``sets`` has a column ``items``, a sorted array of distinct texts. Equal sets are handled once. Small ones
-    yield a bounded number of pairs, which are summed before the shuffle; a huge set never lists all its pairs.
+    ``sets`` has a column ``items``, a sorted array of distinct texts. Items too rare to be in a pair go first,
+    and equal sets are handled once. Small ones yield a bounded number of pairs, which are summed before the
+    shuffle; a huge set never lists all its pairs.
     """
-    sets = materialize(sets.groupBy("items").agg(F.count("*").alias("support")))
+    sets = materialize(_without_rare_items(sets, min_support))
     pairs = (
         sets.filter(F.size("items").between(2, small_set))
         .select("items", "support", F.posexplode("items").alias("index", "a"))
@@ -34,14 +35,23 @@ def frequent_pairs(sets: DataFrame, min_support: int, small_set: int = SMALL_SET
     return pairs.filter(F.col("support") >= min_support)
 
 
+def _without_rare_items(sets: DataFrame, min_support: int) -> DataFrame:
+    """The distinct sets, with their ``support``, cut down to the items that at least ``min_support`` sets have."""
+    distinct = sets.groupBy("items").agg(F.count("*").alias("support"))
+    numbered = materialize(distinct.withColumn("set", F.monotonically_increasing_id()))
+    members = numbered.select("set", "support", F.explode("items").alias("item"))
+    frequent = members.groupBy("item").agg(F.sum("support").alias("sets")).filter(F.col("sets") >= min_support)
+    kept = attach(members, frequent, ["item"], "left_semi").groupBy("set", "support")
+    return kept.agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
 def _large_set_support(large: DataFrame, known: DataFrame, min_support: int) -> DataFrame:
     """What large sets add to the support of every pair that can reach ``min_support``.
 
     A pair qualifies on large sets alone only if both items are common among them. Any other pair needs a
     small set too, so it is already ``known`` and is merely looked up in the few large sets of its rare item.
     """
-    members = large.withColumn("set", F.sha2(F.to_json("items"), 256))
-    members = members.select("set", "support", F.explode("items").alias("item"))
+    members = large.select("set", "support", F.explode("items").alias("item"))
     is_common = members.groupBy("item").agg((F.sum("support") >= min_support).alias("common"))
     members = materialize(attach(members, is_common, ["item"]))
 
@@ -55,16 +65,18 @@ def _large_set_support(large: DataFrame, known: DataFrame, min_support: int) ->
 
 
 def _common_pairs(members: DataFrame, stripes: int = 32) -> DataFrame:
-    """The pairs of common items in each set, whose work is spread over ``stripes`` squared tiles."""
+    """The pairs of common items in each set, whose work is spread over the pairs of ``stripes``."""
     stripe = F.pmod(F.hash("item"), stripes).alias("stripe")
     blocks = members.groupBy("set", "support", stripe).agg(F.collect_list("item").alias("items"))
     tiles = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
     mirrored = tiles.selectExpr("set", "partner AS stripe", "stripe AS partner", "items AS others")
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        tiles.repartition(tasks, "set", "stripe", "partner")
+        tiles.filter("stripe <= partner")
+        .repartition(tasks, "set", "stripe", "partner")
         .join(mirrored.hint("merge"), ["set", "stripe", "partner"])
-        .select("support", "others", F.explode("items").alias("a"))
-        .select("support", "a", F.explode("others").alias("b"))
-        .filter("a < b")
+        .selectExpr("support", "others", "stripe < partner AS across", "explode(items) AS one")
+        .selectExpr("support", "across", "one", "explode(others) AS other")
+        .filter("across OR one < other")
+        .selectExpr("support", "least(one, other) AS a", "greatest(one, other) AS b")
     )

@@ -1,46 +1,49 @@
-"""Exact top-k Jaccard neighbours within groups, without pairing up the holders of a common item.
+"""Exact top-k Jaccard neighbours within groups, by splitting crowded buckets instead of pairing them up.
 
-Equal sets are searched once, and items that always occur together, such as an author's stock tags, count as
-one *bundle*. Each set is ordered from its commonest bundle to its rarest; the first few are its *head*.
-Among the holders of any given overlap, the smallest sets are the most similar, so only those few *leaders*
-can be neighbours. An overlap either lies in the heads of both sets or it does not:
+Equal sets are searched once. A *bucket* holds the sets that have certain items, to begin with a single one, and each
+set brings the *rest* of its items, those commoner than the bucket's. Two sets meet in the bucket of the rarest item
+they share. A bucket is then settled in one of two ways:
 
-* If it does, it is one of the boundedly many subsets of a head, and that subset's leaders are candidates.
-* If not, its rarest item is outside a head, which takes a long set. Such an item is looked up among the
-  leaders of the beginnings that end in it, and only where they could beat the neighbours found so far.
+* Its sets are paired with each other, if they are few.
+* It is split by every further item. Sets that share one meet again in a smaller bucket. Among those that share none,
+  the smallest are the most similar, so these few *leaders* are the only candidates that the bucket itself yields.
+
+The leaders found so far set each set's *bar*, the similarity of its weakest neighbour. A set leaves a bucket once its
+rest is too short to clear a bar there. Items that all sets of a bucket have, such as stock tags, are taken in one step.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.operators.joins import attach
 from shutterlake.operators.keys import unique_number
 from shutterlake.operators.ranking import first_rows
-from shutterlake.sources.folders import materialize
+from shutterlake.sources.folders import materialize, tidy
 
-HEAD_SIZE = 6
+# A bucket with at most this many sets is paired up.
+SMALL_BUCKET = 16
+# A split may raise the number of pairs by this factor at most; beyond it, pairing the bucket is cheaper.
+SPLIT_GROWTH = 2
 
-# Beginnings longer than this are not compared, so each has its one set as leader. It only costs pruning.
-LONGEST_SHARED_BEGINNING = 64
+HOLDER = ["bucket", "set", "size", "shared", "further"]
 
 
-def nearest_sets(rows: DataFrame, k: int, head_size: int = HEAD_SIZE) -> DataFrame:
+def nearest_sets(rows: DataFrame, k: int, small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """For each row, the ``k`` other rows of its group that overlap it most; ties go to the smallest id.
 
     ``rows`` has a unique ``id``, a ``group`` and ``items``, a sorted array of distinct texts. The result has
     ``id``, ``position``, ``neighbour``, ``shared`` and ``similarity``.
     """
-    # Arrays are slow to sort by, so here and below they are led by their hash.
+    # Arrays are slow to sort by, so they are led by their hash.
     rows = materialize(rows.withColumn("hash", F.xxhash64("group", "items"))).filter(F.size("items") > 0)
     # One more than k, since a row finds itself among the neighbours of its own set.
     wanted = k + 1
     distinct = materialize(_distinct_sets(rows, wanted))
-    sets = materialize(_in_frequency_order(distinct, head_size))
-    from_heads = materialize(_best(_head_candidates(sets, head_size, wanted), wanted))
-    from_tails = _tail_candidates(sets, from_heads.filter(F.col("position") == wanted), wanted)
-    best = _best(from_heads.select(from_tails.columns).union(from_tails), wanted)
+    best = _search(materialize(_rarest_first(distinct)), wanted, small_bucket)
 
     entry = F.struct("position", "neighbour", "shared", "similarity")
     per_set = best.groupBy("set").agg(F.sort_array(F.collect_list(entry)).alias("entries")).join(distinct, "set")
@@ -52,6 +55,14 @@ def nearest_sets(rows: DataFrame, k: int, head_size: int = HEAD_SIZE) -> DataFra
     )
 
 
+def score_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``set`` and ``other`` set, every id of the other as a ``neighbour``, with their true overlap."""
+    others = sets.selectExpr("set AS other", "size AS other_size", "items AS other_items", "ids")
+    both = pairs.join(sets.select("set", "size", "items"), "set").join(others, "other")
+    scored = both.withColumn("shared", F.size(F.array_intersect("items", "other_items")))
+    return scored.select("set", F.explode("ids").alias("neighbour"), "shared", _jaccard("shared").alias("similarity"))
+
+
 def _distinct_sets(rows: DataFrame, wanted: int) -> DataFrame:
     """Each group's distinct sets with the smallest ``ids`` that have them; the first id names the ``set``.
 
@@ -62,84 +73,114 @@ def _distinct_sets(rows: DataFrame, wanted: int) -> DataFrame:
     return sets.agg(F.min("id").alias("set"), F.sort_array(F.collect_list("id")).alias("ids"))
 
 
-def _in_frequency_order(sets: DataFrame, head_size: int) -> DataFrame:
-    """The sets with their ``size``, ``head`` and commonest item first. Items become numbers unique to a group."""
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their ``size``, and as numbers the ``items`` that other sets have too, with their ``holders``."""
     members = sets.select("group", "set", "ids", F.explode("items").alias("item"))
-    # Items of one bundle have the same holders, which are compared by their number and a 64-bit digest.
-    vocabulary = members.groupBy("group", "item").agg(
-        F.count("*").alias("count"), F.bit_xor(F.xxhash64("set")).alias("holders")
+    vocabulary = members.groupBy("group", "item").count().withColumn("number", unique_number(["group", "item"]))
+    ordered = F.sort_array(F.collect_list(F.when(F.col("count") > 1, F.struct("count", "number"))))
+    numbered = attach(members, vocabulary, ["group", "item"]).groupBy("set", "ids")
+    return numbered.agg(
+        F.count("*").cast("int").alias("size"), ordered["number"].alias("items"), ordered["count"].alias("holders")
     )
-    bundles = (
-        attach(members, vocabulary.withColumn("number", unique_number(["group", "item"])), ["group", "item"])
-        .repartition("set")
-        .groupBy("set", "ids", "count", "holders")
-        .agg(F.sort_array(F.collect_list("number")).alias("bundle"))
-        .groupBy("set", "ids")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "bundle")), asc=False)["bundle"].alias("bundles"))
+
+
+@tidy
+def _search(sets: DataFrame, wanted: int, small_bucket: int) -> DataFrame:
+    best = _best(sets.selectExpr("set", "explode(ids) AS neighbour", "size AS shared", "1D AS similarity"), wanted)
+    held = sets.selectExpr("*", "posexplode(items) AS (place, bucket)").selectExpr(
+        "bucket",
+        "set",
+        "size",
+        "1 AS shared",
+        "size(items) - place - 1 AS further",
+        "slice(items, place + 2, size(items)) AS rest",
+        "holders[place] AS holders",
     )
-    ordered = bundles.selectExpr("set", "ids", "flatten(bundles) AS items", f"slice(bundles, 1, {head_size:d}) AS head")
-    return ordered.withColumn("size", F.size("items"))
+    to_pair = []
+    while not (crowded := held.filter(F.col("holders") > small_bucket)).isEmpty():
+        leaders = first_rows(crowded.select(HOLDER), ["bucket"], ["size", "set"], wanted)
+        best = materialize(_improved(best, crowded.select(HOLDER), leaders, sets, wanted))
+        contenders = materialize(_contenders(_with_bars(crowded, best, wanted)))
+        children = materialize(_children(contenders, small_bucket))
+        # Without a child, no two sets of a bucket share a further item, and its leaders have settled it.
+        unsplit = attach(contenders, children.filter("NOT split").select("bucket"), ["bucket"], "left_semi")
+        to_pair.append(held.filter(F.col("holders") <= small_bucket).select(HOLDER).union(unsplit.select(HOLDER)))
+        held = materialize(_split(contenders, children.filter("split")))
+    to_pair.append(held.select(HOLDER))
+
+    apart = (rows.withColumn("bucket", F.array(F.lit(depth), "bucket")) for depth, rows in enumerate(to_pair))
+    members = reduce(DataFrame.union, apart)
+    return _improved(best, members, members, sets, wanted)
+
+
+def _with_bars(held: DataFrame, best: DataFrame, wanted: int) -> DataFrame:
+    """Add each set's ``bar``, and its ``reach``: the most similar it can be to a set that it meets in the bucket."""
+    bars = best.filter(F.col("position") == wanted).selectExpr("set", "similarity AS bar")
+    return held.join(bars, "set", "left").fillna({"bar": 0.0}).withColumn("reach", F.expr("(shared + further) / size"))
+
+
+def _improved(best: DataFrame, askers: DataFrame, offered: DataFrame, sets: DataFrame, wanted: int) -> DataFrame:
+    """The best neighbours after scoring the offered sets that could clear the bar of an asker in their bucket."""
+    askers = _with_bars(askers, best, wanted).filter("reach >= bar")
+    others = offered.selectExpr("bucket", "set AS other", "size AS other_size", "further AS other_further")
+    could_compete = _jaccard("shared + least(further, other_further)") >= F.col("bar")
+    # Spark sizes an exploded table by its input, and would broadcast far more rows than it expects.
+    pairs = attach(askers, others.hint("merge"), ["bucket"]).filter(could_compete).filter("set != other")
+    return _best(best.drop("position").union(score_pairs(pairs.select("set", "other").distinct(), sets)), wanted)
+
 
+def _contenders(held: DataFrame) -> DataFrame:
+    """The sets with further items that could still clear their own bar, or that of a set which could."""
+    going_on = held.filter("further > 0")
+    lowest = going_on.filter("reach >= bar").groupBy("bucket").agg(F.min("bar").alias("lowest_bar"))
+    return attach(going_on, lowest, ["bucket"]).filter("reach >= lowest_bar").select(*HOLDER, "rest")
 
-def _head_candidates(sets: DataFrame, head_size: int, wanted: int) -> DataFrame:
-    """The leaders of every subset of each set's head.
 
-    ``shared`` is the size of the subset. It can understate an overlap, but a true neighbour also leads the
-    subset that is exactly its overlap.
+def _children(contenders: DataFrame, small_bucket: int) -> DataFrame:
+    """Each further ``item`` that several sets of a bucket have, whether ``all`` do, and whether to ``split`` it.
+
+    A split pays if it leaves not many more pairs, or if even all subsets of the longest rest are fewer than the sets.
     """
-    masks = F.expr("sequence(1, shiftleft(1, size(head)) - 1)")
-    subset = F.flatten(F.concat(*(F.expr(f"slice(head, {bit + 1}, getbit(mask, {bit}))") for bit in range(head_size))))
-    subsets = sets.withColumn("mask", F.explode(masks)).select("set", "ids", "size", subset.alias("subset"))
-    subsets = subsets.withColumn("hash", F.xxhash64("subset"))
-
-    key = ["hash", "subset"]
-    holders = subsets.select(*key, F.col("size").alias("other_size"), F.explode("ids").alias("neighbour"))
-    leaders = first_rows(holders, key, ["other_size", "neighbour"], wanted)
-    # Spark sizes an exploded table by its input, and would broadcast far more rows than it expects.
-    return attach(subsets, leaders.hint("merge"), key).select(
-        "set", "size", "neighbour", "other_size", F.size("subset").alias("shared")
-    )
+    buckets = contenders.groupBy("bucket").agg(F.count("*").alias("sets"), F.max("further").alias("longest"))
+    items = contenders.select("bucket", F.explode("rest").alias("item")).groupBy("bucket", "item")
+    items = attach(items.agg(F.count("*").alias("holders")).filter("holders > 1"), buckets, ["bucket"])
+    items = items.withColumn("all", F.expr("holders = sets"))
+    pairs_after = F.sum(F.when(~F.col("all"), F.pow("holders", 2)).otherwise(0))
+    pays = (pairs_after <= SPLIT_GROWTH * F.pow("sets", 2)) | (F.pow(2, "longest") <= F.col("sets"))
+    verdicts = items.groupBy("bucket", "sets", "longest").agg((pays & (F.col("sets") > small_bucket)).alias("split"))
+    children = attach(items, verdicts.select("bucket", "split"), ["bucket"])
+    return children.select("bucket", "item", "holders", "all", "split", F.monotonically_increasing_id().alias("child"))
 
 
-def _tail_candidates(sets: DataFrame, weakest: DataFrame, wanted: int) -> DataFrame:
-    """Sets that share an item outside a head and might be as similar as the ``weakest`` neighbour so far.
+def _split(contenders: DataFrame, children: DataFrame) -> DataFrame:
+    """Every set in the child bucket of each of its further items, with the items that all sets have counted in.
 
-    If an item is the rarest that two sets share, their overlap is at most its place in either of them. So
-    all leaders of an item with the same *shape*, size and place, are ruled in or out together.
+    Those items also make one bucket together, for the sets that share nothing else.
     """
-    placed = sets.selectExpr("*", "size(flatten(head)) AS head_length").selectExpr("*", "posexplode(items)")
-    postings = placed.selectExpr(
+    spread = contenders.select("bucket", "set", "size", "shared", F.posexplode("rest").alias("place", "item"))
+    step = F.struct("place", "item", "child", "holders")
+    regrouped = (
+        attach(spread, children, ["bucket", "item"])
+        .groupBy("bucket", "set", "size", "shared")
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("all"), step))).alias("common"),
+            F.sort_array(F.collect_list(F.when(~F.col("all"), step))).alias("steps"),
+        )
+    )
+    return regrouped.selectExpr("*", "posexplode(concat(steps, slice(common, 1, 1))) AS (place, step)").selectExpr(
+        "step.child AS bucket",
         "set",
         "size",
-        "col AS item",
-        "pos + 1 AS place",
-        "pos >= head_length AS outside",
-        f"if(pos < {LONGEST_SHARED_BEGINNING}, slice(items, 1, pos), array(set)) AS beginning",
-    )
-    postings = attach(postings, postings.filter("outside").select("item").distinct(), ["item"], "left_semi")
-    others = first_rows(postings, ["item", "place", "beginning"], ["size", "set"], wanted).selectExpr(
-        "item", "set AS other", "size AS other_size", "place AS other_place", "outside AS other_outside"
-    )
-    shape = ["item", "other_size", "other_place", "other_outside"]
-
-    probes = postings.join(weakest.select("set", "similarity"), "set", "left")
-    could_compete = _jaccard(F.least("place", "other_place")) >= F.coalesce("similarity", F.lit(0.0))
-    promising = attach(probes, others.select(shape).distinct(), ["item"]).filter("outside OR other_outside")
-    pairs = attach(promising.filter(could_compete), others, shape).select("set", "other").distinct()
-
-    other_sets = sets.selectExpr("set AS other", "size AS other_size", "items AS other_items", "ids")
-    scored = pairs.join(sets.select("set", "size", "items"), "set").join(other_sets, "other")
-    shared = F.size(F.array_intersect("items", "other_items"))
-    return scored.withColumn("shared", shared).select(
-        "set", "size", F.explode("ids").alias("neighbour"), "other_size", "shared"
+        "shared + size(common) + int(place < size(steps)) AS shared",
+        "greatest(size(steps) - place - 1, 0) AS further",
+        "slice(steps.item, place + 2, size(steps)) AS rest",
+        "step.holders",
     )
 
 
 def _best(candidates: DataFrame, wanted: int) -> DataFrame:
-    overlaps = candidates.groupBy("set", "size", "neighbour", "other_size").agg(F.max("shared").alias("shared"))
-    scored = overlaps.withColumn("similarity", _jaccard(F.col("shared")))
-    return first_rows(scored, ["set"], [F.desc("similarity"), "neighbour"], wanted)
+    return first_rows(candidates.distinct(), ["set"], [F.desc("similarity"), "neighbour"], wanted)
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
+def _jaccard(shared: str) -> Column:
+    return F.expr(f"({shared}) / (size + other_size - ({shared}))")
