@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shutterlake.llm.arrays import bounds_of, pack, ranges, unpack
 from shutterlake.llm.batches import Columns, arrow_schema, map_groups, map_slices, slices
@@ -55,9 +54,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     equal ids are ordered by a hash of their texts, and null ids come last. The tokenizer file is read by the caller's
     process only.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_type = np.min_scalar_type(max(Tokenizer.from_str(definition).get_vocab_size(), packing.end_id))
-    encode = partial(_encode, definition, packing.end_id, id_type, arrow_schema(TOKEN_FIELDS))
+    encoder = TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    id_type = np.min_scalar_type(max(encoder.vocabulary_size, packing.end_id))
+    encode = partial(_encode, encoder, packing.end_id, id_type, arrow_schema(TOKEN_FIELDS))
     encoded = identified(docs).mapInArrow(encode, TOKEN_FIELDS)
     tokens = working_table(encoded.withColumn("row", F.monotonically_increasing_id()))
 
@@ -107,11 +106,9 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int) ->
 
 
 def _encode(
-    definition: str, end_id: int, id_type: np.dtype, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    encoder: TextEncoder, end_id: int, id_type: np.dtype, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for part in slices(batches, "text", ENCODE_BYTES):
-        encoder = encoder or TextEncoder(definition)
         ids, bounds = encoder.encode(part["text"])
         begins_sentence = np.insert(encoder.sentence_starts(ids), bounds[1:], False)
         ids = np.insert(ids.astype(id_type), bounds[1:], end_id)

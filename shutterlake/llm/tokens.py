@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
+import os
 import re
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shutterlake.llm.arrays import bounds_of, pack, ranges, unpack
 
-MAX_REMEMBERED_WORDS = 1 << 20
+MAX_REMEMBERED_WORDS = 1 << 19
 # New words are tokenised as lines of this many, and this many lines at a time.
 WORDS_PER_LINE = 512
-LINES_PER_CALL = 64
+LINES_PER_CALL = 8
 
 SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]»]*\Z""")
 
 
 class TextEncoder:
-    """Gives exactly the ids of a ``tokenizers`` definition, without its special tokens being added."""
+    """Gives exactly the ids of a ``tokenizers`` definition, without its special tokens being added.
+
+    It is made once and sent to the tasks, each of which loads the definition when it first meets a new word.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._by_word = _splits_at_spaces(self._tokenizer)
+        tokenizer = Tokenizer.from_str(definition)
+        self.vocabulary_size = tokenizer.get_vocab_size()
+        self._definition = definition
+        self._by_word = _splits_at_words(tokenizer)
         self._forget()
 
-        ids = range(self._tokenizer.get_vocab_size())
-        spellings = [self._tokenizer.decode([token], skip_special_tokens=False) for token in ids]
+        ids = range(self.vocabulary_size)
+        spellings = [tokenizer.decode([token], skip_special_tokens=False) for token in ids]
         self._ends_line = np.array([spelling.endswith("\n") for spelling in spellings])
         self._ends_sentence = np.array([bool(SENTENCE_END.search(spelling)) for spelling in spellings])
         self._begins_word = np.array([spelling[:1].isspace() or not self._by_word for spelling in spellings])
-        self._sizes = np.array([len(self._tokenizer.id_to_token(token) or "") for token in ids])
-        for token, added in self._tokenizer.get_added_tokens_decoder().items():
+        self._sizes = np.array([len(tokenizer.id_to_token(token) or "") for token in ids], np.int32)
+        for token, added in tokenizer.get_added_tokens_decoder().items():
             self._sizes[token] = len(added.content.encode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +65,17 @@ class TextEncoder:
         starts[1:] = self._ends_line[ids[:-1]] | (self._ends_sentence[ids[:-1]] & self._begins_word[ids[1:]])
         return starts
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task per core already. The library's own threads, and their caches, would outlast the task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        if self._by_word:
+            tokenizer.model._resize_cache(0)
+        return tokenizer
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, np.uint32)
@@ -94,24 +110,26 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(encoded), np.uint32), bounds_of([len(ids) for ids in encoded])
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether this is plain byte-level BPE, in which no token runs on from a word into white space."""
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether this is plain byte-level BPE, in which no token runs on from a word into white space, a comma or a stop."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        isinstance(tokenizer.model, models.BPE)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(tokenizer.token_to_id(byte) is not None for byte in pre_tokenizers.ByteLevel.alphabet())
-        and not any(getattr(tokenizer.model, mark, "") for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and not any(token.rstrip or re.search(r"[\s,.]", token.content) for token in added)
     )
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 bytes, the end included: does a space or line feed here follow a visible character?
+    """For each place in UTF-8 bytes, the end included: is it sure to lie between two tokens?
 
+    So is a space or line feed after a visible character, and a comma or stop after one of the letters a to z.
     White space beyond ASCII is two bytes starting with 0xC2, or three starting with 0xE1 to 0xE3.
     """
     cuts = np.append((data == ord(" ")) | (data == ord("\n")), False)
@@ -119,4 +137,6 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     cuts[1:] &= data > ord(" ")
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    cuts[1:-1] |= after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     return cuts

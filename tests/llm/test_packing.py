@@ -21,7 +21,7 @@ from shutterlake.llm.packing import Packing, assemble_sequences, best_cuts, pack
 from shutterlake.llm.tokens import TextEncoder
 from tests.llm.corpora import Doc, frame, odd_docs, prose
 
-AWKWARD = [" ", "  ", "\n", "\t", "a", "Be", "'s", "7", ".", "é", " ", " ", "　", "\x1c", "<|endoftext|>"]
+AWKWARD = [*" \n\taé7.,'\xa0 　\x1c", "  ", "Be", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
