@@ -105,17 +105,15 @@ def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
 def mask_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), mask: str = MASK) -> DataFrame:
     """All rows and columns, with ``mask`` in place of each run of overlapping secrets in ``text``.
 
-    Texts without secrets, null ones too, stay as they are. A column ``n_chars`` is brought up to date.
+    Texts without secrets, null ones too, stay as they are. Where a text changes, so does any ``n_chars``.
     """
     text = docs["text"]
-    masked = _let(
-        secret_spans(text, rules), lambda spans: F.when(F.size(spans) > 0, _replace(text, spans, mask)).otherwise(text)
-    )
-    changed = docs.withColumn("text", masked)
-    if "n_chars" not in docs.columns:
-        return changed
-    length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
-    return changed.withColumn("n_chars", length)
+    masked = _let(secret_spans(text, rules), lambda spans: F.when(F.size(spans) > 0, _replace(text, spans, mask)))
+    row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
+    if "n_chars" in docs.columns:
+        length = F.length("masked").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return docs.select(F.struct("*").alias("row"), masked.alias("masked")).select(row.alias("row")).select("row.*")
 
 
 def peak_entropy(value: Column, alphabet: str, window: int) -> Column:

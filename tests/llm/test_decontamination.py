@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shutterlake.llm.decontamination import find_contamination
+from shutterlake.llm.decontamination import drop_contaminated, find_contamination
 from shutterlake.llm.postings import PositionalIndex
 from tests.llm.corpora import Doc, frame, odd_docs, prose, tally, words
 
@@ -66,6 +66,15 @@ def test_planted_and_odd_texts_match_brute_force(spark):
     assert {(3, 260, 13, "2", True), (4, 261, 13, "2", False), (5, 2, 1, "12", True)} <= expected.keys()
 
 
+def test_only_contaminated_rows_are_dropped(spark):
+    table = frame(spark, odd_docs())
+
+    kept = drop_contaminated(table, spark.createDataFrame(ITEMS, "item_id long, text string"))
+
+    assert kept.dtypes == table.dtypes
+    assert tally(kept, *Doc._fields) == Counter(doc for doc in odd_docs() if not plain_overlap(doc)[-1])
+
+
 def test_proximity_search_lets_terms_stray_from_the_rarest(spark):
     draw = random.Random(0)
     texts = [draw.choices("abcde", [16, 8, 4, 2, 1], k=40) for _ in range(30)]
