@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterlake.extract.images import MISSING_BLOB, OK, UNREADABLE_IMAGE, read_headers
+from shutterlake.extract.images import MISSING_BLOB, OK, UNREADABLE_IMAGE, file_metadata, read_headers
 from shutterlake.extract.pages import MISSING_PAGE, Part, page_outcomes, post_versions, shown_images
 from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.urls import host
@@ -21,7 +21,7 @@ from shutterlake.operators.joins import attach, matching, skip_unwanted
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import with_post
 from shutterlake.sources.folders import materialize
-from shutterlake.sources.schemas import FETCH_ORDER, IMAGE_KEY
+from shutterlake.sources.schemas import FETCH_ORDER, IMAGE_KEY, IMAGE_VALUES
 
 
 def current_pages(pages: DataFrame) -> DataFrame:
@@ -131,6 +131,26 @@ def stale_images(
     )
 
 
+def audit_stored_images(images: DataFrame, files: DataFrame) -> DataFrame:
+    """Each stored image beside its file as it is now: the ``status``, and which of its values have changed."""
+    current = file_metadata(skip_unwanted(files, images, ["url"]), "fetched_at")
+    now = F.when(F.col("status") == OK, F.struct(*IMAGE_VALUES.names)).alias("now")
+    compared = attach(images, current.select("url", "fetched_at", "status", now), ["url"], "left")
+
+    differing = (F.when(~F.col(name).eqNullSafe(F.col(f"now.{name}")), name) for name in IMAGE_VALUES.names)
+    changed = F.when(F.isnotnull("now"), F.array_compact(F.array(*differing)))
+    return compared.withColumn("changed_fields", changed).selectExpr(
+        "id AS image_id",
+        *IMAGE_KEY,
+        "fetched_at AS checked_at",
+        "if(now IS NULL, coalesce(status, 'not_cached'), if(size(changed_fields) = 0, 'same', 'changed')) AS status",
+        "changed_fields",
+        "now.file_size AS current_size",
+        "now.width AS current_width",
+        "now.height AS current_height",
+    )
+
+
 def image_host_health(fetches: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per image host: how many of its addresses are readable, broken or absent, and the posts that suffer."""
     shown = materialize(shown_images(fetches, profile).select("post_url", F.col("image_url").alias("url")).distinct())

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shutterlake.operators.concurrency import side_by_side
 from shutterlake.operators.joins import attach, skip_unwanted
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import IMAGE_KEY
@@ -26,33 +27,38 @@ def verify(posts: Draft | DataFrame, images: Draft | None = None) -> None:
     one row of the resulting tables, and no row holds a key with a null in it. Rows that cannot hold such a
     key are dropped where they are scanned, so only about as many rows are shuffled as were added.
     """
-    claims, holders = [], []
-
-    def check(name: str, key: str, claimants: DataFrame, candidates: DataFrame) -> None:
-        for found, rows in ((claims, claimants), (holders, candidates)):
-            found.append(rows.selectExpr(f"stack(1, '{name}', {key}) AS (key, number, text)"))
-
-    post_ids = []
+    checks, post_ids = [], []
     if isinstance(posts, Draft):
-        check("post url", "0L, url", posts.added, skip_unwanted(posts.rows, posts.added, ["url"]))
+        checks.append(partial(_claims_and_holders, "post url", posts.added, posts.rows, text="url"))
         post_ids, posts = [posts.added.select("id")], posts.rows
     if images:
-        # New ids lie beyond the stored ones, so their range rules out the older files by their footers.
-        lowest, highest = images.added.agg(F.min("id"), F.max("id")).first()
-        check("image id", "id, ''", images.added, images.rows.filter(F.col("id").between(lowest, highest)))
-        check("image url", "post_id, url", images.added, skip_unwanted(images.rows, images.added, IMAGE_KEY))
+        checks.append(lambda: _claims_and_holders("image id", images.added, _among_added_ids(images), "id"))
+        checks.append(partial(_claims_and_holders, "image url", images.added, images.rows, *IMAGE_KEY))
         post_ids.append(images.added.selectExpr("post_id AS id"))
-    named = reduce(DataFrame.union, post_ids)
-    check("post id", "id, ''", named, skip_unwanted(posts, named, ["id"]))
+    checks.append(partial(_claims_and_holders, "post id", reduce(DataFrame.union, post_ids), posts, "id"))
 
-    held = reduce(DataFrame.union, holders).dropna().withColumn("holders", F.lit(1))
-    both = held.union(reduce(DataFrame.union, claims).withColumn("holders", F.lit(0)))
+    both = reduce(DataFrame.union, side_by_side(posts.sparkSession, *checks))
     offenders = both.groupBy("key", "number", "text").agg(F.sum("holders").alias("holders")).filter("holders != 1")
     broken = offenders.groupBy(F.expr("if(holders = 0, 'missing ', 'repeated ') || key")).count().collect()
     if broken:
         raise IntegrityError("; ".join(f"{rule} ({count})" for rule, count in sorted(broken)))
 
 
+def _claims_and_holders(
+    key: str, claimants: DataFrame, table: DataFrame, number: str = "", text: str = ""
+) -> DataFrame:
+    """The claimed keys, and those of the table's rows that might hold one. A key is a number, a text or both."""
+    names = [name for name in (number, text) if name]
+    parts = f"'{key}' AS key", f"{number or '0L'} AS number", f"{text or 'string(0)'} AS text"
+    holders = skip_unwanted(table, claimants, names).dropna(subset=names)
+    return claimants.selectExpr(*parts, "0 AS holders").union(holders.selectExpr(*parts, "1"))
+
+
+def _among_added_ids(draft: Draft) -> DataFrame:
+    """New ids lie beyond the stored ones, so their range rules out the older files by their footers."""
+    return draft.rows.filter(F.col("id").between(*draft.added.agg(F.min("id"), F.max("id")).first()))
+
+
 def add_posts(store: Store, rows: DataFrame, label: str = "") -> DataFrame:
     """Publish new and changed posts if they keep the constraints, and return the post table."""
     draft = store.posts.draft_addition(rows, label)
@@ -65,8 +71,11 @@ def add_images(store: Store, rows: DataFrame, label: str = "") -> DataFrame:
 
     A store that has not written the posts it starts with does so first, or its images would lack them.
     """
-    posts = store.posts.read() if store.posts.exists() else store.posts.replace(store.posts.read())
-    draft = store.images.draft_addition(rows, label)
+    posts, draft = side_by_side(
+        store.spark,
+        lambda: store.posts.read() if store.posts.exists() else store.posts.replace(store.posts.read()),
+        lambda: store.images.draft_addition(rows, label),
+    )
     verify(posts, draft)
     return draft.publish()
 

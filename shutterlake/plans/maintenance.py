@@ -103,6 +103,12 @@ def stale_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stale_images(materialize(read_fetches(data.pages, Part.IMAGES)), data.posts, data.images)
 
 
+def audit_stored_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the stored images' files again, and find those that have changed or broken since."""
+    data = Dataset(spark, data_dir)
+    return audit.audit_stored_images(data.images, data.files)
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str, end_year: int = END_YEAR) -> DataFrame:
     """Show how far each blog's crawl got, from wanted months to readable posts."""
     data = Dataset(spark, data_dir)

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# Nothing here reads the file by which Hadoop marks a finished write.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
@@ -134,7 +137,7 @@ def _new_table_path(spark: SparkSession) -> str:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

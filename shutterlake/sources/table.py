@@ -12,6 +12,7 @@ Files are sorted by key, so that Parquet can skip most of a table when a few key
 
 from __future__ import annotations
 
+import copy
 import dataclasses
 import re
 from collections.abc import Sequence
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from shutterlake.operators.ranking import latest
 from shutterlake.session import reading_with
-from shutterlake.sources.folders import Folder
+from shutterlake.sources.folders import NO_SUCCESS_FILE, Folder
 from shutterlake.sources.schemas import INT, columns
 
 MARKER = "_PUBLISHED"
@@ -83,6 +84,7 @@ class Table:
         initial: DataFrame | None = None,
         order: Sequence[str] = (),
         required: str | None = None,
+        split_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -90,13 +92,14 @@ class Table:
         self.key = list(key)
         self.order = list(order or key)
         self._required = required
+        self._split_by = split_by
         self._initial = initial
         self._disregarded = 0
 
     def afresh(self) -> Table:
         """This table as if it were empty, so that the first rows added to it replace all it holds now."""
-        blank = Table(self.spark, self.path, self.schema, self.key, None, self.order, self._required)
-        blank._disregarded = self._last_number()
+        blank = copy.copy(self)
+        blank._initial, blank._disregarded = None, self._last_number()
         return blank
 
     def read(self) -> DataFrame:
@@ -203,7 +206,8 @@ class Table:
         rows = rows.to(self.schema)
         if kind == DELTA and self.key:
             rows = rows.withColumn("_version", F.lit(version.number))
-        (rows.sortWithinPartitions(self.order) if self.order else rows).write.parquet(f"{self.path}/{version.name}")
+        ordered = rows.sortWithinPartitions(self.order) if self.order else rows
+        ordered.write.options(**NO_SUCCESS_FILE).partitionBy(*self._split_by).parquet(f"{self.path}/{version.name}")
         return version
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -240,9 +244,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Write a job's result as the new content of the table at ``path``, and read it back from there."""
-    return Table(rows.sparkSession, path, rows.schema).replace(rows)
+def publish(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Write a job's result as the new content of the table at ``path``, and read it back from there.
+
+    Each value of the ``split_by`` columns, which must come last, gets a subfolder.
+    """
+    return Table(rows.sparkSession, path, rows.schema, split_by=split_by).replace(rows)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

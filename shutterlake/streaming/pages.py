@@ -66,7 +66,8 @@ class PageIngest(StreamJob):
         known, download = self.metadata.read(), ["url", "fetched_at"]
         unsettled = materialize(self.files.select(download).join(known.filter(F.col("status") == OK), download, "anti"))
         measured = file_metadata(skip_unwanted(self.files, unsettled, ["url"]), "fetched_at")
-        return self.metadata.add(measured.join(skip_unwanted(known, unsettled, ["url"]), [*download, "status"], "anti"))
+        news = materialize(measured.join(skip_unwanted(known, unsettled, ["url"]), [*download, "status"], "anti"))
+        return known if news.isEmpty() else self.metadata.add(news)
 
     def result(self) -> DataFrame:
         """The posts that the stream has touched, with totals over all their images."""

@@ -372,6 +372,34 @@ class Naive:
             if image_url not in [shown for _, _, shown in versions[-1]["images"]]
         ]
 
+    def audit_stored_images(self):
+        rows = []
+        for image in self.tables["blog_images"]:
+            file = self.files.get(image["url"], {"fetched_at": None, "status": "not_cached"})
+            status, changed, now = file["status"], None, NO_IMAGE
+            if status == "ok":
+                changed, now = [name for name in NO_IMAGE if image[name] != file[name]], file
+                status = "changed" if changed else "same"
+            rows.append(
+                {"image_id": image["id"], **pick(image, ["post_id", "url"]), "checked_at": file["fetched_at"]}
+                | {"status": status, "changed_fields": changed, "current_size": now["file_size"]}
+                | {"current_width": now["width"], "current_height": now["height"]}
+            )
+        return rows
+
+    def export_photo_table(self):
+        posts = {post["id"]: post for post in self.posts.values()}
+        settings = {"focal_mm": "focal_length", "exposure_seconds": "exposure_time", "f_number": "aperture_value"}
+        return [
+            {"image_id": image["id"], "image_url": image["url"], "post_id": post["id"], "post_url": post["url"]}
+            | {"blog": host(post["url"]), **pick(post, ["title", "date_published", "tags"])}
+            | pick(image, ["file_size", "width", "height", "exif_camera_model", "exif_date_time"])
+            | {name: _number(image[f"exif_{text}"]) for name, text in (settings | {"iso": "iso"}).items()}
+            | {"year": _year(post)}
+            for image in self.tables["blog_images"]
+            for post in [posts[image["post_id"]]]
+        ]
+
     def crawl_coverage(self):
         rows = []
         for site in self.tables["blog_sites"]:
@@ -539,5 +567,10 @@ class Naive:
         return [row for row in rows if row["exif_iso"] is not None and row["total"] >= 100]
 
 
+def _number(text: str | None) -> float | None:
+    ratio = re.fullmatch("([0-9]+)(?:/([0-9]+))?", text or "")
+    return int(ratio[1]) / int(ratio[2] or 1) if ratio and int(ratio[2] or 1) else None
+
+
 def _year(post: dict) -> int | None:
     return post["date_published"] and post["date_published"].year
