@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterlake.llm.arrays import bounds_of, mix, pack, ranges, runs, slide, unpack
+from shutterlake.llm.arrays import bounds_of, mix, ranges, runs, slide, unpack
 from shutterlake.llm.batches import Columns, map_groups, map_slices, slices
 from shutterlake.llm.burrows_wheeler import MergedTransform, transform
 from shutterlake.llm.corpus import KEY, identified, working_table

@@ -111,7 +111,7 @@ class TextEncoder:
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    """Whether this is plain byte-level BPE, in which no token runs on from a word into white space, a comma or a stop."""
+    """Whether this is plain byte-level BPE, where no token runs from a word into white space, a comma or a stop."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
