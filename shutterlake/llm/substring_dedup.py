@@ -4,18 +4,16 @@ A window of words can be repeated only if the shorter windows within it are. So
 of one length, keeps just the stretches of text that they cover, and hands those to a level of twice the length. The
 search ends at the full length, or as soon as nothing survives.
 
-Stretches are stored in compressed blocks. A block sends each of its distinct windows once, as a packed record, to
-the bucket of the window's hash, and the bucket answers with one flag per record. A passage in every document thus
-costs one record per block. Early levels send 32 bits of hash, as a false match there only keeps a stretch for longer.
-The last level sends 128 bits and the block's smallest id that has the window.
+Stretches are stored in compressed blocks, which compare their windows by :mod:`shutterlake.llm.exchange`. Early levels
+use short hashes, as a false match there only keeps a stretch for longer. The last level uses 128 bits.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +22,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterlake.llm.arrays import bounds_of, mix, pack, ranges, runs, slide, unpack
-from shutterlake.llm.batches import Columns, Words, arrow_schema, map_groups, map_slices
+from shutterlake.llm.arrays import bounds_of, mix, ranges, runs, slide
+from shutterlake.llm.batches import Columns, Words, map_slices
 from shutterlake.llm.corpus import KEY, identified, working_table
+from shutterlake.llm.exchange import Preceded, Repeated, Tally, exchange
 from shutterlake.llm.spans import Spans, cut_spans
 
 WINDOW_WORDS = 13
@@ -35,19 +34,17 @@ FIRST_LENGTH = 4
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
-BLOCK_FIELDS = "bytes long, stretches binary"
+BLOCK_FIELDS = "bytes long, payload binary"
 SPAN_FIELDS = "owner long, version long, start long, end long"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How much text makes a block, and how much text's windows make a bucket. No result depends on it.
-
-    Larger values take more memory, about 30 times as much, and pack more records into each shuffled row.
-    """
+    """How the work is divided. No result depends on it. A task takes about 30 times a block's text in memory."""
 
     block_bytes: int = 4 << 20
-    bucket_bytes: int = 4 << 20
+    # The most buckets that a block sends to directly. There are as many as it takes blocks to hold a level's text.
+    fan_out: int = 8192
 
 
 def remove_repeated_passages(
@@ -61,46 +58,41 @@ def remove_repeated_passages(
     """
     if min(window_words, first_length) < 1:
         raise ValueError("A window has at least one word.")
-    stretches = identified(docs).select(*KEY, F.lit(0).cast("long").alias("first"), "text")
-    blocks, size = _store(map_slices(stretches, _to_block, BLOCK_FIELDS, size=layout.block_bytes))
+    long_enough = identified(docs).filter(F.col("text").rlike(rf"^(?:\s*+\S++){{{window_words}}}+"))
+    stretches = long_enough.select(*KEY, F.lit(0).cast("long").alias("first"), "text")
+    blocks, buckets = _store(map_slices(stretches, _to_block, BLOCK_FIELDS, size=layout.block_bytes), layout)
 
     length = first_length
-    while size and length < window_words:
-        survivors = partial(_ShortWindows.survivors, min_words=window_words)
-        buckets = size // layout.bucket_bytes + 1
-        blocks, size = _store(_level(blocks, _ShortWindows, length, buckets, survivors, BLOCK_FIELDS))
+    while buckets and length < window_words:
+        read = partial(_ShortWindows, length=length, min_words=window_words)
+        blocks, buckets = _store(exchange(blocks, read, Repeated, buckets, layout.fan_out, BLOCK_FIELDS), layout)
         length *= 2
 
-    buckets = size // layout.bucket_bytes + 1
-    spans = working_table(_level(blocks, _FullWindows, window_words, buckets, _FullWindows.spans, SPAN_FIELDS))
+    read = partial(_FullWindows, length=window_words, min_words=window_words)
+    spans = working_table(exchange(blocks, read, Preceded, buckets, layout.fan_out, SPAN_FIELDS))
     return cut_spans(docs, spans, _locate_words).withColumn("kept", F.col("kept").cast("string"))
 
 
 class _Windows:
-    """The windows of one length in a block.
-
-    A subclass sorts ``starts`` so that equal windows are together, and gives for each distinct window its ``records``,
-    the ``counts`` of its occurrences, and ``routes``: ascending hashes, which decide the bucket.
-    """
-
-    RECORD: np.dtype
+    """The windows of one ``length`` in a block of stretches, each of which has ``min_words`` or more."""
 
-    def __init__(self, block: pa.Scalar, length: int):
-        self.length = length
-        self.stretches = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+    def __init__(self, payload: pa.Scalar, length: int, min_words: int):
+        self.length, self.min_words = length, min_words
+        self.stretches = pa.ipc.open_stream(payload.as_buffer()).read_next_batch()
         self.words = Words(self.stretches["text"])
         self.starts = self.words.window_starts(length)
 
     def hashes(self, seed: int) -> np.ndarray:
         spellings = self.words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        by_word = np.array([xxhash.xxh3_64_intdigest(spelling, seed) for spelling in spellings], np.uint64)
+        by_word = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings, repeat(seed)), np.uint64)
         return slide(by_word[self.words.codes], self.length, mix)[self.starts]
 
     def cover(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the size of every stretch made of consecutive chosen windows."""
-        starts = np.sort(self.starts[chosen])
+        """The first word and the size of every long enough stretch of consecutive chosen windows."""
+        starts = self.starts[chosen]
         firsts, counts = runs(starts - np.arange(len(starts)), self.words.rows[starts])
-        return starts[firsts], counts + self.length - 1
+        sizes = counts + self.length - 1
+        return starts[firsts][sizes >= self.min_words], sizes[sizes >= self.min_words]
 
     def whereabouts(self, words: np.ndarray) -> tuple[dict[str, pa.Array], np.ndarray]:
         """The keys of the documents of some of the block's words, and the words' places in them."""
@@ -110,30 +102,13 @@ class _Windows:
 
 
 class _ShortWindows(_Windows):
-    """Asks of each window whether another block has it too."""
-
-    RECORD = np.dtype("<u4")
-
-    def __init__(self, block: pa.Scalar, length: int):
-        super().__init__(block, length)
-        hashes = self.hashes(seed=0)
-        order = np.argsort(hashes)
-        self.starts, hashes = self.starts[order], hashes[order]
-        firsts, self.counts = runs(hashes)
-        self.routes = hashes[firsts]
-        self.records = self.routes.astype(self.RECORD)
-
-    @staticmethod
-    def answer(records: np.ndarray) -> np.ndarray:
-        numbered = np.sort(records.astype(np.int64) << 32 | np.arange(len(records)))
-        _, counts = runs(numbered >> 32)
-        repeated = np.zeros(len(records), bool)
-        repeated[numbered[(counts > 1).repeat(counts)] & 0xFFFFFFFF] = True
-        return repeated
-
-    def survivors(self, elsewhere: np.ndarray, min_words: int) -> Columns:
-        firsts, sizes = self.cover((elsewhere | (self.counts > 1)).repeat(self.counts))
-        firsts, sizes = firsts[sizes >= min_words], sizes[sizes >= min_words]
+    """Concludes with the block of the stretches that survive this level."""
+
+    def tally(self) -> Tally:
+        return Repeated(self.hashes(seed=0))
+
+    def conclude(self, flags: np.ndarray) -> Columns:
+        firsts, sizes = self.cover(flags)
         words = self.words.vocabulary.take(self.words.codes[ranges(firsts, sizes)])
         texts = pc.binary_join(pa.LargeListArray.from_arrays(bounds_of(sizes), words), pa.scalar(" ", words.type))
         keys, places = self.whereabouts(firsts)
@@ -141,82 +116,32 @@ class _ShortWindows(_Windows):
 
 
 class _FullWindows(_Windows):
-    """Asks of each window whether another block has it under a smaller id."""
+    """Concludes with the spans of words to remove."""
 
-    RECORD = np.dtype([("high", "<u8"), ("low", "<u8"), ("owner", "<i8")])
-
-    def __init__(self, block: pa.Scalar, length: int):
-        super().__init__(block, length)
-        records = np.empty(len(self.starts), self.RECORD)
+    def tally(self) -> Tally:
+        records = np.empty(len(self.starts), Preceded.RECORD)
         records["high"], records["low"] = self.hashes(seed=1), self.hashes(seed=2)
         records["owner"] = self.stretches["owner"].to_numpy()[self.words.rows[self.starts]]
-        order, firsts, self.counts = self._group(records)
-        self.starts, self.owners = self.starts[order], records["owner"][order]
-        self.records = records[order[firsts]]
-        self.records["owner"] = np.minimum.reduceat(self.owners, firsts)
-        self.routes = self.records["high"]
-
-    @classmethod
-    def answer(cls, records: np.ndarray) -> np.ndarray:
-        order, firsts, counts = cls._group(records)
-        owners = records["owner"][order]
-        preceded = np.empty(len(records), bool)
-        preceded[order] = owners > np.minimum.reduceat(owners, firsts).repeat(counts)
-        return preceded
-
-    def spans(self, preceded: np.ndarray) -> Columns:
-        later = preceded.repeat(self.counts) | (self.owners > self.records["owner"].repeat(self.counts))
-        firsts, sizes = self.cover(later)
+        return Preceded(records)
+
+    def conclude(self, flags: np.ndarray) -> Columns:
+        firsts, sizes = self.cover(flags)
         keys, places = self.whereabouts(firsts)
         return keys | {"start": places, "end": places + sizes}
 
-    @staticmethod
-    def _group(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.lexsort([records["low"], records["high"]])
-        return order, *runs(records["high"][order], records["low"][order])
-
-
-def _level(
-    blocks: DataFrame, kind: type[_Windows], length: int, buckets: int, conclude: Callable[..., Columns], fields: str
-) -> DataFrame:
-    """Send all windows to their buckets, and let every block ``conclude`` from the answers."""
-
-    def ask(part: pa.RecordBatch) -> Columns:
-        windows = kind(part["stretches"][0], length)
-        homes = ((windows.routes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-        firsts, counts = runs(homes)
-        senders = pa.repeat(part["block"][0], len(firsts))
-        return {"block": senders, "bucket": homes[firsts], "records": pack(windows.records, bounds_of(counts))}
-
-    def answer(questions: pa.Table) -> Columns:
-        records, bounds = unpack(questions["records"], kind.RECORD)
-        return {"block": questions["block"], "bucket": questions["bucket"], "flags": pack(kind.answer(records), bounds)}
-
-    schema = arrow_schema(fields)
-
-    def read_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(answers):
-            return schema.empty_table()
-        flags, _ = unpack(answers.sort_by("bucket")["flags"], bool)
-        return pa.table(conclude(kind(block["stretches"][0], length), flags), schema)
-
-    questions = map_slices(blocks, ask, "block long, bucket long, records binary", column="stretches", size=1)
-    answers = map_groups(questions, ["bucket"], answer, "block long, bucket long, flags binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read_answers, fields)
-
 
 def _to_block(stretches: pa.RecordBatch) -> Columns:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, stretches.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(stretches)
     size = pc.sum(pc.binary_length(stretches["text"]), min_count=0).as_py()
-    return {"bytes": [size], "stretches": [sink.getvalue().to_pybytes()]}
+    return {"bytes": [size], "payload": [sink.getvalue().to_pybytes()]}
 
 
-def _store(blocks: DataFrame) -> tuple[DataFrame, int]:
-    """Number and write the blocks that have text, and tell how many bytes of it they have."""
-    stored = working_table(blocks.filter("bytes > 0").withColumn("block", F.monotonically_increasing_id()))
-    return stored, stored.agg(F.sum("bytes")).first()[0] or 0
+def _store(blocks: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
+    """Number and write the blocks that have text, and tell how many buckets their windows need."""
+    stored = working_table(blocks.filter("bytes > 0").withColumn("sender", F.monotonically_increasing_id()))
+    return stored, -(-(stored.agg(F.sum("bytes")).first()[0] or 0) // layout.block_bytes)
 
 
 def _locate_words(text: bytes, spans: Spans) -> tuple[int, Spans]:

@@ -45,12 +45,12 @@ def test_planted_and_odd_texts_match_brute_force(spark):
     assert removal(spark, docs) == plain_removal(docs, 13)
 
 
-@pytest.mark.parametrize("length, first_length", [(13, 1), (1, 4)])
-def test_small_blocks_and_other_levels_change_nothing(spark, length, first_length):
+@pytest.mark.parametrize("length, first_length, fan_out", [(13, 1, 3), (1, 4, 100)])
+def test_small_blocks_relays_and_other_levels_change_nothing(spark, length, first_length, fan_out):
     draw = random.Random(length)
     docs = [Doc(draw.randrange(90), " ".join(draw.choices("abé", [9, 9, 1], k=n))) for n in range(120)]
 
-    found = removal(spark, docs, length, first_length, Layout(block_bytes=600, bucket_bytes=900))
+    found = removal(spark, docs, length, first_length, Layout(block_bytes=600, fan_out=fan_out))
 
     assert found == plain_removal(docs, length)
 
