@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import threading
 
 import hypothesis
 import pytest
@@ -76,3 +78,20 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def shuffle_output_keeps_vanishing(spark):
+    """Make Spark forget all shuffle output at random moments, so that it must run stages again."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def forget():
+        while not finished.wait(random.expovariate(3)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=forget)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

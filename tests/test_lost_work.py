@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import random
-import threading
-
 import pytest
 
 from shutterlake.cli import jobs
@@ -12,22 +9,7 @@ from shutterlake.plans.statements import statement
 from tests.support.compare import assert_same, run_sql
 from tests.support.naive import naive
 
-
-@pytest.fixture(autouse=True)
-def shuffle_output_keeps_vanishing(spark):
-    """Make Spark forget all shuffle output at random moments, so that it must run stages again."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def forget():
-        while not finished.wait(random.expovariate(3)):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=forget)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
+pytestmark = pytest.mark.usefixtures("shuffle_output_keeps_vanishing")
 
 
 @pytest.mark.parametrize("name", ["ingest_archive", "link_discovery"])
