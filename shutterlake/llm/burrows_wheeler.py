@@ -5,9 +5,9 @@ transform has one row per suffix, in sorted order, holding the symbol before it:
 string's start.
 
 The merge follows Holt and McMillan (2014). The suffixes of a shard are in order already, so all that is unknown is
-how the shards interleave. The interleave starts ordered by first symbol, and every round orders the rows within each
-block of equal prefixes by the blocks that their continuations are in. As in Egidi and Manzini (2017), the round in
-which two neighbours part tells their common prefix, and settled rows are skipped. Here a round doubles the depth.
+how the shards interleave. The interleave starts ordered by first symbol, and every pass orders the rows within each
+block of equal prefixes by the blocks that their continuations are in. As in Egidi and Manzini (2017), the pass in
+which two neighbours part tells their common prefix, and settled rows are skipped. Here a pass doubles the depth.
 """
 
 from __future__ import annotations

@@ -23,6 +23,8 @@ MASK = "[SECRET]"
 PARTS_PER_BIT = 1 << 32
 # Running sums are built in chunks of this many, since adding to an array copies it.
 CHUNK = 256
+# A long candidate is read in overlapping stretches, and only as far as its first random window.
+WINDOWS_PER_STRETCH = 1024
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` in which some ``window`` characters have ``min_bits`` of entropy each."""
+    """Runs of an ASCII ``alphabet`` in which some ``window`` characters have ``min_bits`` of entropy each."""
 
     kind: str
     alphabet: str
@@ -158,9 +160,16 @@ def _find_shape(text: Column, shape: Shape) -> Column:
 def _find_random(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
+    def has_random_window(candidate: Column) -> Column:
+        def from_here(first: Column) -> Column:
+            stretch = F.substring(candidate, first, WINDOWS_PER_STRETCH + characters.window - 1).cast("string")
+            return peak_entropy(stretch, characters.alphabet, characters.window) >= characters.min_bits
+
+        last = F.length(candidate) - characters.window + 1
+        return F.exists(F.sequence(F.lit(1), last, F.lit(WINDOWS_PER_STRETCH)), from_here)
+
     def is_secret(match: Column) -> Column:
-        random = peak_entropy(match["value"], characters.alphabet, characters.window) >= characters.min_bits
-        return ~match["value"].rlike(allowed) & random
+        return ~match["value"].rlike(allowed) & _let(match["value"].cast("binary"), has_random_window)
 
     return F.filter(_matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
 

@@ -55,7 +55,7 @@ def test_small_blocks_relays_and_other_levels_change_nothing(spark, length, firs
     assert found == plain_removal(docs, length)
 
 
-def test_kept_text_keeps_its_lines(spark):
+def test_kept_text_keeps_its_lines_even_if_work_is_lost(spark, shuffle_output_keeps_vanishing):
     docs = [Doc(1, "b c d"), Doc(2, "a\n\nb  c d e\tf\n")]
 
     rows = remove_repeated_passages(frame(spark, docs), window_words=3).orderBy("doc_id").collect()
