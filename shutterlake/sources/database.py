@@ -67,11 +67,13 @@ class Database:
         if not self._has_foreign_key(IMAGE_TABLE):
             self.execute(*_CONSTRAINTS)
 
-    def read_posts(self) -> DataFrame:
-        return self._read(POST_TABLE, schemas.POSTS)
+    def read_posts(self, only: DataFrame | None = None) -> DataFrame:
+        """All posts, or as they are now, ``only`` those with an ``id`` among some distinct ones."""
+        return self._read(POST_TABLE, schemas.POSTS, "id", only)
 
-    def read_images(self) -> DataFrame:
-        return self._read(IMAGE_TABLE, schemas.IMAGES)
+    def read_images(self, of_posts: DataFrame | None = None) -> DataFrame:
+        """All images, or as they are now, those ``of_posts`` that are given by their distinct ``id``."""
+        return self._read(IMAGE_TABLE, schemas.IMAGES, "post_id", of_posts)
 
     def insert_posts(self, posts: DataFrame) -> None:
         """Insert the posts whose ids the table lacks."""
@@ -152,9 +154,15 @@ class Database:
         digest = ["sha2(url, 256) AS url_key"] if "url_key" in map(str.lower, own.names) else []
         return rows.selectExpr(*_converted(schema, own, _ENCODERS), *digest)
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        rows = self._scan(table)
-        return rows.selectExpr(*_converted(schema, rows.schema, _DECODERS)).to(schema)
+    def _read(self, table: str, schema: StructType, post_id: str, posts: DataFrame | None) -> DataFrame:
+        def decoded(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr(*_converted(schema, rows.schema, _DECODERS)).to(schema)
+
+        if posts is None:
+            return decoded(self._scan(table))
+        with self._staged(POST_TABLE, posts.select("id")) as wanted:
+            chosen = f"(SELECT kept.* FROM {table} kept JOIN {wanted} wanted ON kept.{post_id} = wanted.id) chosen"
+            return materialize(decoded(self._scan(chosen)))
 
     def _scan(self, table: str) -> DataFrame:
         """Spark applies all filters itself, as a database may compare text loosely or, if it is long, not at all."""

@@ -23,6 +23,7 @@ class Store:
     ):
         self.spark = spark
         self.folder = folder
+        self.starting_posts = posts
         image_key = schemas.IMAGE_KEY
         self.posts = Table(spark, f"{folder}/blog_posts", schemas.STORED_POSTS, key=["url"], initial=posts)
         self.images = Table(spark, f"{folder}/blog_images", schemas.STORED_IMAGES, initial=images, order=image_key)

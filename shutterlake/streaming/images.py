@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shutterlake.ingest import merge
 from shutterlake.ingest.integrity import add_images
+from shutterlake.ingest.records import posts_meant_by
 from shutterlake.operators.joins import attach, matching, unseen
 from shutterlake.reports.facts import images_per_year
 from shutterlake.reports.yearly import MIN_SETTING_IMAGES, YEARS, image_matrix
@@ -36,7 +37,7 @@ class ImageAppends(StreamJob):
         self.outcomes = Table(store.spark, f"{store.folder}/image_record_outcomes", OUTCOMES)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        posts, images = self.store.posts.read(), self.store.images
+        posts, images = posts_meant_by(batch, self.store), self.store.images
         new = merge.with_image_ids(merge.new_image_records(batch, posts, images.read()), images.bounds("id"))
         after = add_images(self.store, materialize(new), label)
 

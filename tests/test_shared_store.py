@@ -84,9 +84,12 @@ def test_an_image_keeps_its_record_through_batch_jobs_and_compaction(site):
 
 
 def test_image_records_are_held_against_the_posts_of_the_store(site):
-    site.run(ingestion.rebuild_store, crawl_pages=[fetch(1, A)])
+    reused = site.run(ingestion.rebuild_store, crawl_pages=[fetch(1, A)]).first()["id"]
 
-    elsewhere = {"blog_posts": [{"id": -5, "url": B}], "image_records": [record(1, post_id=-5, url="x")]}
+    elsewhere = {
+        "blog_posts": [{"id": -5, "url": A}, {"id": reused, "url": B}],
+        "image_records": [record(1, post_id=-5, url="x"), record(2, post_id=reused, url="y")],
+    }
 
     assert site.run(maintenance.append_images, **elsewhere).isEmpty()
     assert site.store.images.read().isEmpty()
