@@ -22,6 +22,8 @@ SETTINGS = {
     # Graph steps and stream batches repeat the same stages; let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution describes the plan anew after every stage, and the default format is the slowest to make.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
