@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from shutterlake.llm.corpus import read_table
 from shutterlake.llm.decontamination import drop_contaminated
-from shutterlake.llm.jobs import default_tokenizer
 from shutterlake.llm.packing import pack_documents
 from shutterlake.llm.quality import drop_low_quality
 from shutterlake.llm.secret_scan import mask_secrets
 from shutterlake.llm.simhash import drop_near_duplicates
+from shutterlake.llm.tokens import default_tokenizer
 from shutterlake.sources.folders import tidy
 
 

@@ -22,6 +22,11 @@ LINES_PER_CALL = 8
 SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]»]*\Z""")
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without its special tokens being added.
 

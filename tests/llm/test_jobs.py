@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections import defaultdict
 
@@ -13,9 +14,11 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shutterlake import cli
 from shutterlake.llm import jobs
 from shutterlake.llm.corpus import read_table
 from shutterlake.llm.secret_scan import MASK
+from shutterlake.llm.tokens import default_tokenizer
 from tests.llm.corpora import Doc, frame, odd_docs, prose, tally
 from tests.support.compare import assert_same, run_sql
 
@@ -52,6 +55,11 @@ def empty_corpus(spark, tmp_path_factory):
     return write_folder(spark, tmp_path_factory.mktemp("empty_corpus"))
 
 
+def test_the_command_line_offers_just_the_jobs():
+    assert set(cli.jobs([jobs]).values()) == RESULTS.keys() - {corpus_pipeline.run}
+    assert cli.build_parser([jobs]).parse_args(["packed_pieces", "--data-dir", "corpus"]).job is jobs.packed_pieces
+
+
 @pytest.mark.parametrize("job", RESULTS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows_with_the_stated_columns(spark, empty_corpus, job):
     result = job(spark, empty_corpus)
@@ -85,7 +93,7 @@ def test_secret_findings_list_and_digest_their_spans(spark, tmp_path):
     found = jobs.secret_findings(spark, folder)
 
     assert found.collect() == [(1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},entropy_hex:8:40")]
-    assert not {"Exchange", "Python", "Arrow"} & set(found._jdf.queryExecution().executedPlan().toString().split())
+    assert not re.search("Exchange|Python|Arrow", found._jdf.queryExecution().executedPlan().toString())
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
@@ -103,7 +111,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     pieces = corpus_pipeline.run(spark, folder)
 
-    tokenizer, ids = Tokenizer.from_file(jobs.default_tokenizer()), defaultdict(list)
+    tokenizer, ids = Tokenizer.from_file(default_tokenizer()), defaultdict(list)
     for piece in pieces.orderBy("sequence_id", "offset").collect():
         ids[piece.doc_id, piece.sequence_id + piece.offset - piece.start] += np.frombuffer(piece.ids, "<u4").tolist()
     packed = [(doc_id, tokenizer.decode(own[:-1])) for (doc_id, _), own in ids.items() if doc_id != -7]

@@ -16,9 +16,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shutterlake.llm.corpus import working_table
-from shutterlake.llm.jobs import default_tokenizer
 from shutterlake.llm.packing import Packing, assemble_sequences, best_cuts, pack_documents
-from shutterlake.llm.tokens import TextEncoder
+from shutterlake.llm.tokens import TextEncoder, default_tokenizer
 from tests.llm.corpora import Doc, frame, odd_docs, prose
 
 AWKWARD = [*" \n\taé7.,'\xa0 　\x1c", "  ", "Be", "'s", "<|endoftext|>"]
