@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterlake.llm.corpus import KEY, identified, working_table
-from shutterlake.operators.joins import skip_unwanted
+from shutterlake.operators.joins import attach, skip_unwanted
 
 # Everything in ASCII but letters and digits separates terms.
 SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -84,7 +84,7 @@ class PositionalIndex:
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """One row per term of each phrase whose terms all occur, with its ``offset`` and ``rarity``; 1 is rarest."""
         slots = phrases.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
-        counted = slots.join(self.postings.groupBy("term").count(), "term")
+        counted = attach(slots, self.postings.groupBy("term").count(), ["term"])
         phrase = Window.partitionBy("phrase")
         ranked = counted.withColumns(
             {"rarity": F.row_number().over(phrase.orderBy("count", "offset")), "known": F.count("*").over(phrase)}
