@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.llm.arrays import bounds_of, pack, ranges, unpack
-from shutterlake.llm.batches import Columns, arrow_schema, map_groups, map_slices, slices
+from shutterlake.llm.batches import SLICE_BYTES, Columns, arrow_schema, map_groups, map_slices, slices
 from shutterlake.llm.corpus import KEY, identified, working_table
 from shutterlake.llm.ordering import running_total
 from shutterlake.llm.tokens import TextEncoder
 
-ENCODE_BYTES = 4 << 20
-
 TOKEN_FIELDS = "doc_id long, owner long, version long, doc_tokens long, sentences binary, ids binary"
 PLAN_FIELDS = "row long, pieces array<struct<start long, length long, sequence_id long, offset long>>"
 PIECE_FIELDS = "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
@@ -108,7 +106,7 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int) ->
 def _encode(
     encoder: TextEncoder, end_id: int, id_type: np.dtype, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text", ENCODE_BYTES):
+    for part in slices(batches, "text", SLICE_BYTES):
         ids, bounds = encoder.encode(part["text"])
         begins_sentence = np.insert(encoder.sentence_starts(ids), bounds[1:], False)
         ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
@@ -118,6 +116,7 @@ def _encode(
         sentences = pack(np.diff(starts, append=len(ids)).astype(np.int32), np.searchsorted(starts, bounds))
         columns = {"doc_tokens": np.diff(bounds), "sentences": sentences, "ids": pack(ids, bounds)}
         yield pa.record_batch({name: part[name] for name in ("doc_id", *KEY)} | columns, schema)
+        pa.default_memory_pool().release_unused()
 
 
 def _plan_run(packing: Packing, run: pa.Table) -> Columns:
