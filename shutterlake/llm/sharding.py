@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shutterlake.llm.corpus import working_table
 from shutterlake.llm.ordering import running_total
 from shutterlake.operators.joins import attach
 
@@ -27,7 +28,9 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, stratum: str = "source"
         raise ValueError("There must be at least one shard.")
     drawn = rows.select(F.struct("*").alias("row"), rows[stratum].alias("stratum"))
     drawn = drawn.withColumn("draw", _digest(F.struct(F.lit(seed).alias("seed"), "row")))
-    ranked = running_total(drawn, ["draw"], F.lit(1), ["stratum"])
+    # Equal rows draw alike. Numbering them lets a flood span tasks, and which of them comes first makes no difference.
+    drawn = working_table(drawn.withColumn("copy", F.monotonically_increasing_id()))
+    ranked = running_total(drawn, ["draw", "copy"], F.lit(1), ["stratum"])
 
     phase = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 32) / (1 << 32)
     spread = ranked.select("row", "draw", ((F.col("before") + phase) / F.col("total")).alias("fraction"))
