@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shutterlake.ingest import merge
 from shutterlake.ingest.integrity import add_posts
 from shutterlake.operators.concurrency import side_by_side
+from shutterlake.operators.joins import matching
 from shutterlake.operators.ranking import top_ranks
 from shutterlake.reports.facts import tag_counts, tag_uses
 from shutterlake.reports.yearly import TOP_TAGS
@@ -21,6 +22,8 @@ from shutterlake.sources.store import Store
 from shutterlake.sources.table import Table, publish
 from shutterlake.streaming.job import StreamJob
 
+TAG_COUNTS = columns(year=INT, tag=TEXT, uses=LONG, cell=TEXT)
+
 
 class PostUpserts(StreamJob):
     """Applies post records to the post table of a store that began with ``starting_posts``."""
@@ -52,7 +55,7 @@ class TopTags(StreamJob):
     """Keeps each year's ``k`` most used tags current, starting from ``posts``.
 
     A batch adds the tag uses of its new versions and takes back those of the versions they replace, so the
-    posts are counted in full only once.
+    posts are counted in full only once. From then on a batch writes just the counts that it changes.
     """
 
     def __init__(self, folder: str, posts: DataFrame, k: int = TOP_TAGS):
@@ -60,9 +63,8 @@ class TopTags(StreamJob):
         spark = posts.sparkSession
         self.k = k
         self.posts = Table(spark, f"{folder}/counted_posts", STORED_POSTS, key=["url"], initial=posts)
-        self.counts = Table(
-            spark, f"{folder}/tag_counts", columns(year=INT, tag=TEXT, uses=LONG), initial=tag_counts(posts)
-        )
+        counts = _with_cell(tag_counts(posts))
+        self.counts = Table(spark, f"{folder}/tag_counts", TAG_COUNTS, key=["cell"], initial=counts, required="uses")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         matched = merge.match_posts(self.posts.read(), batch, RECORD_ORDER)
@@ -71,10 +73,20 @@ class TopTags(StreamJob):
         if not self.counts.has(label):
             added = tag_uses(newer).withColumn("uses", F.lit(1))
             replaced = tag_uses(newer.select("stored.*")).withColumn("uses", F.lit(-1))
-            counts = self.counts.read().union(added).union(replaced).groupBy("year", "tag")
-            self.counts.replace(counts.agg(F.sum("uses").alias("uses")).filter("uses > 0"), label)
+            changes = materialize(_summed(_with_cell(added.union(replaced))).filter("uses != 0"))
+            counts = _summed(matching(self.counts.read(), changes, ["cell"]).unionByName(changes))
+            self.counts.add(counts.withColumn("uses", F.nullifzero("uses")), label)
         self.posts.add(newer.withColumn("id", F.col("stored.id")), label)
         publish(self.result(), f"{self.folder}/top_tags")
 
     def result(self) -> DataFrame:
-        return top_ranks(self.counts.read(), ["year"], "uses", self.k)
+        return top_ranks(self.counts.read().drop("cell"), ["year"], "uses", self.k)
+
+
+def _with_cell(counts: DataFrame) -> DataFrame:
+    """Add the year and tag as one key, which is not null even for undated posts."""
+    return counts.withColumn("cell", F.format_string("%s:%s", "year", "tag"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("year", "tag", "cell").agg(F.sum("uses").alias("uses"))

@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shutterlake.plans import streams
-from shutterlake.sources.schemas import PAGES
+from shutterlake.sources.schemas import PAGES, POST_RECORDS, POSTS
 from shutterlake.sources.store import Store
 from shutterlake.sources.table import Draft, read_published
 from shutterlake.streaming.fetches import CrawlRuns
 from shutterlake.streaming.job import read_inbox
+from shutterlake.streaming.posts import TopTags
 from tests.support import datasets
 from tests.support.compare import assert_same, rows_of, tuples_of, utc, with_stated_columns
 from tests.support.naive import naive
@@ -118,6 +119,22 @@ def test_the_report_is_published_after_each_batch(spark, odd_dir, tmp_path, name
         assert_same(read_published(spark, f"{feed.output}/{table}"), current)
 
 
+def test_a_batch_writes_only_the_tag_counts_that_it_changes(spark, tmp_path):
+    def retagged(record_id, *tags):
+        record = {"record_id": record_id, "scraped_at": utc(2021, 1, record_id), "url": "http://h/0", "tags": tags}
+        return spark.createDataFrame([record], POST_RECORDS)
+
+    posts = [{"id": n, "url": f"http://h/{n}", "tags": ["sea", f"tag{n}"]} for n in range(50)]
+    job = TopTags(str(tmp_path), spark.createDataFrame(posts, POSTS))
+    job.apply(retagged(1, "sea", "kept", "dropped"), "first")
+    job.apply(retagged(2, "tag1", "kept"), "second")
+
+    (written,) = (tmp_path / "tag_counts").glob("*-second")
+    assert tuples_of(spark.read.parquet(str(written)), "tag", "uses") == [("dropped", None), ("sea", 49), ("tag1", 2)]
+    expected = {f"tag{n}": 1 for n in range(2, 50)} | {"sea": 49, "tag1": 2, "kept": 1}
+    assert sorted(tuples_of(job.result(), "tag", "uses")) == sorted(expected.items())
+
+
 def test_a_late_fetch_joins_two_runs_of_a_running_job(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
