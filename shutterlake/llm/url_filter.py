@@ -20,11 +20,6 @@ MAX_EXAMPLES = 50_000
 # A suffix is taken to be blocked at the overall rate until it has about this many labelled addresses.
 SUFFIX_PRIOR = 20
 
-# Words in host names that mark gambling, pill-selling, adult, advertising and spam sites.
-UNWANTED_HOST_WORDS = (
-    "casino poker bet bets betting slots pills viagra porn xxx adult escort ads adserver spam warez".split()
-)
-
 # The lexical features, over the parts of an address and the statistics of its host's suffix.
 FEATURES = {
     "length": "length(url)",
@@ -77,7 +72,7 @@ class UrlModel:
         out, and an address counts once, as blocked if any row says so. Without examples, nothing is blocked.
         """
         examples = labelled.select("url", "blocked").dropna().groupBy("url")
-        examples = working_table(_parse(examples.agg(F.max(F.col("blocked").cast("int")).alias("label"))))
+        examples = working_table(with_url_parts(examples.agg(F.max(F.col("blocked").cast("int")).alias("label"))))
         total, rate = examples.agg(F.count("*"), F.avg("label")).first()
         suffixes = examples.groupBy("suffix").agg(
             (F.count("*") / max(total, 1)).alias("suffix_share"),
@@ -102,22 +97,14 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     def score(features: pa.Array) -> pa.Array:
         return pa.array(logistic(trees.margins(_matrix(features))))
 
-    scored = _with_features(_parse(pages.select("page_id", "url")), model.suffixes)
+    scored = _with_features(with_url_parts(pages.select("page_id", "url")), model.suffixes)
     scored = scored.withColumns({"rule": _first_rule(rules), "score": score("features")})
     verdict = F.coalesce("rule.verdict", F.when(F.col("score") > threshold, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"), "score")
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Labels for a crawl that has none: each ``url`` is ``blocked`` if its host has one of the words.
-
-    The model never sees the words. It learns what such addresses look like, and so finds others of their sort.
-    """
-    blocked = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
-    return _parse(pages.select("url").dropna()).select("url", blocked.alias("blocked"))
-
-
-def _parse(rows: DataFrame) -> DataFrame:
+def with_url_parts(rows: DataFrame) -> DataFrame:
+    """Add each ``url``'s ``host`` in lower case, its ``suffix``, ``path`` and ``query``; empty where there is none."""
     url = F.coalesce("url", F.lit(""))
     host, path, query = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)\??([^#]*)", group) for group in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

@@ -13,7 +13,7 @@ from shutterlake.llm.abuse_features import Lexicon, Reading
 from shutterlake.llm.boosting import BoostedTrees, Isotonic, bounded_sample
 from shutterlake.llm.jobs import URL_RULES
 from shutterlake.llm.toxicity import ToxicityModel
-from shutterlake.llm.url_filter import UrlModel, judge_urls, label_by_host_words
+from shutterlake.llm.url_filter import UrlModel, judge_urls
 from tests.llm.corpora import Doc, frame, odd_docs, prose, tally, words
 
 
@@ -95,13 +95,6 @@ def test_the_longest_rule_decides_and_odd_addresses_get_a_verdict(spark, url_mod
     assert all(row.verdict == verdicts.get(row.rule, "block" if row.score > 0.5 else "allow") for row in judged)
 
 
-def test_only_whole_words_of_the_host_label_an_address(spark):
-    expected = {"http://best-casino7.example/": True, "http://roads.example/casino": False}
-    pages = spark.createDataFrame([(url,) for url in [*expected, None]], "url string")
-
-    assert dict(label_by_host_words(pages).collect()) == expected
-
-
 def made_up_comment(number: int) -> tuple[Doc, int]:
     # The abuse is made up for the test; "grobnak" is an insult only by its labels.
     endings = ["you idiot", "what a grobnak", "you m0r0n", "GET OUT OF HERE RIGHT NOW!!!!!", "thank you", "what a day"]

@@ -47,6 +47,7 @@ def write_folder(spark, folder, docs=(), items=()) -> str:
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    spark.createDataFrame([], "url string, blocked boolean").write.parquet(f"{folder}/url_labels.parquet")
     return str(folder)
 
 
