@@ -3,18 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-bit keys that are broadcast; as a hash table they take about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-# The most keys that are written into a scan's filter.
-MAX_LISTED_KEYS = 100
-# How many bits of its word a key sets in a Bloom filter.
-BLOOM_BITS = 3
+from shutterlake.operators.membership import MAX_BROADCAST_KEYS, key_filter
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,22 +45,17 @@ def skip_unwanted(
 ) -> DataFrame:
     """Drop rows, such as pages or files, that nobody asked for, without shuffling them.
 
-    A handful of wanted keys become a filter, by which Parquet skips whole row groups. Up to ``limit`` are
-    broadcast as hashes. More are folded into a Bloom filter of ``limit`` 64-bit words, which lets some other
-    rows pass: about 5 % at ten keys per word. No row with a wanted non-null key is ever lost, and the caller
-    matches keys exactly after it has made the rows small.
+    No row with a wanted non-null key is ever lost. Beyond ``limit`` keys, however many, about one in a hundred of the
+    other rows passes too; see :mod:`shutterlake.operators.membership`.
     """
-    count = wanted.count()
-    if count <= min(MAX_LISTED_KEYS, limit):
-        listed = wanted.select(*keys).collect()
-        return rows.filter(reduce(and_, (F.col(key).isin([row[key] for row in listed]) for key in keys)))
-    digest = F.xxhash64(*keys)
-    if count <= limit:
-        return rows.join(F.broadcast(wanted.select(digest.alias("_wanted"))), digest == F.col("_wanted"), "left_semi")
-
-    word = F.pmod(F.shiftright(digest, 6 * BLOOM_BITS), limit)
-    places = (F.shiftright(digest, 6 * bit).bitwiseAND(63).cast("int") for bit in range(BLOOM_BITS))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), all_set, "left_semi")
+    return key_filter(wanted, keys, limit).select(rows)
+
+
+def attach_to_few(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`attach` on non-null keys for heavy rows, most of which have no match.
+
+    The rows are scanned twice, and in return only those that might have a match are shuffled.
+    """
+    wanted = key_filter(lookup, keys)
+    joined = attach(wanted.select(rows), lookup, keys, "left")
+    return joined.unionByName(wanted.select(rows, passing=False), allowMissingColumns=True)
