@@ -8,21 +8,20 @@ shuffle. Positions count code points from 0, and ends are exclusive.
 
 from __future__ import annotations
 
-import codecs
 import math
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shutterlake.llm.matches import excerpts, let, matches, stretch
+
 MASK = "[SECRET]"
 # Entropy is summed in whole parts of a bit, so that no rounding error builds up along a candidate.
 PARTS_PER_BIT = 1 << 32
-# Running sums are built in chunks of this many, since adding to an array copies it.
-CHUNK = 256
 # A long candidate is read in overlapping stretches, and only as far as its first random window.
 WINDOWS_PER_STRETCH = 1024
 
@@ -90,8 +89,8 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
     found += [_find_random(text, characters, rules.allow_list) for characters in rules.classes]
     kinds = F.lit([rule.kind for rule in (*rules.shapes, *rules.classes)])
 
-    def sortable(matches: Column, rule: Column) -> Column:
-        return F.transform(matches, lambda match: F.array(match["end"] - F.length(match["value"]), rule, match["end"]))
+    def sortable(own: Column, rule: Column) -> Column:
+        return F.transform(own, lambda match: F.array(match["end"] - F.length(match["value"]), rule, match["end"]))
 
     def named(span: Column) -> Column:
         return F.struct(kinds[span[1]].alias("kind"), span[0].alias("start"), span[2].alias("end"))
@@ -110,7 +109,7 @@ def mask_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), mask: str
     Texts without secrets, null ones too, stay as they are. Where a text changes, so does any ``n_chars``.
     """
     text = docs["text"]
-    masked = _let(secret_spans(text, rules), lambda spans: F.when(F.size(spans) > 0, _replace(text, spans, mask)))
+    masked = let(secret_spans(text, rules), lambda spans: F.when(F.size(spans) > 0, _replace(text, spans, mask)))
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
     if "n_chars" in docs.columns:
         length = F.length("masked").cast(docs.schema["n_chars"].dataType)
@@ -144,7 +143,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         return F.aggregate(F.transform(codes, lambda _, place: place), empty, step)["least"]
 
     characters = F.array_remove(F.split(value, ""), "")
-    least = _let(F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1), slide)
+    least = let(F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1), slide)
     return math.log2(window) - least / (PARTS_PER_BIT * window)
 
 
@@ -152,8 +151,8 @@ def _find_shape(text: Column, shape: Shape) -> Column:
     def secret(match: Column) -> Column:
         return match.withField("value", F.regexp_extract(match["value"], shape.pattern, shape.group))
 
-    matches = _matches(text, shape.pattern)
-    secrets = F.transform(matches, secret) if shape.group else matches
+    found = matches(text, shape.pattern)
+    secrets = F.transform(found, secret) if shape.group else found
     return F.filter(secrets, lambda match: F.length(match["value"]) >= shape.min_length)
 
 
@@ -169,58 +168,15 @@ def _find_random(text: Column, characters: CharacterClass, allow_list: Sequence[
         return F.exists(F.sequence(F.lit(1), last, F.lit(WINDOWS_PER_STRETCH)), from_here)
 
     def is_secret(match: Column) -> Column:
-        return ~match["value"].rlike(allowed) & _let(match["value"].cast("binary"), has_random_window)
-
-    return F.filter(_matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    """The ``value`` and ``end`` of every match. Spark tells no positions, so matches and gaps are added up."""
-
-    def locate(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.slice(F.split(text, pattern), 1, F.size(values))).otherwise(values)
-        ends = _running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
-        return F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
-
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
-
-
-def _running_sums(numbers: Column) -> Column:
-    def add(sums: Column, number: Column) -> Column:
-        return F.concat(sums, F.array(F.element_at(sums, -1) + number))
+        return ~match["value"].rlike(allowed) & let(match["value"].cast("binary"), has_random_window)
 
-    def add_all(numbers: Column) -> Column:
-        def add_chunk(sums: Column, first: Column) -> Column:
-            more = F.aggregate(F.slice(numbers, first, CHUNK), F.slice(sums, -1, 1), add)
-            return F.concat(sums, F.slice(more, 2, CHUNK))
-
-        sums = F.aggregate(F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(CHUNK)), F.array(F.lit(0)), add_chunk)
-        return F.slice(sums, 2, F.size(numbers))
-
-    return _let(numbers, add_all)
+    return F.filter(matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
 
 
 def _replace(text: Column, spans: Column, mask: str) -> Column:
     """With starts and ends sorted apart, text is uncovered just where an end comes before the next start."""
     froms = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
-    sizes = F.zip_with(
-        froms,
-        F.concat(F.sort_array(spans["start"]), F.array(F.length(text))),
-        lambda first, end: F.struct(first.alias("first"), (end - first).alias("size")),
-    )
+    ends = F.concat(F.sort_array(spans["start"]), F.array(F.length(text)))
+    sizes = F.zip_with(froms, ends, lambda first, end: stretch(first, end - first))
     gaps = F.filter(sizes, lambda gap, place: (gap["size"] > 0) | (place == 0) | (place == F.size(spans)))
-
-    # In UTF-32 a position is found at once. Each piece gets a byte-order mark, or it would lose one of its own.
-    def pieces(encoded: Column) -> Column:
-        def piece(gap: Column) -> Column:
-            content = F.substring(encoded, 4 * gap["first"] + 1, 4 * gap["size"])
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), content), "UTF-32")
-
-        return F.transform(gaps, piece)
-
-    return F.array_join(_let(F.encode(text, "UTF-32"), pieces), mask)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, which Spark does not ensure within array functions."""
-    return F.transform(F.array(value), use)[0]
+    return F.array_join(excerpts(text, gaps), mask)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -75,5 +76,26 @@ def frame(spark: SparkSession, docs: Iterable[Doc], partitions: int = 3) -> Data
     return rows.withColumns({"n_chars": F.length("text").cast("long"), **dict.fromkeys(CLASHING, F.lit("extra"))})
 
 
+class Vector(NamedTuple):
+    vec_id: int | None
+    embedding: list[float | None] | None
+    label: int | None = 0
+
+
+def unusable_vectors(dimensions: int) -> list[Vector]:
+    """A null vector, and vectors with a component that is null, not finite or absurdly large."""
+    spoilt = [None, math.nan, math.inf, -math.inf, 1e30]
+    vectors = [None, *([0.5] * (dimensions - 1) + [component] for component in spoilt)]
+    return [Vector(9_000 + 100 * number, vector) for number, vector in enumerate(vectors)]
+
+
+def vector_frame(spark: SparkSession, vectors: Iterable[Vector], partitions: int = 3) -> DataFrame:
+    """The embeddings as a table that also has columns with clashing names."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+    rows = spark.createDataFrame(pa.Table.from_pylist([vector._asdict() for vector in vectors], schema))
+    clashing = "id query vector cell shard window score position whitened deviation".split()
+    return rows.repartition(partitions).withColumns(dict.fromkeys(clashing, F.lit("extra")))
+
+
 def tally(rows: DataFrame, *names: str) -> Counter:
     return Counter(map(tuple, rows.select(*names).collect()))

@@ -19,7 +19,7 @@ from shutterlake.llm import jobs
 from shutterlake.llm.corpus import read_table
 from shutterlake.llm.secret_scan import MASK
 from shutterlake.llm.tokens import default_tokenizer
-from tests.llm.corpora import Doc, frame, odd_docs, prose, tally
+from tests.llm.corpora import Doc, frame, odd_docs, prose, tally, vector_frame
 from tests.support.compare import assert_same, run_sql
 
 RESULTS = {
@@ -37,6 +37,12 @@ RESULTS = {
     jobs.repeated_passages: "doc_id long, n_words long, n_removed long, kept_sha256 string",
     jobs.benchmark_overlap: "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, "
     "contaminated boolean",
+    jobs.personal_data_findings: "doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
+    "base_sha256 string, spans string",
+    jobs.hard_negatives: "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, "
+    "negative_score long",
+    jobs.whitened_embeddings: "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+    "identity_error double",
     corpus_pipeline.run: "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, "
     "ids binary, ids_crc32 long",
 }
@@ -48,6 +54,7 @@ def write_folder(spark, folder, docs=(), items=()) -> str:
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
     spark.createDataFrame([], "url string, blocked boolean").write.parquet(f"{folder}/url_labels.parquet")
+    vector_frame(spark, []).write.parquet(f"{folder}/embeddings.parquet")
     return str(folder)
 
 
@@ -71,8 +78,12 @@ def test_empty_tables_give_no_rows_with_the_stated_columns(spark, empty_corpus,
 
 @pytest.mark.parametrize(
     "job, statement",
-    [(jobs.repeated_passages, jobs.REPEATED_PASSAGES_SQL), (jobs.benchmark_overlap, jobs.BENCHMARK_OVERLAP_SQL)],
-    ids=["repeated_passages", "benchmark_overlap"],
+    [
+        (jobs.repeated_passages, jobs.REPEATED_PASSAGES_SQL),
+        (jobs.benchmark_overlap, jobs.BENCHMARK_OVERLAP_SQL),
+        (jobs.hard_negatives, jobs.HARD_NEGATIVES_SQL),
+    ],
+    ids=["repeated_passages", "benchmark_overlap", "hard_negatives"],
 )
 def test_job_matches_its_statement(spark, sample_dir, job, statement):
     assert_same(job(spark, sample_dir), run_sql(sample_dir, statement))
