@@ -6,8 +6,7 @@ the rows nearest the current estimate lowers the determinant. A step is one aggr
 It sums moments per narrow band of distance and takes bands from the inside out, the last one in part, so no group is
 ever sorted or gathered.
 
-A unit variance is added to every feature (after Boudt and others, 2020). Scale each feature so that a difference of
-one is negligible; a feature that is constant in most rows then cannot make all other rows infinitely far.
+Features should come in units of about their standard deviation, in which the searches start and the ridge is measured.
 """
 
 from __future__ import annotations
@@ -26,22 +25,26 @@ from shutterlake.llm.batches import arrow_schema
 from shutterlake.llm.corpus import working_table
 from shutterlake.operators.joins import attach
 
-SUPPORT = 0.75
+# The share of a group that is fitted; all the rest may be outliers.
+SUPPORT = 0.6
 # A search ends with the first step that lowers the logarithm of the determinant by less than this.
-TOLERANCE = 0.02
+TOLERANCE = 0.1
 # Bands per doubling of the squared distance.
 BANDS = 8
+# Added to every variance, only so that a group of fewer rows than features still has an inverse.
+RIDGE = 1e-6
 
 MODEL_FIELDS = (
     "pool string, start int, rows long, center array<double>, precision array<double>, log_det double, gain double"
 )
+ESTIMATE_FIELDS = "pool string, center array<double>, precision array<double>"
 
 
 def fit_mcd(points: DataFrame, dimensions: int, support: float = SUPPORT, min_rows: int = 1) -> DataFrame:
     """Per ``pool`` with at least ``min_rows`` points ``x``: its ``rows``, ``center``, ``precision`` and ``log_det``.
 
-    ``precision`` is the inverse covariance, row by row. One search starts from the means and one from the medians,
-    and the smaller determinant wins. ``points`` is read once per step.
+    ``precision`` is the inverse covariance, row by row. One search starts from the mean and covariance of all rows and
+    one from those nearest the medians, and the smaller determinant wins. ``points`` is read once per step.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least a half and less than all.")
@@ -54,6 +57,29 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float = SUPPORT, min_ro
     return reduce(DataFrame.union, steps).groupBy("pool").agg(best.alias("best")).select("pool", "best.*")
 
 
+def shrink(models: DataFrame, parents: DataFrame, dimensions: int, prior_rows: float) -> DataFrame:
+    """Blend each estimate with that of the pool it names as ``parent``, which counts for ``prior_rows`` of its rows.
+
+    The blend has the mean and covariance of the mixture, so it moves smoothly from the parent's to the pool's own.
+    """
+    schema = arrow_schema(ESTIMATE_FIELDS)
+
+    def blend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            center, parent_center, precision, parent_precision = (
+                batch[name].flatten().to_numpy().reshape(len(batch), dimensions, -1)
+                for name in ("center", "parent_center", "precision", "parent_precision")
+            )
+            rows, gap = batch["rows"].to_numpy()[:, None, None], center - parent_center
+            own = rows / (rows + prior_rows)
+            mixed = own * np.linalg.inv(precision) + (1 - own) * (np.linalg.inv(parent_precision) + own * gap @ gap.mT)
+            blended = (list(part.reshape(len(batch), -1)) for part in (parent_center + own * gap, np.linalg.inv(mixed)))
+            yield pa.record_batch([batch["pool"], *blended], schema=schema)
+
+    parents = parents.selectExpr("pool AS parent", "center AS parent_center", "precision AS parent_precision")
+    return attach(models, parents, ["parent"]).mapInArrow(blend, ESTIMATE_FIELDS)
+
+
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``x`` from ``center`` under ``precision``."""
     terms = (
@@ -82,7 +108,7 @@ def _starts(points: DataFrame, dimensions: int, min_rows: int) -> DataFrame:
     # Medians of rounded values: the aggregate holds one count per distinct value.
     centers = [
         F.array(*(F.expr(average.format(f"x[{i}]")) for i in range(dimensions)))
-        for average in ("avg({})", "median(rint(4 * {}) / 4)")
+        for average in ("avg({})", "median(rint(16 * {}) / 16)")
     ]
     pools = points.groupBy("pool").agg(F.count("*").alias("rows"), F.array(*centers).alias("centers"))
     return pools.filter(F.col("rows") >= min_rows).select(
@@ -106,7 +132,8 @@ def _concentrate(points: DataFrame, models: DataFrame, dimensions: int, support:
         .agg(F.count("*").alias("size"), *(F.expr(f"sum({moment}) AS m{k}") for k, moment in enumerate(moments)))
     )
     inside = F.sum("size").over(Window.partitionBy(*search).orderBy("band")) - F.col("size")
-    wanted = F.ceil(support * F.col("rows"))
+    classical = (F.col("start") == 0) & (F.col("log_det") == math.inf)
+    wanted = F.when(classical, F.col("rows")).otherwise(F.ceil(support * F.col("rows")))
     taken = bands.withColumn("weight", F.least((wanted - inside) / F.col("size"), F.lit(1.0)) / wanted)
     means = F.expr(f"array({', '.join(f'sum(weight * m{k})' for k in range(len(moments)))}) AS means")
     subsets = taken.filter("weight > 0").groupBy(*search).agg(means)
@@ -121,7 +148,7 @@ def _concentrate(points: DataFrame, models: DataFrame, dimensions: int, support:
             center, products = np.hsplit(batch["means"].flatten().to_numpy().reshape(len(batch), -1), [dimensions])
             scatter = np.empty((len(batch), dimensions, dimensions))
             scatter[:, left, right] = scatter[:, right, left] = products - center[:, left] * center[:, right]
-            covariance = consistency * scatter + np.eye(dimensions)
+            covariance = consistency * scatter + RIDGE * np.eye(dimensions)
             log_det = np.linalg.slogdet(covariance).logabsdet
             fitted = {
                 "center": list(center),

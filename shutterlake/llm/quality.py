@@ -15,67 +15,69 @@ from pyspark.sql import functions as F
 from shutterlake.llm.arrays import changes, mix, slide
 from shutterlake.llm.batches import Columns, Words, map_slices
 from shutterlake.llm.corpus import KEY, identified, without, working_table
-from shutterlake.llm.outliers import SUPPORT, chi_square_quantile, fit_mcd, squared_distance
+from shutterlake.llm.outliers import SUPPORT, chi_square_quantile, fit_mcd, shrink, squared_distance
 from shutterlake.operators.joins import attach
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
-# A group needs this many different documents for an estimate of its own.
-MIN_GROUP = 30
+# A language's estimate counts for this many documents of each of its sources, and the corpus's for as many of its own.
+PRIOR_DOCUMENTS = 300
+# Chance moves the statistics of short texts more: at this many words their variance is taken to be doubled.
+SHORT_WORDS = 100
 # The share of a normal distribution that lies beyond the distance at which documents are rejected.
 TAIL = 1e-9
 
-# The characters that are counted, by the name of their count.
-CHARACTER_CLASSES = {
-    "n_symbols": r"[#*$%&|<>]",
-    "n_digits": r"\p{Nd}",
-    "n_capitals": r"\p{Lu}",
-    "n_punctuation": r"\p{P}",
-}
-COUNTS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters", *CHARACTER_CLASSES]
-
-# The transformed statistics, each with the difference in it that is negligible. Square roots even out the variance
-# of shares, and the added constants keep a few characters from deciding over a short text.
-FEATURES = {
-    "ln((word_chars + 50) / (n_words + 10))": 0.1,
-    "sqrt(n_symbols / (word_chars + 100))": 0.025,
-    "sqrt(n_digits / (word_chars + 100))": 0.09,
-    "sqrt(n_capitals / (word_chars + 100))": 0.07,
-    "sqrt(n_punctuation / (word_chars + 100))": 0.06,
-    "sqrt(n_dup_lines / (n_lines + 5))": 0.12,
-    "sqrt(n_repeat_words / (n_words + 10))": 0.12,
-    "sqrt(n_stutters / (n_words + 10))": 0.05,
+SYMBOLS = r"[#*$%&|<>]"
+# The words that are counted, by the name of their count: those with a character of some class.
+WORD_CLASSES = {
+    "symbol_words": SYMBOLS,
+    "digit_words": r"\p{Nd}",
+    "capital_words": r"\p{Lu}",
+    "punctuated_words": r"\p{P}",
 }
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters", *WORD_CLASSES]
+
+# Counts with what they are a share of. The added constants keep a few words from deciding over a short text.
+SHARES = {**dict.fromkeys([*WORD_CLASSES, "n_stutters"], "n_words + 10"), "n_dup_lines": "n_lines + 5"}
+# The transformed statistics. Square roots even out the variance of shares. A count that is zero in most texts would
+# have no robust variance, so a byte of the text's hash spreads each count up to the next (Machado and Silva, 2005).
+FEATURES = [
+    "ln((word_chars + 50) / (n_words + 10))",
+    *(
+        f"sqrt(({count} + (shiftright(version, {8 * byte}) & 255) / 256D) / ({whole}))"
+        for byte, (count, whole) in enumerate(SHARES.items())
+    ),
+]
 
 
 def judge_quality(
-    docs: DataFrame, tail: float = TAIL, support: float = SUPPORT, min_group: int = MIN_GROUP
+    docs: DataFrame, tail: float = TAIL, support: float = SUPPORT, prior_documents: float = PRIOR_DOCUMENTS
 ) -> DataFrame:
     """Per row: ``doc_id``, the key, the ``COUNTS``, ``base_failed``, the Mahalanobis ``distance`` and ``kept``.
 
-    A document fails the base rules if it is too short, as null and empty texts are, or too repetitive. The others are
-    held against the estimate for their ``lang`` and ``source``, or if that group is small, for their language. With
-    neither, the distance is null and the document is kept. A null language or source is one of its own. Copies count
+    A document fails the base rules if it is too short, as null and empty texts are, or too repetitive. Every other one,
+    however long, is held against the estimate for its ``lang`` and ``source``. That leans on the language's, and that
+    on the corpus's, the more so the fewer documents it has. A null language or source is one of its own. Copies count
     once in an estimate, so a flood of them cannot become the norm, and they all get the same verdict.
     """
     fields = ", ".join(f"{name} long" for name in COUNTS)
     counted = map_slices(identified(docs, "lang", "source"), _count, fields, ["doc_id", *KEY, "lang", "source"])
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     measured = working_table(counted).withColumn("base_failed", base_failed)
-    vector = F.array(*(F.expr(feature) / unit for feature, unit in FEATURES.items())).alias("x")
 
     distinct = measured.filter("NOT base_failed").select("lang", "source", "version", *COUNTS).distinct()
-    points = working_table(distinct.select(F.explode(F.array(_pool(True), _pool(False))).alias("pool"), vector))
-    models = working_table(fit_mcd(points, len(FEATURES), support, min_group).select("pool", "center", "precision"))
-
-    fitted = models.select("pool", F.col("pool").alias("own_pool"))
-    pooled = attach(measured.withColumn("pool", _pool(True)), fitted, ["pool"], "left")
-    pooled = pooled.withColumn("pool", F.coalesce("own_pool", _pool(False)))
-    scored = attach(pooled.withColumn("x", vector), models, ["pool"], "left")
-    distance = F.sqrt(F.abs(squared_distance(len(FEATURES)))).alias("distance")
-    near = F.coalesce(F.col("distance") <= chi_square_quantile(len(FEATURES), 1 - tail) ** 0.5, F.lit(True))
+    # Rounded, the scales do not depend on the order in which the rows were summed.
+    scales = distinct.selectExpr(*(f"round(stddev_pop({feature}), 6)" for feature in FEATURES)).first()
+    vector = F.array(*(F.expr(feature) / (scale or 1) for feature, scale in zip(FEATURES, scales))).alias("x")
+    group = F.array(*(F.col(name).cast("string") for name in ("lang", "source")))
+    models = working_table(_estimates(distinct.select(group.alias("group"), vector), support, prior_documents))
+
+    scored = attach(measured.withColumns({"pool": F.to_json(group), "x": vector}), models, ["pool"], "left")
+    reliability = F.col("n_words") / (F.col("n_words") + SHORT_WORDS)
+    distance = F.sqrt(F.abs(squared_distance(len(FEATURES))) * reliability).alias("distance")
+    near = F.col("distance") <= chi_square_quantile(len(FEATURES), 1 - tail) ** 0.5
     return scored.select("doc_id", *KEY, *COUNTS, "base_failed", distance).withColumn(
         "kept", ~F.col("base_failed") & near
     )
@@ -86,9 +88,17 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     return without(docs, judge_quality(docs, **options).filter("NOT kept"))
 
 
-def _pool(by_source: bool) -> Column:
-    names = ["lang", "source"] if by_source else ["lang"]
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in names)))
+def _estimates(vectors: DataFrame, support: float, prior_documents: float) -> DataFrame:
+    """Fit the corpus, each language and each source at once, and then shrink them from the top down."""
+    pools = F.array(*(F.to_json(F.slice("group", 1, depth)) for depth in range(3)))
+    points = working_table(vectors.select(F.explode(pools).alias("pool"), "x"))
+    fitted = working_table(fit_mcd(points, len(FEATURES), support))
+    names = F.from_json("pool", "array<string>")
+    models = fitted.filter(F.size(names) == 0)
+    for depth in (1, 2):
+        own = fitted.filter(F.size(names) == depth).withColumn("parent", F.to_json(F.slice(names, 1, depth - 1)))
+        models = shrink(own, models, len(FEATURES), prior_documents)
+    return models
 
 
 def _count(part: pa.RecordBatch) -> Columns:
@@ -101,7 +111,8 @@ def _count(part: pa.RecordBatch) -> Columns:
         "n_dup_lines": lines - different_lines,
         "n_repeat_words": _count_repeated_words(words),
         "n_stutters": np.bincount(words.rows[~changes(words.rows, words.codes)], minlength=len(part)),
-        **{name: words.count_matches(pattern) for name, pattern in CHARACTER_CLASSES.items()},
+        "n_symbols": words.count_matches(SYMBOLS),
+        **{name: words.total(pc.match_substring_regex(words.vocabulary, kind)) for name, kind in WORD_CLASSES.items()},
     }
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shutterlake.llm.corpus import working_table
+from shutterlake.llm import jobs
+from shutterlake.llm.corpus import read_table, working_table
 from shutterlake.llm.outliers import chi_square_quantile, fit_mcd
 from shutterlake.llm.quality import judge_quality
 from tests.llm.corpora import Doc, frame, odd_docs, prose, split, tally, words
@@ -62,9 +65,51 @@ def test_statistics_match_plain_counting(judged):
 def test_outliers_go_and_what_is_normal_for_its_group_stays(judged):
     kept = {row.doc_id for row in judged.filter("kept").collect()}
 
-    assert kept >= {doc.doc_id for doc in [*CLEAN, *TABLES, ALONE]} | {None, 401, 9006, 9007, 9008, 9009, 9010}
-    assert kept.isdisjoint(doc.doc_id for doc in JUNK)
-    assert judged.filter(judged.doc_id == ALONE.doc_id).first().distance is None
+    assert kept >= {doc.doc_id for doc in [*CLEAN, *TABLES]} | {None, 401, 9006, 9007, 9008, 9009, 9010}
+    assert kept.isdisjoint(doc.doc_id for doc in [*JUNK, ALONE])
+    assert judged.filter("NOT base_failed AND distance IS NULL").isEmpty()
+
+
+def test_a_text_that_is_odd_only_in_how_its_statistics_combine_is_rejected(spark):
+    def sentences(number: int, capitals: int, stops: int) -> Doc:
+        marked = [word + "." * (place < stops) for place, word in enumerate(words(1_000, number))]
+        return Doc(number, " ".join(word.title() if place < capitals else word for place, word in enumerate(marked)))
+
+    # Capitals go with full stops in all texts but the last, each of whose counts is ordinary by itself.
+    docs = [sentences(number, 40 + 2 * number, 40 + 2 * number) for number in range(100)] + [sentences(100, 110, 170)]
+
+    assert tally(judge_quality(frame(spark, docs)).filter("NOT kept"), "doc_id").keys() == {(100,)}
+
+
+def test_the_distance_does_not_jump_as_a_source_grows(spark):
+    tables = [Doc(n, doc.text, source=str(size)) for size in (29, 30, 31) for n, doc in enumerate(TABLES[:size], 1_000)]
+    docs = [*(Doc(number, prose(80, number)) for number in range(300)), *tables]
+
+    first = judge_quality(frame(spark, docs)).filter("doc_id = 1000").collect()
+
+    least, middle, greatest = sorted(row.distance for row in first)
+    assert greatest < 1.05 * middle < 1.05**2 * least
+
+
+def test_the_verdicts_agree_with_the_labels(spark, sample_dir):
+    judged = jobs.quality_verdicts(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+
+    kept = dict(judged.filter("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+
+    assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def test_the_estimate_is_that_of_the_best_of_all_subsets(spark):
+    draw = np.random.default_rng(3)
+    rows = np.vstack([draw.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 9), [[2, -2], [-3, 2], [9, 9]]])
+    best = min(map(np.array, combinations(rows, 9)), key=lambda subset: np.linalg.det(np.cov(subset.T)))
+    points = spark.createDataFrame(pa.Table.from_pylist([{"pool": "all", "x": x} for x in rows]))
+
+    (model,) = fit_mcd(points, 2, support=0.75).collect()
+
+    product = np.reshape(model.precision, (2, 2)) @ np.cov(best.T)
+    assert model.center == pytest.approx(best.mean(axis=0))
+    assert product / product[0, 0] == pytest.approx(np.eye(2), abs=1e-3)
 
 
 def test_estimates_ignore_a_fifth_of_outliers_in_each_pool(spark):
