@@ -37,7 +37,7 @@ NEAR_WORDS = 5
 class Lexicon:
     """Words, and stems ending in ``*``, with weights from 0 to 1 for how surely they mark a toxic text."""
 
-    terms: list[str]
+    terms: pa.Array | list[str]
     weights: np.ndarray
 
     def weigh(self, terms: pa.Array) -> np.ndarray:

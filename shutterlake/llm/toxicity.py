@@ -22,12 +22,10 @@ from shutterlake.llm.boosting import BoostedTrees, Boosting, Isotonic, bounded_s
 from shutterlake.llm.corpus import identified, working_table
 
 MAX_EXAMPLES = 20_000
-LEXICON_SIZE = 20_000
 FOLDS = 4
-# A term's share of toxic texts is taken this many standard errors low, and must then close this much of the gap
+# A term's share of toxic texts is taken this many standard errors low. Its weight is how much that closes of the gap
 # between the share among all texts and certainty.
 CAUTION = 2.0
-MIN_WEIGHT = 0.2
 
 
 @dataclass(frozen=True)
@@ -42,17 +40,16 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = MAX_EXAMPLES,
-        lexicon_size: int = LEXICON_SIZE,
         boosting: Boosting = Boosting(),
     ) -> ToxicityModel:
         """Learn from the whole texts of at most ``max_examples`` documents that ``labels`` marks ``toxic`` 0 or 1.
 
-        The lexicon has the ``lexicon_size`` weightiest terms. Labels with a null, or without a document, are left
-        out. Equal texts count once, as toxic if any label says so. Without a toxic example every score is zero.
+        The lexicon has all their terms of any weight. Labels with a null, or without a document, are left out.
+        Equal texts count once, as toxic if any label says so. Without a toxic example every score is zero.
         """
         examples = working_table(_examples(docs, labels, max_examples))
         rate = examples.agg(F.avg("label")).first()[0] or 0.0
-        *by_fold, lexicon = _learn_lexicons(examples, rate, lexicon_size)
+        *by_fold, lexicon = _learn_lexicons(examples, rate)
 
         def describe(part: pa.RecordBatch) -> Columns:
             features = np.empty(len(part), object)
@@ -88,14 +85,16 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("label"))
     present = working_table(known.join(docs.select("doc_id").distinct(), "doc_id"))
-    labelled = identified(docs).join(F.broadcast(bounded_sample(present, "doc_id", limit)), "doc_id")
-    # One text per id keeps the examples within the limit even where ids repeat.
-    by_id = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    distinct = by_id.groupBy("text").agg(F.max("label").alias("label"))
-    return distinct.withColumn("version", F.xxhash64("text")).withColumn("fold", F.pmod("version", FOLDS))
+    texts = identified(docs)
+    labelled = texts.join(F.broadcast(bounded_sample(present, "doc_id", limit)), "doc_id")
+    # One text per id keeps the examples within the limit even where ids repeat. Only the chosen texts are then moved.
+    by_id = labelled.groupBy("doc_id", "label").agg(F.min("version").alias("version"))
+    chosen = by_id.groupBy("version").agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id"))
+    examples = texts.join(F.broadcast(chosen), ["doc_id", "version"]).dropDuplicates(["version"])
+    return examples.select("version", "text", "label", F.pmod("version", FOLDS).alias("fold"))
 
 
-def _learn_lexicons(examples: DataFrame, rate: float, size: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, rate: float) -> list[Lexicon]:
     """One lexicon without each fold, and last that of all examples."""
     counts = map_slices(examples, _count_terms, "term string, fold long, texts long, toxic long")
 
@@ -105,14 +104,13 @@ def _learn_lexicons(examples: DataFrame, rate: float, size: int) -> list[Lexicon
         spread = CAUTION * F.sqrt(toxic * (texts - toxic) / texts + CAUTION**2 / 4)
         share = (toxic + CAUTION**2 / 2 - spread) / (texts + CAUTION**2)
         excess = F.try_divide(share - rate, F.lit(1 - rate))
-        return F.when(excess >= MIN_WEIGHT, excess).otherwise(0.0)
+        return F.greatest(excess, F.lit(0.0))
 
     weighed = counts.groupBy("term").agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
-    heaviest = F.array_max("weights")
-    table = weighed.filter(heaviest > 0).orderBy(heaviest.desc(), "term").limit(size).toArrow()
+    table = weighed.filter(F.array_max("weights") > 0).toArrow()
     weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, FOLDS + 1)
-    terms = table["term"].to_pylist()
-    return [Lexicon(terms, own) for own in weights.T]
+    terms = table["term"].combine_chunks()
+    return [Lexicon(terms.filter(own > 0), own[own > 0]) for own in weights.T]
 
 
 def _count_terms(part: pa.RecordBatch) -> Columns:

@@ -19,6 +19,8 @@ from shutterlake.operators.joins import attach
 MAX_EXAMPLES = 50_000
 # A suffix is taken to be blocked at the overall rate until it has about this many labelled addresses.
 SUFFIX_PRIOR = 20
+# Statistics are kept for a host's suffix, and for the suffix together with the first folder of the path.
+SUFFIXES = ("suffix", "section")
 
 # The lexical features, over the parts of an address and the statistics of its host's suffix.
 FEATURES = {
@@ -39,8 +41,7 @@ FEATURES = {
     "host_entropy": "host_entropy",
     "extension_length": "length(regexp_extract(path, '[.]([^./]*)$'))",
     "suffix_length": "length(suffix)",
-    "suffix_share": "coalesce(suffix_share, 0)",
-    "suffix_excess": "coalesce(suffix_excess, 0)",
+    **{f"{key}_{name}": f"coalesce({key}_{name}, 0)" for key in SUFFIXES for name in ("share", "excess")},
 }
 
 
@@ -59,7 +60,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and per host ``suffix`` its share of the labelled addresses and how far its block rate exceeds theirs."""
+    """Trees, and per suffix its ``share`` of the labelled addresses and the ``excess`` of its block rate."""
 
     trees: BoostedTrees
     suffixes: DataFrame
@@ -74,9 +75,9 @@ class UrlModel:
         examples = labelled.select("url", "blocked").dropna().groupBy("url")
         examples = working_table(with_url_parts(examples.agg(F.max(F.col("blocked").cast("int")).alias("label"))))
         total, rate = examples.agg(F.count("*"), F.avg("label")).first()
-        suffixes = examples.groupBy("suffix").agg(
-            (F.count("*") / max(total, 1)).alias("suffix_share"),
-            ((F.sum("label") - F.count("*") * (rate or 0)) / (F.count("*") + SUFFIX_PRIOR)).alias("suffix_excess"),
+        suffixes = examples.select(F.explode(F.array(*SUFFIXES)).alias("suffix"), "label").groupBy("suffix").agg(
+            (F.count("*") / max(total, 1)).alias("share"),
+            ((F.sum("label") - F.count("*") * (rate or 0)) / (F.count("*") + SUFFIX_PRIOR)).alias("excess"),
         )
         suffixes = working_table(suffixes)
         sample = _with_features(bounded_sample(examples, "url", max_examples).repartition("url"), suffixes)
@@ -89,7 +90,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     Without a rule, a page is blocked if its score is above ``threshold``. Of equally long rules the first listed
     wins. An address that is null or lacks ``://`` has an empty host and path and is scored as it is. Each row is
-    judged alone, whatever its id.
+    judged alone, however long it is and whatever its id. Other columns are ignored, and an empty table gives no rows.
     """
     trees = model.trees
 
@@ -103,19 +104,31 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     return scored.select("page_id", "host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"), "score")
 
 
+def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each ``url``, ``blocked`` if the rules block it, for want of labels that people have given.
+
+    A model learnt from these extends the rules to addresses that look like the ones they block.
+    """
+    parsed = with_url_parts(pages.select("url").dropna())
+    return parsed.select("url", _first_rule(rules)["verdict"].eqNullSafe("block").alias("blocked"))
+
+
 def with_url_parts(rows: DataFrame) -> DataFrame:
-    """Add each ``url``'s ``host`` in lower case, its ``suffix``, ``path`` and ``query``; empty where there is none."""
+    """Add each ``url``'s ``host`` in lower case, ``suffix``, ``path``, ``section`` and ``query``; none is null."""
     url = F.coalesce("url", F.lit(""))
     host, path, query = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)\??([^#]*)", group) for group in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     parts = rows.withColumns({"url": url, "host": host, "path": path, "query": query})
-    return parts.withColumn("suffix", F.substring_index("host", ".", -1))
+    suffix, folder = F.substring_index("host", ".", -1), F.regexp_extract("path", "^/([^/]*)/", 1)
+    return parts.withColumns({"suffix": suffix, "section": F.concat_ws("/", suffix, folder)})
 
 
 def _with_features(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
     measured = parsed.withColumns({"entropy": _entropy(F.col("url")), "host_entropy": _entropy(F.col("host"))})
     features = F.array(*(F.expr(feature).cast("double") for feature in FEATURES.values()))
-    return attach(measured, suffixes, ["suffix"], "left").withColumn("features", features)
+    for key in SUFFIXES:
+        measured = attach(measured, suffixes.toDF(key, f"{key}_share", f"{key}_excess"), [key], "left")
+    return measured.withColumn("features", features)
 
 
 def _entropy(text: Column) -> Column:

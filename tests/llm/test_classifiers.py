@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+import string
+from collections import Counter, defaultdict
+from pathlib import PurePosixPath
+from urllib.parse import parse_qsl, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shutterlake.llm.abuse_features import Lexicon, Reading
-from shutterlake.llm.boosting import BoostedTrees, Isotonic, bounded_sample
-from shutterlake.llm.jobs import URL_RULES
+from shutterlake.llm.boosting import BoostedTrees, Boosting, Isotonic, bounded_sample
+from shutterlake.llm.corpus import read_table
+from shutterlake.llm.jobs import URL_RULES, url_verdicts
 from shutterlake.llm.toxicity import ToxicityModel
-from shutterlake.llm.url_filter import UrlModel, judge_urls
+from shutterlake.llm.url_filter import SUFFIX_PRIOR, UrlModel, judge_urls, label_by_rules, with_url_parts
 from tests.llm.corpora import Doc, frame, odd_docs, prose, tally, words
 
 
@@ -26,6 +32,24 @@ def test_trees_learn_an_interaction():
     assert ((trees.margins(x[3_000:]) > 0) == labels[3_000:]).mean() > 0.95
 
 
+def test_a_stump_is_the_best_of_all_splits():
+    draw = np.random.default_rng(1)
+    x, labels = draw.integers(0, 20, (300, 4)).astype(float), draw.integers(0, 2, 300)
+
+    stump = BoostedTrees.fit(x, labels, Boosting(trees=1, depth=1, learning_rate=1))
+
+    chance = 1 / (1 + math.exp(-stump.prior))
+
+    def step(side: np.ndarray) -> float:
+        return (labels[side] - chance).sum() / (side.sum() * chance * (1 - chance) + 1)
+
+    def gain(left: np.ndarray) -> float:
+        return sum(step(side) * (labels[side] - chance).sum() for side in (left, ~left))
+
+    best = max((x[:, feature] <= value for feature in range(4) for value in range(20)), key=gain)
+    assert stump.margins(x) == pytest.approx(stump.prior + np.where(best, step(best), step(~best)))
+
+
 def test_calibration_equals_the_max_min_formula():
     draw = np.random.default_rng(0)
     scores = draw.integers(0, 15, 200)
@@ -95,6 +119,86 @@ def test_the_longest_rule_decides_and_odd_addresses_get_a_verdict(spark, url_mod
     assert all(row.verdict == verdicts.get(row.rule, "block" if row.score > 0.5 else "allow") for row in judged)
 
 
+def test_url_scores_equal_those_of_plainly_computed_features(spark, url_model):
+    examples = {url: blocked for _, url, blocked in map(made_up_url, range(800))}
+
+    def entropy(text: str) -> float:
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    def section(url: str) -> tuple[str, list[str]]:
+        return urlsplit(url).netloc.rpartition(".")[2], urlsplit(url).path.split("/")[1:-1][:1]
+
+    def statistics(url: str, depth: int) -> tuple[float, float]:
+        alike = [blocked for other, blocked in examples.items() if section(other)[:depth] == section(url)[:depth]]
+        excess = sum(alike) - len(alike) * np.mean(list(examples.values()))
+        return len(alike) / len(examples), excess / (len(alike) + SUFFIX_PRIOR)
+
+    def features(url: str) -> list[float]:
+        _, host, path, query, _ = urlsplit(url)
+        suffix = host.rpartition(".")[2]
+        pieces = [host.split("."), path.split("/"), query.split("&"), parse_qsl(query)]
+        shares = [(url, string.digits), (host, string.digits), (host, "aeiou")]
+        return [
+            *map(len, (url, host, path, query)),
+            *(sum(map(bool, own)) for own in pieces),
+            *(sum(map(text.count, letters)) / len(text) for text, letters in shares),
+            *(host.count("-"), url.count("%") + url.count("@"), entropy(url), entropy(host)),
+            *(len(PurePosixPath(path).suffix[1:]), len(suffix), *statistics(url, 1), *statistics(url, 2)),
+        ]
+
+    urls = [made_up_url(number)[1] for number in range(2_000, 2_100)] + ["https://a-1.new/x%20/y.html?k=&l=@#m"]
+
+    judged = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_model)
+
+    margins = url_model.trees.margins(np.array(list(map(features, urls))))
+    assert [row.score for row in judged.orderBy("page_id").collect()] == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_the_rules_verdicts_are_learnt_for_hosts_never_seen(spark, sample_dir):
+    pages = with_url_parts(read_table(spark, sample_dir, "pages")).withColumn("page_id", F.xxhash64("url"))
+    held_out = F.crc32("host") % 3 == 1
+    model = UrlModel.fit(label_by_rules(pages.filter(~held_out), URL_RULES))
+
+    truth = label_by_rules(pages.filter(held_out), URL_RULES).withColumn("page_id", F.xxhash64("url")).distinct()
+    judged = judge_urls(truth, model).join(truth, "page_id").collect()
+
+    always_allow = np.mean([not row.blocked for row in judged])
+    assert np.mean([(row.verdict == "block") == row.blocked for row in judged]) > 0.95 > always_allow
+
+
+def test_the_url_job_prefers_given_labels(spark, sample_dir, tmp_path):
+    pages = read_table(spark, sample_dir, "pages")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    pages.select("url", F.col("url").contains("?").alias("blocked")).write.parquet(f"{tmp_path}/url_labels.parquet")
+
+    by_rules, by_labels = (url_verdicts(spark, folder).join(pages, "page_id") for folder in (sample_dir, str(tmp_path)))
+
+    assert tally(by_rules, "page_id") == tally(pages, "page_id")
+    unruled = tally(by_labels.filter("rule IS NULL"), F.col("url").contains("?"), "verdict")
+    assert unruled.keys() == {(True, "block"), (False, "allow")}
+
+
+def test_the_lexicon_has_every_term_with_its_plainly_computed_weight(spark):
+    texts = {" ".join(words(12, number)): number % 7 == 0 for number in range(300)}
+    docs = frame(spark, [Doc(number, text) for number, text in enumerate(texts)])
+    labels = spark.createDataFrame(list(enumerate(map(int, texts.values()))), "doc_id long, toxic int")
+    rate, uses = np.mean(list(texts.values())), defaultdict(list)
+    for text, toxic in texts.items():
+        for term in {form for word in text.split() for form in (word, f"{word[:5]}*")}:
+            uses[term].append(toxic)
+
+    def weight(toxic: list[bool]) -> float:
+        # The lower of the two shares from which the observed one lies just two standard errors away.
+        size, share = len(toxic), np.mean(toxic)
+        return (min(np.roots([size + 4, -2 * size * share - 4, size * share**2])) - rate) / (1 - rate)
+
+    lexicon = ToxicityModel.fit(docs, labels).lexicon
+
+    expected = {term: weight(toxic) for term, toxic in uses.items() if weight(toxic) > 0}
+    assert dict(zip(lexicon.terms.to_pylist(), lexicon.weights)) == pytest.approx(expected)
+    assert min(expected.values()) < 0.05
+
+
 def made_up_comment(number: int) -> tuple[Doc, int]:
     # The abuse is made up for the test; "grobnak" is an insult only by its labels.
     endings = ["you idiot", "what a grobnak", "you m0r0n", "GET OUT OF HERE RIGHT NOW!!!!!", "thank you", "what a day"]
