@@ -38,12 +38,16 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of an ASCII ``alphabet`` in which some ``window`` characters have ``min_bits`` of entropy each."""
+    """Runs of an ASCII ``alphabet`` in which some ``window`` characters have ``min_bits`` of entropy each.
+
+    A run that touches one of the characters ``apart_from`` is part of something else, and no candidate.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    apart_from: str = ""
 
 
 SHAPES = (
@@ -56,12 +60,18 @@ CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 32, 3.1),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 16, 3.3),
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.7),
+    CharacterClass("entropy_letters", string.ascii_letters, 20, 3.3, apart_from=string.digits + "+/"),
+)
+
+# Signs that letters make no words: six consonants in a row, pairs that languages avoid, or a case that keeps changing.
+UNWORDLIKE = (
+    r"(?i:[b-dfgj-np-tv-xz]{6}|q[a-tv-z]|j[b-df-hj-np-tv-xz]|v[b-df-hjkmpqtv-xz]|[bdfghjkmpqvwz]x)|(?:[a-z][A-Z].?){4}"
 )
 
 # Candidates that look random and are not secrets.
 ALLOW_LIST = (
-    # Words, numbers and paths: no letter touches a digit.
-    r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))",
+    # Words, numbers and paths: no letter touches a digit, and every long run of letters reads like words.
+    rf"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]|(?=[A-Za-z]{{16}}).{{0,14}}(?:{UNWORDLIKE})))",
     # Placeholders and spelled-out alphabets.
     r"(?i)example|placeholder|changeme|abcdefgh|01234567",
     # UUIDs, and the integrity digests of web resources.
@@ -170,7 +180,8 @@ def _find_random(text: Column, characters: CharacterClass, allow_list: Sequence[
     def is_secret(match: Column) -> Column:
         return ~match["value"].rlike(allowed) & let(match["value"].cast("binary"), has_random_window)
 
-    return F.filter(matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
+    own, joined = re.escape(characters.alphabet), re.escape(characters.alphabet + characters.apart_from)
+    return F.filter(matches(text, f"(?<![{joined}])[{own}]{{{characters.window},}}+(?![{joined}])"), is_secret)
 
 
 def _replace(text: Column, spans: Column, mask: str) -> Column:
