@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,10 @@ def odd_docs() -> list[Doc]:
     ]
 
 
+def sample_docs(data_dir: str) -> list[Doc]:
+    return [Doc(**row) for row in pq.read_table(f"{data_dir}/documents.parquet", columns=list(Doc._fields)).to_pylist()]
+
+
 def frame(spark: SparkSession, docs: Iterable[Doc], partitions: int = 3) -> DataFrame:
     """The documents as a table that also has columns with clashing names."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})

@@ -48,7 +48,7 @@ def plain_overlap(doc: Doc) -> tuple:
     return doc.doc_id, len(tokens), len(hit), listed, bool(hit) and 20 * len(hit) >= len(tokens)
 
 
-def test_planted_and_odd_texts_match_brute_force(spark):
+def test_planted_and_odd_texts_match_brute_force_even_if_work_is_lost(spark, shuffle_output_keeps_vanishing):
     docs = [
         *odd_docs(),
         Doc(1, "-\n_".join(QUESTION)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ from shutterlake.llm import jobs
 from shutterlake.llm.corpus import read_table
 from shutterlake.llm.secret_scan import MASK
 from shutterlake.llm.tokens import default_tokenizer
-from tests.llm.corpora import Doc, frame, odd_docs, prose, tally, vector_frame
+from tests.llm.corpora import Doc, frame, odd_docs, prose, sample_docs, tally, vector_frame
 from tests.support.compare import assert_same, run_sql
 
 RESULTS = {
@@ -89,6 +89,29 @@ def test_job_matches_its_statement(spark, sample_dir, job, statement):
     assert_same(job(spark, sample_dir), run_sql(sample_dir, statement))
 
 
+def test_shard_places_carry_each_size_and_checksum(spark, sample_dir):
+    texts = {doc.doc_id: (doc.text or "").encode() for doc in sample_docs(sample_dir)}
+
+    found = tally(jobs.shard_places(spark, sample_dir), "doc_id", "size", "text_crc32", "law", "grown_shard")
+
+    assert found == Counter((doc_id, len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in texts.items())
+
+
+def test_packed_pieces_checksum_all_ids_even_if_work_is_lost(spark, sample_dir, shuffle_output_keeps_vanishing):
+    tokenizer, docs = Tokenizer.from_file(default_tokenizer()), sample_docs(sample_dir)
+    ids = {doc.doc_id: [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 0] for doc in docs}
+
+    covered, filled = Counter(), Counter()
+    for piece in jobs.packed_pieces(spark, sample_dir).orderBy("sequence_id", "offset").collect():
+        assert (piece.start, piece.offset) == (covered[piece.doc_id], filled[piece.sequence_id])
+        own = np.array(ids[piece.doc_id], "<u4")
+        assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own[piece.start :][: piece.length]), len(own))
+        covered[piece.doc_id] += piece.length
+        filled[piece.sequence_id] += piece.length
+
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()} and max(filled.values()) <= 1024
+
+
 def test_toxicity_is_found_among_held_out_documents(spark, sample_dir):
     scored = jobs.toxicity_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id").collect()
 

@@ -10,10 +10,10 @@ import numpy as np
 import pytest
 import xxhash
 
-from shutterlake.llm import hamming
+from shutterlake.llm import hamming, jobs
 from shutterlake.llm.corpus import working_table
 from shutterlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import Doc, frame, odd_docs, split, tally, words
+from tests.llm.corpora import Doc, frame, odd_docs, sample_docs, split, tally, words
 
 
 def signed(code: int) -> int:
@@ -59,6 +59,19 @@ def test_groups_match_brute_force(spark, corpus):
     assert found == Counter(zip((doc.doc_id for doc in docs), codes, smallest))
 
 
+def test_the_job_matches_brute_force(spark, sample_dir):
+    codes = {doc.doc_id: plain_fingerprint(doc.text) for doc in sample_docs(sample_dir)}
+    smallest = {doc_id: doc_id for doc_id in codes}
+    for one, other in combinations(codes, 2):
+        if bits_apart(codes[one], codes[other]) <= 2:
+            low, high = sorted([smallest[one], smallest[other]])
+            smallest = {doc_id: low if own == high else own for doc_id, own in smallest.items()}
+
+    found = tally(jobs.near_duplicates(spark, sample_dir), "*")
+
+    assert found == Counter((doc_id, f"{code % 2**64:016x}", smallest[doc_id]) for doc_id, code in codes.items())
+
+
 def test_exactly_one_row_of_each_group_stays(spark, corpus):
     docs, _, groups, smallest = corpus
     table = frame(spark, docs)
