@@ -1,42 +1,70 @@
-"""Surrogate ids without a central sequence."""
+"""Surrogate ids without a central sequence.
+
+Rows are dealt to lanes and counted within each lane, in parallel. Unlike a hash of the key this cannot collide, and
+unlike ``monotonically_increasing_id`` a retried task repeats its numbers.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shutterlake.sources.folders import materialize
+
 # The lowest and the highest id in use; both are None if there is none.
 IdRange = tuple[int | None, int | None]
 
 LANES = 1 << 16
-
-# Ids that one batch may use up. New ids go below the taken ones when less room than this is left above.
-HEADROOM = 1 << 44
+# Gapless numbers need the size of every lane on the driver, and so use fewer.
+COUNTED_LANES = 1 << 10
 LARGEST_ID = (1 << 63) - 1
 
 
 def unique_number(natural_key: Sequence[str]) -> Column:
-    """A different non-negative number for each row, with few gaps. Rows must differ in ``natural_key``.
-
-    Rows are hashed into lanes and counted within each lane, and the lanes interleave. Unlike a hash of the
-    key this cannot collide, and unlike ``monotonically_increasing_id`` a retried task repeats its numbers.
-    """
+    """A different non-negative number for each row, in one pass but with gaps. Rows must differ in ``natural_key``."""
     lane = F.pmod(F.xxhash64(*natural_key), LANES)
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key))
     return (place.cast("long") - 1) * LANES + lane
 
 
-def fresh_id(natural_key: Sequence[str], taken: IdRange) -> Column:
-    """A unique id for each row that lies outside the ``taken`` range."""
+def with_fresh_ids(rows: DataFrame, natural_key: Sequence[str], taken: IdRange, new: Column | None = None) -> DataFrame:
+    """The rows as a working table in which the ``new`` ones, or all, have an ``id`` outside the ``taken`` range.
+
+    They must differ in ``natural_key``. Any n of them take just the next n ids, and the same ones on every attempt.
+    """
+    lane = F.pmod(F.xxhash64(*natural_key), COUNTED_LANES)
+    numbered, count = _numbered(rows, lane, natural_key, F.lit(True) if new is None else new)
+    return numbered.withColumn("id", F.col("_number") + first_free(taken, count)).drop("_number")
+
+
+def renumbered(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The rows as a working table with the numbers 1, 2, 3 and so on as ``name``, by ascending distinct ``column``."""
+    numbered, _ = _numbered(rows.repartitionByRange(column), F.spark_partition_id(), [column], F.lit(True))
+    return numbered.withColumn(name, F.col("_number") + 1).drop("_number")
+
+
+def first_free(taken: IdRange, count: int) -> int:
+    """Where ``count`` ids begin: right above the taken ones, or right below if 64 bits leave no room there."""
     lowest, highest = taken
-    if highest is None:
-        start = 1
-    elif highest <= LARGEST_ID - HEADROOM:
-        start = highest + 1
-    elif lowest >= HEADROOM - LARGEST_ID:
-        start = lowest - HEADROOM
-    else:
-        raise OverflowError("The stored ids leave no free range at either end of 64 bits.")
-    return unique_number(natural_key) + start
+    if highest is None or not count:
+        return 1
+    if highest + count <= LARGEST_ID:
+        return highest + 1
+    if lowest - count >= -LARGEST_ID - 1:
+        return lowest - count
+    raise OverflowError("The stored ids leave no free range at either end of 64 bits.")
+
+
+def _numbered(rows: DataFrame, lane: Column, order: Sequence[str], counts: Column) -> tuple[DataFrame, int]:
+    """Number the rows that count from 0, lane after lane, and tell how many they are."""
+    place = F.row_number().over(Window.partitionBy("_lane", "_counts").orderBy(*order))
+    laned = rows.withColumns({"_lane": lane.cast("int"), "_counts": counts})
+    placed = materialize(laned.withColumn("_place", F.when(F.col("_counts"), place - 1)).drop("_counts"))
+
+    sizes = dict(placed.groupBy("_lane").agg(F.count("_place")).collect())
+    sums = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    before = F.split(F.lit(",".join(map(str, sums))), ",").cast("array<long>")[F.col("_lane")]
+    return placed.withColumn("_number", before + F.col("_place")).drop("_lane", "_place"), sums[-1]

@@ -104,6 +104,8 @@ class BloomFilter:
         rows = rows.filter(self._line.between(parts[0][0], parts[-1][-1]))
         for part in parts:
             lines = F.broadcast(self._lines.filter(F.col("_line").between(part[0], part[-1])))
+            if len(parts) == 1:
+                return rows.join(lines, (self._line == F.col("_line")) & all_set, "semi" if passing else "anti")
             probed = rows.join(lines, self._line == F.col("_line"), "left")
             elsewhere = ~self._line.between(part[0], part[-1])
             rows = probed.filter(elsewhere | (all_set == passing)).drop("_line", "_words")
