@@ -3,81 +3,104 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.operators.concurrency import side_by_side
-from shutterlake.operators.joins import attach, skip_unwanted
+from shutterlake.operators.joins import attach, matching
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import IMAGE_KEY
 from shutterlake.sources.store import Store
-from shutterlake.sources.table import Draft
+from shutterlake.sources.table import Table
 
 
 class IntegrityError(RuntimeError):
     """A write would break a constraint, and was not published."""
 
 
-def verify(posts: Draft | DataFrame, images: Draft | None = None) -> None:
-    """Raise :class:`IntegrityError` unless the drafts keep every constraint. Unchanged posts are given as they are.
+def verify(
+    store: Store,
+    posts: DataFrame | None = None,
+    images: DataFrame | None = None,
+    found_posts: DataFrame | None = None,
+    found_images: DataFrame | None = None,
+) -> None:
+    """Raise :class:`IntegrityError` unless the store would keep every constraint with these rows added.
 
-    The constraints come down to one: every key that an added row has or points to must be held by exactly
-    one row of the resulting tables, and no row holds a key with a null in it. Rows that cannot hold such a
-    key are dropped where they are scanned, so only about as many rows are shuffled as were added.
+    The constraints come down to one: every key that an added row has or points to must be held by exactly one row
+    of the resulting tables, and no row holds a key with a null in it. An added post replaces the one with its url.
+
+    What the caller has looked up is not read again. ``found_posts`` has the ``id`` of any stored posts, with their
+    ``url`` if it is known. ``found_images`` has at least the stored images that share a key with an added one.
     """
-    checks, post_ids = [], []
-    if isinstance(posts, Draft):
-        checks.append(partial(_claims_and_holders, "post url", posts.added, posts.rows, text="url"))
-        post_ids, posts = [posts.added.select("id")], posts.rows
-    if images:
-        checks.append(lambda: _claims_and_holders("image id", images.added, _among_added_ids(images), "id"))
-        checks.append(partial(_claims_and_holders, "image url", images.added, images.rows, *IMAGE_KEY))
-        post_ids.append(images.added.selectExpr("post_id AS id"))
-    checks.append(partial(_claims_and_holders, "post id", reduce(DataFrame.union, post_ids), posts, "id"))
-
-    both = reduce(DataFrame.union, side_by_side(posts.sparkSession, *checks))
-    offenders = both.groupBy("key", "number", "text").agg(F.sum("holders").alias("holders")).filter("holders != 1")
+    posts = store.posts.empty() if posts is None else posts
+    owners = [rows.select("id", "url") for rows in (posts, store.posts.empty() if found_posts is None else found_posts)]
+    claimed = posts.select("id") if images is None else posts.select("id").union(images.select("post_id"))
+
+    def post_ids() -> DataFrame:
+        others = _holders_of_ids(store.posts, claimed.join(owners[1], "id", "left_anti")).select("id", "url")
+        different = reduce(DataFrame.union, owners, others).dropna(subset="id").groupBy("id")
+        holders = different.agg(F.greatest(F.size(F.collect_set("url")), F.lit(1)).alias("holders"))
+        return _tally("post id", claimed, "0", "id").union(_tally("post id", holders, "holders", "id"))
+
+    def image_ids() -> DataFrame:
+        holders = images.select("id").union(_holders_of_ids(store.images, images).select("id"))
+        return _tally("image id", holders, "1", "id")
+
+    def image_urls() -> DataFrame:
+        stored = store.images.find(images) if found_images is None else found_images
+        return _tally("image url", images.select(IMAGE_KEY).union(stored.select(IMAGE_KEY)), "1", *IMAGE_KEY)
+
+    checks = [post_ids] if images is None else [post_ids, image_ids, image_urls]
+    keys = reduce(DataFrame.union, side_by_side(store.spark, *checks), _tally("post url", posts, "1", text="url"))
+    offenders = keys.groupBy("key", "number", "text").agg(F.sum("holders").alias("holders")).filter("holders != 1")
     broken = offenders.groupBy(F.expr("if(holders = 0, 'missing ', 'repeated ') || key")).count().collect()
     if broken:
         raise IntegrityError("; ".join(f"{rule} ({count})" for rule, count in sorted(broken)))
 
 
-def _claims_and_holders(
-    key: str, claimants: DataFrame, table: DataFrame, number: str = "", text: str = ""
-) -> DataFrame:
-    """The claimed keys, and those of the table's rows that might hold one. A key is a number, a text or both."""
-    names = [name for name in (number, text) if name]
-    parts = f"'{key}' AS key", f"{number or '0L'} AS number", f"{text or 'string(0)'} AS text"
-    holders = skip_unwanted(table, claimants, names).dropna(subset=names)
-    return claimants.selectExpr(*parts, "0 AS holders").union(holders.selectExpr(*parts, "1"))
+def _tally(key: str, rows: DataFrame, holders: str, number: str = "0L", text: str = "''") -> DataFrame:
+    """How many holders each row adds to its key, which is a number, a text or both."""
+    held = f"if({number} IS NULL OR {text} IS NULL, 0, {holders}) AS holders"
+    return rows.selectExpr(f"'{key}' AS key", f"{number} AS number", f"{text} AS text", held)
 
 
-def _among_added_ids(draft: Draft) -> DataFrame:
-    """New ids lie beyond the stored ones, so their range rules out the older files by their footers."""
-    return draft.rows.filter(F.col("id").between(*draft.added.agg(F.min("id"), F.max("id")).first()))
+def _holders_of_ids(table: Table, claimants: DataFrame) -> DataFrame:
+    """New ids lie beyond the stored ones, so their range rules out the stored files by their footers."""
+    in_range = table.written().filter(F.col("id").between(*claimants.agg(F.min("id"), F.max("id")).first()))
+    return matching(in_range, claimants, ["id"])
 
 
-def add_posts(store: Store, rows: DataFrame, label: str = "") -> DataFrame:
-    """Publish new and changed posts if they keep the constraints, and return the post table."""
-    draft = store.posts.draft_addition(rows, label)
-    verify(draft)
-    return draft.publish()
+def add_posts(store: Store, rows: DataFrame, label: str = "", found_posts: DataFrame | None = None) -> None:
+    """Publish new and changed posts if they keep the constraints."""
+    draft, _ = side_by_side(
+        store.spark,
+        lambda: store.posts.draft_addition(rows, label),
+        lambda: verify(store, rows, found_posts=found_posts),
+    )
+    draft.publish()
 
 
-def add_images(store: Store, rows: DataFrame, label: str = "") -> DataFrame:
-    """Publish new images if they keep the constraints, and return the image table.
+def add_images(
+    store: Store,
+    rows: DataFrame,
+    label: str = "",
+    found_posts: DataFrame | None = None,
+    found_images: DataFrame | None = None,
+) -> None:
+    """Publish new images if they keep the constraints.
 
     A store that has not written the posts it starts with does so first, or its images would lack them.
     """
-    posts, draft = side_by_side(
+    draft, *_ = side_by_side(
         store.spark,
-        lambda: store.posts.read() if store.posts.exists() else store.posts.replace(store.posts.read()),
         lambda: store.images.draft_addition(rows, label),
+        lambda: store.posts.exists() or store.posts.replace(store.posts.read()),
+        lambda: verify(store, None, rows, found_posts, found_images),
     )
-    verify(posts, draft)
-    return draft.publish()
+    draft.publish()
 
 
 def violations(posts: DataFrame, images: DataFrame, post_records: DataFrame, image_records: DataFrame) -> DataFrame:

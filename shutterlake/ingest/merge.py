@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.extract.images import clean_exif
-from shutterlake.operators.joins import attach, matching, skip_unwanted
-from shutterlake.operators.keys import IdRange, fresh_id
+from shutterlake.operators.joins import attach, matching
+from shutterlake.operators.keys import IdRange, with_fresh_ids
 from shutterlake.operators.ranking import earliest, latest
 from shutterlake.sources.schemas import IMAGE_KEY, IMAGE_VALUES, POST_ORIGINS, POST_VALUES, STORED_POSTS
 
@@ -25,11 +25,12 @@ NULL_KEY, UNKNOWN_POST = "null_key", "unknown_post"
 def match_posts(stored: DataFrame, versions: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each non-null url of ``versions`` as it is to be stored, with its ``action`` and the ``stored`` row so far.
 
-    ``stored`` is a struct, null for a new post. ``order`` names the versions' time and id. A version that is older
-    than what a stored post came from leaves its values alone, however late it arrives.
+    Give just the stored posts that were found for the versions. In the result ``stored`` is a struct, null for a new
+    post. ``order`` names the versions' time and id. A version that is older than what a stored post came from leaves
+    its values alone, however late it arrives.
     """
     versions = versions.filter(F.isnotnull("url")).select("url", *POST_VALUES.names, *order)
-    known = skip_unwanted(stored, versions, ["url"]).to(STORED_POSTS).select("url", F.struct("*").alias("stored"))
+    known = stored.to(STORED_POSTS).select("url", F.struct("*").alias("stored"))
     matched = latest(versions, ["url"], order).join(known, "url", "left")
 
     time, number = order
@@ -47,8 +48,14 @@ def match_posts(stored: DataFrame, versions: DataFrame, order: Sequence[str]) ->
 
 
 def with_post_ids(matched: DataFrame, taken: IdRange) -> DataFrame:
-    """Give each matched post its stored ``id``, or else one that no stored post has."""
-    return matched.withColumn("id", F.coalesce("stored.id", fresh_id(["url"], taken)))
+    """The matched posts as a working table, each with its stored ``id`` or else the next free one."""
+    numbered = with_fresh_ids(matched, ["url"], taken, new=F.isnull("stored"))
+    return numbered.withColumn("id", F.coalesce("stored.id", "id"))
+
+
+def stored_posts(matched: DataFrame) -> DataFrame:
+    """The ``id`` and ``url`` of the stored posts among the matched ones."""
+    return matched.select("stored.id", "url").dropna()
 
 
 def posts_to_write(matched: DataFrame) -> DataFrame:
@@ -90,6 +97,6 @@ def _known_posts(posts: DataFrame, records: DataFrame) -> DataFrame:
     return matching(posts.select(F.col("id").alias("post_id")), records, ["post_id"])
 
 
-def with_image_ids(new_images: DataFrame, taken: IdRange) -> DataFrame:
-    """Give each new image an ``id`` that no stored image has."""
-    return new_images.withColumn("id", fresh_id(IMAGE_KEY, taken))
+def with_image_ids(images: DataFrame, taken: IdRange, new: Column | None = None) -> DataFrame:
+    """The images as a working table, the ``new`` ones or else all with the next free ``id``."""
+    return with_fresh_ids(images, IMAGE_KEY, taken, new)

@@ -13,10 +13,10 @@ from shutterlake.functions.urls import repair_url
 from shutterlake.ingest import archive
 from shutterlake.ingest.crawl import POST_STAGE, Crawl, Update, archive_verdicts, prepare_wanted
 from shutterlake.ingest.merge import INSERTED, UPDATED
-from shutterlake.operators.joins import attach, matching, skip_unwanted
+from shutterlake.operators.joins import attach, matching
 from shutterlake.reports.facts import total_bytes, with_image_totals
 from shutterlake.sources.folders import materialize
-from shutterlake.sources.schemas import POST_VALUES, REQUESTS
+from shutterlake.sources.schemas import POST_VALUES, POSTS, REQUESTS
 from shutterlake.sources.store import Store
 
 POST_MODE, IMAGE_MODE, ARCHIVE_MODE = "post", "image", "archive"
@@ -47,12 +47,12 @@ def inspect_images(requests: DataFrame, files: DataFrame, profile: SiteProfile =
 def ingest_posts(store: Store, crawl: Crawl, wanted: DataFrame) -> DataFrame:
     """Ingest or refresh the posts at the distinct ``wanted`` urls, and tell what happened to each."""
     wanted = materialize(wanted)
-    known = skip_unwanted(store.posts.read(), wanted, ["url"]).select("url", F.lit(UPDATED).alias("known"))
     update = prepare_wanted(store, crawl, wanted)
     update.publish()
 
+    known = update.stored.select("url", F.lit(UPDATED).alias("known"))
     gains = {"images_added": F.count("*"), "bytes_added": total_bytes()}
-    posts = with_image_totals(_wanted_posts(update, wanted), update.images.added, **gains)
+    posts = with_image_totals(_wanted_posts(store, update), update.images.added, **gains)
     results = _with_reasons(update, wanted).join(known, "url", "left").join(posts, "url", "left")
     outcome = F.coalesce("reason", "known", F.lit(INSERTED)).alias("outcome")
     return results.select(F.col("url").alias("post_url"), outcome, *POST_VALUES.names, *gains, "images").fillna(0)
@@ -74,7 +74,7 @@ def dispatch(
     update = prepare_wanted(store, crawl, wanted, archive_verdicts(sites, archives, end_year))
     update.publish()
 
-    per_post = materialize(_counts_per_post(update, wanted))
+    per_post = materialize(_counts_per_post(store, update, wanted))
     answers = [
         for_posts.join(per_post, F.col("post_url") == F.col("url")),
         attach(for_sites, _counts_per_site(sites, archives, per_post), ["site_id"], "left").fillna(0, COUNTS),
@@ -89,15 +89,16 @@ def _with_reasons(update: Update, wanted: DataFrame) -> DataFrame:
     return wanted.join(rejected.select("url", "reason"), "url", "left")
 
 
-def _wanted_posts(update: Update, wanted: DataFrame) -> DataFrame:
-    """The posts at the wanted urls after the update, with the number of their ``images``."""
-    posts = materialize(skip_unwanted(update.posts.rows, wanted, ["url"]).join(wanted, "url", "left_semi"))
-    images = skip_unwanted(update.images.rows, posts.select(F.col("id").alias("post_id")), ["post_id"])
+def _wanted_posts(store: Store, update: Update) -> DataFrame:
+    """The posts at the wanted urls after a published update, with the number of their ``images``."""
+    untouched = update.stored.join(update.matched, "url", "left_anti")
+    posts = update.matched.select(POSTS.names).union(untouched.select(POSTS.names))
+    images = store.images.find(posts.selectExpr("id AS post_id"))
     return with_image_totals(posts, images, images=F.count("*"))
 
 
-def _counts_per_post(update: Update, wanted: DataFrame) -> DataFrame:
-    results = _with_reasons(update, wanted).join(_wanted_posts(update, wanted), "url", "left")
+def _counts_per_post(store: Store, update: Update, wanted: DataFrame) -> DataFrame:
+    results = _with_reasons(update, wanted).join(_wanted_posts(store, update), "url", "left")
     return results.selectExpr(
         "url", "1L AS targets", "if(reason IS NULL, 1L, 0L) AS succeeded", "if(reason IS NULL, images, 0L) AS images"
     )

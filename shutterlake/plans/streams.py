@@ -22,7 +22,7 @@ def stream_ingest(
 ) -> DataFrame:
     """Keep the store current as fetched pages arrive."""
     data = Dataset(spark, data_dir)
-    return PageIngest(data.open_store(output), data.files).run(read_inbox(spark, inbox, PAGES), interval)
+    return PageIngest(data.open_store(output), data.downloads).run(read_inbox(spark, inbox, PAGES), interval)
 
 
 def stream_retry_images(

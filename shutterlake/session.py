@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shutterlake.sources.folders import is_local
 
@@ -76,3 +77,9 @@ def reading_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def payload_reader(spark: SparkSession) -> SparkSession:
     """The session in which to declare scans of pages and photos."""
     return reading_with(spark, {"spark.sql.parquet.columnarReaderBatchSize": str(PAYLOADS_PER_BATCH)})
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)

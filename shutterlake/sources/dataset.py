@@ -8,12 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shutterlake.session import payload_reader
+from shutterlake.session import no_rows, payload_reader
 from shutterlake.sources import schemas
 from shutterlake.sources.database import Database
+from shutterlake.sources.downloads import Downloads
 from shutterlake.sources.folders import Folder, output_folder
 from shutterlake.sources.store import Store
-from shutterlake.sources.table import no_rows
+from shutterlake.sources.table import published_folder
 
 JDBC_PREFIX = "jdbc:"
 
@@ -22,8 +23,8 @@ JDBC_PREFIX = "jdbc:"
 class Dataset:
     """A folder with one Parquet file or directory per table, named ``<table>.parquet``.
 
-    If the folder holds a :class:`Store`, posts and images are read from that. A JDBC URL in place of the
-    folder supplies just these two tables, which is all that the reports need.
+    If the folder holds a :class:`Store`, posts and images are read from that, and likewise pages that were imported
+    into it. A JDBC URL in place of the folder supplies just posts and images, which is all that the reports need.
     """
 
     spark: SparkSession
@@ -49,6 +50,11 @@ class Dataset:
         """Downloaded images, one row per address."""
         return self._read_payloads("image_files", schemas.FILES)
 
+    @property
+    def downloads(self) -> Downloads:
+        """The Parquet files behind :attr:`files`."""
+        return Downloads(self.spark, self._payload_folder("image_files"))
+
     @cached_property
     def posts(self) -> DataFrame:
         """Stored posts."""
@@ -94,9 +100,13 @@ class Dataset:
             return True
         return any(map(Folder(self.spark, self.folder).holds, (table, f"{table}.parquet")))
 
+    def _payload_folder(self, table: str) -> str:
+        imported = Folder(self.spark, self.folder).holds(table)
+        return published_folder(self.spark, f"{self.folder}/{table}") if imported else f"{self.folder}/{table}.parquet"
+
     def _read_payloads(self, table: str, schema: StructType) -> DataFrame:
         """A scan in small batches. The union, which Spark plans away, brings it back to this session."""
-        rows = payload_reader(self.spark).read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        rows = payload_reader(self.spark).read.schema(schema).parquet(self._payload_folder(table))
         return no_rows(self.spark, schema).union(rows)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:

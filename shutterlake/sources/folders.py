@@ -7,7 +7,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -46,9 +46,18 @@ class Folder:
     def bytes_in(self, name: str) -> int:
         return self._files.getContentSummary(self._path_class(self._path, name)).getLength()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._files.create(self._path_class(self._path, name), False).close()
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._path_class(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write(self, name: str, text: str) -> None:
+        """Make a small new file, which appears whole or not at all."""
+        hidden = f".{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path_class(self._path, name).getParent())
+        with closing(self._files.create(self._path_class(self._path, hidden), False)) as stream:
+            stream.write(text.encode())
+        self.rename(hidden, name)
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._path_class(self._path, name), self._path_class(self._path, new_name)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shutterlake.sources import schemas
 from shutterlake.sources.table import Table
@@ -15,7 +16,7 @@ class Store:
 
     ``posts`` and ``images`` are what a store that was never written to starts with; they are only read.
     ``rejects`` has one row per stage and address, and ``awaited`` one per image of a post that has no usable
-    file yet. Both lose a row once its cause is gone.
+    file yet. Both lose a row once its cause is gone. Images are found by ``post_id``, and all else by ``url``.
     """
 
     def __init__(
@@ -24,11 +25,21 @@ class Store:
         self.spark = spark
         self.folder = folder
         self.starting_posts = posts
-        image_key = schemas.IMAGE_KEY
-        self.posts = Table(spark, f"{folder}/blog_posts", schemas.STORED_POSTS, key=["url"], initial=posts)
-        self.images = Table(spark, f"{folder}/blog_images", schemas.STORED_IMAGES, initial=images, order=image_key)
-        self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS, key=["stage", "url"], required="reason")
-        self.awaited = Table(spark, f"{folder}/awaited_images", schemas.AWAITED_IMAGES, image_key, required="reason")
+
+        def table(name: str, schema: StructType, **options) -> Table:
+            return Table(spark, f"{folder}/{name}", schema, bucketed=True, **options)
+
+        self.posts = table("blog_posts", schemas.STORED_POSTS, key=["url"], initial=posts)
+        self.images = table("blog_images", schemas.STORED_IMAGES, order=schemas.IMAGE_KEY, initial=images)
+        self.rejects = table("rejects", schemas.REJECTS, key=["url", "stage"], required="reason")
+        self.awaited = table("awaited_images", schemas.AWAITED_IMAGES, key=["url", "post_id"], required="reason")
+
+    def create(self) -> Store:
+        """Write the posts and images that the store starts with, unless it has been done."""
+        for table in (self.posts, self.images):
+            if not table.exists():
+                table.replace(table.read())
+        return self
 
     def read_posts(self) -> DataFrame:
         """The posts, without the columns that tell where they came from."""

@@ -1,13 +1,13 @@
 """Parquet tables that are updated without overwriting anything.
 
-Every write goes to a new numbered folder, which readers ignore until it holds a marker file::
+Every write goes to a new numbered folder, which readers ignore until a marker file names it::
 
-    blog_posts/000001-snapshot/         the whole table
-    blog_posts/000002-delta-batch7/     rows added or replaced since, with an optional label
+    blog_posts/000001-snapshot.64/              the whole table, here in 64 buckets
+    blog_posts/000002-delta-batch7/             rows added or replaced since, with an optional label
+    blog_posts/_published/000002-delta-batch7   its marker
 
 So a reader never sees half a write, a failed job leaves the table as it was, and written rows can be
 checked before they are published. A table has one writer at a time, who publishes drafts in the order written.
-Files are sorted by key, so that Parquet can skip most of a table when a few keys are looked up.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import copy
 import dataclasses
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shutterlake.operators.ranking import latest
-from shutterlake.session import reading_with
+from shutterlake.session import no_rows, reading_with
+from shutterlake.sources.buckets import Lookup, bucket_count, bucket_writer, read_folders
 from shutterlake.sources.folders import NO_SUCCESS_FILE, Folder
 from shutterlake.sources.schemas import INT, columns
 
-MARKER = "_PUBLISHED"
+MARKERS = "_published"
 SNAPSHOT, DELTA = "snapshot", "delta"
 
 # Deltas are folded into a snapshot once they are this many and this share of its bytes, which keeps the
@@ -39,7 +40,7 @@ COMPACT_SHARE = 0.25
 MAX_DELTAS = 512
 
 _FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
-_VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{DELTA})(?:-(.+))?")
+_VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{DELTA})(?:\.(\d+))?(?:-(.+))?")
 
 
 @dataclass(frozen=True, order=True)
@@ -47,25 +48,34 @@ class Version:
     number: int
     kind: str
     label: str = ""
+    # An empty delta has no bucket, and no folder.
+    buckets: int = 1
 
     @property
     def name(self) -> str:
-        return f"{self.number:06d}-{self.kind}" + (f"-{self.label}" if self.label else "")
+        buckets, label = f".{self.buckets}" if self.buckets != 1 else "", self.label and f"-{self.label}"
+        return f"{self.number:06d}-{self.kind}{buckets}{label}"
+
+    def mark_published(self, table: Folder) -> None:
+        table.write(f"{MARKERS}/{self.name}", self.name)
 
 
 @dataclass(frozen=True)
 class Draft:
-    """A finished write that readers cannot see yet: the ``added`` rows, and all ``rows`` the table would have."""
+    """A finished write that readers cannot see yet, with the rows that were ``added``."""
 
     folder: Folder
     version: Version
     added: DataFrame
-    rows: DataFrame
+    read: Callable[[], DataFrame]
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows that the table would have."""
+        return self.read()
 
-    def publish(self) -> DataFrame:
-        """Make the write visible, and return the table."""
-        self.folder.touch(f"{self.version.name}/{MARKER}")
-        return self.rows
+    def publish(self) -> None:
+        self.version.mark_published(self.folder)
 
 
 class Table:
@@ -73,6 +83,7 @@ class Table:
 
     With a ``key``, an added row replaces the row with the same non-null key; otherwise rows accumulate.
     A row whose ``required`` column is null then deletes its key. Files are in the given ``order``, or that of the key.
+    A ``bucketed`` table is laid out for :meth:`find` by the first column of that order.
     """
 
     def __init__(
@@ -85,6 +96,7 @@ class Table:
         order: Sequence[str] = (),
         required: str | None = None,
         split_by: Sequence[str] = (),
+        bucketed: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -93,6 +105,7 @@ class Table:
         self.order = list(order or key)
         self._required = required
         self._split_by = split_by
+        self._bucketed = bucketed
         self._initial = initial
         self._disregarded = 0
 
@@ -106,6 +119,17 @@ class Table:
         """The published rows. Later writes do not change the returned DataFrame."""
         return self._assemble(self._current())
 
+    def find(self, batch: DataFrame) -> DataFrame:
+        """The published rows that share the first column of the order with a row of ``batch``, and a few others."""
+        current, key = self._current(), self.schema[self.order[0]]
+        buckets = max((version.buckets for version in current), default=1)
+        return self._assemble(current, Lookup(batch.to(StructType([key])), key.name, buckets))
+
+    def written(self) -> DataFrame:
+        """The rows published since the last snapshot and in it, replaced ones too, so that filters reach the files."""
+        current = self._current()
+        return self._scan(current, self.schema) if current else self.read()
+
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
         return no_rows(self.spark, self.schema)
@@ -116,26 +140,29 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was published, so that a replayed batch can skip it."""
-        return any(version.label == label and self._is_published(version) for version in self._versions())
+        return any(version.label == label for version in self._published())
 
     def bounds(self, column: str) -> tuple:
         """The least and the greatest value that a column has had since the last snapshot, from file footers alone."""
-        current = self._current()
-        ends = F.min(column), F.max(column)
+        current, ends = self._current(), (F.min(column), F.max(column))
         if not current:
             return tuple(self._assemble(current).agg(*ends).first())
         footers = reading_with(self.spark, _FOOTER_SETTINGS).read.schema(self.schema)
-        return tuple(footers.parquet(*(f"{self.path}/{version.name}" for version in current)).agg(*ends).first())
+        return tuple(footers.parquet(*self._folders(current), recursiveFileLookup=True).agg(*ends).first())
 
     def add(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Publish added rows, and return the table."""
-        return self.draft_addition(rows, label).publish()
+        self.draft_addition(rows, label).publish()
+        return self.read()
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Publish rows in place of all earlier ones, and return the table."""
-        return self.draft_replacement(rows, label).publish()
+        draft = self.draft_replacement(rows, label)
+        draft.publish()
+        return draft.rows
 
     def draft_addition(self, rows: DataFrame, label: str = "") -> Draft:
+        """A bucketed table counts the rows first, so they should be cheap to read twice."""
         current = self._current()
         if not current and self._initial is None:
             return self.draft_replacement(rows, label)
@@ -144,12 +171,13 @@ class Table:
             draft = self.draft_replacement(self._clustered(merged) if current else merged, label)
             return dataclasses.replace(draft, added=rows)
         version = self._write(rows, DELTA, label)
-        return Draft(self._folder, version, self._scan([version], self.schema), self._assemble([*current, version]))
+        written = [version] if version.buckets else []
+        return Draft(self._folder, version, self._scan(written, self.schema), lambda: self._assemble(current + written))
 
     def draft_replacement(self, rows: DataFrame, label: str = "") -> Draft:
         version = self._write(self._without_deleted(rows), SNAPSHOT, label)
         written = self._scan([version], self.schema)
-        return Draft(self._folder, version, written, written)
+        return Draft(self._folder, version, written, lambda: written)
 
     def compact(self) -> DataFrame:
         """Fold the deltas into a new snapshot now, and return the table."""
@@ -161,38 +189,35 @@ class Table:
         Tables change as one if all are drafted under one label, the leader is published first, and the others catch
         up before they are next read.
         """
-        for last in self._versions()[-1:]:
-            if last.label and not self._is_published(last) and leader.has(last.label):
-                self._folder.touch(f"{last.name}/{MARKER}")
+        for last in self._versions(self._folder)[-1:]:
+            if last.label and last not in self._published() and leader.has(last.label):
+                last.mark_published(self._folder)
 
     def superseded(self) -> list[str]:
         """Folders older than the current snapshot, for the owner to remove once no reader needs them."""
         current = self._current()
-        return [f"{self.path}/{version.name}" for version in self._versions() if current and version < current[0]]
+        return list(self._folders([old for old in self._versions(self._folder) if current and old < current[0]]))
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _versions(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        versions = (Version(int(match[1]), match[2], match[3] or "") for match in matches)
+    def _versions(self, folder: Folder) -> list[Version]:
+        matches = filter(None, map(_VERSION_NAME.fullmatch, folder.names()))
+        versions = (Version(int(match[1]), match[2], match[4] or "", int(match[3] or 1)) for match in matches)
         return sorted(version for version in versions if version.number > self._disregarded)
 
-    def _last_number(self) -> int:
-        return max((version.number for version in self._versions()), default=self._disregarded)
+    def _published(self) -> list[Version]:
+        return self._versions(Folder(self.spark, f"{self.path}/{MARKERS}"))
 
-    def _is_published(self, version: Version) -> bool:
-        return self._folder.holds(f"{version.name}/{MARKER}")
+    def _last_number(self) -> int:
+        versions = self._versions(self._folder) + self._published()
+        return max((version.number for version in versions), default=self._disregarded)
 
     def _current(self) -> list[Version]:
-        """The newest published snapshot, followed by the deltas published after it."""
-        current: list[Version] = []
-        for version in filter(self._is_published, reversed(self._versions())):
-            current.insert(0, version)
-            if version.kind == SNAPSHOT:
-                break
-        return current
+        """The newest published snapshot, followed by the deltas with rows that were published after it."""
+        filled = [version for version in self._published() if version.buckets]
+        return filled[max((place for place, version in enumerate(filled) if version.kind == SNAPSHOT), default=0) :]
 
     def _needs_compaction(self, current: list[Version]) -> bool:
         snapshot, *deltas = current
@@ -204,33 +229,46 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> Version:
         version = Version(self._last_number() + 1, kind, label)
         rows = rows.to(self.schema)
-        if kind == DELTA and self.key:
+        if self._bucketed or (kind == DELTA and self.key):
             rows = rows.withColumn("_version", F.lit(version.number))
-        ordered = rows.sortWithinPartitions(self.order) if self.order else rows
-        ordered.write.options(**NO_SUCCESS_FILE).partitionBy(*self._split_by).parquet(f"{self.path}/{version.name}")
+        if not self._bucketed:
+            writer = (rows.sortWithinPartitions(self.order) if self.order else rows).write.partitionBy(*self._split_by)
+        elif (count := rows.count()) or kind == SNAPSHOT:
+            version = dataclasses.replace(version, buckets=bucket_count(count))
+            writer = bucket_writer(rows, self.order, version.buckets)
+        else:
+            return dataclasses.replace(version, buckets=0)
+        writer.options(**NO_SUCCESS_FILE).parquet(f"{self.path}/{version.name}")
         return version
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self.order) if self.order else rows
+        return rows.repartitionByRange(*self.order) if self.order and not self._bucketed else rows
 
     def _without_deleted(self, rows: DataFrame) -> DataFrame:
         return rows.filter(F.isnotnull(self._required)) if self._required else rows
 
-    def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{version.name}" for version in versions))
+    def _folders(self, versions: list[Version]) -> dict[str, int]:
+        return {f"{self.path}/{version.name}": version.buckets for version in versions}
 
-    def _assemble(self, versions: list[Version]) -> DataFrame:
+    def _scan(self, versions: list[Version], schema: StructType, lookup: Lookup | None = None) -> DataFrame:
+        if not versions:
+            return no_rows(self.spark, schema)
+        folders = self._folders(versions)
+        return lookup.read_folders(schema, folders) if lookup else read_folders(self.spark, schema, folders)
+
+    def _assemble(self, versions: list[Version], lookup: Lookup | None = None) -> DataFrame:
         if not versions:
             if self._initial is None:
                 return self.empty()
-            return self.empty().unionByName(self._initial, allowMissingColumns=True).select(self.schema.names)
+            initial = lookup.narrow(self._initial) if lookup else self._initial
+            return self.empty().unionByName(initial, allowMissingColumns=True).select(self.schema.names)
         snapshot, *deltas = versions
-        rows = self._scan([snapshot], self.schema)
+        rows = self._scan([snapshot], self.schema, lookup)
         if not deltas:
             return rows
         if not self.key:
-            return self._merge(rows, self._scan(deltas, self.schema))
-        changes = self._scan(deltas, columns(self.schema, _version=INT))
+            return self._merge(rows, self._scan(deltas, self.schema, lookup))
+        changes = self._scan(deltas, columns(self.schema, _version=INT), lookup)
         return self._without_deleted(self._merge(rows, latest(changes, self.key, ["_version"]).drop("_version")))
 
     def _merge(self, rows: DataFrame, added: DataFrame) -> DataFrame:
@@ -239,11 +277,6 @@ class Table:
         return rows.unionByName(added)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
-
-
 def publish(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's result as the new content of the table at ``path``, and read it back from there.
 
@@ -252,9 +285,14 @@ def publish(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFra
     return Table(rows.sparkSession, path, rows.schema, split_by=split_by).replace(rows)
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest result that :func:`publish` wrote at ``path``."""
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The Parquet folder of the newest result that :func:`publish` wrote at ``path``."""
     current = Table(spark, path, StructType())._current()
     if len(current) != 1:
         raise ValueError(f"{path} does not end in a published snapshot; read it through Table or Store.")
-    return spark.read.parquet(f"{path}/{current[0].name}")
+    return f"{path}/{current[0].name}"
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Read the newest result that :func:`publish` wrote at ``path``."""
+    return spark.read.parquet(published_folder(spark, path)).drop("_version")

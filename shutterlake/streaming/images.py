@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.ingest import merge
-from shutterlake.ingest.integrity import add_images
-from shutterlake.ingest.records import posts_meant_by
+from shutterlake.ingest.records import posts_meant_by, save_images
 from shutterlake.operators.joins import attach, matching, unseen
 from shutterlake.reports.facts import images_per_year
 from shutterlake.reports.yearly import MIN_SETTING_IMAGES, YEARS, image_matrix
-from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import IMAGE_KEY, INT, LONG, TEXT, columns
 from shutterlake.sources.store import Store
 from shutterlake.sources.table import Table, publish
@@ -37,12 +35,11 @@ class ImageAppends(StreamJob):
         self.outcomes = Table(store.spark, f"{store.folder}/image_record_outcomes", OUTCOMES)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        posts, images = posts_meant_by(batch, self.store), self.store.images
-        new = merge.with_image_ids(merge.new_image_records(batch, posts, images.read()), images.bounds("id"))
-        after = add_images(self.store, materialize(new), label)
+        posts = posts_meant_by(batch, self.store)
+        save_images(self.store, batch, posts, label)
 
         records = unseen(batch.select("record_id", *IMAGE_KEY).distinct(), self.outcomes.read(), ["record_id"])
-        stored = matching(after, batch, IMAGE_KEY)
+        stored = matching(self.store.images.find(batch), batch, IMAGE_KEY)
         stored = stored.selectExpr(*IMAGE_KEY, "record_id AS stored_by", "file_size AS stored_size")
         outcome = F.coalesce(
             "reason",

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shutterlake.extract.images import OK, file_metadata, look_up, read_headers
+from shutterlake.extract.images import OK, file_metadata, read_headers
 from shutterlake.extract.pages import Part, read_fetches, shown_images
 from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.dates import seconds_between
 from shutterlake.ingest.crawl import IMAGE_STAGE, Crawl, prepare_everything, retry_images
-from shutterlake.operators.joins import attach, matching, skip_unwanted, unseen
+from shutterlake.operators.joins import attach, matching, unseen
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import MODEL, total_bytes, with_image_totals, with_post
+from shutterlake.session import no_rows
+from shutterlake.sources.downloads import LISTING, Downloads
 from shutterlake.sources.folders import materialize, working_space
-from shutterlake.sources.schemas import IMAGE_VALUES, INSTANT, INT, PAGES, POSTS, TEXT, columns
+from shutterlake.sources.schemas import FILES, IMAGE_VALUES, INSTANT, INT, PAGES, POSTS, TEXT, columns
 from shutterlake.sources.store import Store
-from shutterlake.sources.table import Table, no_rows
+from shutterlake.sources.table import Table
 from shutterlake.streaming.job import StreamJob
 
 WAITING, STORED = "waiting", "stored"
@@ -30,44 +32,53 @@ MATCH_KEY = ["post_url", "image_url"]
 
 def _measured_files(store: Store) -> Table:
     """What the streams of a store know about downloaded files, so that each file's bytes are read once."""
-    return Table(store.spark, f"{store.folder}/file_metadata", FILE_METADATA, key=["url"])
+    return Table(store.spark, f"{store.folder}/file_metadata", FILE_METADATA, key=["url"], bucketed=True)
+
+
+def _take_in_files(store: Store, files: DataFrame, label: str = "") -> None:
+    """Measure and remember arrived files, and store the images that were waiting for them. Safe to repeat."""
+    metadata, arrived = _measured_files(store), materialize(file_metadata(files, "fetched_at"))
+    # A usable download beats a failed one, whichever came first.
+    both = arrived.withColumn("new", F.lit(True)).unionByName(metadata.find(arrived), allowMissingColumns=True)
+    both = both.withColumn("usable", F.col("status") == OK)
+    best = materialize(latest(both, ["url"], ["usable", "fetched_at", "new"]).to(FILE_METADATA))
+    metadata.draft_addition(best, label).publish()
+    retry_images(store, Crawl(no_rows(store.spark, PAGES), files, metadata=lambda _: best), arrived, label)
 
 
 class PageIngest(StreamJob):
     """Ingests every arriving page that is a post into the store.
 
-    A late older fetch adds its images but leaves the post alone. At every start the job measures the ``files``
-    that are new, downloaded anew or were unusable, and stores the images that were waiting for them.
+    A late older fetch adds its images but leaves the post alone. At every start the job reads those Parquet files of
+    the ``downloads`` that it has not seen, and stores the images that were waiting for them. With no such file, a start
+    costs one listing.
     """
 
-    def __init__(self, store: Store, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE):
+    def __init__(self, store: Store, downloads: Downloads | None = None, profile: SiteProfile = DEFAULT_PROFILE):
         super().__init__(store.folder)
-        self.store, self.files, self.profile = store, files, profile
-        self.metadata = _measured_files(store)
+        self.store, self.downloads, self.profile = store, downloads, profile
+        self.seen = Table(store.spark, f"{store.folder}/seen_downloads", LISTING)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        with working_space(self.store.spark):
-            metadata = self._measure_new_files()
-            changed = look_up(self.store.awaited.read(), metadata).filter("status != reason")
-            retry_images(self.store, self._crawl(no_rows(self.store.spark, PAGES)), changed)
+        if self.downloads:
+            with working_space(self.store.spark):
+                self._take_in_new_downloads()
         return super().start(stream, interval)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # The awaited images are published last, so they mark a finished batch.
         if not self.store.awaited.has(label):
-            prepare_everything(self.store, self._crawl(batch), label).publish()
-
-    def _crawl(self, pages: DataFrame) -> Crawl:
-        return Crawl(pages, self.files, self.profile, self.metadata.read())
-
-    def _measure_new_files(self) -> DataFrame:
-        if not self.metadata.exists():
-            return self.metadata.replace(file_metadata(self.files, "fetched_at"))
-        known, download = self.metadata.read(), ["url", "fetched_at"]
-        unsettled = materialize(self.files.select(download).join(known.filter(F.col("status") == OK), download, "anti"))
-        measured = file_metadata(skip_unwanted(self.files, unsettled, ["url"]), "fetched_at")
-        news = materialize(measured.join(skip_unwanted(known, unsettled, ["url"]), [*download, "status"], "anti"))
-        return known if news.isEmpty() else self.metadata.add(news)
+            crawl = Crawl(batch, no_rows(self.store.spark, FILES), self.profile, _measured_files(self.store).find)
+            prepare_everything(self.store, crawl, label).publish()
+
+    def _take_in_new_downloads(self) -> None:
+        """The mark is the time of the oldest unseen file, as one may be moved in after younger ones were read."""
+        listing = self.downloads.listing()
+        unseen_files = listing.join(self.seen.read(), LISTING.names, "left_anti")
+        mark, newest = unseen_files.agg(F.min("written"), F.max("written")).first()
+        if mark is not None:
+            _take_in_files(self.store, self.downloads.written_between(mark, newest))
+            self.seen.replace(listing)
 
     def result(self) -> DataFrame:
         """The posts that the stream has touched, with totals over all their images."""
@@ -85,15 +96,9 @@ class ImageRetries(StreamJob):
     def __init__(self, store: Store, starting_images: DataFrame):
         super().__init__(store.folder)
         self.store, self.starting_images = store, starting_images
-        self.metadata = _measured_files(store)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = materialize(file_metadata(batch, "fetched_at"))
-        # A usable download beats a failed one, whichever came first.
-        both = arrived.unionByName(skip_unwanted(self.metadata.read(), arrived, ["url"]))
-        best = materialize(latest(both.withColumn("usable", F.col("status") == OK), ["url"], ["usable", "fetched_at"]))
-        self.metadata.add(best, label)
-        retry_images(self.store, Crawl(no_rows(self.store.spark, PAGES), batch, metadata=best), arrived, label)
+        _take_in_files(self.store, batch, label)
 
     def result(self) -> DataFrame:
         """Each shown image that the store did not start with: its ``outcome`` and, if it is stored, its values."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.ingest import merge
-from shutterlake.ingest.integrity import add_posts
+from shutterlake.ingest.records import save_posts
 from shutterlake.operators.concurrency import side_by_side
 from shutterlake.operators.joins import matching
 from shutterlake.operators.ranking import top_ranks
@@ -36,11 +36,9 @@ class PostUpserts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        newer = merge.posts_to_write(merge.match_posts(self.store.posts.read(), batch, RECORD_ORDER))
-        numbered = merge.with_post_ids(newer, self.store.posts.bounds("id"))
         side_by_side(
             batch.sparkSession,
-            lambda: add_posts(self.store, materialize(numbered), label),
+            lambda: save_posts(self.store, batch, label),
             lambda: self.rejected.add(merge.unusable_post_records(batch), label),
         )
 
@@ -62,12 +60,12 @@ class TopTags(StreamJob):
         super().__init__(folder)
         spark = posts.sparkSession
         self.k = k
-        self.posts = Table(spark, f"{folder}/counted_posts", STORED_POSTS, key=["url"], initial=posts)
+        self.posts = Table(spark, f"{folder}/counted_posts", STORED_POSTS, key=["url"], initial=posts, bucketed=True)
         counts = _with_cell(tag_counts(posts))
         self.counts = Table(spark, f"{folder}/tag_counts", TAG_COUNTS, key=["cell"], initial=counts, required="uses")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        matched = merge.match_posts(self.posts.read(), batch, RECORD_ORDER)
+        matched = merge.match_posts(self.posts.find(batch), batch, RECORD_ORDER)
         newer = materialize(merge.posts_to_write(matched))
         # Counts go first: until the posts are written too, a replay finds the same changes and skips this.
         if not self.counts.has(label):

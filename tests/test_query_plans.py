@@ -15,8 +15,11 @@ from shutterlake.extract.images import file_metadata
 from shutterlake.ingest import audit, integrity
 from shutterlake.ingest.merge import match_posts, new_image_records
 from shutterlake.operators.joins import skip_unwanted
+from shutterlake.operators.membership import key_filter
+from shutterlake.sources import buckets
 from shutterlake.sources.dataset import Dataset
 from shutterlake.sources.schemas import RECORD_ORDER
+from shutterlake.sources.table import Table
 from tests.support import pictures
 from tests.support.compare import tuples_of
 
@@ -110,11 +113,13 @@ def test_unwanted_files_are_dropped_before_python_beyond_the_key_limit(spark, se
 def test_the_integrity_check_passes_on_few_stored_rows_beyond_the_key_limit(spark, sample_dir, tmp_path, monkeypatch):
     store = Dataset(spark, sample_dir).open_store(str(tmp_path))
     stored, passed = store.images.replace(store.images.read()), []
-    added = stored.filter("id % 50 = 0").withColumns({"id": F.expr("id + 10000000000"), "url": F.expr("url || '?new'")})
-    limited = partial(skip_unwanted, limit=100)
-    monkeypatch.setattr(integrity, "skip_unwanted", lambda *given: passed.append(limited(*given)) or passed[-1])
+    added = stored.filter("post_id % 50 = 0")
+    added = added.withColumns({"id": F.expr("id + 10000000000"), "url": F.expr("url || '?new'")})
+    find = Table.find
+    monkeypatch.setattr(buckets, "key_filter", partial(key_filter, limit=100))
+    monkeypatch.setattr(Table, "find", lambda *given: passed.append(find(*given)) or passed[-1])
 
-    integrity.verify(store.posts.read(), store.images.draft_addition(added))
+    integrity.verify(store, images=added)
 
     assert 100 < added.count() <= passed[0].count() < 0.1 * stored.count()
 
@@ -124,8 +129,9 @@ def test_one_post_is_looked_up_by_a_pushed_down_key(spark, settings, odd_dir, tm
     data = Dataset(spark, odd_dir)
     store = data.open_store(str(tmp_path))
     record = data.post_records.limit(1).withColumn("url", F.lit("http://h/1"))
+    store.posts.compact()
 
-    plan = plan_text(match_posts(store.posts.compact(), record, RECORD_ORDER))
+    plan = plan_text(match_posts(store.posts.find(record), record, RECORD_ORDER))
 
     assert re.search(r"blog_posts.*PushedFilters: \[[^]]*EqualTo\(url,http://h/1\)", plan)
     assert store.posts.bounds("id") == tuple(data.posts.agg(F.min("id"), F.max("id")).first())
