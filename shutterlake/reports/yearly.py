@@ -48,31 +48,52 @@ def cameras_by_year(
     posts: DataFrame, images: DataFrame, years: Sequence[int] = YEARS, min_images: int = MIN_CAMERA_IMAGES
 ) -> DataFrame:
     """Images per well-used camera and year, in order of each camera's first capture."""
-    first_capture = F.min("exif_date_time").alias("exif_date_time")
-    per_post = images_per_post(images.filter(F.isnotnull(MODEL)), MODEL, first_capture)
-    matrix = image_matrix(with_post(per_post, posts, publication_year()), [MODEL], years, min_images, first_capture)
+    per_post = images_per_post(images.filter(F.isnotnull(MODEL)), MODEL, _first_capture())
+    return camera_matrix(with_post(per_post, posts, publication_year()), years, min_images)
+
+
+def camera_matrix(counts: DataFrame, years: Sequence[int] = YEARS, min_images: int = MIN_CAMERA_IMAGES) -> DataFrame:
+    """The camera report from any counts of ``images`` that each have a model, a ``year`` and a first capture."""
+    matrix = image_matrix(counts, [MODEL], years, min_images, _first_capture())
     return _numbered(matrix, F.asc_nulls_last("exif_date_time"), MODEL).drop("exif_date_time")
 
 
+def _first_capture() -> Column:
+    return F.min("exif_date_time").alias("exif_date_time")
+
+
 def iso_by_year(
     posts: DataFrame, images: DataFrame, years: Sequence[int] = YEARS, min_images: int = MIN_SETTING_IMAGES
 ) -> DataFrame:
     """Images per common ISO setting and year, in numeric order; settings that are no integer come last."""
     per_post = images_per_post(images.filter(F.isnotnull("exif_iso")), "exif_iso")
-    matrix = image_matrix(with_post(per_post, posts, publication_year()), ["exif_iso"], years, min_images)
+    return iso_matrix(with_post(per_post, posts, publication_year()), years, min_images)
+
+
+def iso_matrix(counts: DataFrame, years: Sequence[int] = YEARS, min_images: int = MIN_SETTING_IMAGES) -> DataFrame:
+    """The ISO report from any counts of ``images`` that each have a setting and a ``year``."""
+    matrix = image_matrix(counts, ["exif_iso"], years, min_images)
     return _numbered(matrix, parse_integer(F.col("exif_iso")).asc_nulls_last(), "exif_iso")
 
 
 def posts_by_year(posts: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Posts per year as one labelled row; no row without posts."""
-    dated = posts.select(F.lit(POSTS_LABEL).alias("metric"), publication_year(), F.lit(1).alias("posts"))
-    return dated.groupBy("metric").agg(*year_columns("posts", years))
+    return post_matrix(posts.select(publication_year(), F.lit(1).alias("posts")), years)
+
+
+def post_matrix(counts: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """The post report from any counts of ``posts`` that each have a ``year``."""
+    return counts.withColumn("metric", F.lit(POSTS_LABEL)).groupBy("metric").agg(*year_columns("posts", years))
 
 
 def popular_dimensions(posts: DataFrame, images: DataFrame) -> DataFrame:
     """The commonest image size of every year, portrait and landscape alike."""
     sides = F.struct(F.greatest("width", "height").alias("longer"), F.least("width", "height").alias("shorter"))
-    counts = images_per_year(posts, images.withColumn("sides", sides), "sides")
+    return commonest_sizes(images_per_year(posts, images.withColumn("sides", sides), "sides"))
+
+
+def commonest_sizes(counts: DataFrame) -> DataFrame:
+    """The size report from one count of ``images`` per ``year`` and ``sides``, the ``longer`` and the ``shorter``."""
     sizes = counts.withColumn("image_size", size_label("sides.longer", "sides.shorter"))
     winners = sizes.groupBy(year_start("year").alias("date_published")).agg(
         commonest("image_size", "images").alias("image_size"), F.max("images").alias("count")

@@ -5,22 +5,26 @@ shift; tags are a JSON array; and keys are declared on a SHA-256 digest of the a
 differ in how long a key may be and in whether its case and trailing spaces matter. Existing tables of
 the same names with native timestamps and arrays are read and written as they are. JDBC fills a timestamp column
 that has no zone with the JVM's local time, so run Spark's JVMs in UTC for those.
+
+A batch is loaded into a staging table and meets the stored rows inside the database, so its cost follows its own size.
+Saving needs the right to create tables, and on post and image only those to select, insert and update.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from shutterlake.operators.keys import IdRange
+from shutterlake.operators.keys import IdRange, unique_number, with_fresh_ids
 from shutterlake.sources import schemas
+from shutterlake.sources.dialects import dialect_of
 from shutterlake.sources.folders import materialize
 
 log = logging.getLogger(__name__)
@@ -28,6 +32,8 @@ log = logging.getLogger(__name__)
 POST_TABLE, IMAGE_TABLE = "post", "image"
 WRITE_ATTEMPTS = 3
 CONNECTIONS = 8
+# Addresses in large objects cannot be compared, and are matched by this many of their first characters.
+ADDRESS_HEAD = 1000
 
 _CONSTRAINTS = (
     f"ALTER TABLE {POST_TABLE} ADD UNIQUE (url_key)",
@@ -50,6 +56,7 @@ class Database:
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
+        self.dialect = dialect_of(url)
 
     def export(self, posts: DataFrame, images: DataFrame) -> None:
         """Like :meth:`load`, but also overwrite the posts that have changed since an earlier export."""
@@ -75,6 +82,43 @@ class Database:
         """All images, or as they are now, those ``of_posts`` that are given by their distinct ``id``."""
         return self._read(IMAGE_TABLE, schemas.IMAGES, "post_id", of_posts)
 
+    def find_posts(self, addresses: DataFrame) -> DataFrame:
+        """As they are now, the posts with exactly the ``url`` of one of these rows.
+
+        The database matches the addresses, by its index if it has one. It may compare loosely, so Spark does so again.
+        """
+        urls, address = addresses.select("url").dropna().distinct(), self._address(POST_TABLE)
+        wanted = materialize(urls.withColumn("id", unique_number(["url"])))
+        with (
+            self._staged(POST_TABLE, self._encode(POST_TABLE, wanted.schema, wanted)) as staged,
+            self._derived("address", f"SELECT DISTINCT {address.format(staged)} AS address FROM {staged}") as listed,
+            self._derived(
+                "id",
+                f"SELECT id FROM {POST_TABLE} WHERE {address.format(POST_TABLE)} IN (SELECT address FROM {listed})",
+            ) as found,
+        ):
+            posts = self._read_named(POST_TABLE, schemas.POSTS, "id", found)
+        return posts.join(wanted, "url", "left_semi").select(schemas.POSTS.names)
+
+    def query(self, statement: str, schema: StructType) -> DataFrame:
+        """Have the database run a query now, and keep these columns of its result."""
+        options = {**self.properties, "fetchsize": "5000"}
+        if self.dialect.exact_session:
+            options["sessionInitStatement"] = self.dialect.exact_session
+        answer = self.spark.read.jdbc(self.url, f"({statement}) answer", properties=options)
+        return materialize(_decoded(answer, schema))
+
+    def add_posts(self, posts: DataFrame, taken: IdRange) -> bool:
+        """Insert, under new ids, posts that the table lacked when it had the ``taken`` ids.
+
+        False tells that some were left out, because another writer has since saved what may be the same post.
+        """
+        return self._add(POST_TABLE, schemas.POSTS, ["url"], posts, taken)
+
+    def add_images(self, images: DataFrame, taken: IdRange) -> bool:
+        """Like :meth:`add_posts`, for images."""
+        return self._add(IMAGE_TABLE, schemas.IMAGES, schemas.IMAGE_KEY, images, taken)
+
     def insert_posts(self, posts: DataFrame) -> None:
         """Insert the posts whose ids the table lacks."""
         self._insert(POST_TABLE, schemas.POSTS, posts)
@@ -84,23 +128,54 @@ class Database:
         self._insert(IMAGE_TABLE, schemas.IMAGES, images)
 
     def update_posts(self, posts: DataFrame) -> None:
-        """Overwrite the values of the posts with these ids: load them in parallel, then merge in one statement."""
-        assignments = ", ".join(f"{name} = changed.{name}" for name in schemas.POST_VALUES.names)
+        """Overwrite the values of the posts with these ids: load them in parallel, then update in one statement."""
         with self._staged(POST_TABLE, self._encode(POST_TABLE, schemas.POSTS, posts)) as staging:
-            self.execute(
-                f"MERGE INTO {POST_TABLE} kept USING {staging} changed ON kept.id = changed.id "
-                f"WHEN MATCHED THEN UPDATE SET {assignments}"
-            )
+            new_value = f"(SELECT changed.{{0}} FROM {staging} changed WHERE changed.id = {POST_TABLE}.id)"
+            assignments = ", ".join(f"{name} = {new_value.format(name)}" for name in schemas.POST_VALUES.names)
+            self.execute(f"UPDATE {POST_TABLE} SET {assignments} WHERE id IN (SELECT id FROM {staging})")
+
+    def restart_counter(self, table: str, first: int) -> None:
+        """Let a table that numbers its own rows go on from ``first``."""
+        if self._numbers_itself(table):
+            self.execute(self.dialect.restart_counter.format(table=table, first=first))
+
+    def column_type(self, table: str, name: str) -> DataType:
+        """The type as which Spark reads a column."""
+        return _types(self._schema(table))[name]
+
+    def qualified(self, table: str) -> str:
+        """The table's name together with that of its schema."""
+        with self._catalog(table) as (_, (_, schema, _)):
+            return f'"{schema}".{table}' if schema else table
 
     def id_range(self, table: str) -> IdRange:
         """Asked one by one, the lowest and the highest id are each an index probe."""
         return self._value(f"SELECT MIN(id) FROM {table}"), self._value(f"SELECT MAX(id) FROM {table}")
 
-    def execute(self, *statements: str) -> None:
-        """Run the statements in one transaction."""
+    def execute(self, *statements: str) -> int:
+        """Run the statements in one transaction, and tell how many rows the last one changed."""
         with self._transaction() as connection:
             for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+                running = connection.createStatement()
+                running.execute(statement)
+            return running.getUpdateCount()
+
+    def _add(self, table: str, schema: StructType, key: Sequence[str], rows: DataFrame, taken: IdRange) -> bool:
+        """A table with a counter hands out the ids itself, and may have other writers. Any other has just this one."""
+        if not self._numbers_itself(table):
+            self._insert(table, schema, with_fresh_ids(rows, key, taken))
+            return True
+        rows = materialize(self._encode(table, schema, rows.withColumn("id", unique_number(key))))
+        names = ", ".join(name for name in rows.columns if name != "id")
+        parts = (self._address(table) if name == "url" else f"{{}}.{name}" for name in key)
+        rival = [f"{part.format('kept')} = {part.format('added')}" for part in parts]
+        rival += [] if taken[1] is None else [f"kept.id > {taken[1]}"]
+        with self._staged(table, rows) as staging:
+            added = self.execute(
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} added "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} kept WHERE {' AND '.join(rival)})"
+            )
+        return added == rows.count()
 
     def _insert(self, table: str, schema: StructType, rows: DataFrame) -> None:
         """Fill an empty table directly. Otherwise the database skips the ids it has, so the table is never read."""
@@ -129,6 +204,20 @@ class Database:
         finally:
             self.execute(f"DROP TABLE {staging}")
 
+    @contextmanager
+    def _derived(self, column: str, query: str) -> Iterator[str]:
+        """An indexed table with the one column that a query gives, for the length of the block."""
+        table = f"derived_{uuid.uuid4().hex}"
+        self.execute(
+            f"CREATE TABLE {table} AS {query} WITH NO DATA",
+            f"INSERT INTO {table} {query}",
+            f"CREATE INDEX {table}_index ON {table} ({column})",
+        )
+        try:
+            yield table
+        finally:
+            self.execute(f"DROP TABLE {table}")
+
     def _fill(self, table: str, rows: DataFrame) -> None:
         """Write the rows to an empty table, one transaction per connection.
 
@@ -150,19 +239,37 @@ class Database:
 
     def _encode(self, table: str, schema: StructType, rows: DataFrame) -> DataFrame:
         """The rows as the table's own columns want them."""
-        own = self.spark.read.jdbc(self.url, table, properties=self.properties).schema
-        digest = ["sha2(url, 256) AS url_key"] if "url_key" in map(str.lower, own.names) else []
+        own = self._schema(table)
+        digest = ["sha2(url, 256) AS url_key"] if "url_key" in _types(own) else []
         return rows.selectExpr(*_converted(schema, own, _ENCODERS), *digest)
 
-    def _read(self, table: str, schema: StructType, post_id: str, posts: DataFrame | None) -> DataFrame:
-        def decoded(rows: DataFrame) -> DataFrame:
-            return rows.selectExpr(*_converted(schema, rows.schema, _DECODERS)).to(schema)
+    def _schema(self, table: str) -> StructType:
+        return self.spark.read.jdbc(self.url, table, properties=self.properties).schema
+
+    def _address(self, table: str) -> str:
+        """What the database can compare of a row's address, with a gap for the table's alias."""
+        if "url_key" in _types(self._schema(table)):
+            return "{}.url_key"
+        is_large = "CLOB" in self._about_column(table, "url", "TYPE_NAME").upper()
+        return f"CAST({{}}.url AS VARCHAR({ADDRESS_HEAD}))" if is_large else "{}.url"
 
+    def _numbers_itself(self, table: str) -> bool:
+        return self._about_column(table, "id", "IS_AUTOINCREMENT") == "YES"
+
+    def _about_column(self, table: str, column: str, attribute: str) -> str:
+        with self._catalog(table) as (catalog, place):
+            found = catalog.getColumns(*place, column.upper() if catalog.storesUpperCaseIdentifiers() else column)
+            return found.getString(attribute) if found.next() else ""
+
+    def _read(self, table: str, schema: StructType, post_id: str, posts: DataFrame | None) -> DataFrame:
         if posts is None:
-            return decoded(self._scan(table))
+            return _decoded(self._scan(table), schema)
         with self._staged(POST_TABLE, posts.select("id")) as wanted:
-            chosen = f"(SELECT kept.* FROM {table} kept JOIN {wanted} wanted ON kept.{post_id} = wanted.id) chosen"
-            return materialize(decoded(self._scan(chosen)))
+            return self._read_named(table, schema, post_id, wanted)
+
+    def _read_named(self, table: str, schema: StructType, post_id: str, wanted: str) -> DataFrame:
+        chosen = f"(SELECT kept.* FROM {table} kept JOIN {wanted} wanted ON kept.{post_id} = wanted.id) chosen"
+        return materialize(_decoded(self._scan(chosen), schema))
 
     def _scan(self, table: str) -> DataFrame:
         """Spark applies all filters itself, as a database may compare text loosely or, if it is long, not at all."""
@@ -232,9 +339,17 @@ class Database:
             connection.commit()
 
 
+def _types(schema: StructType) -> dict[str, DataType]:
+    return {field.name.lower(): field.dataType for field in schema}
+
+
+def _decoded(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*_converted(schema, rows.schema, _DECODERS)).to(schema)
+
+
 def _converted(schema: StructType, own: StructType, converters: Mapping) -> list[str]:
     """The columns of ``schema``, converted where the table's ``own`` type for them is another."""
-    own_types = {field.name.lower(): field.dataType for field in own}
+    own_types = _types(own)
     return [
         field.name
         if own_types[field.name] == field.dataType
