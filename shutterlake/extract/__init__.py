@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from shutterlake.extract import exif, image_headers, markup
+from shutterlake.extract import charsets, exif, image_headers, markup
 
 # The per-document helpers travel with each task, so executors need not have this package installed.
-for _helper in (exif, image_headers, markup):
+for _helper in (charsets, exif, image_headers, markup):
     cloudpickle.register_pickle_by_value(_helper)

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
+from shutterlake.extract.charsets import decode_page
 from shutterlake.sources.folders import Folder
-from shutterlake.sources.schemas import CACHE_MANIFEST
+from shutterlake.sources.schemas import CACHE_MANIFEST, FILES, PAGES
 
 # A task hands its files on once it holds this many bytes.
 BATCH_BYTES = 32 << 20
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+def read_manifest(spark: SparkSession, path: str, schema: StructType = CACHE_MANIFEST) -> DataFrame:
     """The Parquet manifest: each ``url`` and its ``file_name`` relative to the cache folder."""
-    return spark.read.schema(CACHE_MANIFEST).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -28,36 +31,55 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
 
 
 def read_cache(manifest: DataFrame, folder: str) -> DataFrame:
-    """Each manifest ``url`` with the ``content`` of its file, null if the folder has no such file.
+    """Each manifest ``url`` with the ``content`` of its file, null if the folder has no such file."""
+    with_content = _with_files(_spread(manifest, "url"), folder, FILES["content"], lambda content, _: content)
+    return with_content.select("url", "content")
+
+
+def read_page_cache(manifest: DataFrame, folder: str) -> DataFrame:
+    """Each fetch of the manifest, once, with the ``html`` of its file in any character set; null without a file."""
+    fetches = _spread(manifest, "fetch_id").dropDuplicates(["fetch_id"])
+    pages = _with_files(fetches, folder, PAGES["html"], lambda content, entry: decode_page(content, entry["charset"]))
+    return pages.select("fetch_id", "url", "fetched_at", "html")
+
+
+def _spread(manifest: DataFrame, key: str) -> DataFrame:
+    """The manifest is tiny beside the files it names, so its size must not decide the parallelism."""
+    spark = manifest.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return manifest.repartition(tasks, key)
+
+
+def _with_files(
+    manifest: DataFrame, folder: str, field: StructField, convert: Callable[[bytes, dict], bytes | str]
+) -> DataFrame:
+    """Add the ``field`` that ``convert`` makes of each entry's file and the entry.
 
     Tasks open the files that their part of the manifest names. Spark's ``binaryFile`` source would instead
     list the whole cache on one machine, shuffle the bytes to meet their addresses, and lose empty files.
     """
-    spark = manifest.sparkSession
-    uri = arrow_uri(spark, folder)
+    uri, kind = arrow_uri(manifest.sparkSession, folder), to_arrow_type(field.dataType)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
 
-        def content_of(name: str | None) -> bytes | None:
+        def content_of(entry: dict) -> bytes | str | None:
+            name = entry["file_name"]
             if not name or ".." in name.split("/"):
                 return None
             try:
                 with files.open_input_file(f"{root}/{name}") as file:
-                    return file.read()
+                    return convert(file.read(), entry)
             except FileNotFoundError:
                 return None
 
         for batch in batches:
             contents, held = [], 0
-            for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
-                contents.append(content_of(name))
+            for end, entry in enumerate(batch.to_pylist(), start=1):
+                contents.append(content_of(entry))
                 held += len(contents[-1] or b"")
                 if held >= BATCH_BYTES or end == len(batch):
-                    urls = batch["url"][end - len(contents) : end]
-                    yield pa.record_batch([urls, pa.array(contents, pa.binary())], ["url", "content"])
+                    yield batch[end - len(contents) : end].append_column(field.name, pa.array(contents, kind))
                     contents, held = [], 0
 
-    # The manifest is tiny beside the files it names, so its size must not decide the parallelism.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return manifest.repartition(tasks, "url").mapInArrow(read_files, "url string, content binary")
+    return manifest.mapInArrow(read_files, StructType([*manifest.schema, field]))

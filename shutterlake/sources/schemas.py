@@ -50,6 +50,7 @@ IMAGE_RECORDS = columns(
     columns(record_id=LONG, scraped_at=INSTANT, post_id=LONG, url=TEXT), _image_values(capture_time=TEXT)
 )
 CACHE_MANIFEST = columns(url=TEXT, file_name=TEXT)
+PAGE_MANIFEST = columns(fetch_id=LONG, url=TEXT, fetched_at=INSTANT, file_name=TEXT, charset=TEXT)
 
 # What makes one version of a post newer than another.
 FETCH_ORDER = ["fetched_at", "fetch_id"]

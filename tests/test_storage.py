@@ -12,14 +12,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from shutterlake.extract.charsets import decode_page
 from shutterlake.operators.concurrency import side_by_side
-from shutterlake.plans import extraction
+from shutterlake.plans import extraction, ingestion
 from shutterlake.sources import table as tables
 from shutterlake.sources.folders import materialize, shared_folder, working_space
-from shutterlake.sources.schemas import CACHE_MANIFEST, INT, TEXT, columns
+from shutterlake.sources.schemas import CACHE_MANIFEST, INT, PAGE_MANIFEST, TEXT, columns
 from shutterlake.sources.table import Table, publish, read_published
 from tests.support import datasets
-from tests.support.compare import tuples_of
+from tests.support.compare import tuples_of, utc, with_stated_columns
 
 SCHEMA = columns(key=TEXT, value=INT)
 
@@ -136,3 +137,48 @@ def test_a_download_cache_is_imported_byte_for_byte(spark, tmp_path, monkeypatch
         (url, False, None, None) if content is None else (url, True, len(content), hashlib.sha256(content).hexdigest())
         for url, content in expected
     ]
+
+
+# The broken byte sequences are made up for the test.
+@pytest.mark.parametrize(
+    ("content", "charset", "text"),
+    [
+        ("<meta charset=koi8-r>Ёж\r\n".encode("cp1251"), "windows-1251", "<meta charset=koi8-r>Ёж\r\n"),
+        ("\ufeff\ufeff<meta charset=koi8-r>😀".encode("utf-16-be"), None, "\ufeff<meta charset=koi8-r>😀"),
+        ("\ufeff\0Ёж".encode("utf-16-le"), None, "\0Ёж"),
+        ("\ufeffЁж".encode(), None, "Ёж"),
+        ("\ufeffЁж".encode(), "UTF-8", "\ufeffЁж"),
+        ("яюЁж".encode("cp1251"), "windows-1251", "яюЁж"),
+        ("<META content='a; Charset=KOI8-R'>Ёж".encode("koi8-r"), "unheard-of", "<META content='a; Charset=KOI8-R'>Ёж"),
+        ("<meta charset=utf-16>Ёж".encode(), "zlib", "<meta charset=utf-16>Ёж"),
+        (b"a\xff\x98", None, "a\ufffd\ufffd"),
+        (b"+2AA-", "utf-7", "?"),
+        (b"", "\0", ""),
+    ],
+)
+def test_a_page_is_decoded_by_charset_then_mark_then_declaration(content, charset, text):
+    assert decode_page(content, charset) == text
+
+
+def test_an_imported_page_cache_can_be_ingested(spark, tmp_path):
+    page, cache = datasets.post_page("Ёж", "5 марта 2015, 14:30") + "\r\n", tmp_path / "cache"
+    files = {"_narrow": page.encode("cp1251"), "wide.gz": page.encode("utf-16"), "empty": b""}
+    cache.mkdir()
+    for name, content in files.items():
+        (cache / name).write_bytes(content)
+    entries = [
+        {"fetch_id": number, "url": f"http://h/{number}", "fetched_at": utc(2021), "file_name": name}
+        for number, name in enumerate([*files, "missing", None])
+    ]
+    entries[0]["charset"] = "windows-1251"
+    pq.write_table(datasets.arrow_table(entries * 2, PAGE_MANIFEST), tmp_path / "manifest.parquet")
+    crawl = datasets.write_only(tmp_path / "crawl", image_files=[])
+
+    listing = extraction.import_page_cache(spark, str(cache), f"{tmp_path}/manifest.parquet", crawl)
+
+    whole, blank = (hashlib.sha256(text.encode()).hexdigest() for text in (page, ""))
+    outcomes = [(whole, "ok", "Ёж")] * 2 + [(blank, "no_body", None)] + [(None, "missing_page", None)] * 2
+    found = tuples_of(with_stated_columns("import_page_cache", listing), "fetch_id", "html_sha256", "status", "title")
+    assert found == [(number, *outcome) for number, outcome in enumerate(outcomes)]
+    posts = tuples_of(ingestion.rebuild_store(spark, crawl), "title", "date_published")
+    assert posts == [("Ёж", utc(2015, 3, 5, 14, 30))] * 2
