@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterlake.extract.pages import Part, read_fetches
-from shutterlake.ingest import audit, changes, integrity, records
+from shutterlake.ingest import audit, changes, integrity, lookup, migration, pruning, records, relational, requests
 from shutterlake.ingest.archive import END_YEAR
 from shutterlake.ingest.crawl import Crawl
 from shutterlake.reports.facts import posts_with_images, total_bytes, with_image_totals
-from shutterlake.sources.database import CONNECTIONS
+from shutterlake.sources.database import CONNECTIONS, Database
 from shutterlake.sources.dataset import Dataset
 from shutterlake.sources.embedded_database import open_database
 from shutterlake.sources.folders import materialize, output_folder
 from shutterlake.sources.schemas import POST_VALUES
+from shutterlake.sources.store import Store
 from shutterlake.sources.table import publish
 
 
@@ -30,6 +31,20 @@ def append_images(spark: SparkSession, data_dir: str, output: str | None = None)
     return records.append_images(data.open_store(output), data.image_records)
 
 
+def lookup_posts(spark: SparkSession, store: str, data_dir: str | None = None, url: str | None = None) -> DataFrame:
+    """Fetch from the store the posts that a data folder's requests name, or the one at ``url``, with their images."""
+    if (data_dir is None) == (url is None):
+        raise ValueError("Give either a data folder with requests or one address.")
+    queue = Dataset(spark, data_dir).requests if url is None else requests.single_request(spark, post_url=url)
+    return lookup.posts_at(Store(spark, store), requests.requested_posts(queue))
+
+
+def prune_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Remove from the store the posts that are gone and the images no longer shown, and list the files set free."""
+    data = Dataset(spark, data_dir)
+    return pruning.prune(data.open_store(output), data.pages)
+
+
 def integrity_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the rows that would break a constraint if the waiting records were appended as they are."""
     data = Dataset(spark, data_dir)
@@ -61,13 +76,31 @@ def database_upsert(
     records.set_aside_image_records(data.image_records, data.posts, output)
     with open_database(spark, jdbc_url, connections) as database:
         database.load(data.posts, data.images)
-        records.save_to_database(database, data.posts, data.post_records, data.image_records)
+        relational.save_records(database, data.posts, data.post_records, data.image_records)
         totals = {"images": F.count("*"), "image_bytes": total_bytes()}
         posts = materialize(with_image_totals(database.read_posts(), database.read_images(), **totals))
     posts = posts.join(data.posts.select("url", F.lit(True).alias("was_stored")), "url", "left")
     return posts.selectExpr("url", "if(was_stored, id, NULL) AS stored_id", *POST_VALUES.names, *totals)
 
 
+def migrate_to_database(
+    spark: SparkSession, data_dir: str, jdbc_url: str, output: str | None = None, connections: int = CONNECTIONS
+) -> DataFrame:
+    """Move the store into a database's empty tables with 32-bit, self-numbering ids, and map the old ids to the new."""
+    data, database = Dataset(spark, data_dir), Database(spark, jdbc_url, connections=connections)
+    return migration.move_store(database, data.starting_posts(), data.starting_images(), output_folder(spark, output))
+
+
+def save_posts_to_database(
+    spark: SparkSession, data_dir: str, jdbc_url: str, output: str | None = None, connections: int = CONNECTIONS
+) -> DataFrame:
+    """Save the waiting post records in a database that others write to as well, and return the posts that they name."""
+    waiting, database = Dataset(spark, data_dir).post_records, Database(spark, jdbc_url, connections=connections)
+    records.set_aside_post_records(waiting, output_folder(spark, output))
+    relational.save_posts(database, waiting)
+    return database.find_posts(waiting)
+
+
 def post_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the edit history that merging the post records would overwrite."""
     history = changes.post_history(Dataset(spark, data_dir).post_records)

@@ -372,6 +372,33 @@ class Naive:
             if image_url not in [shown for _, _, shown in versions[-1]["images"]]
         ]
 
+    def prune_store(self):
+        deciding = [row for row in self.tables["crawl_pages"] if row["html"] is not None or row["http_status"] == 404]
+        last = {row["url"]: row for row in sorted(deciding, key=lambda row: (row["fetched_at"], row["fetch_id"]))}
+        gone_at = {url: row["fetched_at"] for url, row in last.items() if row["http_status"] == 404}
+        stale = {row["image_id"] for row in self.stale_images()}
+        galleries = grouped(self.tables["blog_images"], lambda image: image["post_id"])
+        left = {
+            post["id"]: [image for image in galleries.get(post["id"], []) if image["id"] not in stale]
+            for post in self.tables["blog_posts"]
+            if post["url"] not in gone_at
+        }
+        needed = {image["url"] for gallery in left.values() for image in gallery}
+
+        def summary(post: dict) -> dict:
+            gallery = galleries.get(post["id"], [])
+            removed = [image for image in gallery if post["url"] in gone_at or image["id"] in stale]
+            return {
+                "post_id": post["id"],
+                "gone_at": gone_at.get(post["url"]),
+                "images_removed": len(removed),
+                "bytes_removed": sum(image["file_size"] or 0 for image in removed),
+                "files_released": sum(image["url"] not in needed for image in removed),
+                "images_left": len(gallery) - len(removed),
+            }
+
+        return list(map(summary, self.tables["blog_posts"]))
+
     def audit_stored_images(self):
         rows = []
         for image in self.tables["blog_images"]:

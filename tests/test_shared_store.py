@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shutterlake.ingest import merge
+from shutterlake.ingest.pruning import released_files
 from shutterlake.plans import ingestion, maintenance, reporting, streams
-from shutterlake.reports.facts import MODEL, images_per_year
-from shutterlake.reports.views import attach_views
+from shutterlake.reports.facts import MODEL, images_per_year, posts_with_images
+from shutterlake.reports.stored_views import attach_views
 from shutterlake.sources import table as tables
 from shutterlake.sources.store import Store
 from shutterlake.sources.table import Draft
+from shutterlake.streaming import pages
 from tests.support import datasets, pictures
 from tests.support.compare import assert_same, tuples_of, utc, with_stated_columns
 from tests.support.naive import naive
@@ -105,7 +108,7 @@ def test_image_records_are_held_against_the_posts_of_the_store(site):
     ],
 )
 def test_no_writer_publishes_a_repeated_id(site, monkeypatch, job, table):
-    monkeypatch.setattr(merge, "fresh_id", lambda *_: F.lit(1).cast("long"))
+    monkeypatch.setattr(merge, "with_fresh_ids", lambda rows, *_, **__: rows.withColumn("id", F.lit(1).cast("long")))
     rows = {
         "blog_posts": [{"id": 1, "url": A}],
         "blog_images": [{"id": 1, "post_id": 1, "url": "x"}],
@@ -131,6 +134,72 @@ def test_a_restarted_stream_stores_a_late_file_without_a_new_page(site):
     assert site.store.rejects.read().isEmpty() and site.store.awaited.read().isEmpty()
 
 
+def test_a_restart_reads_only_the_downloads_that_it_has_not_seen(site, spark, tmp_path, monkeypatch):
+    inbox, downloads = tmp_path / "crawl_pages", tmp_path / "crawl" / "image_files.parquet"
+    downloads.mkdir(parents=True)
+    photos = [f"http://h/{number}.jpg" for number in range(3)]
+    site.stream(streams.stream_ingest, "crawl_pages", [fetch(1, A, images=photos)])
+
+    def restart() -> int:
+        return streams.stream_ingest(spark, str(downloads.parent), str(inbox), site.store.folder).first().images
+
+    # The last file arrives late, with a time before those of the others.
+    for number, written in enumerate([2_000, 3_000, 1_000]):
+        path = downloads / f"{number}.parquet"
+        file = {"url": photos[number], "fetched_at": utc(2021), "content": pictures.jpeg(9, 6)}
+        pq.write_table(datasets.arrow_table([file], datasets.TABLES["image_files"]), path)
+        os.utime(path, (written, written))
+
+        assert restart() == number + 1
+
+        # Spoilt on purpose, with its size and time kept: opening it again would fail.
+        path.write_bytes(bytes(path.stat().st_size))
+        os.utime(path, (written, written))
+
+    monkeypatch.setattr(pages, "_measured_files", None)
+    monkeypatch.setattr(pages, "retry_images", None)
+    assert restart() == 3
+
+
+def test_small_batches_take_just_the_next_ids_also_after_a_stop(site, monkeypatch):
+    files = [{"url": url, "fetched_at": utc(2021), "content": pictures.jpeg(9, 6)} for url in (PHOTO, f"{PHOTO}?2")]
+    start = {"blog_posts": [{"id": 100, "url": A}], "blog_images": [{"id": 7, "post_id": 100, "url": PHOTO}]}
+    shown = [PHOTO, f"{PHOTO}?2", f"{PHOTO}?missing"]
+    crawl = {"crawl_pages": [fetch(1, A, images=shown), fetch(2, B, images=shown)], "image_files": files}
+    requests = [{"request_id": number, "site_id": 1, "post_url": url} for number, url in enumerate([A, B])]
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up failure"):
+        patched.setattr(Draft, "publish", failing_at("blog_images"))
+        site.run(ingestion.ingest_posts, crawl_requests=requests, **crawl, **start)
+
+    site.run(ingestion.ingest_posts, crawl_requests=requests, **crawl, **start)
+    for day in (3, 4):
+        site.run(maintenance.upsert_posts, post_records=[record(day, url=f"{B}{day}"), record(day + 9, url=A)])
+
+    assert tuples_of(site.store.read_posts(), "id") == [(100,), (101,), (102,), (103,)]
+    assert tuples_of(site.store.read_images(), "id") == [(7,), (8,), (9,), (10,)]
+
+
+def test_pruning_survives_a_stop_and_a_late_file_brings_no_orphan(site, monkeypatch):
+    own, late = "http://h/own.jpg", "http://h/late.jpg"
+    files = [{"url": url, "fetched_at": utc(2021), "content": pictures.jpeg(9, 6)} for url in (PHOTO, own, late)]
+    crawl = [fetch(1, A, images=[PHOTO, own, late]), fetch(2, B, images=[PHOTO, late])]
+    site.run(ingestion.rebuild_store, crawl_pages=crawl, image_files=files[:2])
+    crawl.append({**fetch(3, A), "html": None, "http_status": 404})
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up failure"):
+        patched.setattr(Draft, "publish", failing_at("released_files"))
+        site.run(maintenance.prune_store, crawl_pages=crawl)
+    assert site.store.read_posts().count() == 2
+
+    site.run(maintenance.prune_store, crawl_pages=crawl)
+
+    assert tuples_of(released_files(site.store).read()) == [(own,)]
+    assert tuples_of(site.store.rejects.read()) == [("image", late, "missing_blob", 1)]
+    site.stream(streams.stream_retry_images, "image_files", files[2:])
+    listed = posts_with_images(site.store.read_posts(), site.store.read_images())
+    assert tuples_of(listed, "post_url", "image_url") == [(B, PHOTO), (B, late)]
+    assert site.store.read_images().count() == 2
+
+
 def test_arriving_files_complete_the_store_despite_a_stop(site, odd_dir, monkeypatch):
     rows = naive(odd_dir).tables
     start = {name: rows[name] for name in ("blog_posts", "blog_images")}

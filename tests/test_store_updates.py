@@ -106,11 +106,11 @@ def test_a_draft_that_breaks_a_constraint_is_refused(spark, tmp_path, posts, ima
     stored_posts = datasets.frame(spark, [{"id": 1, "url": "p"}], POSTS)
     stored_images = datasets.frame(spark, [{"id": 1, "post_id": 1, "url": "i"}], IMAGES)
     store = Store(spark, str(tmp_path), stored_posts, stored_images)
-    post_draft = store.posts.draft_addition(datasets.frame(spark, posts, POSTS))
-    image_draft = store.images.draft_addition(datasets.frame(spark, images, IMAGES))
+    added = datasets.frame(spark, posts, POSTS), datasets.frame(spark, images, IMAGES)
 
-    with pytest.raises(IntegrityError, match=f"^{re.escape(rule)} \\(1\\)$"):
-        verify(post_draft, image_draft)
+    for looked_up in ((), (stored_posts, stored_images)):
+        with pytest.raises(IntegrityError, match=f"^{re.escape(rule)} \\(1\\)$"):
+            verify(store, *added, *looked_up)
 
 
 def test_post_records_are_merged_by_address(spark, data_dir, tmp_path):
@@ -148,6 +148,22 @@ def test_applying_records_again_changes_no_row(spark, odd_dir, tmp_path, job):
     assert contents(spark, tmp_path) == once
 
 
+def test_pruning_keeps_the_other_rows_as_they_are_and_a_second_run_removes_nothing(spark, odd_dir, tmp_path):
+    data = Dataset(spark, odd_dir)
+    gone = {row["post_id"] for row in rows_of(maintenance.prune_store(spark, odd_dir, str(tmp_path))) if row["gone_at"]}
+    posts, images = contents(spark, tmp_path)
+
+    again = maintenance.prune_store(spark, odd_dir, str(tmp_path))
+
+    assert_sound(posts, images)
+    assert posts == [post for post in tuples_of(data.posts) if post[0] not in gone]
+    assert set(images) < set(tuples_of(data.images))
+    assert again.filter("images_removed > 0 OR gone_at IS NOT NULL").isEmpty()
+    assert contents(spark, tmp_path) == (posts, images)
+    released = set(tuples_of(data.images, "url")) - {image[2:3] for image in images}
+    assert tuples_of(read_published(spark, f"{tmp_path}/released_files")) == sorted(released)
+
+
 def test_a_batch_is_counted_once_however_often_it_is_applied(spark, odd_dir, tmp_path):
     maintenance.refresh_camera_counts(spark, odd_dir, str(tmp_path))
 
