@@ -2,7 +2,8 @@
 
 Every stage takes all the documents that the one before it kept. All but the last return them with the columns they
 came with, extra ones included. Null, empty and very short texts go in the first stage, and repeated rows in the
-second. A null id, language or source is carried through, and an empty table gives an empty result.
+second. A null id, language or source is carried through, very long texts are read whole by every stage, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
