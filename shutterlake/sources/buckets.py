@@ -21,9 +21,9 @@ from shutterlake.session import no_rows, reading_with
 from shutterlake.sources.schemas import INT, columns
 
 BUCKET, SLOT = "bucket", "_slot"
-BUCKET_ROWS = 1 << 17
+BUCKET_ROWS = 1 << 19
 MAX_BUCKETS = 1 << 12
-BUCKET_SLOTS = 1 << 14
+BUCKET_SLOTS = 1 << 16
 PAGE_ROWS = 256
 
 # Each scan takes the slots of its own buckets, in lists short enough for Parquet to test one after the other.
