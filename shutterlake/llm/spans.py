@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterlake.llm.batches import Columns, map_slices
-from shutterlake.llm.corpus import KEY, identified
-from shutterlake.operators.joins import attach
+from shutterlake.llm.corpus import KEY, identified, working_table
+from shutterlake.operators.joins import attach_to_few
 
 Spans = list[tuple[int, int]]
 
@@ -21,11 +21,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame, locate: Callable[[bytes, Spans]
     """Per row: ``doc_id``, its ``size``, how much was ``removed``, in which ``spans``, and the bytes ``kept``.
 
     ``spans`` has a document's key, ``start`` and an exclusive ``end``; those that overlap or touch are merged. They
-    may count any unit: ``locate`` gives a text's size in that unit, and the spans in bytes.
+    may count any unit: ``locate`` gives a text's size in that unit, and the spans in bytes. Texts without a span
+    are not shuffled.
     """
     gathered = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     gathered = gathered.select(*KEY, F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
-    marked = attach(identified(docs), gathered.hint("shuffle_hash"), KEY, "left")
+    marked = attach_to_few(identified(docs), working_table(gathered), KEY)
 
     def cut(text: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple[int, int, Spans, bytes]:
         merged = _merge(zip(starts or (), ends or ()))

@@ -6,8 +6,9 @@ anchor; each window lies in exactly one. Anchors are dealt to buckets, which can
 losing a match. A bucket's excerpts are dealt to shards, each shard is transformed, and the bucket's transforms are
 merged to find its repeated windows.
 
-Counts come before text is moved. An anchor that occurs once needs no search, and equal excerpts are searched as
-one. The excerpts of an anchor too crowded for one task are cut again with longer anchors, which tell them apart.
+Counts come before text is moved. An anchor whose substring has just one place needs no search, and equal excerpts,
+which repeat each other whole, are searched as one. The excerpts of an anchor that would fill a bucket are cut again
+with longer anchors, which tell them apart.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterlake.llm.arrays import bounds_of, mix, ranges, runs, slide, unpack
@@ -38,7 +39,7 @@ HASHED_WINDOWS = 1 << 15
 NARROWING = 20
 
 EXCERPT = ["anchor", "digest"]
-PLACE_FIELDS = "owner long, version long, copies long, start long, size long, anchor long, digest long"
+PLACE_FIELDS = "owner long, version long, copies long, start long, size long, anchor long, digest long, recurs boolean"
 TEXT_FIELDS = "anchor long, digest long, copies long, size long, crowded boolean, text binary"
 SHARD_FIELDS = "bucket long, anchor array<long>, digest array<long>, size array<long>, symbols binary"
 REPEAT_FIELDS = "anchor long, digest long, skip long, length long"
@@ -51,7 +52,7 @@ class Layout:
     bucket_bytes: int = 1 << 18
     shards_per_bucket: int = 4
     max_shard_bytes: int = 1 << 17
-    max_anchor_bytes: int = 1 << 20
+    max_anchor_bytes: int = 1 << 18
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout = Layout()) -> DataFrame:
@@ -71,8 +72,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: L
 def _repeated_spans(texts: DataFrame, length: int, choices: int, layout: Layout) -> DataFrame:
     """Spans that cover just the repeated windows of texts, each of which stands for ``copies`` of itself."""
     places = working_table(map_slices(texts, partial(_cut_excerpts, length, choices), PLACE_FIELDS))
-    shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).filter("copies > 1").select("anchor")
-    places = working_table(attach(places, shared, ["anchor"], "left_semi"))
+    shared = places.groupBy("anchor").agg(F.expr("sum(copies) > 1 OR bool_or(recurs) AS shared")).filter("shared")
+    places = working_table(attach(places.drop("recurs"), shared, ["anchor"], "left_semi"))
     first_place = F.min(F.struct(*KEY, "start")).alias("at")
     excerpts = working_table(places.groupBy(*EXCERPT, "size").agg(F.sum("copies").alias("copies"), first_place))
 
@@ -90,15 +91,29 @@ def _repeated_spans(texts: DataFrame, length: int, choices: int, layout: Layout)
         crowd = undecided.filter("crowded").selectExpr("anchor AS owner", "digest AS version", "copies", "text")
         inner = _repeated_spans(crowd, length, max(1, choices // NARROWING), layout)
         repeats = repeats.union(inner.selectExpr(*KEY, "start", "end - start"))
-    return attach(places, repeats, EXCERPT).selectExpr(*KEY, "start + skip AS start", "start + skip + length AS end")
+    placed = attach(places, _joined_up(repeats), EXCERPT)
+    return placed.selectExpr(*KEY, "start + skip AS start", "start + reach AS end")
+
+
+def _joined_up(repeats: DataFrame) -> DataFrame:
+    """Each excerpt's repeats as the few stretches that they cover, so that its many places do not multiply them."""
+    in_order = Window.partitionBy(*EXCERPT).orderBy("skip", "reach").rowsBetween(Window.unboundedPreceding, -1)
+    spans = repeats.withColumn("reach", F.col("skip") + F.col("length"))
+    opens = F.coalesce(F.col("skip") > F.max("reach").over(in_order), F.lit(True))
+    first = F.max(F.when(F.col("opens"), F.col("skip"))).over(Window.partitionBy(*EXCERPT).orderBy("skip"))
+    stretches = spans.withColumn("opens", opens).select(*EXCERPT, first.alias("skip"), "reach")
+    return stretches.groupBy(*EXCERPT, "skip").agg(F.max("reach").alias("reach"))
 
 
 def _cut_excerpts(length: int, choices: int, part: pa.RecordBatch) -> Columns:
     data, bounds = unpack(part["text"])
-    turns, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    turns, anchors, recurring = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for first in range(0, len(data) - length + 1, HASHED_WINDOWS):
-        symbols = data[first : first + HASHED_WINDOWS + length - 1].astype(np.uint64)
-        least = slide(slide(symbols, length - choices + 1, mix), choices, np.minimum)
+        # Passes overlap, so that any two windows of one excerpt are seen together.
+        symbols = data[first : first + HASHED_WINDOWS + EXCERPT_WINDOWS + length - 1].astype(np.uint64)
+        hashes = slide(symbols, length - choices + 1, mix)
+        least = slide(hashes, choices, np.minimum)[:HASHED_WINDOWS]
+        recurring.append(_recurring(hashes, least.max()))
         changed, _ = runs(least)
         turns.append(first + changed)
         anchors.append(least[changed])
@@ -111,7 +126,7 @@ def _cut_excerpts(length: int, choices: int, part: pa.RecordBatch) -> Columns:
     counts = np.where(edges[:-1] < window_ends[rows], -(-np.diff(edges) // EXCERPT_WINDOWS), 0)
     starts = edges[:-1].repeat(counts) + ranges(0, counts) * EXCERPT_WINDOWS
     ends = np.minimum(starts + EXCERPT_WINDOWS, edges[1:].repeat(counts)) + length - 1
-    rows = rows.repeat(counts)
+    rows, anchors = rows.repeat(counts), anchors[np.searchsorted(turns, starts, "right") - 1]
 
     view = data.data
     digests = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
@@ -119,11 +134,20 @@ def _cut_excerpts(length: int, choices: int, part: pa.RecordBatch) -> Columns:
         **{name: part[name].take(rows) for name in (*KEY, "copies")},
         "start": starts - bounds[rows],
         "size": ends - starts,
-        "anchor": anchors[np.searchsorted(turns, starts, "right") - 1].view(np.int64),
+        "anchor": anchors.view(np.int64),
         "digest": np.array(digests, np.uint64).view(np.int64),
+        "recurs": np.isin(anchors, np.concatenate(recurring)),
     }
 
 
+def _recurring(hashes: np.ndarray, greatest: np.uint64) -> np.ndarray:
+    """The hashes up to the ``greatest`` that occur twice within reach of one excerpt, which may then repeat itself."""
+    places = np.flatnonzero(hashes <= greatest)
+    places = places[np.argsort(hashes[places], kind="stable")]
+    again = (np.diff(hashes[places]) == 0) & (np.diff(places) < EXCERPT_WINDOWS)
+    return np.unique(hashes[places[1:][again]])
+
+
 def _with_text(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
     """Read each excerpt's bytes from the one text that it is said to be ``at``."""
     request = F.struct(*EXCERPT, "copies", "size", "crowded", "at.start")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import string
 from collections import Counter
 from itertools import compress, pairwise
 
@@ -15,10 +17,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shutterlake.llm import jobs
 from shutterlake.llm.arrays import unpack
 from shutterlake.llm.burrows_wheeler import MergedTransform, transform
 from shutterlake.llm.suffix_dedup import Layout, remove_repeated_bytes
-from tests.llm.corpora import Doc, frame, odd_docs, prose, tally
+from tests.llm.corpora import Doc, frame, odd_docs, prose, sample_docs, tally
 
 STRINGS = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=14).map(bytes)
 SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4)
@@ -85,6 +88,27 @@ def test_planted_and_odd_texts_match_brute_force(spark):
     assert removal(spark, docs) == plain_removal(docs, 400)
 
 
+def test_texts_that_repeat_only_themselves_match_brute_force(spark):
+    draw = random.Random(1)
+
+    def periodic(period: int) -> str:
+        unit = "".join(draw.choices(string.printable, k=period))
+        return (unit * 1_500)[: draw.choice([399 + period, 400 + period, draw.randint(401, 1_500)])]
+
+    texts = ["ab" * 300, "z" * 401, *map(periodic, range(1, 401))]
+    docs = [Doc(number, text) for number, text in enumerate(texts)]
+
+    assert removal(spark, docs) == plain_removal(docs, 400)
+
+
+def test_the_job_matches_brute_force(spark, sample_dir):
+    expected = plain_removal(sample_docs(sample_dir), 400).elements()
+
+    found = tally(jobs.repeated_bytes(spark, sample_dir), "*")
+
+    assert found == Counter((*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected)
+
+
 @pytest.mark.parametrize("length", [1, 60])
 def test_small_buckets_and_crowded_anchors_change_nothing(spark, length):
     draw = random.Random(length)
