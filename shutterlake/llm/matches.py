@@ -71,7 +71,8 @@ def outermost(spans: Column) -> Column:
     """The spans that lie within no other, by ``start``. Of spans with the same start and ``end``, the first stays."""
 
     def sortable(span: Column, place: Column) -> Column:
-        return F.struct(span["start"].alias("start"), (-span["end"]).alias("back"), place.alias("n"), span.alias("span"))
+        order = span["start"].alias("start"), (-span["end"]).alias("back"), place.alias("place")
+        return F.struct(*order, span.alias("span"))
 
     def reaching_further(ordered: Column) -> Column:
         def beyond(reach: Column) -> Column:

@@ -134,7 +134,8 @@ class MultiIndex:
         blocks = queries.count() * self.directory.dimensions // self.layout.shard_values + 1
         visited, reach, found = 0, self.layout.first_wave_cells, None
         while True:
-            probes = working_table(self.probes(queries if found is None else _raised(queries, found, k), visited, reach))
+            asking = queries if found is None else _raised(queries, found, k)
+            probes = working_table(self.probes(asking, visited, reach))
             if found is not None and probes.isEmpty():
                 return found
             hits = self._scan(probes.withColumn("block", F.pmod(F.xxhash64("query"), blocks)), k, same_label)

@@ -33,7 +33,7 @@ WHITENED_FIELDS = "vec_id long, whitened array<double>, deviation long"
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``count`` and ``sums`` of the fitted vectors, and their leading ``axes`` with the ``variances`` along them."""
+    """The ``count`` and ``sums`` of the fitted vectors, their leading ``axes``, and the ``variances`` there."""
 
     grid: Grid
     count: int

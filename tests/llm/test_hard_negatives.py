@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from itertools import product
+from operator import mul
 
 import numpy as np
 import pytest
@@ -55,7 +56,7 @@ def plain_triplets(vectors: list[Vector], every: int, window: tuple[int, int] =
     rows = [(vec_id, label, [math.floor(256 * c) for c in embedding]) for vec_id, embedding, label in vectors]
     triplets = Counter()
     for anchor, own_label, x in (row for row in rows if row[0] % every == 0):
-        ranked = sorted((-sum(a * b for a, b in zip(x, y)), other, label) for other, label, y in rows if other != anchor)
+        ranked = sorted((-sum(map(mul, x, y)), other, label) for other, label, y in rows if other != anchor)
         others = [(other, -negated) for negated, other, label in ranked if label != own_label]
         for negated, positive, _ in [entry for entry in ranked if entry[2] == own_label][:5]:
             inside = [entry for entry in others if -window[0] * negated <= 100 * entry[1] <= -window[1] * negated]

@@ -53,8 +53,8 @@ def plain_spans(texts: list[str], policy: Policy = Policy()) -> dict[str, list[t
                 if entity := entity_of(kind, match[0]):
                     spans[text].append((kind, *match.span(), f"[{kind.upper()}]"))
                     first, last = match.start() - policy.context, match.end() + policy.context
-                    near = {f for start, end, word in words[text] if first <= start and end <= last for f in forms(word)}
-                    for term in [None, *near]:
+                    near = [word for start, end, word in words[text] if first <= start and end <= last]
+                    for term in [None, *(form for word in near for form in forms(word))]:
                         holders[(kind, entity), term].add(text)
         for term in {form for _, _, word in words[text] for form in forms(word)}:
             holders[None, term].add(text)
