@@ -14,7 +14,7 @@ from shutterlake.sources.database import Database
 from shutterlake.sources.downloads import Downloads
 from shutterlake.sources.folders import Folder, output_folder
 from shutterlake.sources.store import Store
-from shutterlake.sources.table import published_folder
+from shutterlake.sources.table import Table, published_folder
 
 JDBC_PREFIX = "jdbc:"
 
@@ -98,11 +98,14 @@ class Dataset:
     def _has(self, table: str) -> bool:
         if self.folder.startswith(JDBC_PREFIX):
             return True
-        return any(map(Folder(self.spark, self.folder).holds, (table, f"{table}.parquet")))
+        return self._is_published(table) or Folder(self.spark, self.folder).holds(f"{table}.parquet")
+
+    def _is_published(self, table: str) -> bool:
+        return Table(self.spark, f"{self.folder}/{table}", StructType()).exists()
 
     def _payload_folder(self, table: str) -> str:
-        imported = Folder(self.spark, self.folder).holds(table)
-        return published_folder(self.spark, f"{self.folder}/{table}") if imported else f"{self.folder}/{table}.parquet"
+        path = f"{self.folder}/{table}"
+        return published_folder(self.spark, path) if self._is_published(table) else f"{path}.parquet"
 
     def _read_payloads(self, table: str, schema: StructType) -> DataFrame:
         """A scan in small batches. The union, which Spark plans away, brings it back to this session."""

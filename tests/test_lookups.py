@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from shutterlake.ingest.lookup import posts_at
 from shutterlake.plans import ingestion, maintenance

@@ -252,8 +252,11 @@ def test_camera_counts_equal_a_fresh_count_after_any_run_of_batches(site, odd_di
     posts, images = site.store.read_posts(), site.store.read_images()
     counts = refresh(0.8, 1, blog_posts=posts.toArrow().to_pylist(), blog_images=images.toArrow().to_pylist())
 
+    # The last batch is held against the grown post table, in which a new post has an id that some records name.
+    last = queues["image_records"][int(0.8 * len(queues["image_records"])) :]
+    site.run(maintenance.append_images, blog_posts=posts.toArrow().to_pylist(), image_records=last)
     cells = counts.filter("images_after != 0").select(MODEL, "year", "images_after")
-    assert tuples_of(cells) == tuples_of(images_per_year(posts, images, MODEL))
+    assert tuples_of(cells) == tuples_of(images_per_year(posts, site.store.read_images(), MODEL))
 
 
 def test_a_later_session_sees_current_numbers_in_the_installed_views(site, spark, tmp_path):

@@ -69,7 +69,7 @@ def test_an_open_session_sees_each_published_write_and_no_draft(spark, tmp_path,
     def counts() -> list[tuple]:
         return tuples_of(reader.sql("SELECT `2015`, `2016` FROM posts_stat"))
 
-    assert counts() == [] and not store.posts.exists()
+    assert counts() == [] and not store.posts.exists() and Dataset(spark, store.folder).starting_images().isEmpty()
     store.posts.add(post(spark, 1, 2015))
     store.posts.draft_addition(post(spark, 9, 2015))
     store.posts.add(post(spark, 2, 2015))
@@ -89,7 +89,8 @@ def test_another_process_reads_all_four_without_the_library(spark, tmp_path):
     script = install_views(spark, store.folder, f"{tmp_path}/catalog")
     store.create()
 
-    printed = subprocess.run([sys.executable, "-c", READER, script, *NAMES], cwd=tmp_path, capture_output=True, check=True)
+    command = [sys.executable, "-c", READER, script, *NAMES]
+    printed = subprocess.run(command, cwd=tmp_path, capture_output=True, check=True)
 
     assert json.loads(printed.stdout.splitlines()[-1]) == dict(zip(NAMES, [[500], [500], [1], [1]]))
 
