@@ -108,12 +108,18 @@ def exchange(
         return asker.conclude(asker.tally().flags(answers))
 
     questions = map_slices(blocks, ask, QUESTION_FIELDS, column="payload", size=1)
-    answers = _relay(questions, kind, ways) if relayed else _answer(questions, kind)
-    return _with_answers(blocks, "sender", answers, conclude, fields)
+    answers = _relay(questions, kind, ways) if relayed else _answer(questions, kind, buckets)
+    return _with_answers(blocks, "sender", answers, conclude, fields, buckets)
 
 
-def _answer(questions: DataFrame, kind: type[Tally]) -> DataFrame:
-    return map_groups(questions, ["bucket"], lambda asked: _reply(asked, kind, kind.DELIVERED), ANSWER_FIELDS)
+def _answer(questions: DataFrame, kind: type[Tally], buckets: int) -> DataFrame:
+    dealt = _one_per_task(questions, "bucket", buckets)
+    return map_groups(dealt, ["task"], lambda asked: _reply(asked, kind, kind.DELIVERED), ANSWER_FIELDS)
+
+
+def _one_per_task(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Buckets are sized from the bytes of the data, so with one each, tasks do not grow with it."""
+    return rows.withColumn("task", F.col(number).cast("int")).repartitionById(max(count, 1), "task")
 
 
 def _relay(questions: DataFrame, kind: type[Tally], ways: int) -> DataFrame:
@@ -124,8 +130,8 @@ def _relay(questions: DataFrame, kind: type[Tally], ways: int) -> DataFrame:
         return _reply(asked, kind, kind.RECORD, answers)
 
     dealt = questions.withColumn("relay", F.col("bucket") * ways + F.pmod(F.xxhash64("sender"), ways))
-    onward = map_groups(dealt, ["relay"], pass_on, QUESTION_FIELDS)
-    return _with_answers(dealt, "relay", _answer(onward, kind), pass_back, ANSWER_FIELDS)
+    onward = map_groups(_one_per_task(dealt, "relay", ways**2), ["task"], pass_on, QUESTION_FIELDS)
+    return _with_answers(dealt, "relay", _answer(onward, kind, ways**2), pass_back, ANSWER_FIELDS, ways**2)
 
 
 def _reply(asked: pa.Table, kind: type[Tally], record: np.dtype, answers: pa.Table | None = None) -> Columns:
@@ -134,8 +140,14 @@ def _reply(asked: pa.Table, kind: type[Tally], record: np.dtype, answers: pa.Tab
 
 
 def _with_answers(
-    senders: DataFrame, key: str, answers: DataFrame, compute: Callable[[pa.Table, pa.Table], Columns], fields: str
+    senders: DataFrame,
+    key: str,
+    answers: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], Columns],
+    fields: str,
+    buckets: int,
 ) -> DataFrame:
-    schema = arrow_schema(fields)
-    both = senders.groupBy(key).cogroup(answers.groupBy("sender"))
+    # Senders are hashed to tasks, so there are spare ones to keep any from getting more than a few.
+    schema, tasks = arrow_schema(fields), 2 * buckets + 1
+    both = senders.repartition(tasks, key).groupBy(key).cogroup(answers.repartition(tasks, "sender").groupBy("sender"))
     return both.applyInArrow(lambda own, answered: pa.table(compute(own, answered), schema), fields)

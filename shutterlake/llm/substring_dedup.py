@@ -44,7 +44,7 @@ class Layout:
 
     block_bytes: int = 4 << 20
     # The most buckets that a block sends to directly. There are as many as it takes blocks to hold a level's text.
-    fan_out: int = 8192
+    fan_out: int = 1024
 
 
 def remove_repeated_passages(
