@@ -72,7 +72,7 @@ def judge_quality(
     scales = distinct.selectExpr(*(f"round(stddev_pop({feature}), 6)" for feature in FEATURES)).first()
     vector = F.array(*(F.expr(feature) / (scale or 1) for feature, scale in zip(FEATURES, scales))).alias("x")
     group = F.array(*(F.col(name).cast("string") for name in ("lang", "source")))
-    models = working_table(_estimates(distinct.select(group.alias("group"), vector), support, prior_documents))
+    models = _estimates(distinct.select(group.alias("group"), vector), support, prior_documents)
 
     scored = attach(measured.withColumns({"pool": F.to_json(group), "x": vector}), models, ["pool"], "left")
     reliability = F.col("n_words") / (F.col("n_words") + SHORT_WORDS)
@@ -97,7 +97,7 @@ def _estimates(vectors: DataFrame, support: float, prior_documents: float) -> Da
     models = fitted.filter(F.size(names) == 0)
     for depth in (1, 2):
         own = fitted.filter(F.size(names) == depth).withColumn("parent", F.to_json(F.slice(names, 1, depth - 1)))
-        models = shrink(own, models, len(FEATURES), prior_documents)
+        models = working_table(shrink(own, models, len(FEATURES), prior_documents))
     return models
 
 
