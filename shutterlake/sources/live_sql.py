@@ -30,6 +30,8 @@ def quoted(name: str) -> str:
 
 def live_query(table: Table, names: Sequence[str]) -> str:
     """A query for some columns of a bucketed table whose rows are never deleted by a delta."""
+    if table.has_older_layout():
+        raise ValueError(f"SQL cannot tell which files of {table.path} are published; call Table.compact() once.")
     folder = Folder(table.spark, table.path)
     _give_files(table, folder)
     markers, files = (quoted(f"{folder.uri()}/{inner}[0-9]*") for inner in (f"{MARKERS}/", ""))

@@ -30,6 +30,8 @@ from shutterlake.sources.folders import NO_SUCCESS_FILE, Folder
 from shutterlake.sources.schemas import INT, columns
 
 MARKERS = "_published"
+# Older tables have the marker of each write inside its folder.
+INNER_MARKER = "_PUBLISHED"
 SNAPSHOT, DELTA = "snapshot", "delta"
 
 # Deltas are folded into a snapshot once they are this many and this share of its bytes, which keeps the
@@ -198,6 +200,10 @@ class Table:
         current = self._current()
         return list(self._folders([old for old in self._versions(self._folder) if current and old < current[0]]))
 
+    def has_older_layout(self) -> bool:
+        """Whether the current snapshot has its marker inside. :meth:`compact` writes one that has not."""
+        return any(map(self._is_marked_inside, self._current()[:1]))
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -208,7 +214,13 @@ class Table:
         return sorted(version for version in versions if version.number > self._disregarded)
 
     def _published(self) -> list[Version]:
-        return self._versions(Folder(self.spark, f"{self.path}/{MARKERS}"))
+        marked = self._versions(Folder(self.spark, f"{self.path}/{MARKERS}"))
+        if any(version.kind == SNAPSHOT and version.number for version in marked):
+            return marked
+        return sorted([*marked, *filter(self._is_marked_inside, self._versions(self._folder))])
+
+    def _is_marked_inside(self, version: Version) -> bool:
+        return self._folder.holds(f"{version.name}/{INNER_MARKER}")
 
     def _last_number(self) -> int:
         versions = self._versions(self._folder) + self._published()
