@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shutterlake.ingest import merge
 from shutterlake.ingest.records import posts_meant_by, save_images
+from shutterlake.operators.concurrency import side_by_side
 from shutterlake.operators.joins import attach, matching, unseen
 from shutterlake.reports.facts import images_per_year
 from shutterlake.reports.yearly import MIN_SETTING_IMAGES, YEARS, image_matrix
+from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import IMAGE_KEY, INT, LONG, TEXT, columns
 from shutterlake.sources.store import Store
 from shutterlake.sources.table import Table, publish
@@ -20,6 +22,7 @@ from shutterlake.streaming.job import StreamJob
 ALREADY_STORED, DUPLICATE = "already_stored", "duplicate"
 
 OUTCOMES = columns(record_id=LONG, post_id=LONG, url=TEXT, outcome=TEXT, stored_size=LONG)
+COUNTED_IMAGES = columns(post_id=LONG, url=TEXT, exif_iso=TEXT)
 
 
 class ImageAppends(StreamJob):
@@ -32,13 +35,15 @@ class ImageAppends(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store.folder)
         self.store = store
-        self.outcomes = Table(store.spark, f"{store.folder}/image_record_outcomes", OUTCOMES)
+        self.outcomes = Table(
+            store.spark, f"{store.folder}/image_record_outcomes", OUTCOMES, order=["record_id"], bucketed=True
+        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         posts = posts_meant_by(batch, self.store)
         save_images(self.store, batch, posts, label)
 
-        records = unseen(batch.select("record_id", *IMAGE_KEY).distinct(), self.outcomes.read(), ["record_id"])
+        records = unseen(batch.select("record_id", *IMAGE_KEY).distinct(), self.outcomes.find(batch), ["record_id"])
         stored = matching(self.store.images.find(batch), batch, IMAGE_KEY)
         stored = stored.selectExpr(*IMAGE_KEY, "record_id AS stored_by", "file_size AS stored_size")
         outcome = F.coalesce(
@@ -48,7 +53,7 @@ class ImageAppends(StreamJob):
             .otherwise(DUPLICATE),
         )
         judged = attach(merge.screen_image_records(records, posts), stored, IMAGE_KEY, "left")
-        self.outcomes.add(judged.withColumn("outcome", outcome), label)
+        self.outcomes.draft_addition(materialize(judged.withColumn("outcome", outcome)), label).publish()
 
     def result(self) -> DataFrame:
         """Each record's ``outcome``, and the file size that the table holds for its image."""
@@ -56,7 +61,10 @@ class ImageAppends(StreamJob):
 
 
 class IsoReport(StreamJob):
-    """Keeps the ISO-by-year report current. The stored ``images`` are counted once, and each batch is added."""
+    """Keeps the ISO-by-year report current. The stored ``images`` are counted once, and each batch is added.
+
+    The first batch also copies their keys into buckets, where later ones look up just the posts that they name.
+    """
 
     def __init__(
         self,
@@ -68,8 +76,10 @@ class IsoReport(StreamJob):
     ):
         super().__init__(folder)
         spark = posts.sparkSession
-        self.posts, self.images, self.years, self.min_images = posts, images, years, min_images
-        self.counted = Table(spark, f"{folder}/counted_images", columns(post_id=LONG, url=TEXT, exif_iso=TEXT))
+        self.posts, self.years, self.min_images = posts, years, min_images
+        layout = {"schema": COUNTED_IMAGES, "order": IMAGE_KEY, "bucketed": True}
+        self.stored = Table(spark, f"{folder}/starting_images", initial=images, **layout)
+        self.counted = Table(spark, f"{folder}/counted_images", **layout)
         self.counts = Table(
             spark,
             f"{folder}/iso_counts",
@@ -78,8 +88,11 @@ class IsoReport(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        known = self.images.select(IMAGE_KEY).union(self.counted.read().select(IMAGE_KEY))
-        counted = self.counted.draft_addition(merge.new_image_records(batch, self.posts, known), label)
+        if not self.stored.exists():
+            self.stored.compact()
+        found = side_by_side(batch.sparkSession, lambda: self.stored.find(batch), lambda: self.counted.find(batch))
+        new = materialize(merge.new_image_records(batch, self.posts, DataFrame.union(*found)).to(COUNTED_IMAGES))
+        counted = self.counted.draft_addition(new, label)
         # Counts go first: until the images are published too, a replay finds the same ones and skips this.
         if not self.counts.has(label):
             added = images_per_year(self.posts, counted.added, "exif_iso")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from shutterlake.extract.pages import Part, read_fetches, shown_images
 from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.dates import seconds_between
 from shutterlake.ingest.crawl import IMAGE_STAGE, Crawl, prepare_everything, retry_images
+from shutterlake.operators.concurrency import side_by_side
 from shutterlake.operators.joins import attach, matching, unseen
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import MODEL, total_bytes, with_image_totals, with_post
@@ -122,25 +125,47 @@ class LateFiles(StreamJob):
 
     A stream-stream join can report an unmatched row only once a watermark gives it up. Here nothing
     expires, so both sides are kept in tables, where a waiting image stays visible until its file arrives.
+
+    Matches are looked up by post, and only those that still wait by file. So a batch costs what its own rows do, even
+    if it shows a button that every earlier post has shown.
     """
 
     def __init__(self, folder: str, spark: SparkSession):
         super().__init__(folder)
-        self.files = Table(spark, f"{folder}/arrived_files", ARRIVED_FILES)
-        self.matches = Table(spark, f"{folder}/image_matches", MATCHES, key=MATCH_KEY)
+        self.files = Table(spark, f"{folder}/arrived_files", ARRIVED_FILES, order=["image_url"], bucketed=True)
+        self.matches = Table(spark, f"{folder}/image_matches", MATCHES, key=MATCH_KEY, bucketed=True)
+        self.waiting = Table(
+            spark,
+            f"{folder}/waiting_matches",
+            MATCHES,
+            key=["image_url", "post_url"],
+            initial=self.matches.read().filter(F.col("status") == WAITING),
+            required="status",
+            bucketed=True,
+        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
+        spark, batch = batch.sparkSession, materialize(batch)
         wanted, arrived = batch.filter(F.isnotnull("post_url")), batch.filter(F.isnull("post_url"))
-        files = self.files.add(unseen(arrived, self.files.read(), ["image_url"]), label)
+        known_files, wanted_again, served = side_by_side(
+            spark,
+            lambda: materialize(self.files.find(batch)),
+            lambda: matching(self.matches.find(wanted), wanted, MATCH_KEY),
+            lambda: materialize(matching(self.waiting.find(arrived), arrived, ["image_url"])),
+        )
+        new_files = materialize(unseen(arrived, known_files, ["image_url"]).to(ARRIVED_FILES))
 
-        known = self.matches.read()
-        wanted_again = matching(known, wanted, MATCH_KEY)
-        served = matching(known.filter(F.col("status") == WAITING), arrived, ["image_url"])
         touched = wanted.unionByName(wanted_again).unionByName(served).groupBy(MATCH_KEY)
         touched = touched.agg(F.min("wanted_at").alias("wanted_at"))
-        matches = attach(touched, matching(files, batch, ["image_url"]), ["image_url"], "left")
-        self.matches.add(matches.fillna({"status": WAITING}), label)
+        matches = attach(touched, known_files.union(new_files), ["image_url"], "left")
+        matches = materialize(matches.fillna({"status": WAITING}))
+        waits = matches.filter(F.col("status") == WAITING).unionByName(served.drop("status"), allowMissingColumns=True)
+
+        # The waits end last, so that a replay still finds the posts that an arrived file serves.
+        writes = {self.files: new_files, self.matches: matches, self.waiting: waits}
+        drafts = side_by_side(spark, *(partial(table.draft_addition, rows, label) for table, rows in writes.items()))
+        for draft in drafts:
+            draft.publish()
 
     def result(self) -> DataFrame:
         """Each image of each post: its status, and how long its file was waited for."""

@@ -13,13 +13,17 @@ from shutterlake.ingest.lookup import posts_at
 from shutterlake.plans import ingestion, maintenance
 from shutterlake.sources import buckets
 from shutterlake.sources.dataset import Dataset
-from shutterlake.sources.schemas import POSTS
+from shutterlake.sources.folders import materialize
+from shutterlake.sources.schemas import IMAGE_RECORDS, POSTS
 from shutterlake.sources.store import Store
+from shutterlake.streaming.images import ImageAppends, IsoReport
+from shutterlake.streaming.pages import MATCHES, LateFiles
 from tests.support import datasets, pictures
 from tests.support.compare import assert_same, tuples_of, utc, with_stated_columns
 from tests.support.naive import naive
 
 STORED, BATCH = 3_000_000, range(0, 3_000_000, 3_000)
+REMEMBERED = 600_000
 
 
 def address(number: int) -> str:
@@ -91,6 +95,54 @@ def test_ingesting_a_thousand_posts_reads_a_small_share_of_a_large_store(spark,
     assert read[0] < 0.15 * 2 * STORED
 
 
+def image_records(spark, *records: tuple[int, int, str]):
+    rows = [dict(zip(("record_id", "post_id", "url"), own), scraped_at=utc(2021), exif_iso="200") for own in records]
+    return datasets.frame(spark, rows, IMAGE_RECORDS)
+
+
+def test_appending_images_reads_a_small_share_of_the_earlier_outcomes(spark, tmp_path):
+    job = ImageAppends(Store(spark, f"{tmp_path}/store", datasets.frame(spark, [{"id": 1, "url": "a"}], POSTS)))
+    job.outcomes.add(spark.range(REMEMBERED).selectExpr("id AS record_id", "'duplicate' AS outcome"))
+
+    with counting_rows(spark, tmp_path) as read:
+        job.apply(image_records(spark, (7, 1, "old"), (REMEMBERED, 1, "new")), "batch1")
+
+    assert tuples_of(job.result().groupBy("outcome").count()) == [("duplicate", REMEMBERED), ("inserted", 1)]
+    assert read[0] < 0.01 * REMEMBERED
+
+
+def test_the_iso_report_reads_the_stored_images_only_in_its_first_batch(spark, tmp_path):
+    posts = datasets.frame(spark, [{"id": n, "url": str(n), "date_published": utc(2015)} for n in range(3)], POSTS)
+    images = materialize(spark.range(REMEMBERED).selectExpr("id AS post_id", "'old' AS url", "'200' AS exif_iso"))
+    job = IsoReport(f"{tmp_path}/report", posts, images, min_images=1)
+    job.apply(image_records(spark, (1, 1, "new")), "batch0")
+
+    with counting_rows(spark, tmp_path) as read:
+        job.apply(image_records(spark, (2, 1, "new"), (3, 2, "old"), (4, 2, "new")), "batch1")
+
+    assert tuples_of(job.result(), "exif_iso", "total") == [("200", 5)]
+    assert read[0] < 0.01 * REMEMBERED
+
+
+def test_matching_late_files_reads_a_small_share_also_of_a_file_that_all_posts_show(spark, tmp_path):
+    def batch(*rows: dict):
+        return datasets.frame(spark, rows, MATCHES)
+
+    job, at = LateFiles(f"{tmp_path}/matches", spark), utc(2021)
+    shown = spark.range(REMEMBERED).selectExpr(
+        "string(id) AS post_url", "if(id < 2, 'late', 'button') AS image_url", "timestamp_seconds(0) AS wanted_at"
+    )
+    button = batch({"image_url": "button", "status": "ok", "file_at": at})
+    job.apply(button.unionByName(shown, allowMissingColumns=True), "batch0")
+
+    with counting_rows(spark, tmp_path) as read:
+        wanted = {"post_url": "new", "image_url": "button", "wanted_at": at}
+        job.apply(batch(wanted, {"image_url": "late", "status": "ok", "file_at": at}), "batch1")
+
+    assert tuples_of(job.result().groupBy("status").count()) == [("ok", REMEMBERED + 1)]
+    assert read[0] < 0.01 * REMEMBERED
+
+
 @pytest.mark.parametrize("max_scans", [1, 32])
 def test_ingests_into_many_small_buckets_match_brute_force(spark, odd_dir, tmp_path, monkeypatch, max_scans):
     for name, value in {"BUCKET_ROWS": 32, "PAGE_ROWS": 0.1, "MAX_BUCKETS": 8, "MAX_SCANS": max_scans}.items():
