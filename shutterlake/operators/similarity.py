@@ -2,11 +2,12 @@
 
 Equal sets are searched once. A *bucket* holds the sets that have certain items, to begin with a single one, and each
 set brings the *rest* of its items, those commoner than the bucket's. Two sets meet in the bucket of the rarest item
-they share. A bucket is then settled in one of two ways:
+they share. A bucket is then settled in one of three ways:
 
 * Its sets are paired with each other, if they are few.
 * It is split by every further item. Sets that share one meet again in a smaller bucket. Among those that share none,
   the smallest are the most similar, so these few *leaders* are the only candidates that the bucket itself yields.
+* If its sets are many and a split would only multiply them, it goes to :mod:`shutterlake.operators.crowds`.
 
 The leaders found so far set each set's *bar*, the similarity of its weakest neighbour. A set leaves a bucket once its
 rest is too short to clear a bar there. Items that all sets of a bucket have, such as stock tags, are taken in one step.
@@ -19,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shutterlake.operators.crowds import Crowds
 from shutterlake.operators.joins import attach
 from shutterlake.operators.keys import unique_number
 from shutterlake.operators.ranking import first_rows
@@ -26,8 +28,10 @@ from shutterlake.sources.folders import materialize, tidy
 
 # A bucket with at most this many sets is paired up.
 SMALL_BUCKET = 16
-# A split may raise the number of pairs by this factor at most; beyond it, pairing the bucket is cheaper.
+# A split may raise the number of pairs by this factor at most; beyond it, the bucket stays whole.
 SPLIT_GROWTH = 2
+# A bucket that stays whole is a crowd if it is over this many times the size of a small one.
+CROWD_FACTOR = 4
 
 HOLDER = ["bucket", "set", "size", "shared", "further"]
 
@@ -78,7 +82,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     members = sets.select("group", "set", "ids", F.explode("items").alias("item"))
     vocabulary = members.groupBy("group", "item").count().withColumn("number", unique_number(["group", "item"]))
     ordered = F.sort_array(F.collect_list(F.when(F.col("count") > 1, F.struct("count", "number"))))
-    numbered = attach(members, vocabulary, ["group", "item"]).groupBy("set", "ids")
+    numbered = attach(members, vocabulary, ["group", "item"]).groupBy("group", "set", "ids")
     return numbered.agg(
         F.count("*").cast("int").alias("size"), ordered["number"].alias("items"), ordered["count"].alias("holders")
     )
@@ -96,23 +100,45 @@ def _search(sets: DataFrame, wanted: int, small_bucket: int) -> DataFrame:
         "slice(items, place + 2, size(items)) AS rest",
         "holders[place] AS holders",
     )
-    to_pair = []
+    to_pair, in_crowds = [], []
     while not (crowded := held.filter(F.col("holders") > small_bucket)).isEmpty():
         leaders = first_rows(crowded.select(HOLDER), ["bucket"], ["size", "set"], wanted)
         best = materialize(_improved(best, crowded.select(HOLDER), leaders, sets, wanted))
         contenders = materialize(_contenders(_with_bars(crowded, best, wanted)))
         children = materialize(_children(contenders, small_bucket))
         # Without a child, no two sets of a bucket share a further item, and its leaders have settled it.
-        unsplit = attach(contenders, children.filter("NOT split").select("bucket"), ["bucket"], "left_semi")
-        to_pair.append(held.filter(F.col("holders") <= small_bucket).select(HOLDER).union(unsplit.select(HOLDER)))
+        whole, is_crowd = children.filter("NOT split"), F.col("sets") > CROWD_FACTOR * small_bucket
+        if not whole.filter(is_crowd).isEmpty():
+            in_crowds.append(_members(contenders, whole.filter(is_crowd)))
+        few = _members(contenders, whole.filter(~is_crowd))
+        to_pair.append(held.filter(F.col("holders") <= small_bucket).select(HOLDER).union(few))
         held = materialize(_split(contenders, children.filter("split")))
     to_pair.append(held.select(HOLDER))
 
-    apart = (rows.withColumn("bucket", F.array(F.lit(depth), "bucket")) for depth, rows in enumerate(to_pair))
-    members = reduce(DataFrame.union, apart)
+    if in_crowds:
+        best = _improved_in_waves(best, Crowds(materialize(_kept_apart(in_crowds)), sets), sets, wanted)
+    members = _kept_apart(to_pair)
     return _improved(best, members, members, sets, wanted)
 
 
+def _members(contenders: DataFrame, buckets: DataFrame) -> DataFrame:
+    return attach(contenders, buckets.select("bucket"), ["bucket"], "left_semi").select(HOLDER)
+
+
+def _kept_apart(levels: list[DataFrame]) -> DataFrame:
+    """The members of several levels in one table, in which buckets of different levels have different names."""
+    renamed = (rows.withColumn("bucket", F.array(F.lit(depth), "bucket")) for depth, rows in enumerate(levels))
+    return reduce(DataFrame.union, renamed)
+
+
+def _improved_in_waves(best: DataFrame, crowds: Crowds, sets: DataFrame, wanted: int) -> DataFrame:
+    for wave in crowds.waves():
+        weakest = best.filter(F.col("position") == wanted).select("set", "neighbour", "similarity")
+        scored = score_pairs(crowds.candidates(wave, weakest), sets).filter("shared > 0")
+        best = materialize(_best(best.drop("position").union(scored), wanted))
+    return best
+
+
 def _with_bars(held: DataFrame, best: DataFrame, wanted: int) -> DataFrame:
     """Add each set's ``bar``, and its ``reach``: the most similar it can be to a set that it meets in the bucket."""
     bars = best.filter(F.col("position") == wanted).selectExpr("set", "similarity AS bar")
@@ -148,8 +174,8 @@ def _children(contenders: DataFrame, small_bucket: int) -> DataFrame:
     pairs_after = F.sum(F.when(~F.col("all"), F.pow("holders", 2)).otherwise(0))
     pays = (pairs_after <= SPLIT_GROWTH * F.pow("sets", 2)) | (F.pow(2, "longest") <= F.col("sets"))
     verdicts = items.groupBy("bucket", "sets", "longest").agg((pays & (F.col("sets") > small_bucket)).alias("split"))
-    children = attach(items, verdicts.select("bucket", "split"), ["bucket"])
-    return children.select("bucket", "item", "holders", "all", "split", F.monotonically_increasing_id().alias("child"))
+    children = attach(items.drop("longest"), verdicts.select("bucket", "split"), ["bucket"])
+    return children.withColumn("child", F.monotonically_increasing_id())
 
 
 def _split(contenders: DataFrame, children: DataFrame) -> DataFrame:
