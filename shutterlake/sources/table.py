@@ -127,10 +127,14 @@ class Table:
         buckets = max((version.buckets for version in current), default=1)
         return self._assemble(current, Lookup(batch.to(StructType([key])), key.name, buckets))
 
-    def written(self) -> DataFrame:
-        """The rows published since the last snapshot and in it, replaced ones too, so that filters reach the files."""
-        current = self._current()
-        return self._scan(current, self.schema) if current else self.read()
+    def writes(self) -> list[Version]:
+        """The published writes that make up the table: its last snapshot and the deltas since."""
+        return self._current()
+
+    def written(self, writes: list[Version] | None = None) -> DataFrame:
+        """The rows of some or all :meth:`writes`, replaced ones too, so that filters reach the files."""
+        writes = writes or self._current()
+        return self._scan(writes, self.schema) if writes else self.read()
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from shutterlake.ingest.lookup import posts_at
+from shutterlake.ingest.records import append_images, posts_meant_by
 from shutterlake.plans import ingestion, maintenance
 from shutterlake.sources import buckets
 from shutterlake.sources.dataset import Dataset
@@ -100,6 +101,42 @@ def image_records(spark, *records: tuple[int, int, str]):
     return datasets.frame(spark, rows, IMAGE_RECORDS)
 
 
+def test_image_records_find_their_posts_in_a_small_share_of_a_large_store(spark, large_store, tmp_path):
+    append_images(large_store, image_records(spark, (0, 1, "first")))
+    large_store.posts.add(datasets.frame(spark, [{"id": 2 * STORED, "url": "saved since"}], POSTS))
+    named = [*range(1, STORED, 15_000), 2 * STORED]
+    batch = image_records(spark, *((number, number, "second") for number in [*named, -1]))
+
+    with counting_rows(spark, tmp_path) as read:
+        added = tuples_of(append_images(large_store, batch), "post_id")
+
+    assert added == [(number,) for number in named]
+    assert read[0] < 0.05 * 2 * STORED
+
+
+def test_posts_are_found_by_id_after_every_kind_of_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 2)
+    store = Store(spark, str(tmp_path))
+    batch = image_records(spark, *((0, number, "any") for number in [1, 1, 3, 4, 5, 9, None]))
+
+    def posts(**ids: int):
+        return datasets.frame(spark, [{"id": number, "url": url} for url, number in ids.items()], POSTS)
+
+    def found() -> list[tuple]:
+        return tuples_of(posts_meant_by(batch, store), "id", "url")
+
+    store.posts.add(posts(a=1, b=2, c=3))
+    assert found() == [(1, "a"), (3, "c")]
+    store.posts.add(posts(a=1, d=4))
+    store.posts.draft_addition(posts(unpublished=9))
+    store.posts.add(posts(c=5))
+    assert found() == [(1, "a"), (4, "d"), (5, "c")]
+    store.afresh().posts.add(posts(x=1, y=2, a=3))
+    assert found() == [(1, "x"), (3, "a")]
+    files = set(tmp_path.rglob("*"))
+    assert posts_meant_by(batch.limit(0), store).isEmpty() and set(tmp_path.rglob("*")) == files
+
+
 def test_appending_images_reads_a_small_share_of_the_earlier_outcomes(spark, tmp_path):
     job = ImageAppends(Store(spark, f"{tmp_path}/store", datasets.frame(spark, [{"id": 1, "url": "a"}], POSTS)))
     job.outcomes.add(spark.range(REMEMBERED).selectExpr("id AS record_id", "'duplicate' AS outcome"))
