@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import errno
 import re
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -64,14 +65,8 @@ def _with_files(
         files, root = FileSystem.from_uri(uri)
 
         def content_of(entry: dict) -> bytes | str | None:
-            name = entry["file_name"]
-            if not name or ".." in name.split("/"):
-                return None
-            try:
-                with files.open_input_file(f"{root}/{name}") as file:
-                    return convert(file.read(), entry)
-            except FileNotFoundError:
-                return None
+            content = _read_file(files, root, entry["file_name"])
+            return None if content is None else convert(content, entry)
 
         for batch in batches:
             contents, held = [], 0
@@ -83,3 +78,19 @@ def _with_files(
                     contents, held = [], 0
 
     return manifest.mapInArrow(read_files, StructType([*manifest.schema, field]))
+
+
+def _read_file(files: FileSystem, root: str, name: str | None) -> bytes | None:
+    """None if the name is not that of a file in the cache. A fault of the storage is raised, for Spark to retry."""
+    if not name or "\0" in name or ".." in name.split("/"):
+        return None
+    path = f"{root}/{name}"
+    try:
+        with files.open_input_file(path) as file:
+            return file.read()
+    except (FileNotFoundError, NotADirectoryError):
+        return None
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG or files.get_file_info(path).type == FileType.Directory:
+            return None
+        raise

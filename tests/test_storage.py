@@ -125,7 +125,9 @@ def test_a_download_cache_is_imported_byte_for_byte(spark, tmp_path, monkeypatch
     for name, content in contents.items():
         (cache / name).write_bytes(content)
     (tmp_path / "outside").write_bytes(b"not part of the cache")
-    names = {f"http://h/{name}": name for name in [*contents, "missing", "../outside", None]}
+    (cache / "folder").mkdir()
+    no_files = ["missing", "../outside", None, "folder", ".", "empty/inner", "nul\0", "long" * 100]
+    names = {f"http://h/{name}": name for name in [*contents, *no_files]}
     manifest = datasets.arrow_table([{"url": url, "file_name": name} for url, name in names.items()], CACHE_MANIFEST)
     pq.write_table(manifest, tmp_path / "manifest.parquet")
 
