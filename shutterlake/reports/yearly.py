@@ -26,6 +26,7 @@ MIN_CAMERA_IMAGES = 500
 MIN_SETTING_IMAGES = 100
 TOP_TAGS = 5
 POSTS_LABEL = "Posts count"
+LENS_SETTINGS = ["focal_length", "exposure_time", "aperture_value"]
 
 
 def image_matrix(
@@ -105,11 +106,17 @@ def lens_settings_by_year(
     posts: DataFrame, images: DataFrame, years: Sequence[int] = YEARS, min_images: int = MIN_SETTING_IMAGES
 ) -> DataFrame:
     """Images per year for every common focal length, exposure time and aperture, with its numeric value."""
-    settings = ["focal_length", "exposure_time", "aperture_value"]
-    named = images.select("post_id", *(F.col(f"exif_{setting}").alias(setting) for setting in settings))
-    dated = with_post(named.dropna(how="all", subset=settings), posts, publication_year())
-    uses = dated.unpivot("year", settings, "setting", "value").dropna(subset="value").withColumn("images", F.lit(1))
-    matrix = image_matrix(uses, ["setting", "value"], years, min_images)
+    named = images.select("post_id", *(F.col(f"exif_{setting}").alias(setting) for setting in LENS_SETTINGS))
+    dated = with_post(named.dropna(how="all", subset=LENS_SETTINGS), posts, publication_year())
+    uses = dated.unpivot("year", LENS_SETTINGS, "setting", "value").dropna(subset="value")
+    return lens_setting_cells(uses.withColumn("images", F.lit(1)), years, min_images)
+
+
+def lens_setting_cells(
+    counts: DataFrame, years: Sequence[int] = YEARS, min_images: int = MIN_SETTING_IMAGES
+) -> DataFrame:
+    """The lens report from any counts of ``images`` that each have a ``setting``, its ``value`` and a ``year``."""
+    matrix = image_matrix(counts, ["setting", "value"], years, min_images)
     return year_cells(matrix, ["setting", "value", "total"], years, "images").select(
         "setting", "value", "year", parse_ratio(F.col("value")).alias("number"), "images", "total"
     )

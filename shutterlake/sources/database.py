@@ -20,7 +20,8 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from shutterlake.operators.keys import IdRange, unique_number, with_fresh_ids
 from shutterlake.sources import schemas
@@ -272,9 +273,15 @@ class Database:
         return materialize(_decoded(self._scan(chosen), schema))
 
     def _scan(self, table: str) -> DataFrame:
-        """Spark applies all filters itself, as a database may compare text loosely or, if it is long, not at all."""
-        options = {**self.properties, "fetchsize": "5000", "pushDownPredicate": "false"}
-        return self.spark.read.jdbc(self.url, table, predicates=self._slices(table), properties=options)
+        """Conditions on whole numbers are pushed down, and all others are left to Spark.
+
+        A database may compare text loosely or, if it is long, not at all, and timestamps in a zone of its own. Such
+        columns pass through an expression that changes nothing, but that Spark cannot translate for a source.
+        """
+        options = {**self.properties, "fetchsize": "5000"}
+        rows = self.spark.read.jdbc(self.url, table, predicates=self._slices(table), properties=options)
+        guarded = (field.name for field in rows.schema if not isinstance(field.dataType, IntegralType))
+        return rows.withColumns({name: F.element_at(F.array(f"`{name}`"), 1) for name in guarded})
 
     def _slices(self, table: str) -> list[str]:
         """One id range per connection, with equally many rows however the ids are spread; one walk of the index."""

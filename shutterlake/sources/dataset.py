@@ -30,6 +30,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def database(self) -> Database | None:
+        """The database that stands in place of the folder, if any."""
+        return Database(self.spark, self.folder) if self.folder.startswith(JDBC_PREFIX) else None
+
     @cached_property
     def sites(self) -> DataFrame:
         """One row per blog, with the month at which its archive walk starts."""
@@ -58,16 +63,16 @@ class Dataset:
     @cached_property
     def posts(self) -> DataFrame:
         """Stored posts."""
-        if self.folder.startswith(JDBC_PREFIX):
-            return Database(self.spark, self.folder).read_posts()
+        if self.database:
+            return self.database.read_posts()
         store = Store(self.spark, self.folder)
         return store.read_posts() if store.posts.exists() else self._read("blog_posts", schemas.POSTS)
 
     @cached_property
     def images(self) -> DataFrame:
         """Stored images, one row per post and file."""
-        if self.folder.startswith(JDBC_PREFIX):
-            return Database(self.spark, self.folder).read_images()
+        if self.database:
+            return self.database.read_images()
         store = Store(self.spark, self.folder)
         return store.read_images() if store.images.exists() else self._read("blog_images", schemas.IMAGES)
 
@@ -96,7 +101,7 @@ class Dataset:
         return self.images if self._has("blog_images") else no_rows(self.spark, schemas.IMAGES)
 
     def _has(self, table: str) -> bool:
-        if self.folder.startswith(JDBC_PREFIX):
+        if self.database:
             return True
         return self._is_published(table) or Folder(self.spark, self.folder).holds(f"{table}.parquet")
 
