@@ -8,9 +8,11 @@ numbers, so every task arrives at the same order of cells.
 
 from __future__ import annotations
 
-import heapq
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heappop, heapreplace
+from itertools import pairwise
 
 import numpy as np
 
@@ -50,25 +52,39 @@ class Codebooks:
         return centres - play, centres + play
 
 
-def multi_sequence(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Every ``first[i] + second[j]`` with its ``i`` and ``j``, by falling sum, from a heap of one entry per ``i``."""
-    rows, columns = (np.argsort(-values, kind="stable").tolist() for values in (first, second))
-    down, across = first[rows].tolist(), second[columns].tolist()
-    heap = [(-down[0] - across[0], 0, 0)]
-    while heap:
-        negated, row, column = heapq.heappop(heap)
-        yield -negated, rows[row], columns[column]
-        if column == 0 and row + 1 < len(rows):
-            heapq.heappush(heap, (-down[row + 1] - across[0], row + 1, 0))
-        if column + 1 < len(columns):
-            heapq.heappush(heap, (-down[row] - across[column + 1], row, column + 1))
+def multi_sequence(first: np.ndarray, second: np.ndarray, floor: float = -math.inf) -> Iterator[int]:
+    """Each cell ``i * len(second) + j`` by falling ``first[i] + second[j]``, until that sum is below ``floor``.
+
+    The heap has one entry per ``i``. An entry is a single number, its cell less its sum times the number of cells, so
+    it moves on to its next ``j`` by one addition, and ties go to the smaller cell.
+    """
+    width, cells = len(second), len(first) * len(second)
+    across = sorted(j - score * cells for j, score in enumerate(second.tolist()))
+    steps = [0] * width
+    for entry, following in pairwise(across):
+        steps[entry % width] = following - entry
+    heap = sorted(i * width - score * cells + across[0] for i, score in enumerate(first.tolist()))
+    end = (1 - floor) * cells
+    while heap and (entry := heap[0]) < end:
+        yield (cell := entry % cells)
+        if step := steps[cell % width]:
+            heapreplace(heap, entry + step)
+        else:
+            heappop(heap)
+
+
+def exact_operands(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two sets of integer rows in the fastest type in which no inner product between them can round."""
+    largest = (max(int(rows.max(initial=0)), -int(rows.min(initial=0))) for rows in (left, right))
+    reach = left.shape[1] * math.prod(largest)
+    kind = np.float32 if reach < 1 << 24 else np.float64 if reach < 1 << 53 else np.int64
+    return left.astype(kind), right.astype(kind)
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact for integer rows: in floating point, which is much faster, wherever that cannot round."""
-    reach = left.shape[1] * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0))
-    kind = np.float64 if reach < 1 << 53 else np.int64
-    return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
+    """Exact for integer rows."""
+    left, right = exact_operands(left, right)
+    return (left @ right.T).astype(np.int64)
 
 
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:

@@ -12,22 +12,21 @@ of vectors that are spread evenly over many dimensions.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shutterlake.llm.arrays import bounds_of, pack, ranges, runs, unpack
 from shutterlake.llm.batches import Columns, arrow_schema, map_slices
 from shutterlake.llm.boosting import bounded_sample
-from shutterlake.llm.cells import Codebooks, inner_products, multi_sequence
+from shutterlake.llm.cells import Codebooks, exact_operands, multi_sequence
 from shutterlake.llm.corpus import working_table
 from shutterlake.llm.vectors import Grid, is_within, magnitude, vector_slices
 from shutterlake.operators.ranking import earliest, first_rows
@@ -52,11 +51,21 @@ class Layout:
     sample_values: int = 1 << 19
     cell_rows: int = 256
     max_words: int = 256
-    # The most components in a shard, and about the most in the queries that one task holds against it.
+    # The most components in a shard, and about the most components and visits of the queries held against it at once.
     shard_values: int = 1 << 22
     first_wave_cells: int = 8
     wave_growth: int = 32
 
+    def waves(self, cells: int) -> list[tuple[int, int]]:
+        """Where each wave starts and ends in a query's order of so many cells.
+
+        A wave takes the earlier ones' cells from the heap again, so all grow by one factor, of ``wave_growth`` at most.
+        """
+        span = max(cells / self.first_wave_cells, 1)
+        later = math.ceil(math.log(span, self.wave_growth))
+        ends = {int(self.first_wave_cells * span ** (wave / later)) for wave in range(later)}
+        return list(pairwise(sorted({0, *ends, max(cells, 1)})))
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -130,37 +139,47 @@ class MultiIndex:
         ``floors`` and ``ceilings`` of their windows, which are numbered from 0. A query never finds the row whose id is
         its number, and finds only rows of its own label or only rows of others. Ties go to the smaller id.
         """
-        queries = working_table(queries)
-        blocks = queries.count() * self.directory.dimensions // self.layout.shard_values + 1
-        visited, reach, found = 0, self.layout.first_wave_cells, None
-        while True:
+        queries, found = working_table(queries), None
+        for first, end in self.layout.waves(int(np.count_nonzero(np.diff(self.directory.starts)))):
             asking = queries if found is None else _raised(queries, found, k)
-            probes = working_table(self.probes(asking, visited, reach))
+            probes = working_table(self.probes(asking, first, end))
             if found is not None and probes.isEmpty():
-                return found
-            hits = self._scan(probes.withColumn("block", F.pmod(F.xxhash64("query"), blocks)), k, same_label)
+                break
+            hits = self._scan(probes, k, same_label)
             hits = hits if found is None else hits.union(found.select(hits.columns))
             found = working_table(first_rows(hits, ["query", "window"], [F.desc("score"), "id"], k))
-            visited, reach = reach, reach * self.layout.wave_growth
-            if visited >= np.count_nonzero(np.diff(self.directory.starts)):
-                return found
+        return found
 
     def probes(self, queries: DataFrame, first: int, end: int) -> DataFrame:
         """Per query and ``shard``, the ``cells`` worth visiting among those from ``first`` to ``end`` in its order."""
         directory = self.directory
         size = max(1, TILE // end) * directory.dimensions * directory.dtype.itemsize
-        return map_slices(queries, partial(_plan, directory, first, end), PROBE_FIELDS, column="vector", size=size)
+        spread = queries.repartition(self._tasks, "query")
+        return map_slices(spread, partial(_plan, directory, first, end), PROBE_FIELDS, column="vector", size=size)
+
+    @property
+    def _tasks(self) -> int:
+        """Few bytes make much work here, so their size must not decide the parallelism."""
+        return int(self.directory.starts[-1]) // self.directory.shard_rows + 1
 
     def _scan(self, probes: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """Each block of queries meets a copy of each shard that it has business in."""
+        """A shard is copied as often as its own load needs, and its queries are dealt out among the copies."""
         directory, schema = self.directory, arrow_schema(HIT_FIELDS)
 
         def scan(rows: pa.Table, asked: pa.Table) -> pa.Table:
+            if not (len(rows) and len(asked)):
+                return schema.empty_table()
             return pa.table(_best_hits(directory, k, same_label, rows, asked), schema)
 
-        meetings = probes.selectExpr("shard AS wanted", "block AS copy").distinct()
-        shards = self.rows.join(meetings, F.expr("shard = wanted")).groupBy("shard", "copy")
-        return shards.cogroup(probes.groupBy("shard", "block")).applyInArrow(scan, HIT_FIELDS)
+        def dealt(rows: DataFrame, copy: Column) -> GroupedData:
+            copied = rows.join(loads, "shard").withColumn("copy", copy).drop("copies")
+            numbered = copied.withColumn("task", F.pmod(F.col("shard") + F.col("copy"), self._tasks).cast("int"))
+            return numbered.repartitionById(self._tasks, "task").groupBy("task", "shard", "copy")
+
+        load = F.sum(F.size("cells") + directory.dimensions) / self.layout.shard_values
+        loads = working_table(probes.groupBy("shard").agg(F.ceil(load).alias("copies")))
+        shards = dealt(self.rows, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        return shards.cogroup(dealt(probes, F.pmod(F.xxhash64("query"), "copies"))).applyInArrow(scan, HIT_FIELDS)
 
 
 def _assign(
@@ -187,26 +206,29 @@ def _raised(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
 
 
 def _plan(directory: Directory, first: int, end: int, queries: pa.RecordBatch) -> Columns:
-    starts, size, shard_rows = directory.starts.tolist(), directory.codebooks.size, directory.shard_rows
     least, greatest = directory.codebooks.bounds(directory.vectors(queries["vector"]), directory.radii)
-    visits = defaultdict(list)
-    for row, (floors, ceilings) in enumerate(zip(queries["floors"].to_pylist(), queries["ceilings"].to_pylist())):
+    sizes = np.diff(directory.starts).tolist()
+
+    def visits_of(row: int, floors: list[int], ceilings: list[int]) -> np.ndarray:
         windows = [(floor, ceiling) for floor, ceiling in zip(floors, ceilings) if floor <= ceiling]
         if not windows:
-            continue
+            return np.zeros(0, np.int32)
         lowest, highest = min(floor for floor, _ in windows), max(ceiling for _, ceiling in windows)
-        first_least, second_least = least[row].tolist()
-        cells = ((bound, i, j, i * size + j) for bound, i, j in multi_sequence(*greatest[row]))
-        filled = (entry for entry in cells if starts[entry[-1]] < starts[entry[-1] + 1])
-        for bound, i, j, cell in islice(filled, first, end):
-            if bound < lowest:
-                break
-            if first_least[i] + second_least[j] <= highest:
-                for shard in range(starts[cell] // shard_rows, (starts[cell + 1] - 1) // shard_rows + 1):
-                    visits[row, shard].append(cell)
-    rows, shards = np.array(list(visits), np.int64).reshape(-1, 2).T
-    sent = queries.take(rows)
-    return {**dict(zip(sent.column_names, sent.columns)), "shard": shards, "cells": list(visits.values())}
+        filled = filter(sizes.__getitem__, multi_sequence(*greatest[row], lowest))
+        cells = np.sort(np.fromiter(islice(filled, first, end), np.int32))
+        i, j = np.divmod(cells, directory.codebooks.size)
+        return cells[least[row, 0, i] + least[row, 1, j] <= highest]
+
+    visits = list(map(visits_of, range(len(queries)), queries["floors"].to_pylist(), queries["ceilings"].to_pylist()))
+    rows = np.arange(len(visits)).repeat([len(own) for own in visits])
+    cells = np.concatenate([np.zeros(0, np.int32), *visits])
+    first_shards = directory.starts[cells] // directory.shard_rows
+    spans = (directory.starts[cells + 1] - 1) // directory.shard_rows - first_shards + 1
+    rows, cells, shards = rows.repeat(spans), cells.repeat(spans), ranges(first_shards, spans)
+
+    firsts, counts = runs(rows, shards)
+    sent, listed = queries.take(rows[firsts]), pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), cells)
+    return {**dict(zip(sent.column_names, sent.columns)), "shard": shards[firsts], "cells": listed}
 
 
 def _best_hits(directory: Directory, k: int, same_label: bool, rows: pa.Table, probes: pa.Table) -> Columns:
@@ -214,21 +236,21 @@ def _best_hits(directory: Directory, k: int, same_label: bool, rows: pa.Table, p
     rows = rows.sort_by("cell")
     cells, ids, labels = (rows[name].to_numpy() for name in ("cell", "id", "label"))
     numbers, own_labels = probes["query"].to_numpy(), probes["label"].to_numpy()
-    vectors, queries = directory.vectors(rows["vector"]), directory.vectors(probes["vector"])
+    vectors, queries = exact_operands(directory.vectors(rows["vector"]), directory.vectors(probes["vector"]))
     visited = pc.list_flatten(probes["cells"]).to_numpy()
     order = np.argsort(visited, kind="stable")
     visited, visitors = visited[order], pc.list_parent_indices(probes["cells"].combine_chunks()).to_numpy()[order]
 
     windows = _Windows(probes, k)
     for start, count in zip(*runs(visited)):
-        guests, step = visitors[start : start + count], max(1, TILE // count)
         first, end = np.searchsorted(cells, [visited[start], visited[start] + 1])
-        for top in range(first, end, step):
-            scores = inner_products(queries[guests], vectors[top : min(top + step, end)])
-            down, across = np.nonzero(windows.might_take(guests, scores))
-            probe, row = guests[down], top + across
+        step = max(1, TILE // max(end - first, 1))
+        for guests in np.split(visitors[start : start + count], range(step, count, step)):
+            scores = queries[guests] @ vectors[first:end].T
+            down, across = np.divmod(np.flatnonzero(windows.might_take(guests, scores)), max(end - first, 1))
+            probe, row = guests[down], first + across
             fits = ((labels[row] == own_labels[probe]) == same_label) & (ids[row] != numbers[probe])
-            windows.offer(probe[fits], ids[row[fits]], scores[down[fits], across[fits]])
+            windows.offer(probe[fits], ids[row[fits]], scores[down[fits], across[fits]].astype(np.int64))
     probe, window, found, score = windows.best()
     return {"query": numbers[probe], "window": window.astype(np.int32), "id": found, "score": score}
 
@@ -246,7 +268,8 @@ class _Windows:
         self._trim()
 
     def might_take(self, probes: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        return (scores >= self._lowest[probes, None]) & (scores <= self._highest[probes, None])
+        lowest, highest = (limits[probes, None].astype(scores.dtype) for limits in (self._lowest, self._highest))
+        return (scores >= lowest) & (scores <= highest)
 
     def offer(self, probes: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         counts = self._counts[probes]

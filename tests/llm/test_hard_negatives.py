@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shutterlake.llm import multi_index
 from shutterlake.llm.cells import Codebooks, inner_products, multi_sequence
-from shutterlake.llm.hard_negatives import mine_hard_negatives
+from shutterlake.llm.hard_negatives import GRID, mine_hard_negatives
 from shutterlake.llm.multi_index import Layout, MultiIndex
 from tests.llm.corpora import Vector, tally, unusable_vectors, vector_frame
 
@@ -24,13 +24,21 @@ SCORES = arrays(np.int64, st.integers(1, 6), elements=st.integers(-4, 4))
 POINTS = arrays(np.int64, st.tuples(st.integers(1, 12), st.integers(1, 5)), elements=st.integers(-300, 300))
 
 
-@given(SCORES, SCORES)
-def test_the_heap_gives_every_cell_once_by_falling_sum(first, second):
-    visits = list(multi_sequence(first, second))
+@given(SCORES, SCORES, st.integers(-9, 9), st.sampled_from([1, 2**59]))
+def test_the_heap_gives_every_cell_once_by_falling_sum_down_to_the_floor(first, second, floor, scale):
+    sums = [one + other for one, other in product(first, second)]
+    order = sorted(range(len(sums)), key=lambda cell: -sums[cell])
 
-    assert sorted(visit[1:] for visit in visits) == list(product(range(len(first)), range(len(second))))
-    assert [total for total, _, _ in visits] == sorted((first[i] + second[j] for _, i, j in visits), reverse=True)
-    assert all(total == first[i] + second[j] for total, i, j in visits)
+    assert list(multi_sequence(scale * first, scale * second)) == order
+    assert list(multi_sequence(scale * first, scale * second, scale * floor)) == [c for c in order if sums[c] >= floor]
+
+
+@given(st.integers(0, 70_000), st.integers(1, 20), st.integers(2, 40))
+def test_waves_cover_every_cell_once_and_grow_within_their_limit(cells, first_cells, growth):
+    starts, ends = zip(*Layout(first_wave_cells=first_cells, wave_growth=growth).waves(cells))
+
+    assert starts == (0, *ends[:-1]) and ends[0] <= first_cells and ends[-1] == max(cells, 1)
+    assert all(start < end <= growth * (start + 1) for start, end in zip(starts[1:], ends[1:]))
 
 
 @given(POINTS, st.integers(1, 4))
@@ -46,10 +54,11 @@ def test_every_score_lies_within_the_bounds_of_its_cell(points, size):
     assert (least <= points @ points.T).all() and (points @ points.T <= greatest).all()
 
 
-def test_scores_stay_exact_beyond_the_precision_of_doubles():
-    vector = np.array([[2**29 + 1, 3]])
+@pytest.mark.parametrize("component", [2_895, 2**12 + 1, -(2**26) - 1, 2**29 + 1])
+def test_scores_stay_exact_beyond_the_precision_of_floats_and_doubles(component):
+    vectors = np.array([[component, 3], [component, 2]])
 
-    assert inner_products(vector, vector).tolist() == [[(2**29 + 1) ** 2 + 9]]
+    assert (inner_products(vectors, vectors) - component**2).tolist() == [[9, 6], [6, 4]]
 
 
 def plain_triplets(vectors: list[Vector], every: int, window: tuple[int, int] = (30, 90)) -> Counter:
@@ -103,6 +112,25 @@ def test_most_cells_of_clustered_vectors_are_never_visited(spark, monkeypatch):
     assert sum(shares) / 2 < 0.25
 
 
+def test_only_a_shard_that_many_queries_visit_is_copied(spark, monkeypatch):
+    points = np.random.default_rng(3).normal(0, 1, (200, 2)).tolist()
+    embeddings = vector_frame(spark, [Vector(number, point) for number, point in enumerate(points)])
+    index = MultiIndex.build(embeddings, GRID, Layout(cell_rows=10, shard_values=60))
+    probes = spark.range(205).selectExpr("id AS query", "if(id < 200, 0L, 1L) AS shard", "array(0) AS cells")
+
+    def describe(directory, k, same_label, rows, asked):
+        return {"query": asked["shard"][:1], "window": [0], "id": [len(rows)], "score": [len(asked)]}
+
+    monkeypatch.setattr(multi_index, "_best_hits", describe)
+
+    meetings = index._scan(probes, 1, True).toDF("shard", "window", "rows", "queries").collect()
+
+    assert Counter(meeting.shard for meeting in meetings) == {0: 10, 1: 1}
+    assert sum(meeting.queries for meeting in meetings) == 205 and max(meeting.queries for meeting in meetings) < 40
+    sizes = dict(index.rows.groupBy("shard").count().collect())
+    assert all(meeting.rows == sizes[meeting.shard] for meeting in meetings)
+
+
 def test_lost_work_and_another_window_change_nothing(spark, shuffle_output_keeps_vanishing):
     points = np.random.default_rng(2).normal(0, 300, (60, 3)).tolist()
     vectors = [Vector(number, point, number % 2) for number, point in enumerate(points)]
