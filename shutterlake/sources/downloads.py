@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,8 @@ class Downloads:
         files = reading_with(self.spark, tasks).read.format("binaryFile").load(self.path)
         return no_rows(self.spark, LISTING).union(files.select("path", F.unix_micros("modificationTime"), "length"))
 
-    def written_between(self, first: int, last: int) -> DataFrame:
-        """The images in the Parquet files of that period. Spark drops all other files while it plans the scan."""
+    def written_at(self, times: Iterable[int]) -> DataFrame:
+        """The images in the Parquet files with one of these times. Spark drops all others while it plans the scan."""
         rows = payload_reader(self.spark).read.schema(FILES).parquet(self.path)
-        period = (F.timestamp_micros(F.lit(end)) for end in (first, last))
-        recent = rows.filter(F.col("_metadata.file_modification_time").between(*period))
+        recent = rows.filter(f"unix_micros(_metadata.file_modification_time) IN ({', '.join(map(str, times))})")
         return no_rows(self.spark, FILES).union(recent.select(FILES.names))

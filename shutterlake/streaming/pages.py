@@ -26,6 +26,8 @@ from shutterlake.sources.table import Table
 from shutterlake.streaming.job import StreamJob
 
 WAITING, STORED = "waiting", "stored"
+# Unseen downloads are named by the times of their files, and at most so many at once.
+TIMES_PER_STEP = 10_000
 
 FILE_METADATA = columns(columns(url=TEXT, fetched_at=INSTANT, status=TEXT), IMAGE_VALUES)
 ARRIVED_FILES = columns(image_url=TEXT, status=TEXT, file_at=INSTANT, width=INT, height=INT)
@@ -75,13 +77,16 @@ class PageIngest(StreamJob):
             prepare_everything(self.store, crawl, label).publish()
 
     def _take_in_new_downloads(self) -> None:
-        """The mark is the time of the oldest unseen file, as one may be moved in after younger ones were read."""
-        listing = self.downloads.listing()
-        unseen_files = listing.join(self.seen.read(), LISTING.names, "left_anti")
-        mark, newest = unseen_files.agg(F.min("written"), F.max("written")).first()
-        if mark is not None:
-            _take_in_files(self.store, self.downloads.written_between(mark, newest))
-            self.seen.replace(listing)
+        """Go by each file's own time, as an old one may be moved in late. A stop loses only the current step."""
+        listing, more = self.downloads.listing(), True
+        while more:
+            unseen_files = listing.join(self.seen.read(), LISTING.names, "left_anti")
+            oldest = unseen_files.select("written").distinct().orderBy("written").take(TIMES_PER_STEP)
+            if times := [row.written for row in oldest]:
+                _take_in_files(self.store, self.downloads.written_at(times))
+                remaining = unseen_files.filter(F.col("written") > times[-1])
+                self.seen.replace(listing.join(remaining, LISTING.names, "left_anti"))
+            more = len(times) == TIMES_PER_STEP
 
     def result(self) -> DataFrame:
         """The posts that the stream has touched, with totals over all their images."""

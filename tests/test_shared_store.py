@@ -16,9 +16,11 @@ from shutterlake.plans import ingestion, maintenance, reporting, streams
 from shutterlake.reports.facts import MODEL, images_per_year, posts_with_images
 from shutterlake.reports.stored_views import attach_views
 from shutterlake.sources import table as tables
+from shutterlake.sources.downloads import Downloads
 from shutterlake.sources.store import Store
 from shutterlake.sources.table import Draft
 from shutterlake.streaming import pages
+from shutterlake.streaming.job import read_inbox
 from tests.support import datasets, pictures
 from tests.support.compare import assert_same, tuples_of, utc, with_stated_columns
 from tests.support.naive import naive
@@ -161,6 +163,25 @@ def test_a_restart_reads_only_the_downloads_that_it_has_not_seen(site, spark, tm
     assert restart() == 3
 
 
+@pytest.mark.parametrize("times_per_step", [1, 2])
+def test_a_late_and_a_new_download_are_read_without_those_between(site, spark, tmp_path, monkeypatch, times_per_step):
+    monkeypatch.setattr(pages, "TIMES_PER_STEP", times_per_step)
+    inbox, folder, steps = tmp_path / "inbox", tmp_path / "downloads", []
+    monkeypatch.setattr(pages, "_take_in_files", lambda _, files: steps.append(tuples_of(files, "url")))
+    for made in (inbox, folder):
+        made.mkdir()
+
+    for arrivals in ([2_000], [1_000, 3_000], []):
+        for written in arrivals:
+            path, file = folder / f"{written}.parquet", {"url": str(written), "fetched_at": utc(2021)}
+            pq.write_table(datasets.arrow_table([file], datasets.TABLES["image_files"]), path)
+            os.utime(path, (written, written))
+        job = pages.PageIngest(site.store, Downloads(spark, str(folder)))
+        job.start(read_inbox(spark, str(inbox), datasets.TABLES["crawl_pages"])).awaitTermination()
+
+    assert sum(steps, []) == [("2000",), ("1000",), ("3000",)] and max(map(len, steps)) == times_per_step
+
+
 def test_small_batches_take_just_the_next_ids_also_after_a_stop(site, monkeypatch):
     files = [{"url": url, "fetched_at": utc(2021), "content": pictures.jpeg(9, 6)} for url in (PHOTO, f"{PHOTO}?2")]
     start = {"blog_posts": [{"id": 100, "url": A}], "blog_images": [{"id": 7, "post_id": 100, "url": PHOTO}]}
