@@ -55,6 +55,8 @@ def prune(store: Store, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
     removed = materialize(images.join(gone, "post_id").select(stale.columns).union(stale).distinct())
     unneeded = materialize(_unneeded(removed, released.read(), images))
 
+    if not (removed.isEmpty() and gone.isEmpty()):
+        store.retire_ids()
     if not (store.images.exists() and removed.isEmpty()):
         if not store.posts.exists():
             store.posts.replace(posts)

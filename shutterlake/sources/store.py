@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import copy
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shutterlake.operators.keys import IdRange
 from shutterlake.sources import schemas
 from shutterlake.sources.table import Table
 
@@ -33,6 +35,7 @@ class Store:
         self.images = table("blog_images", schemas.STORED_IMAGES, order=schemas.IMAGE_KEY, initial=images)
         self.rejects = table("rejects", schemas.REJECTS, key=["url", "stage"], required="reason")
         self.awaited = table("awaited_images", schemas.AWAITED_IMAGES, key=["url", "post_id"], required="reason")
+        self.retired_ids = Table(spark, f"{folder}/retired_ids", schemas.columns(name=schemas.TEXT, id=schemas.LONG))
 
     def create(self) -> Store:
         """Write the posts and images that the store starts with, unless it has been done."""
@@ -49,9 +52,26 @@ class Store:
         """The images, without the column that tells where they came from."""
         return self.images.read().select(schemas.IMAGES.names)
 
+    def taken_ids(self, table: Table) -> IdRange:
+        """The range of the ids that the posts, or the images, have or had before they were pruned."""
+        retired = self.retired_ids.read().collect() if self.retired_ids.exists() else []
+        ends = {*table.bounds("id"), *(end for name, end in retired if name == _name(table))} - {None}
+        return min(ends, default=None), max(ends, default=None)
+
+    def retire_ids(self) -> None:
+        """Note both ends of each range of ids before rows are removed, so that no later row is mistaken for one."""
+        ends = [(_name(table), end) for table in (self.posts, self.images) for end in self.taken_ids(table)]
+        names, ids = zip(*ends)
+        self.retired_ids.replace(self.spark.createDataFrame(pa.table({"name": names, "id": pa.array(ids, pa.int64())})))
+
     def afresh(self) -> Store:
         """This store as if it were empty, so that the next update replaces all its tables."""
         blank = copy.copy(self)
         blank.posts, blank.images = self.posts.afresh(), self.images.afresh()
         blank.rejects, blank.awaited = self.rejects.afresh(), self.awaited.afresh()
+        blank.retired_ids = self.retired_ids.afresh()
         return blank
+
+
+def _name(table: Table) -> str:
+    return table.path.rpartition("/")[2]

@@ -200,6 +200,20 @@ def test_small_batches_take_just_the_next_ids_also_after_a_stop(site, monkeypatc
     assert tuples_of(site.store.read_images(), "id") == [(7,), (8,), (9,), (10,)]
 
 
+def test_the_ids_of_pruned_rows_are_not_given_out_again(site):
+    posts = [{"id": 1, "url": A}, {"id": 2, "url": B}]
+    images = [{"id": number, "post_id": number, "url": PHOTO} for number in (1, 2)]
+    gone = {**fetch(1, B), "html": None, "http_status": 404}
+    site.run(maintenance.prune_store, blog_posts=posts, blog_images=images, crawl_pages=[gone])
+
+    site.run(maintenance.upsert_posts, post_records=[record(2, url="http://blog/new")])
+    late = [record(3, post_id=2, url="of the pruned post"), record(4, post_id=1, url="added")]
+    added = site.run(maintenance.append_images, image_records=late)
+
+    assert tuples_of(added, "id", "post_id", "url") == [(3, 1, "added")]
+    assert tuples_of(site.store.read_posts(), "id", "url") == [(1, A), (3, "http://blog/new")]
+
+
 def test_pruning_survives_a_stop_and_a_late_file_brings_no_orphan(site, monkeypatch):
     own, late = "http://h/own.jpg", "http://h/late.jpg"
     files = [{"url": url, "fetched_at": utc(2021), "content": pictures.jpeg(9, 6)} for url in (PHOTO, own, late)]
