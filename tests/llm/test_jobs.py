@@ -123,7 +123,7 @@ def test_toxicity_is_found_among_held_out_documents(spark, sample_dir):
 def test_secret_findings_list_and_digest_their_spans(spark, tmp_path):
     # The token is made up for the test.
     folder = write_folder(spark, tmp_path, [Doc(1, "é token=9f86d081884c7d659a2feaa0c55ad015")])
-    base = "assign:8:40,hex:8:40"
+    base = "assign:2:40,hex:8:40"
 
     found = jobs.secret_findings(spark, folder)
 
@@ -131,6 +131,16 @@ def test_secret_findings_list_and_digest_their_spans(spark, tmp_path):
     assert not re.search("Exchange|Python|Arrow", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_an_assignment_is_reported_with_its_name_and_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = "password = 'eleven-char' 😀 API_KEY': 'twelve-chars' token=AKIAMADEUP00000000"
+    base = "assign:27:50,assign:52:76,access:58:76"
+
+    found = jobs.secret_findings(spark, write_folder(spark, tmp_path, [Doc(1, text)]))
+
+    assert found.collect() == [(1, 2, 1, 0, hashlib.sha256(base.encode()).hexdigest(), base)]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     question = prose(30, "question")
     clean = [Doc(number, prose(60 + 5 * number, number)) for number in range(40)]
