@@ -5,13 +5,14 @@ tags with the most votes from its words. The commonest tags fill up where the wo
 
 All weights are kept. The best tags are found by the threshold algorithm (Fagin, Lotem and Naor, 2001): only the
 weightiest few tags of each word are scored, and a title looks deeper only while some other tag could still win.
+Those few weights bound each tag's votes, and further weights are looked up only where the bounds leave the order open.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterlake.functions.labels import tag_set
@@ -30,6 +31,8 @@ SMOOTHING = 2
 PARTS_PER_VOTE = 10**12
 # How many tags of each word are scored at first, and the factor by which that grows.
 DEPTH_STEP = 8
+# How many weights one task adds up, about.
+WEIGHTS_PER_TASK = 2_000_000
 
 
 def examples(posts: DataFrame) -> DataFrame:
@@ -59,28 +62,57 @@ def _best_first() -> Column:
     return F.sort_array(F.collect_list(F.struct(-F.col("weight"), "tag")))["tag"]
 
 
+def _contenders(weights: DataFrame, titles: DataFrame, k: int, depth: int, tasks: int) -> DataFrame:
+    """Of the ``depth`` weightiest tags of each word, those that may be among the best ``k`` of a ``title``.
+
+    Each has at ``least`` so many votes, and is ``placed`` if its exact votes cannot change its place. No tag beyond
+    that depth has more votes than the ``bound``: the next weight of every word together.
+    """
+    position, of_title = F.col("position"), Window.partitionBy("title")
+    leading = first_rows(weights, ["word"], [F.desc("weight"), "tag"], depth + 1).groupBy("word").agg(
+        F.collect_list(F.when(position <= depth, F.struct("position", "tag", "weight"))).alias("offers"),
+        F.max(F.when(position > depth, F.col("weight")).otherwise(0)).alias("next"),
+    )
+    uses = titles.repartition(tasks, "title").select("title", F.explode("words").alias("word"))
+    # Where the words are few enough to broadcast, the titles stay in place and Spark drops this second shuffle.
+    lists = uses.join(materialize(leading), "word").repartition(tasks, "title")
+
+    offers = lists.select("title", "next", F.inline("offers")).groupBy("title", "tag").agg(
+        F.sum("weight").alias("least"),
+        F.sum(F.col("weight") - F.col("next")).alias("lead"),
+        F.sum(F.when(position == 1, F.col("next"))).alias("next"),
+    )
+    whole = of_title.orderBy(F.desc("least")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offers = offers.withColumns({"bound": F.sum("next").over(whole), "bar": F.nth_value("least", k).over(whole)})
+    least, most = F.col("least"), F.col("bound") + F.col("lead")
+
+    rising = of_title.orderBy("least")
+    below = F.greatest(F.max(most).over(rising.rowsBetween(Window.unboundedPreceding, -1)), "bound")
+    apart = (least > below) & F.coalesce(most < F.lead("least").over(rising), F.lit(True))
+    contenders = offers.filter(F.isnull("bar") | (most >= F.col("bar")))
+    return contenders.select("title", "bound", "tag", "least", (apart | (least == most)).alias("placed"))
+
+
 def _most_voted(model: DataFrame, titles: DataFrame, k: int) -> DataFrame:
     """For each distinct array of ``words``, the ``k`` tags with the most votes as ``voted``, if it has any."""
     parts = F.round(F.col("weight") * PARTS_PER_VOTE).cast("long").alias("weight")
     weights = model.dropna(subset="word").select("word", "tag", parts)
     titles = materialize(titles.distinct().withColumn("title", F.monotonically_increasing_id()))
     undecided, decided, depth = titles, [], max(DEPTH_STEP, k)
-    while not decided or not undecided.isEmpty():
-        uses = undecided.select("title", F.explode("words").alias("word"))
-        leading = attach(uses, first_rows(weights, ["word"], [F.desc("weight"), "tag"], depth + 1), ["word"])
-        offers = leading.groupBy("title").agg(
-            F.collect_set(F.when(F.col("position") <= depth, F.col("tag"))).alias("tags"),
-            # No other tag can have more votes than the next one of every word together.
-            F.sum(F.when(F.col("position") > depth, F.col("weight")).otherwise(0)).alias("bound"),
-        )
-        ballots = offers.join(undecided, "title").select("title", "bound", "words", F.explode("tags").alias("tag"))
-        votes = ballots.withColumn("word", F.explode("words")).join(weights, ["word", "tag"]).repartition("title")
+    while (uses := undecided.agg(F.sum(F.size("words"))).first()[0] or 0) or not decided:
+        tasks = max(uses * depth // WEIGHTS_PER_TASK, titles.sparkSession.sparkContext.defaultParallelism)
+        contenders = materialize(_contenders(weights, undecided, k, depth, tasks))
+        ballots = contenders.filter("NOT placed").join(undecided, "title").withColumn("word", F.explode("words"))
+        # The weights take many times their stored size as a hash table, so they are never broadcast.
+        votes = ballots.join(weights.hint("merge"), ["word", "tag"]).select("title", "bound", "tag", "weight")
+        votes = votes.union(contenders.filter("placed").drop("placed")).repartition("title")
         scores = votes.groupBy("title", "bound", "tag").agg(F.sum("weight").alias("weight"))
         certain = (F.count_if(F.col("weight") >= F.col("bound")) >= k) | (F.col("bound") == 0)
         voted = F.slice(_best_first(), 1, k).alias("voted")
         ranked = materialize(scores.groupBy("title", "bound").agg(voted, certain.alias("sure")))
         decided.append(ranked.filter("sure"))
-        undecided, depth = titles.join(ranked.filter("NOT sure"), "title", "left_semi"), depth * DEPTH_STEP
+        undecided = materialize(undecided.join(ranked.filter("NOT sure"), "title", "left_semi"))
+        depth *= DEPTH_STEP
     return reduce(DataFrame.union, decided).join(titles, "title").select("words", "voted")
 
 
