@@ -13,6 +13,7 @@ from shutterlake.operators.joins import attach
 from shutterlake.operators.quantiles import exact_percentiles
 from shutterlake.operators.sessions import number_sessions, summarise_slots, time_span
 from shutterlake.reports.facts import MODEL, blog, publication_year, total_bytes, with_post, with_repeated_url
+from shutterlake.session import materialize_in_small_tasks
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import IMAGE_VALUES
 
@@ -109,4 +110,4 @@ def exif_completeness(posts: DataFrame, images: DataFrame) -> DataFrame:
         F.count("value").alias("filled"),
         F.count_distinct("value").alias("distinct_values"),
     )
-    return counts.withColumn("share", F.col("filled") / F.col("images"))
+    return materialize_in_small_tasks(counts.withColumn("share", F.col("filled") / F.col("images")), images.count())
