@@ -15,6 +15,7 @@ from shutterlake.models.evaluation import held_out, report
 from shutterlake.operators.joins import attach
 from shutterlake.operators.ranking import commonest
 from shutterlake.reports.facts import MODEL, blog, publication_year
+from shutterlake.sources.folders import materialize
 from shutterlake.sources.table import publish
 
 CUES = {
@@ -23,6 +24,8 @@ CUES = {
     "blog_period": ("blog", "year", "aspect"),
     "outing": ("blog", "capture_day"),
 }
+# The last bits of a hashed cue tell its kind, so that a join needs only the rules of that kind.
+KIND_BITS = (len(CUES) - 1).bit_length()
 
 
 def examples(posts: DataFrame, images: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def examples(posts: DataFrame, images: DataFrame) -> DataFrame:
         F.rint(aspect * 10).alias("aspect"),
         utc_date("exif_date_time").alias("capture_day"),
     )
-    cues = [F.xxhash64(F.lit(cue), *parts).alias(cue) for cue, parts in CUES.items()]
+    cues = [(F.shiftleft(F.xxhash64(*CUES[cue]), KIND_BITS) + kind).alias(cue) for kind, cue in enumerate(CUES)]
     contexts = posts.select(F.col("id").alias("post_id"), blog(), publication_year())
     return attach(described, contexts, ["post_id"]).select("image_id", "post_id", "held_out", "actual_model", *cues)
 
@@ -58,10 +61,14 @@ def fit(training: DataFrame) -> DataFrame:
 def predict(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Each image's ``predicted_model``, and the ``baseline`` answer that ignores the image."""
     answers = rules.select("cue", F.struct("confidence", "camera"))
-    for cue in CUES:
-        rows = rows.join(answers.toDF(cue, f"{cue}_answer"), cue, "left")
+    rows = rows.withColumn("best", F.lit(None))
+    for kind, cue in reversed(list(enumerate(CUES))):
+        own = answers.filter(F.pmod("cue", 1 << KIND_BITS) == kind).toDF(cue, "answer")
+        # Rules that hold for all blogs are few. Once Spark knows their size, it joins them without moving the images.
+        own = own.hint("merge") if "blog" in CUES[cue] else materialize(own)
+        rows = rows.join(own, cue, "left").withColumn("best", F.greatest("best", "answer")).drop(cue, "answer")
     rows = rows.withColumn("baseline", rules.filter(F.isnull("cue")).select("camera").scalar())
-    best = F.coalesce(F.greatest(*(f"{cue}_answer" for cue in CUES))["camera"], "baseline")
+    best = F.coalesce("best.camera", "baseline")
     return rows.select("image_id", "held_out", "actual_model", best.alias("predicted_model"), "baseline")
 
 
