@@ -20,6 +20,7 @@ from shutterlake.ingest.crawl import Crawl, archive_verdicts, image_verdicts, po
 from shutterlake.operators.joins import attach, matching, skip_unwanted
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import with_post
+from shutterlake.session import materialize_in_small_tasks
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import FETCH_ORDER, IMAGE_KEY, IMAGE_VALUES
 
@@ -139,7 +140,7 @@ def audit_stored_images(images: DataFrame, files: DataFrame) -> DataFrame:
 
     differing = (F.when(~F.col(name).eqNullSafe(F.col(f"now.{name}")), name) for name in IMAGE_VALUES.names)
     changed = F.when(F.isnotnull("now"), F.array_compact(F.array(*differing)))
-    return compared.withColumn("changed_fields", changed).selectExpr(
+    audited = compared.withColumn("changed_fields", changed).selectExpr(
         "id AS image_id",
         *IMAGE_KEY,
         "fetched_at AS checked_at",
@@ -149,6 +150,7 @@ def audit_stored_images(images: DataFrame, files: DataFrame) -> DataFrame:
         "now.width AS current_width",
         "now.height AS current_height",
     )
+    return materialize_in_small_tasks(audited, images.count())
 
 
 def image_host_health(fetches: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
