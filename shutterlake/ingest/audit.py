@@ -20,7 +20,7 @@ from shutterlake.ingest.crawl import Crawl, archive_verdicts, image_verdicts, po
 from shutterlake.operators.joins import attach, matching, skip_unwanted
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import with_post
-from shutterlake.session import materialize_in_small_tasks
+from shutterlake.session import materialize_in_small_batches, materialize_in_small_tasks
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import FETCH_ORDER, IMAGE_KEY, IMAGE_VALUES
 
@@ -71,7 +71,8 @@ def unstored_images(
     """Each ``post_url`` and image ``url`` that some fetch shows but the store lacks, and when it was first shown."""
     shown = shown_images(fetches, profile).groupBy("post_url", F.col("image_url").alias("url"))
     shown = shown.agg(F.min("fetched_at").alias("first_wanted"))
-    keyed = materialize(shown.join(posts.selectExpr("url AS post_url", "id AS post_id"), "post_url", "left"))
+    post_ids = posts.selectExpr("url AS post_url", "id AS post_id")
+    keyed = materialize_in_small_batches(shown.join(post_ids, "post_url", "left"))
     return attach(keyed, matching(images, keyed, ["post_id"]), IMAGE_KEY, "left_anti").drop("post_id")
 
 

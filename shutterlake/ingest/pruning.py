@@ -15,6 +15,7 @@ from shutterlake.operators.concurrency import side_by_side
 from shutterlake.operators.joins import attach, matching, skip_unwanted
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import total_bytes, with_image_totals
+from shutterlake.session import materialize_in_small_batches
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import FETCH_ORDER, TEXT, columns
 from shutterlake.sources.store import Store
@@ -48,7 +49,7 @@ def prune(store: Store, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
     gone, fetches = side_by_side(
         store.spark,
         lambda: materialize(gone_posts(pages, posts)),
-        lambda: materialize(read_fetches(pages, Part.IMAGES, profile)),
+        lambda: materialize_in_small_batches(read_fetches(pages, Part.IMAGES, profile)),
     )
     stale = stale_images(fetches, store.read_posts(), images, profile)
     stale = stale.selectExpr("image_id AS id", "post_id", "image_url AS url", "file_size")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shutterlake.extract.pages import Part, read_fetches
 from shutterlake.ingest import archive
 from shutterlake.reports import blogs, cameras, links, photos, storage, tags
+from shutterlake.session import materialize_in_small_batches
 from shutterlake.sources.dataset import Dataset
-from shutterlake.sources.folders import materialize, output_folder
+from shutterlake.sources.folders import output_folder
 from shutterlake.sources.table import publish
 
 
@@ -146,5 +147,5 @@ def post_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_discovery(spark: SparkSession, data_dir: str, end_year: int = archive.END_YEAR) -> DataFrame:
     """Follow links from the posts that archives list, to find the posts they miss and addresses to fetch."""
     data = Dataset(spark, data_dir)
-    fetches = materialize(read_fetches(data.pages, Part.LINKS | Part.LISTING))
+    fetches = materialize_in_small_batches(read_fetches(data.pages, Part.LINKS | Part.LISTING))
     return links.link_discovery(fetches, archive.listed_posts(archive.archive_fetches(data.sites, fetches, end_year)))

@@ -10,6 +10,7 @@ from shutterlake.ingest import audit, changes, integrity, lookup, migration, pru
 from shutterlake.ingest.archive import END_YEAR
 from shutterlake.ingest.crawl import Crawl
 from shutterlake.reports.facts import posts_with_images, total_bytes, with_image_totals
+from shutterlake.session import materialize_in_small_batches
 from shutterlake.sources.database import CONNECTIONS, Database
 from shutterlake.sources.dataset import Dataset
 from shutterlake.sources.embedded_database import open_database
@@ -133,7 +134,8 @@ def ingest_rejects(
 def stale_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored images that their post no longer shows."""
     data = Dataset(spark, data_dir)
-    return audit.stale_images(materialize(read_fetches(data.pages, Part.IMAGES)), data.posts, data.images)
+    fetches = materialize_in_small_batches(read_fetches(data.pages, Part.IMAGES))
+    return audit.stale_images(fetches, data.posts, data.images)
 
 
 def audit_stored_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +147,8 @@ def audit_stored_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_coverage(spark: SparkSession, data_dir: str, end_year: int = END_YEAR) -> DataFrame:
     """Show how far each blog's crawl got, from wanted months to readable posts."""
     data = Dataset(spark, data_dir)
-    return audit.crawl_coverage(data.sites, materialize(read_fetches(data.pages, Part.LISTING)), data.posts, end_year)
+    fetches = materialize_in_small_batches(read_fetches(data.pages, Part.LISTING))
+    return audit.crawl_coverage(data.sites, fetches, data.posts, end_year)
 
 
 def image_host_health(spark: SparkSession, data_dir: str) -> DataFrame:

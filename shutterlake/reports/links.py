@@ -9,6 +9,7 @@ from shutterlake.extract.pages import post_versions
 from shutterlake.operators.graph import breadth_first, page_rank
 from shutterlake.operators.keys import unique_number
 from shutterlake.operators.ranking import latest
+from shutterlake.session import materialize_in_small_batches
 from shutterlake.sources.folders import materialize
 from shutterlake.sources.schemas import FETCH_ORDER
 
@@ -21,7 +22,7 @@ def current_links(fetches: DataFrame) -> DataFrame:
 def post_link_rank(fetches: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each post's links to and from other posts, and its PageRank ``score``."""
     # Posts are numbered, so that the many steps of the ranking shuffle integers rather than addresses.
-    posts = materialize(current_links(fetches).withColumn("node", unique_number(["url"])))
+    posts = materialize_in_small_batches(current_links(fetches).withColumn("node", unique_number(["url"])))
     nodes = posts.select("url", "node")
     links = posts.select(F.col("node").alias("src"), F.explode("links").alias("url"))
     edges = links.join(nodes, "url").selectExpr("src", "node AS dst").filter("src != dst")
