@@ -14,10 +14,10 @@ from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.dates import seconds_between
 from shutterlake.ingest.crawl import IMAGE_STAGE, Crawl, prepare_everything, retry_images
 from shutterlake.operators.concurrency import side_by_side
-from shutterlake.operators.joins import attach, matching, unseen
+from shutterlake.operators.joins import attach, from_first_new, matching, unseen
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import MODEL, total_bytes, with_image_totals, with_post
-from shutterlake.session import no_rows
+from shutterlake.session import in_session, materialize_in_small_batches, no_rows
 from shutterlake.sources.downloads import LISTING, Downloads
 from shutterlake.sources.folders import materialize, working_space
 from shutterlake.sources.schemas import FILES, IMAGE_VALUES, INSTANT, INT, PAGES, POSTS, TEXT, columns
@@ -42,13 +42,16 @@ def _measured_files(store: Store) -> Table:
 
 def _take_in_files(store: Store, files: DataFrame, label: str = "") -> None:
     """Measure and remember arrived files, and store the images that were waiting for them. Safe to repeat."""
-    metadata, arrived = _measured_files(store), materialize(file_metadata(files, "fetched_at"))
+    metadata, arrived = _measured_files(store), materialize_in_small_batches(file_metadata(files, "fetched_at"))
     # A usable download beats a failed one, whichever came first.
     both = arrived.withColumn("new", F.lit(True)).unionByName(metadata.find(arrived), allowMissingColumns=True)
     both = both.withColumn("usable", F.col("status") == OK)
     best = materialize(latest(both, ["url"], ["usable", "fetched_at", "new"]).to(FILE_METADATA))
-    metadata.draft_addition(best, label).publish()
-    retry_images(store, Crawl(no_rows(store.spark, PAGES), files, metadata=lambda _: best), arrived, label)
+    side_by_side(
+        store.spark,
+        lambda: metadata.draft_addition(best, label).publish(),
+        lambda: retry_images(store, Crawl(no_rows(store.spark, PAGES), files, metadata=lambda _: best), arrived, label),
+    )
 
 
 class PageIngest(StreamJob):
@@ -73,7 +76,9 @@ class PageIngest(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         # The awaited images are published last, so they mark a finished batch.
         if not self.store.awaited.has(label):
-            crawl = Crawl(batch, no_rows(self.store.spark, FILES), self.profile, _measured_files(self.store).find)
+            # The stream's own session would read the working tables too just a few rows at a time.
+            pages = in_session(self.store.spark, batch)
+            crawl = Crawl(pages, no_rows(self.store.spark, FILES), self.profile, _measured_files(self.store).find)
             prepare_everything(self.store, crawl, label).publish()
 
     def _take_in_new_downloads(self) -> None:
@@ -106,11 +111,13 @@ class ImageRetries(StreamJob):
         self.store, self.starting_images = store, starting_images
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        _take_in_files(self.store, batch, label)
+        _take_in_files(self.store, in_session(self.store.spark, batch), label)
 
     def result(self) -> DataFrame:
         """Each shown image that the store did not start with: its ``outcome`` and, if it is stored, its values."""
-        added = self.store.images.read().join(self.starting_images, "id", "anti").withColumn("outcome", F.lit(STORED))
+        images, start = self.store.images.read(), self.starting_images
+        recent = from_first_new(images, start, "id")
+        added = images.filter(recent).join(start.filter(recent), "id", "anti").withColumn("outcome", F.lit(STORED))
         reasons = self.store.rejects.read().filter(F.col("stage") == IMAGE_STAGE).selectExpr("url", "reason AS outcome")
         shown = added.unionByName(attach(self.store.awaited.read(), reasons, ["url"]), allowMissingColumns=True)
         named = with_post(shown, self.store.posts.read(), F.col("url").alias("post_url"))

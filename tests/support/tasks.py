@@ -10,11 +10,12 @@ from typing import NamedTuple
 
 
 class Task(NamedTuple):
-    """The rows that a task took from shuffles and gave to one, and the size of what it reported back."""
+    """The rows that a task took from shuffles and gave to one, and the sizes of what it reported back and gave."""
 
     rows_received: int
     rows_sent: int
     result_bytes: int
+    bytes_sent: int
 
 
 @contextmanager
@@ -37,4 +38,5 @@ def recording_tasks(spark, folder: Path) -> Iterator[list[Task]]:
     for line in (folder / "tasks").read_bytes().splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
             read, written = metrics["Shuffle Read Metrics"], metrics["Shuffle Write Metrics"]
-            tasks.append(Task(read["Total Records Read"], written["Shuffle Records Written"], metrics["Result Size"]))
+            rows = read["Total Records Read"], written["Shuffle Records Written"]
+            tasks.append(Task(*rows, metrics["Result Size"], written["Shuffle Bytes Written"]))
