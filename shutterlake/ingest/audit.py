@@ -17,7 +17,7 @@ from shutterlake.extract.profile import DEFAULT_PROFILE, SiteProfile
 from shutterlake.functions.urls import host
 from shutterlake.ingest import archive
 from shutterlake.ingest.crawl import Crawl, archive_verdicts, image_verdicts, post_verdicts
-from shutterlake.operators.joins import attach, matching, skip_unwanted
+from shutterlake.operators.joins import attach, from_first_new, matching, skip_unwanted
 from shutterlake.operators.ranking import latest
 from shutterlake.reports.facts import with_post
 from shutterlake.session import materialize_in_small_batches, materialize_in_small_tasks
@@ -107,8 +107,9 @@ def images_by_run(posts: DataFrame, start: DataFrame, after_each_run: Sequence[D
 
     ``after_each_run`` holds the image table as each run left it, and ``posts`` is the final post table.
     """
-    *earlier, final = after_each_run
-    added = final.join(start, "id", "left_anti").withColumn("added_in", F.lit(len(after_each_run)))
+    recent = from_first_new(after_each_run[-1], start, "id")
+    *earlier, final = (images.filter(recent) for images in after_each_run)
+    added = final.join(start.filter(recent), "id", "left_anti").withColumn("added_in", F.lit(len(after_each_run)))
     for number, images in enumerate(earlier, start=1):
         added = added.join(images.select("id", F.lit(number).alias("present_in")), "id", "left")
         added = added.withColumn("added_in", F.least("added_in", "present_in")).drop("present_in")
