@@ -157,10 +157,11 @@ def audit_stored_images(images: DataFrame, files: DataFrame) -> DataFrame:
 
 def image_host_health(fetches: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per image host: how many of its addresses are readable, broken or absent, and the posts that suffer."""
-    shown = materialize(shown_images(fetches, profile).select("post_url", F.col("image_url").alias("url")).distinct())
+    shown = shown_images(fetches, profile).select("post_url", F.col("image_url").alias("url"))
+    shown = materialize_in_small_batches(shown.distinct())
     statuses = read_headers(skip_unwanted(files.select("url", "content"), shown, ["url"]), with_exif=False)
     addresses = shown.select("url").distinct().join(statuses.select("url", "status"), "url", "left")
-    addresses = materialize(addresses.withColumn("host", host("url")))
+    addresses = materialize_in_small_batches(addresses.withColumn("host", host("url")))
 
     status = F.col("status")
     by_address = addresses.groupBy("host").agg(
